@@ -38,7 +38,7 @@ def daily_consumption(stored: DataFrame) -> DataFrame:
 
 
 def monthly_rollup(stored: DataFrame) -> DataFrame:
-    """Monthly gallons per location, per account and overall, with the change from the month before."""
+    """Monthly gallons per location, per account and overall, with the month-on-month change."""
     totals = [F.sum("readings").alias("readings"), F.sum("total").alias("total")]
     grain = (
         F.when(F.col("account_id").isNull(), "all")
@@ -86,7 +86,8 @@ def top_consumers(stored: DataFrame, meters: DataFrame, places: int = 5) -> Data
         "league", F.struct("location_district", "month_start")
     )
     ranking = Window.partitionBy("league").orderBy(F.desc("total"), "meter_id")
-    leaders = placed.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    ranked = placed.withColumn("place", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("place") <= places)
     district_totals = placed.groupBy("league").agg(F.sum("total").alias("district_total"))
     return leaders.join(district_totals, "league").select(
         "location_district",

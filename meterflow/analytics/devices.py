@@ -20,22 +20,24 @@ _SERIALS = ("meter_sn", "endpoint_sn")
 
 def stopped_meters(stored: DataFrame) -> DataFrame:
     """Meters that have read zero for their last day or more, and what they would have measured."""
-    readings = meter_flows(stored).withColumn("idle", F.col("flow") == 0)
-    is_tail = F.col("idle") & F.col("next_time").isNull()
-    zeros = F.col("zero_readings")
+    readings, idle = meter_flows(stored), F.col("flow") == 0
+    history = readings.groupBy("meter_id").agg(
+        F.max(F.when(~idle, F.col("flow_time"))).alias("last_flowed"),
+        F.count("*").alias("readings"),
+        F.sum("flow").alias("total"),
+    )
+    zeros = F.count("*")
     return (
-        runs(readings, ["meter_id"], "flow_time", ["idle"], {"flow": F.sum})
+        lookup(readings.where(idle), history, ["meter_id"], "inner")
+        .where(F.col("flow_time") > F.col("last_flowed"))
         .groupBy("meter_id")
         .agg(
-            F.max(F.when(is_tail, F.col("first_time"))).alias("stopped_since"),
-            F.max("last_time").alias("last_seen"),
-            F.sum(F.when(is_tail, F.col("row_count"))).alias("zero_readings"),
-            ratio(F.sum("flow"), F.sum(F.when(~is_tail, F.col("row_count")))).alias("earlier_mean"),
+            F.min("flow_time").alias("stopped_since"),
+            F.max("flow_time").alias("last_seen"),
+            zeros.alias("zero_readings"),
+            (zeros * ratio(F.max("total"), F.max("readings") - zeros)).alias("missed_gallons"),
         )
-        .where(none_null("earlier_mean"))
         .where(F.col("last_seen") - F.col("stopped_since") >= interval(DAY))
-        .withColumn("missed_gallons", zeros * F.col("earlier_mean"))
-        .drop("earlier_mean")
     )
 
 
@@ -86,7 +88,7 @@ def change_history(stored: DataFrame) -> DataFrame:
 
 
 def radio_states(stored: DataFrame) -> DataFrame:
-    """One row per radio and time, with its meter, and its state in lower case without outer spaces."""
+    """One row per radio and time, with its meter, and its state trimmed and in lower case."""
     moment = ("endpoint_sn", "flow_time")
     tidy = {name: F.lower(F.trim(name)) for name in RADIO_STATE}
     rows = stored.where(none_null(*moment)).withColumns(tidy)
@@ -94,7 +96,7 @@ def radio_states(stored: DataFrame) -> DataFrame:
 
 
 def endpoint_health(stored: DataFrame) -> DataFrame:
-    """Each radio's latest state, how often it was faulty or weak, and since when its battery is low."""
+    """Each radio's latest state, how often it was faulty or weak, and when its battery ran low."""
     states = radio_states(stored)
     latest = F.struct(F.col("flow_time").alias("last_seen"), "meter_id", *RADIO_STATE)
     summary = states.groupBy("endpoint_sn").agg(
@@ -102,11 +104,13 @@ def endpoint_health(stored: DataFrame) -> DataFrame:
         share_of_rows(F.col("endpoint_status") != "active").alias("fault_share"),
         share_of_rows(F.col("signal_strength") == "poor").alias("poor_signal_share"),
     )
-    batteries = states.withColumn("low", F.col("battery_level") == "low").where(none_null("low"))
+    low, time = F.col("battery_level") == "low", F.col("flow_time")
+    charged = states.groupBy("endpoint_sn").agg(F.max(F.when(~low, time)).alias("last_charged"))
     still_low = (
-        runs(batteries, ["endpoint_sn"], "flow_time", ["low"])
-        .where(F.col("low") & F.col("next_time").isNull())
-        .select("endpoint_sn", F.col("first_time").alias("low_battery_since"))
+        lookup(states.where(low).select("endpoint_sn", time), charged, ["endpoint_sn"])
+        .where(F.col("last_charged").isNull() | (time > F.col("last_charged")))
+        .groupBy("endpoint_sn")
+        .agg(F.min(time).alias("low_battery_since"))
     )
     return summary.join(still_low, "endpoint_sn", "left").select(
         "endpoint_sn", "latest.*", "fault_share", "poor_signal_share", "low_battery_since"

@@ -43,7 +43,7 @@ def reported_episodes(stored: DataFrame) -> DataFrame:
 
 
 def continuous_flow_episodes(stored: DataFrame) -> DataFrame:
-    """Stretches of a day or more in which a meter never stops, with readings an hour apart at most."""
+    """Stretches of a day or more in which a meter never stops, nor misses over an hour."""
     flow = F.col("flow")
     readings = meter_flows(stored).withColumns(
         {"flowing": flow > 0, "gallons": flow, "least_flow": flow}
@@ -103,7 +103,7 @@ def trailing_backflow(stored: DataFrame) -> DataFrame:
 def leak_clusters(
     stored: DataFrame, meters: DataFrame, metres: float = NEIGHBOUR_METRES
 ) -> DataFrame:
-    """Group the meters that have leaked into neighbourhoods, by chains of steps of `metres` at most."""
+    """Group the meters that have leaked by chains of neighbours, `metres` apart at most."""
     latitude, longitude = F.col("service_point_latitude"), F.col("service_point_longitude")
     leaked = stored.where(F.col("current_leak_rate") > 0).select("meter_id").distinct()
     points = (

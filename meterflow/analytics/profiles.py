@@ -86,9 +86,9 @@ def peer_comparison(stored: DataFrame, meters: DataFrame) -> DataFrame:
 def usage_spikes(stored: DataFrame, busy_rows: int = BUSY_METER_ROWS) -> DataFrame:
     """Readings more than ten spreads above their meter's usual flow at that hour of the day.
 
-    The usual flow is the lower median, and the spread the lower median of the distances from it. Both
-    are exact, and take one shuffle. Meters with `busy_rows` rows or more get theirs by histogram,
-    which takes more shuffles but shares their rows among tasks.
+    The usual flow is the lower median, and the spread the lower median of the distances from it.
+    Both are exact, and take one shuffle. Meters with `busy_rows` rows or more get theirs by
+    histogram, which takes more shuffles but shares their rows among tasks.
     """
     is_busy = hot_key_test(stored, ["meter_id"], busy_rows)
     if is_busy is None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.analytics import consumption, devices, leaks, profiles
-from meterflow.sources.datasets import load, load_all
+from meterflow.sources.datasets import load, load_all, load_spread
 
 
 def daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,17 +78,18 @@ def stopped_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoder_flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported flows against the advance of the dials, per meter and day."""
-    return devices.encoder_reconciliation(*load_all(spark, data_dir, "stored_readings", "meters"))
+    stored = load_spread(spark, data_dir, "stored_readings")
+    return devices.encoder_reconciliation(stored, load(spark, data_dir, "meters"))
 
 
 def device_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which meter body and radio served each meter, and when."""
-    return devices.change_history(load(spark, data_dir, "stored_readings"))
+    return devices.change_history(load_spread(spark, data_dir, "stored_readings"))
 
 
 def endpoint_health_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every radio."""
-    return devices.endpoint_health(load(spark, data_dir, "stored_readings"))
+    return devices.endpoint_health(load_spread(spark, data_dir, "stored_readings"))
 
 
 def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

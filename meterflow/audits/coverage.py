@@ -41,7 +41,9 @@ def read_success_rate(stored: DataFrame) -> DataFrame:
         .select(*location, slot_of("flow_time").alias("slot"))
         .distinct()
         .groupBy(*location, F.floor(F.col("slot") / _SLOTS_PER_WEEK).alias("week"))
-        .agg(F.count("*").alias("filled"), F.min("slot").alias("first"), F.max("slot").alias("last"))
+        .agg(
+            F.count("*").alias("filled"), F.min("slot").alias("first"), F.max("slot").alias("last")
+        )
         .withColumns({"before": F.lag(week).over(in_order), "after": F.lead(week).over(in_order)})
     )
     # A filled week also stands for the empty weeks up to the location's next filled one.
@@ -73,7 +75,7 @@ def pull_coverage_gaps(requests: DataFrame, polls: DataFrame) -> DataFrame:
         requests.select(
             "export_id",
             "account_id",
-            F.coalesce("start_date", F.date_sub(asked_on, DEFAULT_LOOKBACK.days)).alias("start_date"),
+            F.coalesce("start_date", asked_on - DEFAULT_LOOKBACK.days).alias("start_date"),
             F.coalesce("end_date", asked_on).alias("end_date"),
         )
         .where(none_null("account_id") & (F.col("start_date") < F.col("end_date")))
@@ -85,7 +87,7 @@ def pull_coverage_gaps(requests: DataFrame, polls: DataFrame) -> DataFrame:
     is_turn = ~covered.eqNullSafe(F.lag(covered).over(in_order))
     is_end = F.lead("day").over(in_order).isNull()
     return (
-        ranges.selectExpr("account_id", "stack(2, start_date, step, end_date, -step) AS (day, step)")
+        ranges.selectExpr("account_id", "stack(2, start_date, step, end_date, -step) (day, step)")
         .groupBy("account_id", "day")
         .agg(F.sum("step").alias("step"))
         .withColumn("covered", F.sum("step").over(in_order) > 0)

@@ -45,8 +45,8 @@ def report_quality(delivered: DataFrame) -> DataFrame:
 def change_feed(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """Preview an upsert: for each delivered key, whether it inserts, updates or changes nothing.
 
-    A key's stored rows are first reduced to the range of each column. All of them equal the new value
-    exactly if both ends do, so the join is one to one however often the table repeats a key.
+    A key's stored rows are first reduced to the range of each column. All of them equal the new
+    value exactly if both ends do, so the join is one to one however often the table repeats a key.
     """
     ranges = [
         aggregate(name).alias(f"{name}_{label}")
@@ -58,7 +58,8 @@ def change_feed(readings: DataFrame, stored: DataFrame) -> DataFrame:
     def if_changed(name: str) -> Column:
         new, filled = F.col(name), F.col(f"{name}_filled")
         other_value = (F.col(f"{name}_least") != new) | (F.col(f"{name}_greatest") != new)
-        changed = F.when(new.isNull(), filled > 0).otherwise((filled < F.col("matches")) | other_value)
+        some_null = filled < F.col("matches")
+        changed = F.when(new.isNull(), filled > 0).otherwise(some_null | other_value)
         return F.when(changed, name)
 
     action = (
@@ -146,16 +147,16 @@ def reconcile(readings: DataFrame, stored: DataFrame) -> DataFrame:
 def distinct_coverage(readings: DataFrame) -> DataFrame:
     """Estimate the distinct endpoints and keys that deliveries cover, per day, month and overall.
 
-    The rows are read once into a HyperLogLog sketch per day; months and the whole are unions of these.
+    The rows are read once, into HyperLogLog sketches per day. Longer periods are unions of these.
     """
     identities = {"endpoints": F.col("endpoint_sn"), "readings": F.xxhash64(*KEY)}
     daily = readings.groupBy(F.to_date("flow_time").alias("day")).agg(
         F.count("*").alias("rows"),
         *(F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in identities.items()),
     )
-    periods = "stack(3, 'day', day, 'month', trunc(day, 'month'), 'all', NULL) AS (grain, period_start)"
+    periods = "stack(3, 'day', day, 'month', trunc(day, 'month'), 'all', NULL)"
     return (
-        daily.selectExpr("*", periods)
+        daily.selectExpr("*", f"{periods} AS (grain, period_start)")
         .groupBy("grain", "period_start")
         .agg(
             F.sum("rows").alias("delivered_rows"),

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.audits import coverage, deliveries
 from meterflow.operators.cleaning import usable_readings
-from meterflow.sources.datasets import load, load_all
+from meterflow.sources.datasets import load, load_all, load_deliveries, load_spread
 
 
 def report_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each report are incomplete, invalid, duplicate or loaded."""
-    return deliveries.report_quality(load(spark, data_dir, "report_rows"))
+    return deliveries.report_quality(load_deliveries(spark, data_dir))
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading all deliveries would do to each of their keys."""
-    return deliveries.change_feed(_usable(spark, data_dir), _stored(spark, data_dir))
+    stored = load_spread(spark, data_dir, "stored_readings")
+    return deliveries.change_feed(_usable(spark, data_dir), stored)
 
 
 def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def assign_pull_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_readings(load(spark, data_dir, "report_rows"))
+    return usable_readings(load_deliveries(spark, data_dir))
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:

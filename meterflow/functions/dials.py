@@ -13,7 +13,7 @@ def dial_count() -> Column:
 
 
 def dial_advance(earlier: Column, later: Column, dials: Column) -> Column:
-    """The counts from one read to another, the shorter way round if the number of dials is known."""
+    """The counts from one read to another. With known `dials`, over half a turn means a wrap."""
     turn = F.when(dials.between(1, MOST_DIALS), F.pow(F.lit(10), dials).try_cast("long"))
     advance = later - earlier
     return (

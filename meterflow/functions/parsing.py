@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 from meterflow.functions.text import as_column
 from meterflow.schema import VOLUME
 
-_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_DIGITS = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_PLAIN_NUMBER = _DIGITS + r" *\z"
+_SCIENTIFIC_NUMBER = _DIGITS + r"[eE][+-]?[0-9]++ *\z"
 _YEAR = r"(?!0000)[0-9]{4}"
 _TIME = r"\A *" + _YEAR + r"-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})? *\z"
 
@@ -36,9 +38,10 @@ def parse_number(text: Column | str, decimal: T.DecimalType = VOLUME) -> Column:
     Outer spaces are allowed. A number too large for `decimal` is not valid.
     """
     text = as_column(text)
-    # The decimal cast gives up on extreme exponents even where the value is zero, as in 0e99.
-    zero = F.when(text.try_cast("double") == 0, F.lit(0).cast(decimal))
-    return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast(decimal), zero))
+    # Zeros are kept from the decimal cast, which refuses 0e99 and takes minutes over 1e-99999999.
+    scientific = F.when(text.try_cast("double") == 0, "0").otherwise(text)
+    valid = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_SCIENTIFIC_NUMBER), scientific)
+    return valid.try_cast(decimal)
 
 
 def parse_unrounded(text: Column | str) -> Column:

@@ -55,22 +55,35 @@ def to_historian(
     return conform_to_layout(_tagged(readings, meters, load_date, default_zone, quality), HISTORIAN)
 
 
-def aggregate_low(
-    rows: DataFrame, every: int | None = None, agg: Aggregate = "sum", is_high: Column | None = None
-) -> DataFrame:
-    """Aggregate the low side per tag and time, or per slot of `every` seconds, in 17 columns.
+def aggregate_sides(rows: DataFrame, every: int | None = None, agg: Aggregate = "sum") -> DataFrame:
+    """Aggregate each side of a tag per time, or per slot of `every` seconds, in 17 columns.
 
     The other columns come from the group's latest row. Values that are decimals are summed exactly.
     """
-    is_high = on_high_side() if is_high is None else is_high
-    return _aggregate(rows.where(~is_high.eqNullSafe(True)), every, agg)
+    if agg not in _AGGREGATES:
+        raise ValueError(f"agg must be one of {sorted(_AGGREGATES)}, not {agg!r}")
+    time = F.col("business_date") if every is None else floor_time("business_date", every)
+    decided = ("itemfqn", "business_date", "plant_id", "register_number", "tag_value")
+    latest = F.struct(
+        F.col("business_date").alias("latest_time"),
+        "plant_id",
+        "register_number",
+        *(name for name in HISTORIAN.names if name not in decided),
+    )
+    totals = rows.groupBy("itemfqn", time.alias("business_date"), on_high_side()).agg(
+        _AGGREGATES[agg]("tag_value").alias("tag_value"), F.max(latest).alias("latest")
+    )
+    return conform_to_layout(totals.select("*", "latest.*"), HISTORIAN)
 
 
-def aggregate_high(
-    rows: DataFrame, every: int | None = None, agg: Aggregate = "sum", is_high: Column | None = None
-) -> DataFrame:
-    """As `aggregate_low`, for the high side."""
-    return _aggregate(rows.where(on_high_side() if is_high is None else is_high), every, agg)
+def aggregate_low(rows: DataFrame, every: int | None = None, agg: Aggregate = "sum") -> DataFrame:
+    """The low branch: `aggregate_sides` of the rows on the low side."""
+    return aggregate_sides(rows.where(~on_high_side()), every, agg)
+
+
+def aggregate_high(rows: DataFrame, every: int | None = None, agg: Aggregate = "sum") -> DataFrame:
+    """The high branch: `aggregate_sides` of the rows on the high side."""
+    return aggregate_sides(rows.where(on_high_side()), every, agg)
 
 
 def collect_outputs(*branches: DataFrame) -> DataFrame:
@@ -78,14 +91,18 @@ def collect_outputs(*branches: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, branches)
 
 
-def collect_low_high(rows: DataFrame, every: int | None = HOUR) -> DataFrame:
-    """Both sides' totals in the 18-column layout, numbered per tag by time, low before high."""
-    sides = collect_outputs(aggregate_low(rows, every), aggregate_high(rows, every))
+def number_sides(sides: DataFrame) -> DataFrame:
+    """Aggregated sides in the 18-column layout, numbered per tag by time, low before high."""
     order = ["business_date", on_high_side()]
     numbered = add_row_index(materialize(sides, "sides"), ["itemfqn"], order)
     return conform_to_layout(numbered, INDEXED_HISTORIAN)
 
 
+def collect_low_high(rows: DataFrame, every: int | None = HOUR) -> DataFrame:
+    """Total the low and the high branch, collect both and number their rows."""
+    return number_sides(collect_outputs(aggregate_low(rows, every), aggregate_high(rows, every)))
+
+
 def enrich_with_assets(rows: DataFrame, assets: DataFrame) -> DataFrame:
     """Swap `meter_sn` for the 29 columns of each tag's latest asset, which are null without one."""
     enriched = lookup(rows.drop("meter_sn"), latest_assets(assets, ASSET_COLUMNS), ["itemfqn"])
@@ -101,14 +118,14 @@ def write_feed(
     default_zone: str = DEFAULT_ZONE,
     quality: str = DEFAULT_QUALITY,
 ) -> None:
-    """Write the 46-column feed of a load date from delivered, typed readings, in place of any before.
+    """Write or replace the 46-column feed of a load date, from delivered, typed readings.
 
     Unlike the stored table, the feed keeps the last delivery of every register.
     """
     register_key = ("account_id", "meter_id", "register_number", "flow_time")
     current = dedup_readings(readings, register_key, order_by=["delivered_at"])
     tagged = _tagged(current, meters, load_date, default_zone, quality)
-    feed = enrich_with_assets(collect_low_high(tagged, every=None), assets)
+    feed = enrich_with_assets(number_sides(aggregate_sides(tagged)), assets)
     declared = with_declared_names(feed, INDEXED_ENRICHED)
     declared.write.parquet(_feed_path(folder, load_date), mode="overwrite")
 
@@ -142,22 +159,6 @@ def _tagged(
     return lookup(readings, zones, ["meter_id"]).withColumns(columns).select(HISTORIAN.names)
 
 
-def _aggregate(rows: DataFrame, every: int | None, agg: Aggregate) -> DataFrame:
-    if agg not in _AGGREGATES:
-        raise ValueError(f"agg must be one of {sorted(_AGGREGATES)}, not {agg!r}")
-    time = F.col("business_date") if every is None else floor_time("business_date", every)
-    decided = ("itemfqn", "business_date", "register_number", "tag_value")
-    latest = F.struct(
-        F.col("business_date").alias("latest_time"),
-        "register_number",
-        *(name for name in HISTORIAN.names if name not in decided),
-    )
-    totals = rows.groupBy("itemfqn", time.alias("business_date")).agg(
-        _AGGREGATES[agg]("tag_value").alias("tag_value"), F.max(latest).alias("latest")
-    )
-    return conform_to_layout(totals.select("*", "latest.*"), HISTORIAN)
-
-
 def _known_zones(spark: SparkSession) -> list[str]:
     listed = spark._jvm.java.time.ZoneId.getAvailableZoneIds()
     return sorted(spark._jvm.String.join(" ", listed).split())

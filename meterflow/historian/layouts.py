@@ -105,8 +105,8 @@ def conform_to_layout(
 ) -> DataFrame:
     """Give rows the columns, order and types of a layout. Absent columns and bad values are null.
 
-    Columns may come under either of their names. Text bound for a date column is read by the declared
-    pattern, unless `patterns` has another for that column.
+    Columns may come under either of their names. Text bound for a date column is read by the
+    declared pattern, unless `patterns` has another for that column.
     """
     given = {field.name.lower(): field for field in rows.schema}
 

@@ -14,7 +14,7 @@ from meterflow.historian.layouts import (
 )
 from meterflow.historian.samples import sample_rows
 from meterflow.operators.cleaning import usable_readings
-from meterflow.sources.datasets import load, load_all
+from meterflow.sources.datasets import load, load_all, load_deliveries
 from meterflow.sources.folders import Scratch
 
 LOAD_DATE = date(2024, 3, 28)
@@ -22,16 +22,17 @@ LOAD_DATE = date(2024, 3, 28)
 
 def historian_feed(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
     """The 46-column feed of all delivered readings, as read back."""
-    delivered, meters, assets = load_all(spark, data_dir, "report_rows", "meters", "assets")
+    readings = usable_readings(load_deliveries(spark, data_dir))
+    meters, assets = load_all(spark, data_dir, "meters", "assets")
     folder = Scratch(spark, "feed").path
-    feed.write_feed(usable_readings(delivered), meters, assets, folder, load_date)
+    feed.write_feed(readings, meters, assets, folder, load_date)
     return feed.read_feed(spark, folder, load_date)
 
 
 def map_to_historian(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
     """Every usable delivered row in the 17-column layout."""
-    delivered, meters = load_all(spark, data_dir, "report_rows", "meters")
-    return feed.to_historian(usable_readings(delivered), meters, load_date)
+    readings = usable_readings(load_deliveries(spark, data_dir))
+    return feed.to_historian(readings, load(spark, data_dir, "meters"), load_date)
 
 
 def conform_historian_layout(spark: SparkSession, data_dir: str) -> DataFrame:

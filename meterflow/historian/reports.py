@@ -118,13 +118,15 @@ def water_balance(archive: DataFrame, assets: DataFrame) -> DataFrame:
 
     There is no loss to report unless both sides have samples.
     """
-    sheet = latest_assets(assets, ["utility_type", "property_id", "balance_in_out", "balance_system"])
+    needed = ["utility_type", "property_id", "balance_in_out", "balance_system"]
+    sheet = latest_assets(assets, needed)
     roles = (
         sheet.where((F.col("utility_type") == WATER) & F.col("property_id").isNotNull())
         .select("itemfqn", "property_id", "balance_system", keyword("balance_in_out").alias("side"))
         .where(F.col("side").isin("in", "out"))
     )
-    daily = samples(archive).groupBy("itemfqn", _business_day()).agg(F.sum("tag_value").alias("gallons"))
+    per_day = samples(archive).groupBy("itemfqn", _business_day())
+    daily = per_day.agg(F.sum("tag_value").alias("gallons"))
     supplied, drawn = (F.sum(F.when(F.col("side") == s, F.col("gallons"))) for s in ("in", "out"))
     loss = supplied - drawn
     return (

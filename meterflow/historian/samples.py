@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from meterflow.functions.parsing import parse_number, parse_patterned_time
 from meterflow.functions.text import blank_to_null, is_filled
-from meterflow.historian.layouts import ARCHIVE_PATTERNS
+from meterflow.historian.layouts import ARCHIVE_PATTERNS, HISTORIAN
 from meterflow.operators.dedup import keep_greatest
 from meterflow.operators.frames import evaluate_once, none_null
 

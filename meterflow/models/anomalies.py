@@ -38,7 +38,7 @@ def anomaly_scores(stored: DataFrame, meters: DataFrame) -> DataFrame:
     - `base_flow_score`: how far its quietest hour rose above the usual, as with a leak;
     - `device_score`: for how much of the day its radio reported a fault.
 
-    `anomaly_score` is the mean of the first two plus the others, and `main_reason` its largest part.
+    `anomaly_score` is the mean of the first two plus the others, `main_reason` its largest part.
     """
     scratch = Scratch(stored.sparkSession, "anomalies")
     types = meters.select("meter_id", "location_building_type")
@@ -109,7 +109,8 @@ def _against_history(stored: DataFrame) -> DataFrame:
         )
     )
     padding = F.col("hours") * (F.col("scale") * _LEAST_VARIATION + _NEGLIGIBLE_RATE)
-    actual, expected = (F.greatest(n, F.lit(0.0)) + padding for n in ("gallons", "expected_gallons"))
+    actual = F.greatest("gallons", F.lit(0.0)) + padding
+    expected = F.greatest("expected_gallons", F.lit(0.0)) + padding
     # A part of a day is noisier than a whole one.
     coverage = F.col("hours") / HOURS_PER_DAY
     typical = _MAD_TO_SIGMA * F.median(F.abs("deviation")).over(meter)

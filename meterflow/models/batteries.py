@@ -1,8 +1,8 @@
 """Predicting when each radio's battery will turn low.
 
 A battery goes from good to fair to low, and sometimes straight from good to low. Each step is given
-a constant daily hazard: the steps seen over the days that radios were seen at that level. Radios that
-have not stepped yet thus count too, which a mean over failed batteries would miss.
+a constant daily hazard: the steps seen over the days that radios were seen at that level. Radios
+that have not stepped yet thus count too, which a mean over failed batteries would miss.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ _STEPS = (("good", "fair"), ("good", "low"), ("fair", "low"))
 
 # A step that the fleet never took is given half an occurrence, so that forecasts stay finite.
 _UNSEEN_STEPS = 0.5
-# A cohort's hazard moves halfway from the fleet's to its own once this many steps are expected in it.
+# A cohort's own hazard weighs as much as the fleet's once this many steps are expected in it.
 _STEPS_TO_TRUST = 10.0
 _HORIZON_DAYS = 36_500
 
@@ -38,7 +38,7 @@ def battery_forecast(stored: DataFrame, meters: DataFrame) -> DataFrame:
     level, days_left = F.col("battery_level"), F.col("days_left")
     expected = F.when(level == "good", days_when_good).when(level == "fair", days_when_fair)
     low_date = F.when(level == "low", F.to_date("level_since")).when(
-        days_left <= _HORIZON_DAYS, F.date_add(F.to_date("last_seen"), F.ceil(days_left).cast("int"))
+        days_left <= _HORIZON_DAYS, F.to_date("last_seen") + F.ceil(days_left).cast("int")
     )
     routes = meters.select("meter_id", "service_point_route")
     return (
@@ -70,7 +70,8 @@ def _radio_histories(stored: DataFrame) -> DataFrame:
             F.max(latest).alias("latest"),
             F.max(F.when(~level.eqNullSafe(earlier), F.col("flow_time"))).alias("level_since"),
             (share_of_rows(F.col("signal_strength") == "poor") > 0.5).alias("weak_signal"),
-            *(F.sum(F.when(earlier == at, seconds).otherwise(0)).alias(at) for at in ("good", "fair")),
+            F.sum(F.when(earlier == "good", seconds).otherwise(0)).alias("good"),
+            F.sum(F.when(earlier == "fair", seconds).otherwise(0)).alias("fair"),
             # Radios that share a serial would seem to step back and forth, so a step counts once.
             *(
                 (F.count_if((earlier == a) & (level == b)) > 0).cast("int").alias(f"{a}_{b}")

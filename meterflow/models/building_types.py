@@ -18,7 +18,7 @@ def infer_building_type(stored: DataFrame, meters: DataFrame) -> DataFrame:
     """Each meter's `known_type`, and the type whose mean shape lies nearest to its own.
 
     Shapes are compared by Hellinger distance, which heeds quiet hours as well as peaks. A meter is
-    left out of the mean of its own type, so a `predicted_type` that differs questions the known one.
+    left out of the mean of its own type, so another `predicted_type` puts the known one in doubt.
     """
     features = F.transform(
         "shape", lambda share: F.round(F.sqrt(share) * _FEATURE_SCALE).cast("long")
@@ -26,7 +26,9 @@ def infer_building_type(stored: DataFrame, meters: DataFrame) -> DataFrame:
     known = meters.select("meter_id", F.col("location_building_type").alias("known_type"))
     scratch = Scratch(stored.sparkSession, "building-types")
     examples = scratch.save(
-        day_shapes(stored).select("meter_id", features.alias("features")).join(known, "meter_id", "left")
+        day_shapes(stored)
+        .select("meter_id", features.alias("features"))
+        .join(known, "meter_id", "left")
     )
     sums = F.array(*(F.sum(F.col("features")[hour]) for hour in range(HOURS_PER_DAY)))
     centres = scratch.save(
@@ -48,6 +50,6 @@ def _distance_and_type(centre: Column) -> Column:
     """How far the row's meter lies from the other meters of a type; null if there are none."""
     own = centre["type"].eqNullSafe(F.col("known_type")).cast("int")
     others = centre["members"] - own
-    mean = F.zip_with(centre["sums"], "features", lambda total, value: (total - own * value) / others)
+    mean = F.zip_with(centre["sums"], "features", lambda total, its: (total - own * its) / others)
     distance = squared_distance(mean, "features")
     return F.when(others > 0, F.struct(distance.alias("distance"), centre["type"].alias("type")))

@@ -22,6 +22,8 @@ LEAST_FACTOR = 1.3
 
 _QUARTERS = ("night", "morning", "afternoon", "evening")
 _QUARTER_HOURS = HOURS_PER_DAY // len(_QUARTERS)
+# A change lasts if these days of the two weeks all resemble their own week more than the other.
+_WEEK_ENDS = ("first_before", "last_before", "first_after", "last_after")
 # Even the steadiest meter is taken to vary by this much from day to day, as a log ratio.
 _LEAST_VARIATION = 0.1
 # Added to rates before their log is taken: a share of the meter's mean, and gallons per hour.
@@ -103,11 +105,12 @@ def _with_turning_points(days: DataFrame) -> DataFrame:
         shift, halfway = later - earlier, (earlier + later) / 2
         scatter = n * F.var_pop(level).over(before) + m * F.var_pop(level).over(after)
         variance = F.try_divide(scatter, n + m - 2) + _LEAST_VARIATION**2
+        margins = [halfway - end(level).over(before) for end in (F.first, F.last)]
+        margins += [end(level).over(after) - halfway for end in (F.first, F.last)]
         return F.struct(
             F.abs(shift).alias("size"),
             (shift * shift / variance * n * m / (n + m)).alias("strength"),
-            ((halfway - F.first(level).over(before)) * shift).alias("was_apart"),
-            ((F.last(level).over(after) - halfway) * shift).alias("stays_apart"),
+            *((margin * shift).alias(end) for margin, end in zip(margins, _WEEK_ENDS)),
         )
 
     def overall(measure: str) -> Column:
@@ -118,15 +121,16 @@ def _with_turning_points(days: DataFrame) -> DataFrame:
         & (F.col("shorter_side") >= FEWEST_DAYS)
         & (overall("strength") >= LEAST_STRENGTH)
         & (F.greatest(*(F.col(level)["size"] for level in levels)) >= math.log(LEAST_FACTOR))
-        & (F.least(overall("was_apart"), overall("stays_apart")) > 0)
+        & (F.least(*map(overall, _WEEK_ENDS)) > 0)
     )
     strength = F.col("strength")
     earlier_best = F.zeroifnull(F.max(strength).over(in_order.rowsBetween(-FEWEST_DAYS, -1)))
     later_best = F.zeroifnull(F.max(strength).over(in_order.rowsBetween(1, FEWEST_DAYS)))
+    is_strongest_nearby = (strength > earlier_best) & (strength >= later_best)
     return (
         days.withColumns(logged)
         .withColumns(centred)
-        .withColumns({"shorter_side": F.least(n, m), **{level: compared(level) for level in levels}})
+        .withColumns({"shorter_side": F.least(n, m), **{name: compared(name) for name in levels}})
         .withColumn("strength", F.when(is_change, overall("strength")))
-        .withColumn("strength", F.when((strength > earlier_best) & (strength >= later_best), strength))
+        .withColumn("strength", F.when(is_strongest_nearby, strength))
     )

@@ -15,7 +15,7 @@ def forecast_last_day(stored: DataFrame) -> DataFrame:
     """Forecast the hours of each meter's last day from its earlier days, next to what happened.
 
     The forecast is the meter's mean at that hour of the day. Days of the same kind, weekday or
-    weekend, count in full and the others a little. `baseline_rate` is the mean of all earlier hours.
+    weekend, count in full and the others a little. `baseline_rate` is its mean over all hours.
     """
     meter = whole_group("meter_id", order_by="hour_start")
     same_hour = whole_group("meter_id", "hour_of_day", order_by="hour_start")

@@ -13,7 +13,7 @@ from meterflow.operators.frames import ratio
 
 HOURS_PER_DAY = 24
 
-# How much a weekday says about a weekend, and the other way round, next to a day of the same kind.
+# How much a weekday says about a weekend, and the reverse, next to a day of the same kind.
 OTHER_KIND_WEIGHT = 0.1
 
 

@@ -38,7 +38,8 @@ def score_leak_days(stored: DataFrame) -> DataFrame:
     others, so no meter is scored by a model that saw its flags.
     """
     days = materialize(_meter_days(stored), "meter-days")
-    sizes = {(row.fold, row.flagged): row[2] for row in days.groupBy("fold", "flagged").count().collect()}
+    counts = days.groupBy("fold", "flagged").count().collect()
+    sizes = {(fold, flagged): size for fold, flagged, size in counts}
     models = run_together(
         stored.sparkSession, *(partial(_fit_without, fold, days, sizes) for fold in range(FOLDS))
     )

@@ -43,7 +43,7 @@ def _centres(shapes: DataFrame, segments: int) -> list[list[float]]:
     meters = shapes.count()
     if not meters:
         return []
-    # K-means draws its first centres by partition and position, so both are fixed by the data alone.
+    # K-means draws its first centres by partition and position, so the data alone must fix both.
     laid_out = shapes.repartition(meters // _METERS_PER_TASK + 2, "meter_id")
     examples = laid_out.sortWithinPartitions("meter_id").select(
         array_to_vector(F.col("shape")).alias("features")

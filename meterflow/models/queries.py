@@ -12,7 +12,7 @@ from meterflow.models import (
     load_shapes,
     outages,
 )
-from meterflow.sources.datasets import load, load_all
+from meterflow.sources.datasets import load, load_all, load_spread
 
 
 def forecast_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,11 @@ def usage_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_long_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated readings for outages of more than two hours."""
-    return outages.estimate_long_gaps(*load_all(spark, data_dir, "stored_readings", "meters"))
+    stored = load_spread(spark, data_dir, "stored_readings")
+    return outages.estimate_long_gaps(stored, load(spark, data_dir, "meters"))
 
 
 def battery_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each radio's battery is expected to turn low."""
-    return batteries.battery_forecast(*load_all(spark, data_dir, "stored_readings", "meters"))
+    stored = load_spread(spark, data_dir, "stored_readings")
+    return batteries.battery_forecast(stored, load(spark, data_dir, "meters"))

@@ -1,7 +1,8 @@
 """Small helpers for shaping DataFrames."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,21 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return renamed.drop(*aliases.values())
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several actions read them. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size. No data is read for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def task_count(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, but at least one for each core."""
     spark = rows.sparkSession

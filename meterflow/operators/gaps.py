@@ -26,7 +26,7 @@ def quarter_hour_flows(stored: DataFrame) -> DataFrame:
 
 
 def with_gap_before(slots: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Add to each of a meter's filled quarter hours the `previous` one and the `missing_readings`."""
+    """Add to each filled quarter hour the `previous` one, and the `missing_readings` between."""
     seconds = (F.col("flow_time") - F.col("previous.flow_time")).cast("long")
     paired = with_previous(slots, ["meter_id"], "flow_time", columns)
     return paired.withColumn("missing_readings", (seconds / QUARTER_HOUR).cast("long") - 1)

@@ -41,7 +41,7 @@ def merge_upsert(
     then by the other columns, so that sources may be merged in any order, and more than once.
 
     Each side is shuffled once, for a full outer join. Spark cannot split a skewed partition of such
-    a join, so keys that the target repeats `hot_rows` times or more go round it: their rows stay
+    a join, so keys that the target repeats `hot_rows` times or more bypass it: their rows stay
     where they were read, and the one source row of each is broadcast to them.
     """
     values = [name for name in target.columns if name not in key and name != version]

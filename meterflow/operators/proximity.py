@@ -33,13 +33,13 @@ def proximity_clusters(points: DataFrame, reach: float) -> DataFrame:
     points = scratch.save(points)
     grid = _Grid(points, reach)
 
-    pairs = scratch.save(grid.judge(grid.nearby_cells()))
+    pairs = scratch.save(grid.settle(grid.nearby_cells()))
     links = _links(pairs)
     for level in count(1):
         unsettled = pairs.where(~F.col("linked")).join(links, ["root_a", "root_b"], "left_anti")
         if unsettled.isEmpty():
             break
-        pairs = scratch.save(grid.judge(grid.refine(unsettled, level)))
+        pairs = scratch.save(grid.settle(grid.refine(unsettled, level)))
         links = links.unionByName(_links(pairs).distinct())
 
     return label_components(points.select("member", grid.cell(0).alias("node")), links)
@@ -86,7 +86,7 @@ class _Grid:
             )
         return pairs
 
-    def judge(self, pairs: DataFrame) -> DataFrame:
+    def settle(self, pairs: DataFrame) -> DataFrame:
         """Drop the pairs that are surely apart, and mark those that are surely `linked`."""
         offsets = (F.col("box_a.sample")[axis] - F.col("box_b.sample")[axis] for axis in AXES)
         return pairs.where(self._boxes_in_reach()).select(

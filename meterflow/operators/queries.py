@@ -3,10 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.operators import cleaning, dedup, gaps, merge, pull_windows, ranges, resampling
 from meterflow.schema import KEY, READING_COLUMNS
-from meterflow.sources.datasets import load, load_all
+from meterflow.sources.datasets import load, load_all, load_deliveries
 from meterflow.sources.folders import Scratch
 from meterflow.sources.report_csv import read_by_position, write_report_csv
 
@@ -38,28 +39,28 @@ def readings_this_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows in the range that a pull without dates covers on the run date."""
-    return ranges.filter_default_range(load(spark, data_dir, "report_rows"), RUN_DATE)
+    return ranges.filter_default_range(load_deliveries(spark, data_dir), RUN_DATE)
 
 
 def default_leak_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered rows, with blank leak rates defaulted."""
-    return cleaning.default_leak_rate(load(spark, data_dir, "report_rows"))
+    return cleaning.default_leak_rate(load_deliveries(spark, data_dir))
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows that have no required field blank."""
-    return cleaning.drop_incomplete_rows(load(spark, data_dir, "report_rows"))
+    return cleaning.drop_incomplete_rows(load_deliveries(spark, data_dir))
 
 
 def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable delivered rows, in the types of the stored table."""
-    return cleaning.usable_readings(load(spark, data_dir, "report_rows"))
+    return cleaning.usable_readings(load_deliveries(spark, data_dir))
 
 
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows of all deliveries, as read back from one CSV report."""
     path = Scratch(spark, "reports") / "report.csv"
-    delivered = load(spark, data_dir, "report_rows").select(*READING_COLUMNS)
+    delivered = load_deliveries(spark, data_dir).select(*READING_COLUMNS)
     write_report_csv(cleaning.clean_report(delivered), path)
     return read_by_position(spark, path)
 
@@ -87,6 +88,24 @@ def plan_pull_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pull_windows.plan_windows(requests).select(*_WINDOW_COLUMNS, "report_name")
 
 
+def weekly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-day windows of the backfill requests that are given in days."""
+    requests = _requests_in(spark, data_dir, pull_windows.DAY)
+    return pull_windows.weekly_windows(requests).select(*_WINDOW_COLUMNS)
+
+
+def monthly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows of the requests given in months, if each is pulled one month after another."""
+    requests = _requests_in(spark, data_dir, pull_windows.MONTH)
+    return pull_windows.monthly_windows(requests).select(*_WINDOW_COLUMNS)
+
+
+def monthly_windows_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows of the requests given in months, if each is pulled in parallel."""
+    requests = _requests_in(spark, data_dir, pull_windows.MONTH)
+    return pull_windows.monthly_windows_inclusive(requests).select(*_WINDOW_COLUMNS)
+
+
 def invalid_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backfill requests that cannot be served, with the reason."""
     return pull_windows.invalid_requests(load(spark, data_dir, "backfill_requests"))
@@ -123,6 +142,10 @@ def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.fill_short_gaps(load(spark, data_dir, "stored_readings"))
 
 
+def _requests_in(spark: SparkSession, data_dir: str, unit: str) -> DataFrame:
+    return load(spark, data_dir, "backfill_requests").where(F.col("time_unit") == unit)
+
+
 def _target_and_source(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     winners = dedup.latest_readings(typed_readings(spark, data_dir))
     return load(spark, data_dir, "stored_readings"), winners

@@ -18,15 +18,19 @@ DEFAULT_LOOKBACK = timedelta(weeks=7)
 
 def reading_time(rows: DataFrame) -> Column:
     """The rows' `flow_time` as a time, whether it is typed or still text."""
-    is_text = isinstance(rows.select("flow_time").schema[0].dataType, T.StringType)
-    return parse_time("flow_time") if is_text else F.col("flow_time")
+    return parse_time("flow_time") if _has_text_times(rows) else F.col("flow_time")
 
 
 def filter_date_range(rows: DataFrame, start: date, end: date | None = None) -> DataFrame:
     """Keep the rows with a valid `flow_time` from `start` to before `end`, if there is an end."""
-    time = reading_time(rows)
-    rows = rows.where(time >= _midnight(start))
-    return rows if end is None else rows.where(time < _midnight(end))
+    # Valid times sort as text does, so text outside the range is dropped before it is parsed.
+    is_text = _has_text_times(rows)
+    time = F.ltrim("flow_time") if is_text else F.col("flow_time")
+    kind = "string" if is_text else "timestamp_ntz"
+    in_range = time >= F.lit(str(start)).cast(kind)
+    if end is not None:
+        in_range &= time < F.lit(str(end)).cast(kind)
+    return rows.where(in_range & reading_time(rows).isNotNull())
 
 
 def default_range(
@@ -62,5 +66,5 @@ def select_export_columns(
     return readings.select(*names)
 
 
-def _midnight(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+def _has_text_times(rows: DataFrame) -> bool:
+    return rows.select("flow_time").schema[0].dataType == T.StringType()

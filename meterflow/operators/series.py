@@ -51,7 +51,7 @@ def runs(
 
     A pause of more than `max_gap` seconds also ends a run. Besides series, labels and measures, a
     run has its `run_no` from 1, `first_time`, `last_time`, `row_count` and `next_time`, at which
-    the next run starts. Times must be distinct within a series; series and times are not null.
+    the next run starts. Times must be distinct within a series, and not null.
     """
     measures = {"row_count": F.sum, **(measures or {})}
     totals = [combine(name).alias(name) for name, combine in measures.items()]
@@ -74,37 +74,38 @@ def runs(
         .withColumn("next_time", F.lead("first_time").over(in_day))
     )
 
-    # Only a day's first and last piece can belong to a longer run. The last one also stands for
-    # the pieces between the two when runs are counted.
-    opens_day = F.col("_piece") == 1
-    at_edge = opens_day | F.col("next_time").isNull()
-    in_series = Window.partitionBy(*series).orderBy("first_time")
-    step = F.when(opens_day, _starts_run(labels, max_gap, in_series)).otherwise(F.col("_piece") - 1)
-    edges = (
-        pieces.where(at_edge)
-        .withColumns(
-            {
-                "_step": step,
-                "next_time": F.coalesce("next_time", F.lead("first_time").over(in_series)),
-            }
+    # Only a day's first and last piece can belong to a longer run, so only those of a series meet.
+    # The last one also counts the runs between the two, which stay with their day.
+    piece = F.col("_piece")
+    inner_day = F.when((piece > 1) & F.col("next_time").isNotNull(), F.col("_day"))
+    in_series = Window.partitionBy(*series, "_inner_day").orderBy("first_time")
+    step = F.when(piece == 1, _starts_run(labels, max_gap, in_series)).otherwise(piece - 1)
+    next_time = F.coalesce("next_time", F.lead("first_time").over(in_series))
+    joined_up = (
+        pieces.withColumn("_inner_day", inner_day)
+        .withColumns({"_step": step, "next_time": next_time})
+        .withColumn("_run", F.sum("_step").over(_so_far(in_series)))
+        .groupBy(*series, "_inner_day", "_run", *labels)
+        .agg(
+            *span,
+            *totals,
+            F.max_by("next_time", "first_time").alias("next_time"),
+            F.min_by(piece, "first_time").alias("_piece"),
         )
-        .withColumn("run_no", F.sum("_step").over(_so_far(in_series)))
-    )
-    joined_up = edges.groupBy(*series, "run_no", *labels).agg(
-        *span, F.max_by("next_time", "first_time").alias("next_time"), *totals
     )
 
-    runs_before = (
-        edges.where(F.col("_piece") > 2)
-        .groupBy(*series, "_day")
-        .agg(F.max(F.col("run_no") - F.col("_piece")).alias("_runs_before"))
-    )
-    inner = (
-        pieces.where(~at_edge)
-        .join(runs_before, [*series, "_day"], "left")
-        .withColumn("run_no", F.col("_runs_before") + F.col("_piece"))
+    # A run inside a day is numbered back from the run that starts last on that day.
+    same_day = Window.partitionBy(*series, F.to_date("first_time"))
+    runs_before_day = F.max_by(F.col("_run") - piece, piece).over(same_day)
+    return joined_up.select(
+        *series,
+        (runs_before_day + piece).alias("run_no"),
+        *labels,
+        "first_time",
+        "last_time",
+        "next_time",
+        *measures,
     )
-    return joined_up.unionByName(inner.select(*joined_up.columns))
 
 
 def merge_spans(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.operators.frames import estimated_bytes
+
 HOT_KEY_ROWS = 50_000
 LOOKUP_SALTS = 8
 
@@ -15,7 +17,7 @@ _SAMPLES_PER_HOT_KEY = 100
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Whether the planner sizes the rows within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def lookup(

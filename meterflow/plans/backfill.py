@@ -49,15 +49,16 @@ def run_backfill(
 ) -> None:
     """Upsert a period's delivered readings, and keep its cleaned reports.
 
-    A period in days leaves the rolling report, and one in months a report for each window. An unknown
-    unit raises ValueError, as do days `in_parallel`. A run that was stopped is simply run again.
+    A period in days leaves the rolling report, and one in months a report for each window. An
+    unknown unit raises ValueError, as do days `in_parallel`. A run that was stopped is simply run
+    again.
     """
     spark = delivered.sparkSession
     windows = period_windows(spark, start, amount, unit, in_parallel)
     log.info("Backfilling %s in %d windows from %s", site.table, len(windows), start)
     if not windows:
         return
-    readings = filter_date_range(usable_readings(delivered), start, windows[-1].end)
+    readings = usable_readings(filter_date_range(delivered, start, windows[-1].end))
     keep_reports = roll_report if unit == DAY else archive_reports
     run_together(
         spark,

@@ -6,22 +6,23 @@ from meterflow.operators.dedup import keep_greatest
 from meterflow.operators.frames import none_null
 from meterflow.plans.site import Site
 from meterflow.schema import KEY, PAYLOAD
-from meterflow.sources.dated_table import every_period
+from meterflow.sources.dated_table import EVERY_PERIOD
 from meterflow.sources.readings_table import readings_table
 
 
 def compact(spark: SparkSession, site: Site) -> None:
     """Leave one row per key, that with the greatest payload, and set rows with a null key aside.
 
-    No upsert can ever match those. They join the table `keyless` in the quarantine before they leave
-    the stored table, so a stop in between loses none, and the next run does not add them again.
+    No upsert can ever match those. They join the table `keyless` in the quarantine before they
+    leave the stored table, so a stop in between loses none, and the next run does not add them
+    again.
     """
     table = readings_table(spark, site.table)
     table.recover()
     keyless = table.read().where(~none_null(*KEY))
     quarantine = readings_table(spark, f"{site.quarantine}/keyless")
-    quarantine.rewrite(every_period, lambda held: held.exceptAll(keyless).unionByName(keyless))
-    table.rewrite(every_period, _one_row_per_key)
+    quarantine.rewrite(EVERY_PERIOD, lambda held: held.exceptAll(keyless).unionByName(keyless))
+    table.rewrite(EVERY_PERIOD, _one_row_per_key)
 
 
 def _one_row_per_key(held: DataFrame) -> DataFrame:

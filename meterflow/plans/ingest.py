@@ -10,7 +10,7 @@ from meterflow.plans.site import Site
 from meterflow.session import run_together
 from meterflow.sources.folders import Scratch
 from meterflow.sources.readings_table import upsert_table
-from meterflow.sources.report_texts import SOUND, judge_reports, records_by_header
+from meterflow.sources.report_texts import SOUND, check_reports, records_by_header
 
 
 def ingest_report(report: DataFrame, target: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def ingest_report_files(files: DataFrame, site: Site) -> None:
     under `files`.
     """
     spark = files.sparkSession
-    abandoned = judge_reports(files).where(F.col("verdict") != SOUND)
-    records = records_by_header(files.select(F.col("received_at").alias("delivered_at"), "csv_text"))
+    abandoned = check_reports(files).where(F.col("verdict") != SOUND)
+    records = records_by_header(files.selectExpr("received_at AS delivered_at", "csv_text"))
     scratch = Scratch(spark, "downloads")
     readings, _ = run_together(
         spark,

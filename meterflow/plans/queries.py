@@ -1,9 +1,11 @@
 """The batch jobs, ready to run on the tables of a data folder.
 
-The data folder is only read. A job works on a site of its own in the checkpoint folder, which starts
-with a copy of the stored readings, and returns what it left there.
+The data folder is only read. A job works on a site of its own in the checkpoint folder, which
+starts with a copy of the stored readings, and returns what it left there.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +16,9 @@ from meterflow.plans import backfill, compaction, ingest, refresh
 from meterflow.plans.site import Site
 from meterflow.session import run_together
 from meterflow.sources import jdbc
-from meterflow.sources.datasets import load, load_all
+from meterflow.sources.datasets import load, load_deliveries
 from meterflow.sources.folders import Scratch, materialize
-from meterflow.sources.readings_table import create_table, read_table
+from meterflow.sources.readings_table import create_table, read_table, upsert_table
 from meterflow.sources.replay import deliver_reports
 from meterflow.sources.report_csv import read_by_position, read_monthly_reports
 
@@ -25,27 +27,30 @@ RUN_DATE = date(2024, 3, 15)
 
 def loaded_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings with every delivered report loaded into them, as one lazy plan."""
-    return ingest.ingest_report(*load_all(spark, data_dir, "report_rows", "stored_readings"))
+    return ingest.ingest_report(*_reports_and_table(spark, data_dir))
 
 
 def backfilled_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings with November and December 2023 loaded again, as one lazy plan."""
-    reports, stored = load_all(spark, data_dir, "report_rows", "stored_readings")
+    reports, stored = _reports_and_table(spark, data_dir)
     return backfill.backfill(reports, stored, date(2023, 11, 1), 2, MONTH)
 
 
+def upserted_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after every delivered report has been upserted into it."""
+    site = _site(spark, data_dir)
+    upsert_table(usable_readings(load_deliveries(spark, data_dir)), site.table)
+    return read_table(spark, site.table)
+
+
 def full_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The stored table after a refresh of all history from CSV reports."""
-    site = _site_with_inbox(spark, data_dir)
-    refresh.full_refresh(spark, site, run_date)
-    return read_table(spark, site.table)
+    return _after_refresh(spark, data_dir, refresh.full_refresh, run_date)
 
 
 def lookback_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The stored table after a refresh of the last seven weeks from CSV reports."""
-    site = _site_with_inbox(spark, data_dir)
-    refresh.refresh(spark, site, run_date)
-    return read_table(spark, site.table)
+    return _after_refresh(spark, data_dir, refresh.refresh, run_date)
 
 
 def weekly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +64,15 @@ def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parallel_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table after a backfill of two months from December 2023, and the one after them."""
+    """The stored table after a backfill of two months from December 2023, and of the next."""
     return _after_backfill(spark, data_dir, date(2023, 12, 1), 2, MONTH, in_parallel=True)
 
 
 def requested_backfills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after every valid backfill request has been served."""
     site = _site(spark, data_dir)
-    backfill.serve_requests(*load_all(spark, data_dir, "report_rows", "backfill_requests"), site)
+    requests = load(spark, data_dir, "backfill_requests")
+    backfill.serve_requests(load_deliveries(spark, data_dir), requests, site)
     return read_table(spark, site.table)
 
 
@@ -86,7 +92,7 @@ def compact_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings in an embedded SQL database, after all deliveries were merged into it."""
-    reports, stored = load_all(spark, data_dir, "report_rows", "stored_readings")
+    reports, stored = _reports_and_table(spark, data_dir)
     with jdbc.embedded_database(spark) as database:
         jdbc.create_sql_table(stored, database, "readings")
         jdbc.publish_jdbc(usable_readings(reports), database, "readings")
@@ -94,9 +100,9 @@ def publish_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The quarantine that is left when the delivered rows are split into usable ones and the rest."""
+    """The quarantine that splitting the delivered rows into usable ones and the rest leaves."""
     scratch = Scratch(spark, "split")
-    reports = load(spark, data_dir, "report_rows")
+    reports = load_deliveries(spark, data_dir)
     ingest.split_usable(reports, scratch / "accepted", scratch / "quarantine", strict)
     return spark.read.parquet(scratch / "quarantine")
 
@@ -104,25 +110,49 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, strict: bool =
 def rolling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling report after weekly pulls of 60 days from 1 January 2024."""
     windows = period_windows(spark, date(2024, 1, 1), 60, DAY)
-    reports = load(spark, data_dir, "report_rows")
+    reports = load_deliveries(spark, data_dir)
     path = backfill.roll_report(reports, windows, Scratch(spark, "reports").path)
     return read_by_position(spark, path)
 
 
 def monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of six monthly reports from October 2023, after February was pulled again."""
-    reports, folder = load(spark, data_dir, "report_rows"), Scratch(spark, "reports").path
+    reports, folder = load_deliveries(spark, data_dir), Scratch(spark, "reports").path
     windows = period_windows(spark, date(2023, 10, 1), 6, MONTH)
     backfill.archive_reports(reports, windows, folder)
     february = [window for window in windows if window.start == date(2024, 2, 1)]
     return read_monthly_reports(spark, backfill.archive_reports(reports, february, folder))
 
 
+def _after_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[[SparkSession, Site, date], None],
+    run_date: date,
+) -> DataFrame:
+    inbox = Scratch(spark, "inbox")
+    site = replace(Site.under(Scratch(spark, "site").path), inbox=inbox.path)
+    reports, stored = _reports_and_table(spark, data_dir)
+    run_together(
+        spark,
+        lambda: create_table(stored, site.table),
+        lambda: deliver_reports(reports, site.inbox, "archive"),
+    )
+    job(spark, site, run_date)
+    inbox.remove()
+    return read_table(spark, site.table)
+
+
 def _after_backfill(
-    spark: SparkSession, data_dir: str, start: date, amount: int, unit: str, in_parallel: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    start: date,
+    amount: int,
+    unit: str,
+    in_parallel: bool = False,
 ) -> DataFrame:
     site = _site(spark, data_dir)
-    reports = load(spark, data_dir, "report_rows")
+    reports = load_deliveries(spark, data_dir)
     backfill.run_backfill(reports, site, start, amount, unit, in_parallel)
     return read_table(spark, site.table)
 
@@ -133,11 +163,5 @@ def _site(spark: SparkSession, data_dir: str) -> Site:
     return site
 
 
-def _site_with_inbox(spark: SparkSession, data_dir: str) -> Site:
-    site = Site.under(Scratch(spark, "site").path)
-    run_together(
-        spark,
-        lambda: create_table(load(spark, data_dir, "stored_readings"), site.table),
-        lambda: deliver_reports(load(spark, data_dir, "report_rows"), site.inbox, "archive"),
-    )
-    return site
+def _reports_and_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load_deliveries(spark, data_dir), load(spark, data_dir, "stored_readings")

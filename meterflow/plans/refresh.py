@@ -40,8 +40,8 @@ def refresh(
     """Load the readings from `start` to before `end`, by default the seven weeks before `run_date`.
 
     Incomplete rows are dropped, and those with an invalid number or time go to the quarantine under
-    `rows`. The rest is written as the cleaned report. That report is upserted into the stored table,
-    and staged for the file loader, which appends it to a table of its own.
+    `rows`. The rest is written as the cleaned report. That report is upserted into the stored
+    table, and staged for the file loader, which appends it to a table of its own.
 
     Every step replaces its output or recognises its own earlier work, so a run that was stopped at
     any point is simply run again.

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffled readings compress well, so even small partitions are worth a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Streams and iterations run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
 """Parquet tables that are partitioned by day or week, and changed a few partitions at a time."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 from dataclasses import dataclass
 from typing import Literal
 
@@ -17,13 +17,18 @@ UNDATED = "undated"
 
 type Grain = Literal["day", "week"]
 
-# Chooses periods by their name.
-type PeriodFilter = Callable[[str], bool]
+
+@dataclass(frozen=True)
+class PeriodsFrom:
+    """All periods from the one of this name on, the undated one included."""
+
+    first: str
+
+    def __contains__(self, period: str) -> bool:
+        return period >= self.first
 
 
-def every_period(_period: str) -> bool:
-    """Choose the whole table."""
-    return True
+EVERY_PERIOD = PeriodsFrom("")
 
 
 @dataclass(frozen=True)
@@ -44,9 +49,9 @@ class DatedTable:
         """The periods in which the rows would lie."""
         return {row.period for row in rows.select(self._period()).distinct().collect()}
 
-    def read(self, chosen: PeriodFilter = every_period) -> DataFrame:
+    def read(self, chosen: Container[str] = EVERY_PERIOD) -> DataFrame:
         """The rows of the chosen periods. The files of other periods are not even listed."""
-        paths = [self._folder(period) for period in self._held(self.path) if chosen(period)]
+        paths = [self._folder(period) for period in self._held(self.path, chosen)]
         if not paths:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
@@ -60,25 +65,26 @@ class DatedTable:
         batch = self._clustered(rows).withColumn("batch", F.lit(batch_id))
         _replacing(batch, "period", "batch").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame, chosen: PeriodFilter) -> None:
+    def overwrite(self, rows: DataFrame, chosen: Container[str]) -> None:
         """Replace the chosen periods by rows that can be derived again if this is interrupted."""
-        stale = {period: self._files(period) for period in self._held(self.path) if chosen(period)}
+        stale = {period: self._files(period) for period in self._held(self.path, chosen)}
         _replacing(self._clustered(rows), "period").parquet(self.path)
         # Every write names its files anew, so a period that looks the same received no rows.
         self._empty(period for period, files in stale.items() if self._files(period) == files)
 
-    def rewrite(self, chosen: PeriodFilter, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, chosen: Container[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the chosen periods by `change` of their rows, which must stay in chosen periods.
 
-        Spark swaps partitions one after another, deleting each before its successor is in place. The
-        new rows are therefore written to a journal first. If the swap is interrupted, the next
-        rewrite completes it before it reads anything, so a change takes effect wholly or not at all.
+        Spark swaps partitions one after another, deleting each before its successor is in place.
+        The new rows are therefore written to a journal first. If the swap is interrupted, the next
+        rewrite completes it before it reads anything, so a change takes effect wholly or not at
+        all.
         """
         self.recover()
         journal = Scratch(self.spark, "change", parent=self._journals)
         changed = self._clustered(change(self.read(chosen)))
         changed.write.partitionBy("period").parquet(journal / "rows")
-        emptied = set(filter(chosen, self._held(self.path))) - set(self._held(journal / "rows"))
+        emptied = set(self._held(self.path, chosen)) - set(self._held(journal / "rows"))
         folders.write_note(self.spark, journal / "emptied", " ".join(sorted(emptied)))
 
         ready = Scratch(self.spark, "ready", parent=journal.path)
@@ -114,9 +120,9 @@ class DatedTable:
         first_day = day if self.grain == "day" else F.trunc(day, self.grain)
         return F.coalesce(first_day.cast("string"), F.lit(UNDATED)).alias("period")
 
-    def _held(self, path: str) -> list[str]:
-        names = folders.entries(self.spark, path)
-        return [name.removeprefix("period=") for name in names if name.startswith("period=")]
+    def _held(self, path: str, chosen: Container[str] = EVERY_PERIOD) -> list[str]:
+        names = (name.partition("=") for name in folders.entries(self.spark, path))
+        return [period for column, _, period in names if column == "period" and period in chosen]
 
     def _files(self, period: str) -> list[str]:
         return folders.entries(self.spark, self._folder(period))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.schema import READING_COLUMNS
 from meterflow.sources import report_csv, report_texts, staging
-from meterflow.sources.datasets import load, load_all
+from meterflow.sources.datasets import load, load_all, load_deliveries
 from meterflow.sources.folders import Scratch
 from meterflow.sources.recorded_exports import RecordedExports
 
@@ -69,4 +69,4 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "report_rows").select(*READING_COLUMNS)
+    return load_deliveries(spark, data_dir).select(*READING_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.operators.dedup import latest_readings
+from meterflow.operators.frames import cached
 from meterflow.operators.merge import merge_upsert
 from meterflow.schema import DELIVERY_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from meterflow.sources.dated_table import DatedTable
@@ -38,10 +39,10 @@ def upsert_table(readings: DataFrame, path: str, newer_only: bool = False) -> No
     upsert changes nothing, even after one that was interrupted.
     """
     table = readings_table(readings.sparkSession, path)
-    winners = _with_delivery(latest_readings(readings))
     version = "delivered_at" if newer_only else None
-    if weeks := table.periods_of(readings):
-        table.rewrite(weeks.__contains__, lambda held: merge_upsert(held, winners, version=version))
+    with cached(_with_delivery(latest_readings(readings))) as winners:
+        if weeks := table.periods_of(winners):
+            table.rewrite(weeks, lambda held: merge_upsert(held, winners, version=version))
 
 
 def _with_delivery(readings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports as CSV files. A report is a file, or a folder of parts that each start with the header."""
+"""Reports as CSV. A report is a file, or a folder of parts that each start with the header."""
 
 import re
 from collections.abc import Iterable
@@ -57,7 +57,8 @@ def write_monthly_reports(reports: DataFrame, root: str, window_starts: Iterable
     spark = reports.sparkSession
     paths = [f"{root}/window_start={start}" for start in window_starts]
     before = {path: folders.entries(spark, path) for path in paths}
-    _writer(reports).option("partitionOverwriteMode", "dynamic").partitionBy("window_start").csv(root)
+    writer = _writer(reports).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("window_start").csv(root)
     # Every write names its files anew, so a folder that looks the same received no rows.
     for path in paths:
         if folders.entries(spark, path) == before[path]:
@@ -102,7 +103,8 @@ def read_report_csv(spark: SparkSession, path: str, drop_line_breaks: bool = Fal
     report = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), groups)
     if not drop_line_breaks:
         return report
-    return report.withColumns({name: F.translate(named(name), "\r\n", "") for name in report.columns})
+    unbroken = {name: F.translate(named(name), "\r\n", "") for name in report.columns}
+    return report.withColumns(unbroken)
 
 
 def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
@@ -128,9 +130,9 @@ def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
 def _read_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
     """One DataFrame for each kind of file under a path.
 
-    Spark's reader would label every file by the header of one. A cheap pass over the lines sorts the
-    files by header first. It also finds those with line breaks inside quotes: only they must be read
-    from start to end by one task, while all others are split however large they are.
+    Spark's reader would label every file by the header of one. A cheap pass over the lines sorts
+    the files by header first. It also finds those with line breaks inside quotes: only they must be
+    read from start to end by one task, while all others are split however large they are.
     """
     kinds = _describe_files(spark, path).groupBy("header", "multi_line", "ragged")
     groups = []

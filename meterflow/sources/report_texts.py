@@ -18,7 +18,7 @@ SOUND = "ok"
 _CHUNK_RECORDS = 1_000
 
 
-def judge_reports(files: DataFrame) -> DataFrame:
+def check_reports(files: DataFrame) -> DataFrame:
     """Each report's `verdict`, with its number of data `records` and of `ragged_records`.
 
     The verdict is `empty`; `bad_header` unless the header names each reading column once; `ragged`
@@ -28,7 +28,7 @@ def judge_reports(files: DataFrame) -> DataFrame:
 
 
 def validate_reports(files: DataFrame) -> DataFrame:
-    """As `judge_reports`, with the `complete_records` of each sound report.
+    """As `check_reports`, with the `complete_records` of each sound report.
 
     The columns other than `csv_text` must tell the reports apart.
     """
@@ -89,7 +89,7 @@ def normalize_csv_quotes(files: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, path: str, report: str = "file_id") -> None:
     """Write the lines of each report in the order of `record_no`, to a folder of its own.
 
-    A long report is shared by several tasks; its parts follow each other in the order of their names.
+    A long report is shared by several tasks. Its parts are in order when sorted by name.
     """
     order = [report, "record_no"]
     in_order = lines.repartitionByRange(task_count(lines), *order).sortWithinPartitions(*order)

@@ -7,7 +7,7 @@ Spaces in a name become underscores.
 from hashlib import sha256
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,8 @@ _LONGEST_FOLDER = 200
 _DIGEST_PREFIX = "~~"
 _INDEX = "_index/names"
 
+_RECEIPT = "_ROWS"
+
 
 def staged_path(stage: str, name: str) -> str:
     """The folder that holds the report staged under a name."""
@@ -43,11 +45,12 @@ def stage_report(report: DataFrame, stage: str, name: str) -> bool:
     new delivery to the loader, and a repeated run would then double its rows.
     """
     spark, path = report.sparkSession, staged_path(stage, name)
-    receipt = f"{path}/_ROWS_{_fingerprint(report)}"
-    if folders.exists(spark, receipt):
+    receipts = [entry for entry in folders.entries(spark, path) if entry.startswith(_RECEIPT)]
+    if receipts and report.agg(_receipt(report)).first().receipt in receipts:
         return False
-    write_report_csv(report, path, compression="gzip")
-    folders.write_note(spark, receipt)
+    written = Observation()
+    write_report_csv(report.observe(written, _receipt(report)), path, compression="gzip")
+    folders.write_note(spark, f"{path}/{written.get['receipt']}")
     return True
 
 
@@ -81,7 +84,9 @@ def stage_texts(files: DataFrame, stage: str) -> None:
 
 def read_staged_texts(spark: SparkSession, stage: str) -> DataFrame:
     """Everything that `stage_texts` put into a folder, as `staged_name` and `csv_text`."""
-    texts = spark.read.schema("value string, report string").text(stage, wholetext=True)
+    folder = F.regexp_extract("_metadata.file_path", "/report=([^/]+)/[^/]+$", 1)
+    texts = spark.read.text(stage, wholetext=True, recursiveFileLookup=True)
+    texts = texts.withColumn("report", folder)
     index = spark.read.schema("report string, staged_name string").parquet(f"{stage}/{_INDEX}")
     name = F.coalesce("staged_name", F.url_decode(F.translate("report", "~", "%")))
     return lookup(texts, index.distinct(), ["report"], salts=1).select(
@@ -96,8 +101,8 @@ def _folder_name(name: Column) -> Column:
     return F.when(F.length(folder).between(1, _LONGEST_FOLDER), folder).otherwise(digest)
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """The count and a checksum of the rows, whatever their order."""
+def _receipt(rows: DataFrame) -> Column:
+    """An aggregate: a file name that holds the count and a checksum of the rows, in any order."""
     fields = [F.coalesce(named(name).cast("string"), F.lit("")) for name in rows.columns]
-    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*fields).cast("decimal(20)"))).first()
-    return f"{count}_{checksum or 0}"
+    checksum = F.sum(F.xxhash64(*fields).cast("decimal(20)"))
+    return F.concat_ws("_", F.lit(_RECEIPT), F.count("*"), checksum).alias("receipt")

@@ -17,3 +17,8 @@ def statement(name: str) -> str:
         raise LookupError(f"There is no SQL statement called {name!r}")
     text = path.read_text(encoding="utf-8")
     return re.sub(r"\$([a-z_]+)", lambda used: f"(\n{statement(used[1])})", text)
+
+
+def statement_names() -> set[str]:
+    """The names of all statements, including those that only other statements use."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}

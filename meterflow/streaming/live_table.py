@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.operators.frames import cached
 from meterflow.sources.dated_table import DatedTable, Grain
 from meterflow.streaming.running import drain_batches
 
@@ -19,7 +20,12 @@ class LiveTable(ABC):
 
     def update(self, stream: DataFrame) -> None:
         """Take in what the stream has brought since the last call."""
-        drain_batches(self.select(stream), self.apply, f"{self._folder}/progress")
+
+        def apply_cached(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                self.apply(batch, batch_id)
+
+        drain_batches(self.select(stream), apply_cached, f"{self._folder}/progress")
 
     @abstractmethod
     def select(self, rows: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def record_new_reads(ledger: DatedTable, reads: DataFrame, batch_id: int) -> set
     """
     days = ledger.periods_of(reads)
     if days:
-        seen = ledger.read(days.__contains__).where(F.col("batch_id") < batch_id)
+        seen = ledger.read(days).where(F.col("batch_id") < batch_id)
         unseen = reads.distinct().join(seen, "read_id", "left_anti")
         ledger.put_batch(unseen.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
     return days

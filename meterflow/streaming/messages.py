@@ -10,7 +10,7 @@ from meterflow.functions.units import flow_in_gallons, has_known_unit
 from meterflow.operators.frames import none_null
 from meterflow.operators.series import merge_spans
 from meterflow.operators.skew import lookup
-from meterflow.sources.dated_table import UNDATED, PeriodFilter
+from meterflow.sources.dated_table import UNDATED, PeriodsFrom
 from meterflow.streaming.live_table import LiveTable, record_new_reads
 
 LATE_AFTER = HOUR
@@ -50,7 +50,7 @@ class DistrictDemand(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = record_new_reads(self._reads, batch, batch_id).__contains__
+        touched = record_new_reads(self._reads, batch, batch_id)
         demand = (
             lookup(self._reads.read(touched), self._districts, ["meter_id"])
             .groupBy("location_district", "flow_time")
@@ -69,8 +69,8 @@ class DistrictDemand(LiveTable):
 class UsageSessions(LiveTable):
     """Stretches in which a meter reports water flowing, with pauses of ten minutes at most.
 
-    Sessions are filed by the day on which they end. The new reads of a batch can only extend or join
-    sessions that end on their days, the day before or later, so older ones are never opened.
+    Sessions are filed by the day on which they end. The new reads of a batch can only extend or
+    join sessions that end on their days, the day before or later, so older ones are never opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -98,7 +98,7 @@ class UsageSessions(LiveTable):
         days = record_new_reads(self._reads, batch, batch_id)
         if not days:
             return
-        within_reach = _from_day(str(date.fromisoformat(min(days)) - timedelta(days=1)))
+        within_reach = PeriodsFrom(str(date.fromisoformat(min(days)) - timedelta(days=1)))
         of_this_batch = F.col("batch_id") == batch_id
         # Counts and sums must not take a batch twice. Its sessions show that it has been taken.
         self._sessions.recover()
@@ -106,7 +106,7 @@ class UsageSessions(LiveTable):
             return
 
         moments = dict.fromkeys(("session_start", "session_end"), F.col("read_time"))
-        new = self._reads.read(days.__contains__).where(of_this_batch)
+        new = self._reads.read(days).where(of_this_batch)
         new = new.withColumns({**moments, "read_count": F.lit(1)}).drop("read_id", "read_time")
         measures = {"read_count": F.sum, "gallons": F.sum, "batch_id": F.max}
         self._sessions.rewrite(
@@ -151,7 +151,7 @@ class SilentMeters(LiveTable):
         first_day = batch.agg(F.to_date(F.min("received_at"))).first()[0]
         if first_day is None:
             return
-        within_reach = _from_day(str(first_day))
+        within_reach = PeriodsFrom(str(first_day))
         moments = dict.fromkeys(("heard_from", "silent_from"), F.col("received_at"))
         new = batch.withColumns(moments).drop("received_at")
 
@@ -163,7 +163,7 @@ class SilentMeters(LiveTable):
 
         self._contacts.rewrite(within_reach, with_new_contacts)
 
-        clock = self._contacts.read(_from_day(UNDATED)).agg(F.max("silent_from")).scalar()
+        clock = self._contacts.read(PeriodsFrom(UNDATED)).agg(F.max("silent_from")).scalar()
         seconds = seconds_between("silent_from", F.coalesce("resumed_at", clock))
         silences = (
             self._contacts.read(within_reach)
@@ -174,7 +174,3 @@ class SilentMeters(LiveTable):
 
     def read(self) -> DataFrame:
         return self._silences.read()
-
-
-def _from_day(first: str) -> PeriodFilter:
-    return lambda period: period >= first

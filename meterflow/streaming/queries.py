@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.operators.cleaning import clean_report
 from meterflow.operators.ranges import HISTORY_START
 from meterflow.schema import DELIVERY_SCHEMA
-from meterflow.sources.datasets import load
+from meterflow.sources.datasets import load, load_deliveries
 from meterflow.sources.file_streams import stream_messages
 from meterflow.sources.folders import Scratch
 from meterflow.sources.readings_table import create_table, read_table
@@ -38,7 +38,9 @@ def staged_append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, rows in _report_deliveries(spark, data_dir):
         cleaned = clean_report(rows).drop("delivered_at")
         stage_report(cleaned, site / "stage", name)
-        ingest_new_files(spark, site / "stage", site / "appended", site / "progress", cleaned.schema)
+        ingest_new_files(
+            spark, site / "stage", site / "appended", site / "progress", cleaned.schema
+        )
     return spark.read.schema(cleaned.schema).parquet(site / "appended")
 
 
@@ -60,7 +62,8 @@ def stream_district_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of water use per meter, kept current from the radio messages."""
-    return _fed_with_messages(spark, data_dir, UsageSessions(spark, Scratch(spark, "sessions").path))
+    sessions = UsageSessions(spark, Scratch(spark, "sessions").path)
+    return _fed_with_messages(spark, data_dir, sessions)
 
 
 def stream_silent_meters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def stream_silent_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_deliveries(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
-    deliveries = in_order_of_arrival(load(spark, data_dir, "report_rows"), "delivered_at")
+    deliveries = in_order_of_arrival(load_deliveries(spark, data_dir), "delivered_at")
     return [(f"delivery-{number}", rows) for number, rows in enumerate(deliveries, start=1)]
 
 

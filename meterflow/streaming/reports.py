@@ -16,8 +16,8 @@ from meterflow.streaming.live_table import LiveTable
 class DailyTotals(LiveTable):
     """Readings and gallons per account and day, in which a correction replaces the earlier value.
 
-    The flow that currently counts is kept for every key. A batch is merged into these, and the totals
-    of its weeks are summed again, so a total may fall as well as rise.
+    The flow that currently counts is kept for every key. A batch is merged into these, and the
+    totals of its weeks are summed again, so a total may fall as well as rise.
     """
 
     _RANKING = ("delivered_at", *PAYLOAD_TO_FLOW)
@@ -43,7 +43,7 @@ class DailyTotals(LiveTable):
         return usable_readings(rows).select(*KEY, *self._RANKING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._flows.periods_of(batch).__contains__
+        touched = self._flows.periods_of(batch)
         self._flows.rewrite(
             touched, lambda held: keep_greatest(held.unionByName(batch), KEY, self._RANKING)
         )
@@ -59,7 +59,7 @@ class DailyTotals(LiveTable):
 
 
 class LeakAlerts(LiveTable):
-    """One alert per meter and leak, from the earliest delivery that reports it. None is withdrawn."""
+    """One alert per meter and leak, from the first delivery that reports it. None is withdrawn."""
 
     _LEAK = ("meter_id", "leak_start")
     _FIRST_REPORT = ("alerted_at", "first_flow_time", "leak_rate", "account_id")
@@ -98,7 +98,7 @@ class LeakAlerts(LiveTable):
             )
 
         if weeks := self._alerts.periods_of(batch):
-            self._alerts.rewrite(weeks.__contains__, earliest)
+            self._alerts.rewrite(weeks, earliest)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -27,12 +27,4 @@ def drain_batches(
 
     After a stop the last batch comes again, so applying a batch twice must be harmless.
     """
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    drain(stream.writeStream.foreachBatch(apply_cached), checkpoint)
+    drain(stream.writeStream.foreachBatch(apply), checkpoint)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from meterflow.session import build_session
+from tests.awkward_data import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -34,3 +35,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample data at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory, data_root: Path) -> Path:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder, like=data_root / "sf0.001")
+    return folder
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request: pytest.FixtureRequest, data_root: Path, awkward_dir: Path) -> Path:
+    """Runs a test on the smallest sample data, and on the awkward tables."""
+    return awkward_dir if request.param == "awkward" else data_root / "sf0.001"

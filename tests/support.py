@@ -5,10 +5,13 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -78,7 +81,7 @@ def values_of(result: DataFrame, column: str) -> list:
 
 
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
-    """Sort rows with nulls first. Floats are compared last, since they may differ in the last bit."""
+    """Sort rows with nulls first. Floats, which may differ in the last bit, are compared last."""
 
     def key(row: tuple) -> tuple:
         exact = [(value is not None, 0 if isinstance(value, float) else value) for value in row]
@@ -133,7 +136,18 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+@contextmanager
+def interrupt(owner: object, name: str, after: int = 0) -> Iterator[None]:
+    """Stop the enclosed job where it calls a function, once `after` calls have gone through."""
+    original, calls = getattr(owner, name), count()
+
+    def stop_or_call(*arguments: object, **options: object) -> object:
+        if next(calls) >= after:
+            raise RuntimeError("stopped by the test")
+        return original(*arguments, **options)
+
+    with patch.object(owner, name, stop_or_call), pytest.raises(Exception, match="by the test"):
+        yield
 
 
 def _same(got: object, want: object) -> bool:
