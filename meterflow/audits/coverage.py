@@ -7,13 +7,15 @@ from meterflow.functions.clock import QUARTER_HOUR, WEEK, interval, slot_of, slo
 from meterflow.operators.dedup import location_flows
 from meterflow.operators.frames import none_null
 from meterflow.operators.gaps import quarter_hour_flows, with_gap_before
-from meterflow.operators.pull_windows import plan_windows, window_days
+from meterflow.operators.pull_windows import DAY, plan_windows, window_days
 from meterflow.operators.ranges import DEFAULT_LOOKBACK
 from meterflow.operators.skew import lookup
 from meterflow.schema import KEY
 from meterflow.sources.export_service import DONE
 from meterflow.sources.recorded_exports import poll_state
 
+LEAST_SUCCESS_RATE = 0.98
+
 _SLOTS_PER_WEEK = WEEK // QUARTER_HOUR
 
 
@@ -63,6 +65,29 @@ def read_success_rate(stored: DataFrame) -> DataFrame:
     )
 
 
+def plan_gap_backfills(stored: DataFrame, least_rate: float = LEAST_SUCCESS_RATE) -> DataFrame:
+    """One backfill request for each run of weeks in which an account holds too few readings.
+
+    The result can be served as it is. `missing_readings` says what a request may bring in.
+    """
+    in_order = Window.partitionBy("account_id").orderBy("week_start")
+    missing = F.col("expected_readings") - F.col("filled_readings")
+    return (
+        read_success_rate(stored)
+        .where(F.col("success_rate") < least_rate)
+        .withColumn("run", F.col("week_start") - 7 * F.row_number().over(in_order))
+        .groupBy("account_id", "run")
+        .agg(
+            F.min("week_start").alias("start_date"),
+            (7 * F.count("*")).cast("int").alias("amount"),
+            F.lit(DAY).alias("time_unit"),
+            F.lit(False).alias("in_parallel"),
+            F.sum(missing).alias("missing_readings"),
+        )
+        .drop("run")
+    )
+
+
 def pull_coverage_gaps(requests: DataFrame, polls: DataFrame) -> DataFrame:
     """The days, within the span of each account's exports, that no finished export covers.
 

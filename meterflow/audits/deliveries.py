@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.clock import HOUR, interval
 from meterflow.functions.text import is_blank
 from meterflow.operators.cleaning import is_complete, parsed_values
 from meterflow.operators.dedup import keep_greatest, latest_readings
 from meterflow.operators.frames import evaluate_once, none_null
 from meterflow.operators.series import runs
+from meterflow.operators.zones import in_utc, with_zone
 from meterflow.schema import KEY, PAYLOAD, PAYLOAD_TO_FLOW
 
 # 2^14 registers give a standard error below one percent.
@@ -106,6 +108,34 @@ def key_collisions(readings: DataFrame) -> DataFrame:
     )
 
 
+def repeated_hour_losses(readings: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per location and day, the water that loads lose when clocks go back and an hour repeats.
+
+    Both passes through that hour carry the same wall times, so a load keeps only the greater flow.
+    In a register's last delivery they are told apart by their count and flow.
+    """
+    time = F.col("flow_time")
+    is_repeated = in_utc(time + interval(HOUR)) - in_utc(time) > interval(HOUR)
+    register = [*KEY, "meter_id", "register_number"]
+    passes = readings.select(*register, "delivered_at", "encoder_read", "flow")
+    per_delivery = (
+        with_zone(passes, meters)
+        .where(is_repeated)
+        .distinct()
+        .groupBy(*register, "delivered_at")
+        .agg((F.count("*") - 1).alias("lost"), (F.sum("flow") - F.max("flow")).alias("gallons"))
+    )
+    return (
+        keep_greatest(per_delivery, register, ["delivered_at", "lost", "gallons"])
+        .where(F.col("lost") > 0)
+        .groupBy("account_id", "location_name", F.to_date(time).alias("flow_date"))
+        .agg(
+            F.sum("lost").alias("lost_readings"),
+            F.sum("gallons").cast("double").alias("lost_gallons"),
+        )
+    )
+
+
 def revision_history(readings: DataFrame) -> DataFrame:
     """Each successive flow that was delivered for a key, and from when to when it was current."""
     per_delivery = keep_greatest(readings, [*KEY, "delivered_at"], PAYLOAD_TO_FLOW)
@@ -118,6 +148,22 @@ def revision_history(readings: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lag(readings: DataFrame) -> DataFrame:
+    """How many readings first arrived, and how many were corrected, a number of weeks late.
+
+    A refresh misses what comes later than it looks back, so this shows how far that must be.
+    """
+    weeks = F.floor(F.datediff(F.to_date("valid_from"), F.to_date("flow_time")) / 7)
+    return (
+        revision_history(readings)
+        .groupBy(weeks.alias("weeks_late"))
+        .agg(
+            F.count_if(F.col("version_no") == 1).alias("first_deliveries"),
+            F.count_if(F.col("version_no") > 1).alias("corrections"),
+        )
+    )
+
+
 def reconcile(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """Per account and day, how the keys and flows of deliveries and stored table agree.
 

@@ -23,11 +23,22 @@ def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.key_collisions(_usable(spark, data_dir))
 
 
+def repeated_hour_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The water lost per location because the hour that clocks repeat shares its keys."""
+    meters = load(spark, data_dir, "meters")
+    return deliveries.repeated_hour_losses(_usable(spark, data_dir), meters)
+
+
 def reading_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive flows delivered for each key."""
     return deliveries.revision_history(_usable(spark, data_dir))
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First deliveries and corrections, by how many weeks after their reading they came."""
+    return deliveries.delivery_lag(_usable(spark, data_dir))
+
+
 def reconcile_reports_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries against the stored table, per account and day."""
     return deliveries.reconcile(_usable(spark, data_dir), _stored(spark, data_dir))
@@ -48,6 +59,11 @@ def read_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.read_success_rate(_stored(spark, data_dir))
 
 
+def plan_gap_backfills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill requests for the weeks in which an account holds too few readings."""
+    return coverage.plan_gap_backfills(_stored(spark, data_dir))
+
+
 def pull_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's date ranges that no finished export has covered."""
     requests, polls = load_all(spark, data_dir, "export_requests", "export_polls")

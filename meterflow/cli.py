@@ -18,6 +18,7 @@ from meterflow.historian import feed
 from meterflow.operators.cleaning import usable_readings
 from meterflow.operators.pull_windows import DAY, MONTH, PullWindow, period_windows
 from meterflow.operators.ranges import HISTORY_START, default_range
+from meterflow.operators.zones import DEFAULT_ZONE
 from meterflow.plans.backfill import run_backfill, serve_requests
 from meterflow.plans.compaction import compact
 from meterflow.plans.ingest import ingest_report_files
@@ -174,7 +175,7 @@ def _parser() -> ArgumentParser:
     for path in ("--meters", "--assets", "--out"):
         historian.add_argument(path, required=True)
     historian.add_argument("--load-date", type=date.fromisoformat, default=date.today())
-    historian.add_argument("--zone", default=feed.DEFAULT_ZONE, help="for meters without one")
+    historian.add_argument("--zone", default=DEFAULT_ZONE, help="for meters without one")
     historian.add_argument("--quality", default=feed.DEFAULT_QUALITY)
 
     live = command(_live, site=False)

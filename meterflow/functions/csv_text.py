@@ -22,8 +22,10 @@ def records(text: Column | str, skip_spaces: bool = False) -> Column:
 
     With `skip_spaces`, spaces at the start of a field are passed over, so a quote may follow them.
     """
-    field = _lead(skip_spaces) + _FIELD
-    return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){field}(?:,{field})*+"), 0)
+    text, field = as_column(text), _lead(skip_spaces) + _FIELD
+    matched = F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){field}(?:,{field})*+"), 0)
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), "")
+    return F.when(text.contains('"'), matched).otherwise(lines)
 
 
 def fields(record: Column | str, skip_spaces: bool = False) -> Column:

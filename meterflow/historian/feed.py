@@ -25,9 +25,9 @@ from meterflow.historian.samples import latest_assets
 from meterflow.operators.dedup import dedup_readings
 from meterflow.operators.series import add_row_index
 from meterflow.operators.skew import lookup
+from meterflow.operators.zones import DEFAULT_ZONE, in_utc, with_zone
 from meterflow.sources.folders import materialize
 
-DEFAULT_ZONE = "America/New_York"
 DEFAULT_QUALITY = "Good"
 HIGH_REGISTER = "2"
 
@@ -50,7 +50,6 @@ def to_historian(
     """Typed readings in the 17-column layout, one row for each.
 
     The UTC time follows from the meter's zone, or from `default_zone` if that is absent or unknown.
-    A time that daylight saving skips or repeats takes the offset before the change.
     """
     return conform_to_layout(_tagged(readings, meters, load_date, default_zone, quality), HISTORIAN)
 
@@ -139,29 +138,18 @@ def _tagged(
     readings: DataFrame, meters: DataFrame, load_date: date, default_zone: str, quality: str
 ) -> DataFrame:
     """The 17 columns, with the value still an exact decimal."""
-    known = _known_zones(readings.sparkSession)
-    if default_zone not in known:
-        raise ValueError(f"Unknown time zone {default_zone!r}")
-    is_known = F.expr("zone IN ('" + "', '".join(known) + "')")
-    zones = meters.select("meter_id", F.col("service_point_timezone").alias("zone")).where(is_known)
-    utc = F.convert_timezone(F.coalesce("zone", F.lit(default_zone)), F.lit("UTC"), "flow_time")
     columns = {
         "business_date": F.col("flow_time"),
         "plant_id": F.col("account_id"),
         "quality": F.lit(quality),
         "short_name": F.col("location_name"),
-        "utc_text": utc.cast("string"),
+        "utc_text": in_utc("flow_time").cast("string"),
         "tag_value": F.col("flow"),
         "data_load_date": F.lit(load_date),
         "itemfqn": F.concat("account_id", F.lit("."), "meter_id"),
         "current_leak_rate": plain_decimal("current_leak_rate"),
     }
-    return lookup(readings, zones, ["meter_id"]).withColumns(columns).select(HISTORIAN.names)
-
-
-def _known_zones(spark: SparkSession) -> list[str]:
-    listed = spark._jvm.java.time.ZoneId.getAvailableZoneIds()
-    return sorted(spark._jvm.String.join(" ", listed).split())
+    return with_zone(readings, meters, default_zone).withColumns(columns).select(HISTORIAN.names)
 
 
 def _feed_path(folder: str, load_date: date) -> str:

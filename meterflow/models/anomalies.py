@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.text import keyword
 from meterflow.models.features import HOURS_PER_DAY, hourly_rates
-from meterflow.operators.frames import none_null, share_of_rows
+from meterflow.operators.frames import none_null, ratio, share_of_rows, total_of
 from meterflow.operators.medians import magnitude_bucket, medians
 from meterflow.operators.series import add_row_index
 from meterflow.operators.skew import lookup
@@ -14,8 +14,8 @@ from meterflow.sources.folders import Scratch
 _METER_DAY = ["meter_id", "flow_date"]
 _PEER_GROUP = ["location_building_type", "flow_date"]
 
-# A median is trusted from this many days or peers on.
-_FEWEST_FOR_MEDIAN = 3
+_REMEMBERED_DAYS = 7
+_FEWEST_PEERS = 3
 # Turns a median absolute deviation into a standard deviation.
 _MAD_TO_SIGMA = 1.4826
 # Even the steadiest meter is taken to vary by this much from day to day, as a log ratio.
@@ -39,13 +39,14 @@ def anomaly_scores(stored: DataFrame, meters: DataFrame) -> DataFrame:
     - `device_score`: for how much of the day its radio reported a fault.
 
     `anomaly_score` is the mean of the first two plus the others, `main_reason` its largest part.
+    The first two, and `excess_gallons`, are null until the meter has an earlier day of that kind.
     """
     scratch = Scratch(stored.sparkSession, "anomalies")
     types = meters.select("meter_id", "location_building_type")
     days = scratch.save(lookup(_against_history(stored), types, ["meter_id"], salts=1))
     peers = (
-        medians(days, _PEER_GROUP, "deviation")
-        .where(F.col("size") >= _FEWEST_FOR_MEDIAN)
+        medians(days.where(none_null("deviation")), _PEER_GROUP, "deviation")
+        .where(F.col("size") >= _FEWEST_PEERS)
         .select(*_PEER_GROUP, F.col("median").alias("shared"))
     )
     faults = (
@@ -61,7 +62,7 @@ def anomaly_scores(stored: DataFrame, meters: DataFrame) -> DataFrame:
         "base_flow_score": F.col("base_flow_rise") / _BASE_FLOW_STEP,
         "device_score": F.col("fault_share") * _FAULT_SCORE,
     }
-    volume = (F.col("history_score") + F.col("peer_score")) / 2
+    volume = F.zeroifnull(F.col("history_score") + F.col("peer_score")) / 2
     base_flow, device = F.col("base_flow_score"), F.col("device_score")
     reason = (
         F.when(F.greatest(volume, base_flow, device) < 1, "ordinary")
@@ -77,7 +78,7 @@ def anomaly_scores(stored: DataFrame, meters: DataFrame) -> DataFrame:
         .select(
             *_METER_DAY,
             F.round("gallons", 6).alias("gallons"),
-            F.round("expected_gallons", 6).alias("expected_gallons"),
+            F.round("excess_gallons", 6).alias("excess_gallons"),
             *parts,
             (volume + base_flow + device).alias("anomaly_score"),
             reason.alias("main_reason"),
@@ -89,34 +90,43 @@ def anomaly_scores(stored: DataFrame, meters: DataFrame) -> DataFrame:
 
 
 def _against_history(stored: DataFrame) -> DataFrame:
-    """Each meter-day's `deviation` from the usual as a log ratio, and the `variation` to expect."""
+    """Each meter-day's `deviation` from the usual as a log ratio, and the `variation` to expect.
+
+    The usual rate of an hour is its median on the last few days of the same kind, weekday or
+    weekend. Later days play no part: a meter that stops would make its sound days look odd.
+    """
     meter = Window.partitionBy("meter_id")
-    same_hour = Window.partitionBy("meter_id", "hour_of_day")
-    same_kind = Window.partitionBy("meter_id", "hour_of_day", "weekend")
-    usual = F.when(
-        F.count("*").over(same_kind) >= _FEWEST_FOR_MEDIAN, F.median("rate").over(same_kind)
-    ).otherwise(F.median("rate").over(same_hour))
+    same_hour = Window.partitionBy("meter_id", "hour_of_day", "weekend").orderBy("flow_date")
+    lags = (F.lag("rate", days).over(same_hour) for days in range(1, _REMEMBERED_DAYS + 1))
+    known = F.size("earlier")
+    middle = (F.get("earlier", F.floor(place / 2).cast("int")) for place in (known - 1, known))
+    compared = F.when(F.col("usual").isNotNull(), F.col("rate"))
     days = (
         hourly_rates(stored)
         .withColumn("scale", F.avg(F.abs("rate")).over(meter) + _NEGLIGIBLE_RATE)
-        .withColumn("usual", usual)
+        .withColumn("earlier", F.sort_array(F.array_compact(F.array(*lags))))
+        .withColumn("usual", total_of(middle) / 2)
         .groupBy(*_METER_DAY, "scale")
         .agg(
-            F.count("*").alias("hours"),
+            F.count("usual").alias("hours"),
+            F.max(known).alias("days_known"),
             F.sum("rate").alias("gallons"),
-            F.sum("usual").alias("expected_gallons"),
-            F.greatest(F.min("rate") - F.min("usual"), F.lit(0.0)).alias("rise"),
+            F.sum(compared).alias("compared_gallons"),
+            F.sum("usual").alias("usual_gallons"),
+            F.greatest(F.min(compared) - F.min("usual"), F.lit(0.0)).alias("rise"),
         )
     )
     padding = F.col("hours") * (F.col("scale") * _LEAST_VARIATION + _NEGLIGIBLE_RATE)
-    actual = F.greatest("gallons", F.lit(0.0)) + padding
-    expected = F.greatest("expected_gallons", F.lit(0.0)) + padding
-    # A part of a day is noisier than a whole one.
-    coverage = F.col("hours") / HOURS_PER_DAY
+    actual = F.greatest("compared_gallons", F.lit(0.0)) + padding
+    usual = F.greatest("usual_gallons", F.lit(0.0)) + padding
     typical = _MAD_TO_SIGMA * F.median(F.abs("deviation")).over(meter)
-    return days.withColumn("deviation", F.log(actual / expected)).withColumns(
+    # Less is certain about a part of a day, and about a day with few before it.
+    coverage = F.col("hours") / HOURS_PER_DAY
+    certainty = F.sqrt(coverage * F.col("days_known") / (F.col("days_known") + 1))
+    return days.withColumn("deviation", F.log(ratio(actual, usual))).withColumns(
         {
-            "variation": F.greatest(typical, F.lit(_LEAST_VARIATION)) / F.sqrt(coverage),
+            "variation": ratio(F.greatest(typical, F.lit(_LEAST_VARIATION)), certainty),
             "base_flow_rise": F.col("rise") / F.col("scale") * coverage,
+            "excess_gallons": F.col("compared_gallons") - F.col("usual_gallons"),
         }
     )

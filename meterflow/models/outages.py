@@ -9,12 +9,7 @@ from meterflow.functions.parsing import parse_number
 from meterflow.models.features import OTHER_KIND_WEIGHT, whole_group
 from meterflow.operators.dedup import keep_greatest
 from meterflow.operators.frames import ratio
-from meterflow.operators.gaps import (
-    SHORT_GAP_READINGS,
-    on_quarter_hours,
-    quarter_hour_flows,
-    with_gap_before,
-)
+from meterflow.operators.gaps import SHORT_GAP_READINGS, on_quarter_hours, with_gap_before
 from meterflow.operators.skew import lookup
 
 
@@ -26,13 +21,14 @@ def estimate_long_gaps(stored: DataFrame, meters: DataFrame) -> DataFrame:
     estimates are scaled to add up to their advance, and the `basis` is `dials`. Otherwise it is
     `profile`.
     """
+    slots = _filled_slots(stored)
     gap = whole_group("meter_id", "gap_start", order_by="flow_time")
     missing, metered, usual = F.col("missing_readings"), F.col("metered"), F.col("usual")
     learned = F.when(is_weekend("flow_time"), F.col("at_weekends")).otherwise(F.col("on_weekdays"))
     share = F.coalesce(ratio(usual, F.sum(usual).over(gap)), 1 / missing)
     return (
-        _empty_slots(_long_gaps(stored, meters))
-        .join(_profiles(stored), ["meter_id", "hour_of_day"], "left")
+        _empty_slots(_long_gaps(slots, meters))
+        .join(_profiles(slots), ["meter_id", "hour_of_day"], "left")
         .withColumn("usual", F.coalesce(learned, F.avg(learned).over(gap), "flow_at_ends"))
         .select(
             "meter_id",
@@ -45,14 +41,19 @@ def estimate_long_gaps(stored: DataFrame, meters: DataFrame) -> DataFrame:
     )
 
 
-def _long_gaps(stored: DataFrame, meters: DataFrame) -> DataFrame:
-    """Each long gap, with the gallons that the dials `metered` in it if they can tell."""
+def _filled_slots(stored: DataFrame) -> DataFrame:
+    """The greatest flow of each meter and quarter hour, with the count of its register."""
     reads = on_quarter_hours(stored).withColumns(
         {"count": dial_count(), "register": F.struct("meter_sn", "register_number")}
     )
-    carried = ["flow", "count", "register"]
-    slots = keep_greatest(reads, ["meter_id", "flow_time"], [*carried, "register_resolution"])
-    gaps = with_gap_before(slots, carried).where(F.col("missing_readings") > SHORT_GAP_READINGS)
+    kept = ["flow", "count", "register", "register_resolution"]
+    return keep_greatest(reads, ["meter_id", "flow_time"], kept)
+
+
+def _long_gaps(slots: DataFrame, meters: DataFrame) -> DataFrame:
+    """Each long gap, with the gallons that the dials `metered` in it if they can tell."""
+    paired = with_gap_before(slots, ["flow", "count", "register"])
+    gaps = paired.where(F.col("missing_readings") > SHORT_GAP_READINGS)
 
     resolution = parse_number("register_resolution").cast("double")
     advance = dial_advance(F.col("previous.count"), F.col("count"), F.col("dials"))
@@ -83,15 +84,12 @@ def _empty_slots(gaps: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(stored: DataFrame) -> DataFrame:
+def _profiles(slots: DataFrame) -> DataFrame:
     flow, weekend = F.greatest("flow", F.lit(0)), is_weekend("flow_time")
 
     def mean(alike: Column) -> Column:
         volume = F.zeroifnull(F.sum(F.when(alike, flow))) + OTHER_KIND_WEIGHT * F.sum(flow)
         return volume / (F.count_if(alike) + OTHER_KIND_WEIGHT * F.count("*"))
 
-    return (
-        quarter_hour_flows(stored)
-        .groupBy("meter_id", F.hour("flow_time").alias("hour_of_day"))
-        .agg(mean(~weekend).alias("on_weekdays"), mean(weekend).alias("at_weekends"))
-    )
+    hours = slots.groupBy("meter_id", F.hour("flow_time").alias("hour_of_day"))
+    return hours.agg(mean(~weekend).alias("on_weekdays"), mean(weekend).alias("at_weekends"))

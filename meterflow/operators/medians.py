@@ -28,6 +28,7 @@ def middle_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
         .count()
         .select(
             F.struct(*groups).alias("_group"),
+            # A nullable join key would put a filter under the shuffle that both uses should share.
             F.coalesce(magnitude_bucket(F.col(value)), F.lit(0)).alias("_bucket"),
             F.col(value).alias("_value"),
             "count",

@@ -5,6 +5,7 @@ starts with a copy of the stored readings, and returns what it left there.
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
 
@@ -90,13 +91,21 @@ def compact_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, site.table)
 
 
-def publish_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored readings in an embedded SQL database, after all deliveries were merged into it."""
+def publish_sql_table(
+    spark: SparkSession,
+    data_dir: str,
+    database: jdbc.Database | None = None,
+    table: str = "readings",
+) -> DataFrame:
+    """A new SQL table of the stored readings, as read back after all deliveries were merged in.
+
+    Without a `database` an embedded one is used, which works in local mode only.
+    """
     reports, stored = _reports_and_table(spark, data_dir)
-    with jdbc.embedded_database(spark) as database:
-        jdbc.create_sql_table(stored, database, "readings")
-        jdbc.publish_jdbc(usable_readings(reports), database, "readings")
-        return materialize(jdbc.read_sql_table(spark, database, "readings"), "published")
+    with nullcontext(database) if database else jdbc.embedded_database(spark) as target:
+        jdbc.create_sql_table(stored, target, table)
+        jdbc.publish_jdbc(usable_readings(reports), target, table)
+        return materialize(jdbc.read_sql_table(spark, target, table), "published")
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -25,6 +25,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together[R](spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
     """Run actions that do not depend on each other at once, and return their results.
 

@@ -1,7 +1,10 @@
 """Parquet tables that are partitioned by day or week, and changed a few partitions at a time."""
 
-from collections.abc import Callable, Container, Iterable
+import json
+import math
+from collections.abc import Callable, Container, Iterable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -12,10 +15,13 @@ from meterflow.operators.frames import no_rows
 from meterflow.sources import folders
 from meterflow.sources.folders import Scratch
 
+type Grain = Literal["day", "week"]
+
 # A period is named by its first date. Rows without a time get this name, which sorts after dates.
 UNDATED = "undated"
 
-type Grain = Literal["day", "week"]
+_FEWEST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -45,47 +51,44 @@ class DatedTable:
     dated_by: str
     grain: Grain = "day"
 
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods in which the rows would lie."""
-        return {row.period for row in rows.select(self._period()).distinct().collect()}
+    def periods_of(self, rows: DataFrame) -> dict[str, int]:
+        """The periods in which the rows would lie, with the number of rows in each."""
+        return dict(rows.groupBy(self._period()).count().collect())
 
     def read(self, chosen: Container[str] = EVERY_PERIOD) -> DataFrame:
         """The rows of the chosen periods. The files of other periods are not even listed."""
-        paths = [self._folder(period) for period in self._held(self.path, chosen)]
+        paths = [self._folder(period) for period in self._held(chosen)]
         if not paths:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time. It is an error if the path exists."""
-        self._clustered(rows).write.partitionBy("period").parquet(self.path)
+        self._dealt(rows, self.periods_of(rows)).write.partitionBy("period").parquet(self.path)
 
     def put_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows beside those of other batches. Putting a batch again replaces its rows."""
-        batch = self._clustered(rows).withColumn("batch", F.lit(batch_id))
+        batch = self._dated(rows).withColumn("batch", F.lit(batch_id))
         _replacing(batch, "period", "batch").parquet(self.path)
 
     def overwrite(self, rows: DataFrame, chosen: Container[str]) -> None:
         """Replace the chosen periods by rows that can be derived again if this is interrupted."""
-        stale = {period: self._files(period) for period in self._held(self.path, chosen)}
-        _replacing(self._clustered(rows), "period").parquet(self.path)
+        before = {period: self._files(period) for period in self._held(chosen)}
+        _replacing(self._dated(rows).hint("rebalance", "period"), "period").parquet(self.path)
         # Every write names its files anew, so a period that looks the same received no rows.
-        self._empty(period for period, files in stale.items() if self._files(period) == files)
+        self._empty(period for period, files in before.items() if self._files(period) == files)
 
     def rewrite(self, chosen: Container[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the chosen periods by `change` of their rows, which must stay in chosen periods.
 
         Spark swaps partitions one after another, deleting each before its successor is in place.
         The new rows are therefore written to a journal first. If the swap is interrupted, the next
-        rewrite completes it before it reads anything, so a change takes effect wholly or not at
-        all.
+        rewrite completes it before it reads anything, so no change is ever left half made.
         """
         self.recover()
         journal = Scratch(self.spark, "change", parent=self._journals)
-        changed = self._clustered(change(self.read(chosen)))
-        changed.write.partitionBy("period").parquet(journal / "rows")
-        emptied = set(self._held(self.path, chosen)) - set(self._held(journal / "rows"))
-        folders.write_note(self.spark, journal / "emptied", " ".join(sorted(emptied)))
+        change(self.read(chosen)).select(self.schema.names).write.parquet(journal / "rows")
+        folders.write_note(self.spark, journal / "replaced", " ".join(self._held(chosen)))
 
         ready = Scratch(self.spark, "ready", parent=journal.path)
         self._apply(journal.path)
@@ -102,26 +105,44 @@ class DatedTable:
                 folders.write_note(self.spark, f"{journal}/recovered")
 
     def _apply(self, journal: str) -> None:
-        dated = T.StructType([*self.schema, T.StructField("period", T.StringType())])
-        rows = self.spark.read.schema(dated).parquet(f"{journal}/rows")
-        _replacing(rows, "period").parquet(self.path)
-        self._empty(folders.read_note(self.spark, f"{journal}/emptied").split())
+        rows = self.spark.read.schema(self.schema).parquet(f"{journal}/rows")
+        sizes = self.periods_of(rows)
+        _replacing(self._dealt(rows, sizes), "period").parquet(self.path)
+        replaced = folders.read_note(self.spark, f"{journal}/replaced").split()
+        self._empty(period for period in replaced if period not in sizes)
+
+    def _dealt(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+        """Deal rows to equally busy tasks, in a way that makes few files.
+
+        The periods are laid end to end and the line is cut evenly. Small periods then share a task,
+        and one that holds most of the rows is shared by most of the tasks.
+        """
+        total = max(sum(sizes.values()), 1)
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(
+            math.ceil(total / _MOST_ROWS_PER_TASK), min(total // _FEWEST_ROWS_PER_TASK, cores)
+        )
+        stretches = dict(zip(sizes, zip(accumulate(sizes.values(), initial=0), sizes.values())))
+        stretch = F.from_json(F.lit(json.dumps(stretches)), "map<string, array<long>>")
+        start, size = (stretch[F.col("period")][part] for part in (0, 1))
+        # The partition takes part in the hash so that copies of one row are parted too.
+        place = start + F.pmod(F.xxhash64(F.spark_partition_id(), *self.schema.names), size)
+        return self._dated(rows).repartitionById(tasks, (place / total * tasks).cast("int"))
 
     def _empty(self, periods: Iterable[str]) -> None:
         for period in periods:
             no_rows(self.spark, self.schema).write.parquet(self._folder(period), mode="overwrite")
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows gathered by period into tasks of even size; a large period is shared by many."""
-        return rows.select(*self.schema.names, self._period()).hint("rebalance", "period")
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._period())
 
     def _period(self) -> Column:
         day = F.to_date(self.dated_by)
         first_day = day if self.grain == "day" else F.trunc(day, self.grain)
         return F.coalesce(first_day.cast("string"), F.lit(UNDATED)).alias("period")
 
-    def _held(self, path: str, chosen: Container[str] = EVERY_PERIOD) -> list[str]:
-        names = (name.partition("=") for name in folders.entries(self.spark, path))
+    def _held(self, chosen: Container[str]) -> list[str]:
+        names = (name.partition("=") for name in folders.entries(self.spark, self.path))
         return [period for column, _, period in names if column == "period" and period in chosen]
 
     def _files(self, period: str) -> list[str]:

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.session import is_local
+
 
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
@@ -77,7 +79,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="meterflow-"))
     return context.getCheckpointDir()

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from meterflow.functions import csv_text
 from meterflow.functions.text import keyword, named
 from meterflow.operators.cleaning import drop_incomplete_rows
-from meterflow.operators.frames import no_rows
+from meterflow.operators.frames import cached, no_rows
 from meterflow.operators.pull_windows import ROLLING_REPORT
 from meterflow.schema import DELIVERY_SCHEMA, RAW_SCHEMA, READING_COLUMNS
 from meterflow.sources import folders
@@ -134,22 +134,36 @@ def _read_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
     the files by header first. It also finds those with line breaks inside quotes: only they must be
     read from start to end by one task, while all others are split however large they are.
     """
-    kinds = _describe_files(spark, path).groupBy("header", "multi_line", "ragged")
     groups = []
-    # This is a list of files, no longer than the one that Spark keeps for any scan.
-    for kind in sorted(kinds.agg(F.collect_list("file").alias("files")).collect()):
-        if kind.ragged:
-            raise MalformedReportError(f"{kind.files[0]} has records that do not fit its header")
-        files = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in kind.files]
-        reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=kind.multi_line)
-        groups.append(reader.csv(files, _text_schema(kind.header)))
+    with cached(_describe_files(spark, path)) as files:
+        kinds = sorted(files.groupBy("kind").agg(F.min("file")).collect())
+        for kind, example in kinds:
+            if kind.ragged:
+                raise MalformedReportError(f"{example} has records that do not fit its header")
+            reader = spark.read.options(
+                **_DIALECT, mode="FAILFAST", multiLine=kind.multi_line, recursiveFileLookup=True
+            )
+            paths = [path] if len(kinds) == 1 else _paths_like(example, files)
+            groups.append(reader.csv(paths, _text_schema(kind.header)))
     return groups
 
 
+def _paths_like(example: str, files: DataFrame) -> list[str]:
+    """The files of the same kind as the example, spelled so that none is taken for a pattern."""
+    alike = files.join(files.where(F.col("file") == example), "kind", "left_semi")
+    paths = (unquote(row.file) for row in alike.select("file").toLocalIterator())
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def _describe_files(spark: SparkSession, path: str) -> DataFrame:
     line = F.col("value")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim(line) != "")
+    kind = F.struct(
+        F.transform(csv_text.fields("first_line"), keyword).alias("header"),
+        "multi_line",
+        (~F.col("multi_line") & (F.size("widths") > 1)).alias("ragged"),
+    )
     return (
         lines.select(line, F.col("_metadata.file_path").alias("file"), place.alias("place"))
         .groupBy("file")
@@ -158,8 +172,7 @@ def _describe_files(spark: SparkSession, path: str) -> DataFrame:
             F.bool_or(csv_text.leaves_quote_open(line)).alias("multi_line"),
             F.collect_set(csv_text.field_count(line)).alias("widths"),
         )
-        .withColumn("header", F.transform(csv_text.fields("first_line"), keyword))
-        .withColumn("ragged", ~F.col("multi_line") & (F.size("widths") > 1))
+        .select("file", kind.alias("kind"))
     )
 
 

@@ -1,6 +1,7 @@
 """The common form of the jobs that keep a result table current."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ class LiveTable(ABC):
         return DatedTable(self._spark, f"{self._folder}/{name}", schema, dated_by, grain)
 
 
-def record_new_reads(ledger: DatedTable, reads: DataFrame, batch_id: int) -> set[str]:
+def record_new_reads(ledger: DatedTable, reads: DataFrame, batch_id: int) -> Collection[str]:
     """Add to a ledger the reads that no earlier batch brought, and return the days of the batch.
 
     Copies of a read share its time, so only those days are searched for earlier copies.

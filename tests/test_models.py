@@ -181,6 +181,13 @@ def test_anomalies_are_ranked_with_their_reason_and_holidays_count_for_less(spar
     assert unusual.anomaly_score["closed"] > 1.5 * days[on_holiday].anomaly_score.max()
 
 
+def test_the_day_a_meter_stops_is_unusual_and_the_sound_days_before_it_are_not(spark):
+    readings = stored(spark, *series("stops", 21, lambda day, hour: office(day, hour) * (day < 4)))
+    scored = anomaly_scores(readings, meter_list(spark, {}))
+    unusual = rows_of(scored.where("main_reason != 'ordinary'"), "flow_date", "main_reason")
+    assert unusual[0] == (date(2024, 1, 5), "low_use")
+
+
 def test_only_lasting_changes_split_a_series(spark):
     random = Random(6)
     flows = {
