@@ -43,6 +43,10 @@ _DISTRICT_DEMAND = "district-demand"
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    if options.command == "queries":
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("meterflow").setLevel(logging.INFO)
     options.run(build_session(f"meterflow {options.command}"), options)
@@ -184,8 +188,9 @@ def _parser() -> ArgumentParser:
     live.add_argument("--out", required=True, help="the folder of the table and its progress")
     live.add_argument("--meters", help="the meter list, as Parquet")
 
+    commands.add_parser("queries", help="List the ready-made queries.")
     query = command(_query, site=False)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see `queries`")
     query.add_argument("--data", required=True, help="a folder of Parquet tables")
     query.add_argument("--out", help="a folder that does not exist yet")
     return parser

@@ -26,7 +26,7 @@ from meterflow.operators.dedup import dedup_readings
 from meterflow.operators.series import add_row_index
 from meterflow.operators.skew import lookup
 from meterflow.operators.zones import DEFAULT_ZONE, in_utc, with_zone
-from meterflow.sources.folders import materialize
+from meterflow.sources.folders import materialize, replace_parquet
 
 DEFAULT_QUALITY = "Good"
 HIGH_REGISTER = "2"
@@ -126,7 +126,7 @@ def write_feed(
     tagged = _tagged(current, meters, load_date, default_zone, quality)
     feed = enrich_with_assets(number_sides(aggregate_sides(tagged)), assets)
     declared = with_declared_names(feed, INDEXED_ENRICHED)
-    declared.write.parquet(_feed_path(folder, load_date), mode="overwrite")
+    replace_parquet(declared, _feed_path(folder, load_date))
 
 
 def read_feed(spark: SparkSession, folder: str, load_date: date) -> DataFrame:

@@ -48,6 +48,6 @@ def _centres(shapes: DataFrame, segments: int) -> list[list[float]]:
     examples = laid_out.sortWithinPartitions("meter_id").select(
         array_to_vector(F.col("shape")).alias("features")
     )
-    model = KMeans(k=segments, seed=1, tol=1e-6, maxIter=_MOST_ITERATIONS).fit(examples)
+    model = KMeans(k=segments, seed=1, maxIter=_MOST_ITERATIONS).fit(examples)
     centres = (centre.round(_CENTRE_DECIMALS).tolist() for centre in model.clusterCenters())
     return sorted(centres, key=lambda centre: (centre.index(max(centre)), centre))

@@ -57,11 +57,6 @@ def parsed_values() -> dict[str, Column]:
     }
 
 
-def drop_invalid_rows(report: DataFrame) -> DataFrame:
-    """Drop the rows with an invalid number or time, leaving the others as text."""
-    return report.where(all_of(value.isNotNull() for value in parsed_values().values()))
-
-
 def cast_report_types(
     report: DataFrame, on_error: Literal["raise", "reject"] = "raise"
 ) -> DataFrame:
@@ -84,8 +79,8 @@ def usable_readings(report: DataFrame, strict: bool = False) -> DataFrame:
     return cast_report_types(drop_incomplete_rows(report), "raise" if strict else "reject")
 
 
-def rejected_rows(report: DataFrame) -> DataFrame:
-    """The rows that are not usable, untouched, with the `reason` and the first `bad_column`.
+def with_defects(report: DataFrame) -> DataFrame:
+    """Add the `reason` why a row is not usable and the first `bad_column`; null if it is usable.
 
     The reason is `blank` if a required field is, and otherwise `invalid`.
     """
@@ -95,8 +90,13 @@ def rejected_rows(report: DataFrame) -> DataFrame:
         F.when(fails, F.struct(F.lit(reason).alias("reason"), F.lit(name).alias("bad_column")))
         for fails, reason, name in checks
     )
-    judged = report.withColumn("_defect", F.coalesce(*defects))
-    return judged.where(none_null("_defect")).select("*", "_defect.*").drop("_defect")
+    checked = evaluate_once(report, {"_defect": F.coalesce(*defects)})
+    return checked.select("*", "_defect.*").drop("_defect")
+
+
+def rejected_rows(report: DataFrame) -> DataFrame:
+    """The rows that are not usable, untouched, with their `reason` and `bad_column`."""
+    return with_defects(report).where(none_null("reason"))
 
 
 def _refusal(name: str) -> Column:

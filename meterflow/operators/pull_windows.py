@@ -19,6 +19,7 @@ from meterflow.functions.text import named
 from meterflow.operators.frames import evaluate_once, none_null, one_row
 from meterflow.operators.ranges import reading_time
 from meterflow.operators.skew import lookup
+from meterflow.sources.folders import materialize
 
 DAY = "DAY"
 MONTH = "MONTH"
@@ -129,7 +130,7 @@ def filter_requested(readings: DataFrame, requests: DataFrame) -> DataFrame:
     )
     dated = readings.withColumn("_month", month_start("flow_time"))
     return (
-        lookup(dated, requested, ["account_id", "_month"], "inner")
+        lookup(dated, materialize(requested, "requested"), ["account_id", "_month"], "inner")
         .where(F.getbit("_days", F.dayofmonth("flow_time") - 1) == 1)
         .select(*readings.columns)
     )

@@ -21,16 +21,21 @@ def reading_time(rows: DataFrame) -> Column:
     return parse_time("flow_time") if _has_text_times(rows) else F.col("flow_time")
 
 
-def filter_date_range(rows: DataFrame, start: date, end: date | None = None) -> DataFrame:
-    """Keep the rows with a valid `flow_time` from `start` to before `end`, if there is an end."""
-    # Valid times sort as text does, so text outside the range is dropped before it is parsed.
+def in_date_range(rows: DataFrame, start: date, end: date | None = None) -> Column:
+    """True for rows with a valid `flow_time` from `start` to before `end`, if there is an end."""
+    # Valid times sort as text does, so text outside the range is never parsed.
     is_text = _has_text_times(rows)
     time = F.ltrim("flow_time") if is_text else F.col("flow_time")
     kind = "string" if is_text else "timestamp_ntz"
     in_range = time >= F.lit(str(start)).cast(kind)
     if end is not None:
         in_range &= time < F.lit(str(end)).cast(kind)
-    return rows.where(in_range & reading_time(rows).isNotNull())
+    return in_range & reading_time(rows).isNotNull()
+
+
+def filter_date_range(rows: DataFrame, start: date, end: date | None = None) -> DataFrame:
+    """Keep the rows that are `in_date_range`."""
+    return rows.where(in_date_range(rows, start, end))
 
 
 def default_range(

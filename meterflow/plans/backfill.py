@@ -24,6 +24,7 @@ from meterflow.plans.ingest import ingest_report
 from meterflow.plans.site import Site
 from meterflow.schema import READING_COLUMNS
 from meterflow.session import run_together
+from meterflow.sources.folders import replace_parquet
 from meterflow.sources.readings_table import upsert_table
 from meterflow.sources.report_csv import write_monthly_reports, write_rolling_report
 
@@ -77,7 +78,7 @@ def serve_requests(delivered: DataFrame, requests: DataFrame, site: Site) -> Non
     run_together(
         delivered.sparkSession,
         lambda: upsert_table(readings, site.table),
-        lambda: refused.write.parquet(f"{site.quarantine}/requests", mode="overwrite"),
+        lambda: replace_parquet(refused, f"{site.quarantine}/requests"),
     )
 
 

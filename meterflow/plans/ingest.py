@@ -8,7 +8,7 @@ from meterflow.operators.dedup import latest_readings
 from meterflow.operators.merge import merge_upsert
 from meterflow.plans.site import Site
 from meterflow.session import run_together
-from meterflow.sources.folders import Scratch
+from meterflow.sources.folders import Scratch, replace_parquet
 from meterflow.sources.readings_table import upsert_table
 from meterflow.sources.report_texts import SOUND, check_reports, records_by_header
 
@@ -35,7 +35,7 @@ def ingest_report_files(files: DataFrame, site: Site) -> None:
     readings, _ = run_together(
         spark,
         lambda: scratch.save(usable_readings(records.where("extras_filled"))),
-        lambda: abandoned.write.parquet(f"{site.quarantine}/files", mode="overwrite"),
+        lambda: replace_parquet(abandoned, f"{site.quarantine}/files"),
     )
     upsert_table(readings, site.table)
     scratch.remove()
@@ -48,6 +48,6 @@ def split_usable(report: DataFrame, accepted: str, quarantine: str, strict: bool
     """
     run_together(
         report.sparkSession,
-        lambda: usable_readings(report, strict).write.parquet(accepted, mode="overwrite"),
-        lambda: rejected_rows(report).write.parquet(quarantine, mode="overwrite"),
+        lambda: replace_parquet(usable_readings(report, strict), accepted),
+        lambda: replace_parquet(rejected_rows(report), quarantine),
     )

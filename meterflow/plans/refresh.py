@@ -3,22 +3,22 @@
 import logging
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterflow.operators.cleaning import (
-    clean_report,
-    drop_invalid_rows,
-    rejected_rows,
-    usable_readings,
+    cast_report_types,
+    default_leak_rate,
+    drop_incomplete_rows,
+    with_defects,
 )
-from meterflow.operators.ranges import HISTORY_START, default_range, filter_date_range
+from meterflow.operators.ranges import HISTORY_START, default_range, in_date_range
 from meterflow.plans.site import Site
-from meterflow.schema import DELIVERY_COLUMNS, DELIVERY_SCHEMA, RAW_SCHEMA
+from meterflow.schema import DELIVERY_COLUMNS, READING_COLUMNS
 from meterflow.session import run_together
+from meterflow.sources.folders import Scratch, replace_parquet
 from meterflow.sources.readings_table import upsert_table
-from meterflow.sources.report_csv import read_by_position, read_deliveries, write_report_csv
+from meterflow.sources.report_csv import read_deliveries, write_report_csv
 from meterflow.sources.staging import stage_report
 from meterflow.streaming.loaders import ingest_new_files
 
@@ -26,9 +26,6 @@ log = logging.getLogger(__name__)
 
 REPORT_NAME = "report.csv"
 
-# The reading columns come first, so that they can be read by position.
-CLEANED_SCHEMA = T.StructType([*RAW_SCHEMA, *(DELIVERY_SCHEMA[name] for name in DELIVERY_COLUMNS)])
-
 
 def refresh(
     spark: SparkSession,
@@ -40,34 +37,38 @@ def refresh(
     """Load the readings from `start` to before `end`, by default the seven weeks before `run_date`.
 
     Incomplete rows are dropped, and those with an invalid number or time go to the quarantine under
-    `rows`. The rest is written as the cleaned report. That report is upserted into the stored
-    table, and staged for the file loader, which appends it to a table of its own.
+    `rows`. The rest is the cleaned report. It is written as CSV, upserted into the stored table,
+    and staged for the file loader, which appends it to a table of its own. The inbox is parsed once
+    for all of these.
 
     Every step replaces its output or recognises its own earlier work, so a run that was stopped at
     any point is simply run again.
     """
     start, end = default_range(run_date, start, end)
     log.info("Refreshing %s from %s to before %s", site.table, start, end)
-    delivered = read_deliveries(spark, site.inbox)
-    invalid = rejected_rows(delivered).where(F.col("reason") == "invalid")
-    cleaned = drop_invalid_rows(clean_report(filter_date_range(delivered, start, end)))
-    report_path = f"{site.reports}/{REPORT_NAME}"
+    checked = with_defects(drop_incomplete_rows(read_deliveries(spark, site.inbox)))
+    invalid = F.col("reason").isNotNull()
+    scratch = Scratch(spark, "refresh")
+    rows = scratch.save(checked.where(invalid | in_date_range(checked, start, end)))
+
+    # The reading columns come first, so that they can be read by position.
+    report = default_leak_rate(rows.where(~invalid)).select(*READING_COLUMNS, *DELIVERY_COLUMNS)
     run_together(
         spark,
-        lambda: write_report_csv(cleaned.select(CLEANED_SCHEMA.names), report_path),
-        lambda: invalid.write.parquet(f"{site.quarantine}/rows", mode="overwrite"),
+        lambda: upsert_table(cast_report_types(report), site.table),
+        lambda: _stage_and_append(report, site),
+        lambda: write_report_csv(report, f"{site.reports}/{REPORT_NAME}"),
+        lambda: replace_parquet(rows.where(invalid), f"{site.quarantine}/rows"),
     )
-
-    report = read_by_position(spark, report_path, CLEANED_SCHEMA)
-
-    def stage_and_append() -> None:
-        stage_report(report, site.stage, REPORT_NAME)
-        progress = f"{site.progress}/appended"
-        ingest_new_files(spark, site.stage, site.appended, progress, CLEANED_SCHEMA)
-
-    run_together(spark, lambda: upsert_table(usable_readings(report), site.table), stage_and_append)
+    scratch.remove()
 
 
 def full_refresh(spark: SparkSession, site: Site, run_date: date) -> None:
     """Refresh all history up to the day before `run_date`."""
     refresh(spark, site, run_date, start=HISTORY_START)
+
+
+def _stage_and_append(report: DataFrame, site: Site) -> None:
+    stage_report(report, site.stage, REPORT_NAME)
+    progress = f"{site.progress}/appended"
+    ingest_new_files(report.sparkSession, site.stage, site.appended, progress, report.schema)

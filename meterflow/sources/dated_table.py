@@ -131,7 +131,7 @@ class DatedTable:
 
     def _empty(self, periods: Iterable[str]) -> None:
         for period in periods:
-            no_rows(self.spark, self.schema).write.parquet(self._folder(period), mode="overwrite")
+            folders.replace_parquet(no_rows(self.spark, self.schema), self._folder(period))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, self._period())

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.session import is_local
 
+# How the names of part files and of writers' markers begin.
+_OWN_FILES = ("part-", ".part-", "_", "._")
+
 
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
@@ -36,6 +39,21 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise FileExistsError unless the path is free or holds only the parts of an earlier output.
+
+    Spark's overwrite mode would clear whatever a mistyped path holds.
+    """
+    if foreign := [name for name in entries(spark, path) if not name.startswith(_OWN_FILES)]:
+        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
+
+
+def replace_parquet(rows: DataFrame, path: str) -> None:
+    """Write rows as Parquet in place of an earlier output."""
+    check_replaceable(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite")
+
+
 class Scratch:
     """A new folder with a name of its own, by default inside the cluster's checkpoint folder."""
 

@@ -38,6 +38,7 @@ def write_report_csv(report: DataFrame, path: str, compression: str = "none") ->
 
     No text is altered, but empty text reads back as null. An empty report still has its header.
     """
+    folders.check_replaceable(report.sparkSession, path)
     _writer(report).option("compression", compression).csv(path)
 
 

@@ -7,7 +7,7 @@ Spaces in a name become underscores.
 from hashlib import sha256
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,6 @@ _LONGEST_FOLDER = 200
 _DIGEST_PREFIX = "~~"
 _INDEX = "_index/names"
 
-_RECEIPT = "_ROWS"
-
 
 def staged_path(stage: str, name: str) -> str:
     """The folder that holds the report staged under a name."""
@@ -45,12 +43,11 @@ def stage_report(report: DataFrame, stage: str, name: str) -> bool:
     new delivery to the loader, and a repeated run would then double its rows.
     """
     spark, path = report.sparkSession, staged_path(stage, name)
-    receipts = [entry for entry in folders.entries(spark, path) if entry.startswith(_RECEIPT)]
-    if receipts and report.agg(_receipt(report)).first().receipt in receipts:
+    receipt = _receipt(report)
+    if receipt in folders.entries(spark, path):
         return False
-    written = Observation()
-    write_report_csv(report.observe(written, _receipt(report)), path, compression="gzip")
-    folders.write_note(spark, f"{path}/{written.get['receipt']}")
+    write_report_csv(report, path, compression="gzip")
+    folders.write_note(spark, f"{path}/{receipt}")
     return True
 
 
@@ -101,8 +98,8 @@ def _folder_name(name: Column) -> Column:
     return F.when(F.length(folder).between(1, _LONGEST_FOLDER), folder).otherwise(digest)
 
 
-def _receipt(rows: DataFrame) -> Column:
-    """An aggregate: a file name that holds the count and a checksum of the rows, in any order."""
+def _receipt(rows: DataFrame) -> str:
+    """A marker's name that holds the count and a checksum of the rows, whatever their order."""
     fields = [F.coalesce(named(name).cast("string"), F.lit("")) for name in rows.columns]
-    checksum = F.sum(F.xxhash64(*fields).cast("decimal(20)"))
-    return F.concat_ws("_", F.lit(_RECEIPT), F.count("*"), checksum).alias("receipt")
+    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*fields).cast("decimal(20)"))).first()
+    return f"_ROWS_{count}_{checksum or 0}"

@@ -33,8 +33,8 @@ TABLES = (
 
 _ACCOUNTS = ["007", "007 ", "42"]
 _METERS = [f"m{number}" for number in range(1, 13)]
-_LOCATIONS = ["Hall", "Hall ", "hall", ' 6" main, \\east', "水塔 🚰", "two\nlines", "#1\r\n", "�"]
-_BLANKS = [None, "", " ", "\t", " ", "　 ", "\x1c", "\x85"]
+_LOCATIONS = ["Hall", "Hall ", "hall", ' 6" main, \\east', "水塔 🚰", "two\nlines", "#1\r\n", "\ufffd"]
+_BLANKS = [None, "", " ", "\t", "\u00a0", "\u3000 ", "\x1c", "\x85"]
 _NUMBERS = ["0", "1.5", "1.50", "-3", " 2 ", ".25", "+4", "1.2E1", "5.", "0.0000005", "-2.0000015"]
 _NO_NUMBERS = ["NaN", "1,5", "1d", "1e14", "٣", "1.5\t", "0x10", ".", "1e", "Infinity"]
 _NO_TIMES = ["2024-02-30 00:00", "2024-01-10", "2024-01-10 24:00", "2024-1-10 08:00", "pending"]

@@ -54,3 +54,8 @@ def test_publishing_takes_its_address_from_the_environment(spark, site, monkeypa
 def test_a_query_is_run_by_name(spark, awkward_dir, tmp_path):
     main(["query", "layout_length_audit", "--data", str(awkward_dir), "--out", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 11
+
+
+def test_the_queries_are_listed_with_what_they_return(capsys):
+    main(["queries"])
+    assert "stopped_meters: Meters that still report" in capsys.readouterr().out

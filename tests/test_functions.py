@@ -26,8 +26,8 @@ def applied(spark, function, texts) -> dict:
 
 
 def test_blank_means_what_python_strips(spark):
-    characters = [chr(point) for point in range(0x3100)] + [chr(sys.maxunicode), "﻿"]
-    texts = [*characters, "", " \t\n", " x ", "　é"]
+    characters = [chr(point) for point in range(0x3100)] + [chr(sys.maxunicode), "\ufeff"]
+    texts = [*characters, "", " \t\n", " x ", "\u3000é"]
     expected = {text: not text.strip() for text in texts} | {None: True}
     assert applied(spark, is_blank, expected) == expected
 
@@ -92,6 +92,7 @@ def test_unsupported_patterns_are_refused(pattern):
 
 
 def test_json_fields_need_whole_json(spark):
+    # These damaged replies are made up for the test.
     broken = ['{"state": "done", "pro', '{"state": "done"} x', "{'state': 'done'}", "", "[]", None]
     expected = {'{"state": "done"}': "done", '{"state": null}': None} | dict.fromkeys(broken)
     assert applied(spark, lambda text: json_field(text, "state"), expected) == expected

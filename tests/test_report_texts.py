@@ -93,6 +93,7 @@ def test_a_malformed_download_is_abandoned_whole_and_listed(spark, tmp_path):
     downloads = tmp_path / "downloads"
     downloads.mkdir()
     (downloads / "sound.csv").write_text(f"{header}\n{record}\n")
+    # A download that was cut off, made up for the test.
     (downloads / "cut.csv").write_text(f"{header}\n{record.replace('Hall', 'Lab')}\n007,1\n")
     site = Site.under(str(tmp_path))
     ingest_report_files(report_texts.read_report_texts(spark, str(downloads)), site)
