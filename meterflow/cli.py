@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from meterflow.catalog import all_queries
 from meterflow.historian import feed
 from meterflow.operators.cleaning import usable_readings
-from meterflow.operators.pull_windows import DAY, MONTH, PullWindow, period_windows
+from meterflow.operators.pull_windows import DAY, MONTH, period_windows, range_windows
 from meterflow.operators.ranges import HISTORY_START, default_range
 from meterflow.operators.zones import DEFAULT_ZONE
 from meterflow.plans.backfill import run_backfill, serve_requests
@@ -27,6 +27,7 @@ from meterflow.plans.refresh import refresh
 from meterflow.plans.site import Site
 from meterflow.schema import DELIVERY_SCHEMA
 from meterflow.session import build_session
+from meterflow.sources.export_service import MAX_PARALLEL
 from meterflow.sources.file_streams import stream_messages
 from meterflow.sources.jdbc import Database, publish_jdbc
 from meterflow.sources.report_csv import read_deliveries, stream_reports
@@ -55,11 +56,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _pull(spark: SparkSession, options: Namespace) -> None:
     """Fetch a date range, or the windows of a period, from the export service into the inbox."""
     start, end = default_range(options.run_date, options.start, options.end)
-    windows = [PullWindow(start, end)]
-    if options.amount is not None:
+    if options.amount is None:
+        windows = range_windows(start, end)
+    else:
         windows = period_windows(spark, start, options.amount, options.unit, options.parallel)
-    login = {name: _secret(f"EXPORT_{name.upper()}") for name in ("user", "password")}
-    pull_reports(spark, options.url, windows, options.site.inbox, datetime.now(), **login)
+    pull_reports(
+        spark,
+        options.url,
+        windows,
+        options.site.inbox,
+        pulled_at=datetime.now(),
+        user=_secret("EXPORT_USER"),
+        password=_secret("EXPORT_PASSWORD"),
+        max_parallel=options.max_parallel,
+    )
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -160,6 +170,7 @@ def _parser() -> ArgumentParser:
 
     pull = command(_pull)
     pull.add_argument("--url", required=True, help="where exports are submitted")
+    pull.add_argument("--max-parallel", type=int, default=MAX_PARALLEL, help="exports at once")
     _add_range(pull)
     _add_period(pull, required=False)
 

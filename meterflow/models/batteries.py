@@ -1,10 +1,16 @@
 """Predicting when each radio's battery will turn low.
 
-A battery goes from good to fair to low, and sometimes straight from good to low. Each step is given
-a constant daily hazard: the steps seen over the days that radios were seen at that level. Radios
-that have not stepped yet thus count too, which a mean over failed batteries would miss.
+A battery goes from good to fair to low, and sometimes straight from good to low. Each step has a
+daily hazard: the steps seen, over the days that radios were seen at that level. Radios that have
+not stepped yet thus count too, which a mean over failed batteries would miss.
+
+The readings do not say how old a good battery is, so its hazards are constant. That of a fair one
+may rise with the time it has been fair, along a Weibull curve.
 """
 
+import math
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,34 +22,43 @@ from meterflow.operators.skew import lookup
 from meterflow.sources.folders import materialize
 
 _STEPS = (("good", "fair"), ("good", "low"), ("fair", "low"))
+_HORIZON_DAYS = 36_500
+
+# The Weibull shapes that are tried. The first is a constant hazard; it is given up only for a gain
+# in log-likelihood that chance would seldom bring.
+_SHAPES = [1.1**step for step in range(28)]
+_CONVINCING_GAIN = 2.0
+_QUANTILES = 200
 
 # A step that the fleet never took is given half an occurrence, so that forecasts stay finite.
 _UNSEEN_STEPS = 0.5
 # A cohort's own hazard weighs as much as the fleet's once this many steps are expected in it.
 _STEPS_TO_TRUST = 10.0
-_HORIZON_DAYS = 36_500
 
 
 def battery_forecast(stored: DataFrame, meters: DataFrame) -> DataFrame:
     """Each radio's battery level, the `days_left` expected after it was `last_seen`, and the date.
 
-    Radios that mostly have a poor signal send more often, so they get hazards of their own. For a
+    Radios that mostly have a poor signal send more often, so they are a cohort of their own. For a
     battery that is low already, `low_date` is when it turned so. The meter's route is added for
     planning visits.
     """
     radios = materialize(_radio_histories(stored), "radios")
-    to_fair, straight_to_low, fair_to_low = _hazards(radios)
-    days_when_fair = 1 / fair_to_low
-    days_when_good = (1 + to_fair * days_when_fair) / (to_fair + straight_to_low)
+    shape = _wear_shape(radios)
+    to_fair, straight_to_low, to_low = _hazards(radios.withColumn("fair", F.col("fair") ** shape))
+
     level, days_left = F.col("battery_level"), F.col("days_left")
-    expected = F.when(level == "good", days_when_good).when(level == "fair", days_when_fair)
+    days_fair = F.when(level == "fair", seconds_between("level_since", "last_seen") / DAY)
+    as_fair = _expected_days(F.zeroifnull(days_fair), to_low, shape)
+    as_good = (1 + to_fair * as_fair) / (to_fair + straight_to_low)
     low_date = F.when(level == "low", F.to_date("level_since")).when(
         days_left <= _HORIZON_DAYS, F.to_date("last_seen") + F.ceil(days_left).cast("int")
     )
+    expected = F.when(level == "good", as_good).when(level == "fair", as_fair).otherwise(0.0)
     routes = meters.select("meter_id", "service_point_route")
     return (
         lookup(radios, routes, ["meter_id"], salts=1)
-        .withColumn("days_left", expected.otherwise(0.0))
+        .withColumn("days_left", F.round(expected, 3))
         .select(
             "endpoint_sn",
             "meter_id",
@@ -58,10 +73,12 @@ def battery_forecast(stored: DataFrame, meters: DataFrame) -> DataFrame:
 
 
 def _radio_histories(stored: DataFrame) -> DataFrame:
-    """Per radio its latest level, the seconds it spent at each level and the steps it took."""
+    """Per radio its latest level, the days it spent at each level and the steps it took."""
     level, earlier = F.col("battery_level"), F.col("previous.battery_level")
     states = radio_states(stored).where(level.isin("good", "fair", "low"))
-    seconds = seconds_between("previous.flow_time", "flow_time").cast("long")
+    # A step is taken to lie halfway between the readings on either side of it.
+    share = F.when(level == earlier, 1).otherwise(0.5)
+    seconds = (share * seconds_between("previous.flow_time", "flow_time")).cast("long")
     latest = F.struct(F.col("flow_time").alias("last_seen"), "meter_id", level)
     return (
         with_previous(states, ["endpoint_sn"], "flow_time", ["battery_level"])
@@ -70,8 +87,8 @@ def _radio_histories(stored: DataFrame) -> DataFrame:
             F.max(latest).alias("latest"),
             F.max(F.when(~level.eqNullSafe(earlier), F.col("flow_time"))).alias("level_since"),
             (share_of_rows(F.col("signal_strength") == "poor") > 0.5).alias("weak_signal"),
-            F.sum(F.when(earlier == "good", seconds).otherwise(0)).alias("good"),
-            F.sum(F.when(earlier == "fair", seconds).otherwise(0)).alias("fair"),
+            (F.sum(F.when(earlier == "good", seconds).otherwise(0)) / DAY).alias("good"),
+            (F.sum(F.when(earlier == "fair", seconds).otherwise(0)) / DAY).alias("fair"),
             # Radios that share a serial would seem to step back and forth, so a step counts once.
             *(
                 (F.count_if((earlier == a) & (level == b)) > 0).cast("int").alias(f"{a}_{b}")
@@ -83,18 +100,47 @@ def _radio_histories(stored: DataFrame) -> DataFrame:
     )
 
 
+def _wear_shape(radios: DataFrame) -> float:
+    """The Weibull shape under which the days that batteries stayed fair are most likely."""
+    days, stepped = F.col("fair"), F.col("fair_low")
+    steps, log_days, *exposures = (
+        radios.where(days > 0)
+        .agg(F.sum(stepped), F.sum(stepped * F.log(days)), *(F.sum(days**k) for k in _SHAPES))
+        .first()
+    )
+    if not steps:
+        return _SHAPES[0]
+    fits = {
+        shape: steps * math.log(shape / exposure) + shape * log_days
+        for shape, exposure in zip(_SHAPES, exposures)
+    }
+    fits[_SHAPES[0]] += _CONVINCING_GAIN
+    return max(fits, key=fits.get)
+
+
 def _hazards(radios: DataFrame) -> list[Column]:
-    """The daily hazard of each of the steps, as an expression over `weak_signal`."""
+    """Each step's occurrences per unit of exposure, as an expression over `weak_signal`."""
     counted = ["good", "fair", *(f"{a}_{b}" for a, b in _STEPS)]
     cohorts = radios.groupBy("weak_signal").agg(*(F.sum(n).alias(n) for n in counted)).collect()
     hazards = []
     for level, to in _STEPS:
-        steps = {cohort.weak_signal: cohort[f"{level}_{to}"] for cohort in cohorts}
-        days = {cohort.weak_signal: cohort[level] / DAY for cohort in cohorts}
-        fleet = (sum(steps.values()) or _UNSEEN_STEPS) / max(sum(days.values()), 1)
+        steps = Counter({cohort.weak_signal: cohort[f"{level}_{to}"] for cohort in cohorts})
+        exposure = Counter({cohort.weak_signal: cohort[level] for cohort in cohorts})
+        fleet = (steps.total() or _UNSEEN_STEPS) / (exposure.total() or 1)
         weak, other = (
-            (steps.get(key, 0) + _STEPS_TO_TRUST) / (days.get(key, 0) + _STEPS_TO_TRUST / fleet)
+            (steps[key] + _STEPS_TO_TRUST) / (exposure[key] + _STEPS_TO_TRUST / fleet)
             for key in (True, False)
         )
         hazards.append(F.when(F.col("weak_signal"), weak).otherwise(other))
     return hazards
+
+
+def _expected_days(age: Column, rate: Column, shape: float) -> Column:
+    """What is left of a Weibull life at an age, as the mean of evenly spaced quantiles."""
+
+    def add_quantile(total: Column, number: Column) -> Column:
+        surviving = (number - 0.5) / _QUANTILES
+        return total + (age**shape - F.log(surviving) / rate) ** (1 / shape) - age
+
+    numbers = F.sequence(F.lit(1), F.lit(_QUANTILES))
+    return F.aggregate(numbers, F.lit(0.0), add_quantile) / _QUANTILES

@@ -21,7 +21,7 @@ LEAST_STRENGTH = 25.0
 LEAST_FACTOR = 1.3
 
 _QUARTERS = ("night", "morning", "afternoon", "evening")
-_QUARTER_HOURS = HOURS_PER_DAY // len(_QUARTERS)
+_HOURS_PER_QUARTER = HOURS_PER_DAY // len(_QUARTERS)
 # A change lasts if these days of the two weeks all resemble their own week more than the other.
 _WEEK_ENDS = ("first_before", "last_before", "first_after", "last_after")
 # Even the steadiest meter is taken to vary by this much from day to day, as a log ratio.
@@ -49,7 +49,7 @@ def usage_segments(stored: DataFrame) -> DataFrame:
             F.max("flow_date").alias("last_date"),
             F.count("*").alias("days"),
             F.avg(whole_day).alias("gallons_per_day"),
-            F.avg(F.when(F.col("whole"), F.col("night") * _QUARTER_HOURS)).alias("at_night"),
+            F.avg(F.when(F.col("whole"), F.col("night") * _HOURS_PER_QUARTER)).alias("at_night"),
             F.max("strength").alias("strength"),
         )
     )
@@ -71,17 +71,18 @@ def usage_segments(stored: DataFrame) -> DataFrame:
 
 def _days(stored: DataFrame) -> DataFrame:
     """The quarters' rates per meter and day. A day is `whole` if each has half its hours."""
-    quarter_no = F.floor(F.col("hour_of_day") / _QUARTER_HOURS)
+    quarter_no = F.floor(F.col("hour_of_day") / _HOURS_PER_QUARTER)
     rate = F.greatest("rate", F.lit(0.0))
     rates = {name: F.when(quarter_no == i, rate) for i, name in enumerate(_QUARTERS)}
+    whole = all_of(F.count(value) * 2 >= _HOURS_PER_QUARTER for value in rates.values())
     return (
         hourly_rates(stored)
         .groupBy("meter_id", "flow_date", "weekend")
         .agg(
             *(F.round(F.avg(value), 9).alias(name) for name, value in rates.items()),
-            all_of(F.count(value) * 2 >= _QUARTER_HOURS for value in rates.values()).alias("whole"),
+            whole.alias("whole"),
         )
-        .withColumn("gallons", total_of(map(F.col, _QUARTERS)) * _QUARTER_HOURS)
+        .withColumn("gallons", total_of(map(F.col, _QUARTERS)) * _HOURS_PER_QUARTER)
         .repartition("meter_id")
     )
 

@@ -8,7 +8,8 @@ or one month after its own start, so a day of the month that was once cut back s
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,6 +91,12 @@ def period_windows(
     return sorted(PullWindow(*window) for window in planned.collect())
 
 
+def range_windows(start: date, end: date) -> list[PullWindow]:
+    """Cut a date range into weeks that can be pulled side by side. The last stops at its end."""
+    starts = [start + timedelta(days) for days in range(0, (end - start).days, _WEEK_DAYS)]
+    return [PullWindow(*window) for window in pairwise([*starts, end])]
+
+
 def assign_windows(rows: DataFrame, windows: Sequence[PullWindow]) -> DataFrame:
     """Put first the `window_start` of the window that holds each row; drop rows outside all.
 

@@ -1,6 +1,7 @@
 """Parquet tables that are partitioned by day or week, and changed a few partitions at a time."""
 
 import json
+import logging
 import math
 from collections.abc import Callable, Container, Iterable, Mapping
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from meterflow.operators.frames import no_rows
 from meterflow.sources import folders
 from meterflow.sources.folders import Scratch
 
+log = logging.getLogger(__name__)
+
 type Grain = Literal["day", "week"]
 
 # A period is named by its first date. Rows without a time get this name, which sorts after dates.
@@ -42,7 +45,7 @@ class DatedTable:
     """A folder of `period=<date>` partitions that any Parquet reader can open.
 
     A change reads and writes only the periods it concerns, so its cost follows the change and not
-    the table. A table must have one writer at a time.
+    the table. A table must have one writer at a time, and readers may see a change in progress.
     """
 
     spark: SparkSession
@@ -73,10 +76,9 @@ class DatedTable:
 
     def overwrite(self, rows: DataFrame, chosen: Container[str]) -> None:
         """Replace the chosen periods by rows that can be derived again if this is interrupted."""
-        before = {period: self._files(period) for period in self._held(chosen)}
-        _replacing(self._dated(rows).hint("rebalance", "period"), "period").parquet(self.path)
-        # Every write names its files anew, so a period that looks the same received no rows.
-        self._empty(period for period, files in before.items() if self._files(period) == files)
+        writer = _replacing(self._dated(rows).hint("rebalance", "period"), "period")
+        held = map(self._folder, self._held(chosen))
+        self._empty(folders.left_unwritten(self.spark, held, lambda: writer.parquet(self.path)))
 
     def rewrite(self, chosen: Container[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the chosen periods by `change` of their rows, which must stay in chosen periods.
@@ -101,6 +103,7 @@ class DatedTable:
             journal = f"{self._journals}/{name}"
             marks = folders.entries(self.spark, journal)
             if "recovered" not in marks and any(mark.startswith("ready") for mark in marks):
+                log.warning("Completing an interrupted change to %s", self.path)
                 self._apply(journal)
                 folders.write_note(self.spark, f"{journal}/recovered")
 
@@ -109,7 +112,7 @@ class DatedTable:
         sizes = self.periods_of(rows)
         _replacing(self._dealt(rows, sizes), "period").parquet(self.path)
         replaced = folders.read_note(self.spark, f"{journal}/replaced").split()
-        self._empty(period for period in replaced if period not in sizes)
+        self._empty(self._folder(period) for period in replaced if period not in sizes)
 
     def _dealt(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         """Deal rows to equally busy tasks, in a way that makes few files.
@@ -129,9 +132,9 @@ class DatedTable:
         place = start + F.pmod(F.xxhash64(F.spark_partition_id(), *self.schema.names), size)
         return self._dated(rows).repartitionById(tasks, (place / total * tasks).cast("int"))
 
-    def _empty(self, periods: Iterable[str]) -> None:
-        for period in periods:
-            folders.replace_parquet(no_rows(self.spark, self.schema), self._folder(period))
+    def _empty(self, paths: Iterable[str]) -> None:
+        for path in paths:
+            folders.replace_parquet(no_rows(self.spark, self.schema), path)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, self._period())
@@ -145,9 +148,6 @@ class DatedTable:
         names = (name.partition("=") for name in folders.entries(self.spark, self.path))
         return [period for column, _, period in names if column == "period" and period in chosen]
 
-    def _files(self, period: str) -> list[str]:
-        return folders.entries(self.spark, self._folder(period))
-
     def _folder(self, period: str) -> str:
         return f"{self.path}/period={period}"
 

@@ -1,6 +1,7 @@
 """Folders on the cluster's shared file system, and scratch space for intermediate results."""
 
 import tempfile
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,18 @@ def replace_parquet(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path, mode="overwrite")
 
 
+def left_unwritten(
+    spark: SparkSession, paths: Iterable[str], write: Callable[[], None]
+) -> list[str]:
+    """Run a write, and return those of the folders into which it put nothing.
+
+    Every write names its files anew, so these are the folders that look as they did before.
+    """
+    before = {path: entries(spark, path) for path in paths}
+    write()
+    return [path for path, names in before.items() if entries(spark, path) == names]
+
+
 class Scratch:
     """A new folder with a name of its own, by default inside the cluster's checkpoint folder."""
 

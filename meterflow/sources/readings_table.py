@@ -4,6 +4,8 @@ The time is part of the key, so a reading can only ever match rows of its own we
 reading columns a row keeps `delivered_at`, which says what delivery last wrote it.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,8 @@ from meterflow.operators.merge import merge_upsert
 from meterflow.schema import DELIVERY_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from meterflow.sources.dated_table import DatedTable
 
+log = logging.getLogger(__name__)
+
 _STORED_SCHEMA = T.StructType([*READING_SCHEMA, DELIVERY_SCHEMA["delivered_at"]])
 
 
@@ -42,6 +46,7 @@ def upsert_table(readings: DataFrame, path: str, newer_only: bool = False) -> No
     version = "delivered_at" if newer_only else None
     with cached(_with_delivery(latest_readings(readings))) as winners:
         if weeks := table.periods_of(winners):
+            log.info("Upserting %d readings into %s", sum(weeks.values()), path)
             table.rewrite(weeks, lambda held: merge_upsert(held, winners, version=version))
 
 

@@ -55,15 +55,10 @@ def write_monthly_reports(reports: DataFrame, root: str, window_starts: Iterable
     Each lies in a folder named by its start. Other windows are left alone, and a given window
     without rows is left with a header only.
     """
-    spark = reports.sparkSession
     paths = [f"{root}/window_start={start}" for start in window_starts]
-    before = {path: folders.entries(spark, path) for path in paths}
-    writer = _writer(reports).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("window_start").csv(root)
-    # Every write names its files anew, so a folder that looks the same received no rows.
-    for path in paths:
-        if folders.entries(spark, path) == before[path]:
-            write_report_csv(reports.drop("window_start").limit(0), path)
+    writer = _writer(reports).partitionBy("window_start").options(partitionOverwriteMode="dynamic")
+    for path in folders.left_unwritten(reports.sparkSession, paths, lambda: writer.csv(root)):
+        write_report_csv(reports.drop("window_start").limit(0), path)
 
 
 def read_monthly_reports(spark: SparkSession, root: str) -> DataFrame:

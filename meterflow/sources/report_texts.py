@@ -24,7 +24,7 @@ def check_reports(files: DataFrame) -> DataFrame:
     The verdict is `empty`; `bad_header` unless the header names each reading column once; `ragged`
     if a record has more or fewer fields than the header; or else `ok`.
     """
-    return _judged(files).drop("_records", "_header")
+    return _with_verdict(files).drop("_records", "_header")
 
 
 def validate_reports(files: DataFrame) -> DataFrame:
@@ -32,14 +32,14 @@ def validate_reports(files: DataFrame) -> DataFrame:
 
     The columns other than `csv_text` must tell the reports apart.
     """
-    judged = _judged(files)
+    checked = _with_verdict(files)
     missing = F.zip_with(
         "_header", "_fields", lambda name, value: ~name.isin(*OPTIONAL) & is_blank(value)
     )
     complete = F.count_if(~F.array_contains(missing, True))
     return (
-        _fields_of(judged, _sound_data_records(), keep_empty=True)
-        .groupBy(judged.drop("_records", "_header").columns)
+        _fields_of(checked, _sound_data_records(), keep_empty=True)
+        .groupBy(checked.drop("_records", "_header").columns)
         .agg(F.when(F.col("verdict") == SOUND, complete).alias("complete_records"))
     )
 
@@ -50,11 +50,11 @@ def records_by_header(files: DataFrame) -> DataFrame:
     `extras_filled` tells whether a record fills the further columns that its header may have.
     """
     positions = F.transform(_reading_columns(), lambda name: F.array_position("_header", name))
-    judged = _judged(files).withColumn("_positions", positions.cast("array<int>"))
+    checked = _with_verdict(files).withColumn("_positions", positions.cast("array<int>"))
     blank_extras = F.filter(
         "_fields", lambda value, i: is_blank(value) & ~F.array_contains("_positions", i + 1)
     )
-    return _fields_of(judged, _sound_data_records()).select(
+    return _fields_of(checked, _sound_data_records()).select(
         *_carried(files),
         *(_field(F.col("_positions")[i]).alias(name) for i, name in enumerate(READING_COLUMNS)),
         (F.size(blank_extras) == 0).alias("extras_filled"),
@@ -107,7 +107,7 @@ def read_report_texts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _judged(files: DataFrame) -> DataFrame:
+def _with_verdict(files: DataFrame) -> DataFrame:
     cut = evaluate_once(files, {"_records": csv_text.records("csv_text")}).drop("csv_text")
     header = F.transform(csv_text.fields(F.get("_records", 0)), keyword)
     ragged = F.filter("_records", lambda record: csv_text.field_count(record) != F.size("_header"))
@@ -150,9 +150,10 @@ def _fields_of(
         .withColumn("_dealt", F.slice("_dealt", F.col("_first"), _CHUNK_RECORDS))
     )
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    dealt = spread(chunks, "_first", files.columns[0], F.get("_dealt", 0))
-    numbered = dealt.select("*", explode("_dealt").alias("_offset", "_record")).withColumn(
-        "_record_no", F.col("_first").cast("long") + F.col("_offset")
+    numbered = (
+        spread(chunks)
+        .select("*", explode("_dealt").alias("_offset", "_record"))
+        .withColumn("_record_no", F.col("_first").cast("long") + F.col("_offset"))
     )
     return evaluate_once(numbered, {"_fields": csv_text.fields("_record", skip_spaces)})
 

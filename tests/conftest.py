@@ -10,14 +10,19 @@ from tests.awkward_data import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+# The suite runs thousands of tiny jobs, each with code of its own to compile.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "meterflow-tests",
         {
-            "spark.master": "local[*]",
+            # A task that fails gets a second attempt, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving exposes any step that reads wall times as instants.

@@ -99,18 +99,19 @@ def assert_rows(result: DataFrame, expected: Iterable[Iterable]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: Path, sql: str) -> None:
-    answer = run_sql(data_dir, sql)
-    assert result.columns == [column[0] for column in answer.description]
-    assert_rows(result, answer.fetchall())
-
-
-def run_sql(data_dir: Path, sql: str) -> duckdb.DuckDBPyConnection:
-    """Run a statement in DuckDB, with the tables of a data folder as views."""
-    connection = duckdb.connect()
-    for table in data_dir.glob("*.parquet"):
-        if table.stem in sql:
-            connection.read_parquet(str(table)).create_view(table.stem)
-    return connection.execute(sql)
+    columns, rows = run_sql(data_dir, sql)
+    assert result.columns == columns
+    assert_rows(result, rows)
+
+
+def run_sql(data_dir: Path, sql: str) -> tuple[list[str], list[tuple]]:
+    """The columns and sorted rows that DuckDB gives, with the tables of a data folder as views."""
+    with duckdb.connect() as connection:
+        for table in data_dir.glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+        answer = connection.execute(sql)
+        return [column[0] for column in answer.description], in_order(answer.fetchall())
 
 
 def final_plan(result: DataFrame) -> str:

@@ -11,7 +11,7 @@ from tests.support import assert_rows, at, delivered, frame, rows_of, stored, va
 
 
 def test_blank_leak_rates_default_and_other_text_is_untouched(spark):
-    rates = [None, "", " ", " 2 ", "junk"]
+    rates = [None, "", "\u00a0", " 2 ", "junk"]
     report = delivered(spark, *({"current_leak_rate": rate, "flow": " abc "} for rate in rates))
     cleaned = cleaning.clean_report(report)
     assert values_of(cleaned, "current_leak_rate") == [" 2 ", "0.0", "0.0", "0.0", "junk"]

@@ -19,7 +19,7 @@ from meterflow.models.features import day_shapes
 from meterflow.models.leak_screen import score_leak_days
 from meterflow.models.outages import estimate_long_gaps
 from meterflow.operators.dedup import meter_flows
-from meterflow.sources.datasets import load_all
+from meterflow.sources.datasets import load, load_all
 from tests.support import assert_rows, at, frame, rows_of, settings, stored, values_of
 
 MONDAY = at("2024-01-01")
@@ -127,7 +127,7 @@ def test_a_meter_is_not_typed_by_its_own_label(spark):
 
 
 def test_load_shape_segments_are_tight_and_settled(spark, sample):
-    (readings,) = load_all(spark, sample, "stored_readings")
+    readings = load(spark, sample, "stored_readings")
     clustered = queries.load_shape_clusters(spark, sample).join(day_shapes(readings), "meter_id")
     meters = clustered.toPandas()
     shapes, numbers = np.stack(meters["shape"]), meters.cluster_no.to_numpy()
@@ -212,6 +212,21 @@ def test_only_lasting_changes_split_a_series(spark):
     assert sum(values_of(segments, "days")) == 5 * 35
 
 
+def test_a_doubling_planted_in_the_sample_series_is_mostly_found(spark, sample):
+    readings = load(spark, sample, "stored_readings")
+    day = F.unix_date(F.to_date("flow_time"))
+    spans = readings.groupBy("meter_id").agg(F.median(day).alias("middle"), F.count("*").alias("n"))
+    planted = spans.where("n >= 96 * 10 AND meter_id IS NOT NULL")
+    doubled = readings.join(planted, "meter_id").withColumn(
+        "flow", F.col("flow") * F.when(day >= F.col("middle"), 2).otherwise(1)
+    )
+    changes = usage_segments(doubled).where("segment_no > 1").join(planted, "meter_id")
+    near = F.abs(F.unix_date("first_date") - F.col("middle")) <= 2
+    found = values_of(changes.withColumn("near", near), "near")
+    assert found.count(True) >= 0.7 * planted.count()
+    assert found.count(False) <= 0.15 * planted.count()
+
+
 def test_long_gaps_follow_the_profile_and_add_up_to_the_dials(spark):
     def busy_wednesday(day, hour):
         return office(day, hour) * (3 if day == 2 else 1)
@@ -248,17 +263,34 @@ def test_hidden_readings_are_estimated_better_than_by_an_even_spread(spark, samp
     assert (slots.flow - slots.truth).abs().sum() < 0.7 * (even - slots.truth).abs().sum()
 
 
+def forecast_batteries(spark, lives, days=30):
+    """The forecast from daily readings of radios that turn fair and low on the given days."""
+    rows = [
+        {
+            "endpoint_sn": str(radio),
+            "flow_time": MONDAY + timedelta(days=day),
+            "battery_level": "Good" if day < turns_fair else "Fair" if day < turns_low else " LOW",
+        }
+        for radio, (turns_fair, turns_low) in enumerate(lives)
+        for day in range(days)
+    ]
+    return battery_forecast(stored(spark, *rows), meter_list(spark, {"m1": None})).toPandas()
+
+
 def test_battery_forecasts_recover_known_lifetimes_from_unfinished_histories(spark):
-    random, rows = Random(7), []
-    for radio in map(str, range(600)):
-        turns_fair = random.expovariate(1 / 40)
-        turns_low = turns_fair + random.expovariate(1 / 20)
-        for day in range(30):
-            level = "Good" if day < turns_fair else "Fair" if day < turns_low else " LOW"
-            time = MONDAY + timedelta(days=day)
-            rows.append({"endpoint_sn": radio, "flow_time": time, "battery_level": level})
-    radios = battery_forecast(stored(spark, *rows), meter_list(spark, {"m1": None})).toPandas()
+    random = Random(7)
+    spells = ((random.expovariate(1 / 40), random.expovariate(1 / 20)) for _ in range(600))
+    radios = forecast_batteries(spark, [(good, good + fair) for good, fair in spells])
     days_left = radios.groupby("battery_level").days_left.mean().to_dict()
     assert days_left == pytest.approx({"good": 60, "fair": 20, "low": 0}, rel=0.15)
     assert ((radios.low_date > date(2024, 1, 30)) == (radios.battery_level != "low")).all()
     assert set(radios.service_point_route) == {"R1"}
+
+
+def test_batteries_that_wear_out_have_less_left_the_longer_they_are_fair(spark):
+    random = Random(8)
+    starts = [random.uniform(1, 60) for _ in range(400)]
+    lives = [(start, start + random.gauss(20, 2)) for start in starts]
+    fair = forecast_batteries(spark, lives, days=61).query("battery_level == 'fair'")
+    truth = fair.endpoint_sn.map(lambda radio: lives[int(radio)][1] - 60)
+    assert (fair.days_left - truth).abs().mean() < 0.5 * (truth - truth.mean()).abs().mean()

@@ -57,6 +57,12 @@ def test_periods_that_cannot_be_served_are_refused(spark, unit, in_parallel):
         period_windows(spark, date(2024, 1, 1), 1, unit, in_parallel)
 
 
+def test_a_range_is_cut_into_weeks_without_overshooting():
+    first, second, end = date(2024, 1, 1), date(2024, 1, 8), date(2024, 1, 10)
+    assert pull_windows.range_windows(first, end) == [(first, second), (second, end)]
+    assert pull_windows.range_windows(end, end) == []
+
+
 def test_rows_are_placed_in_the_window_that_holds_their_time(spark):
     times = ["2024-01-07 23:59", "2024-01-08T00:00", "2024-01-15 00:00", "soon"]
     report = delivered(spark, *({"flow_time": time} for time in times))

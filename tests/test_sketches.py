@@ -7,7 +7,7 @@ import pytest
 from meterflow.analytics.queries import approx_flow_quantiles
 from meterflow.audits.queries import approx_distinct_readings
 from meterflow.statements import statement
-from tests.support import in_order, rows_of, run_sql
+from tests.support import rows_of, run_sql
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -17,7 +17,7 @@ def tables(request, data_root, awkward_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, tables):
-    exact = in_order(run_sql(tables, statement("exact_distinct_readings")).fetchall())
+    _, exact = run_sql(tables, statement("exact_distinct_readings"))
     estimated = rows_of(approx_distinct_readings(spark, str(tables)))
     for estimate, truth in zip(estimated, exact, strict=True):
         assert estimate[:3] == truth[:3]
@@ -25,7 +25,7 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 
 def test_percentiles_are_within_half_a_percent_in_rank(spark, tables):
-    exact = in_order(run_sql(tables, statement("sorted_flows_by_size")).fetchall())
+    _, exact = run_sql(tables, statement("sorted_flows_by_size"))
     estimated = rows_of(approx_flow_quantiles(spark, str(tables)))
     for estimate, (size, month, flows) in zip(estimated, exact, strict=True):
         assert estimate[:3] == (size, month, len(flows))
