@@ -5,19 +5,20 @@ The target may repeat a key; each of its rows is then updated. Nothing is ever d
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.skew import HOT_KEY_ROWS, hot_key_test, lookup
+from meterflow.operators.skew import HOT_KEY_ROWS, hot_key_test
 from meterflow.schema import KEY
 
 
 def merge_update_matched(
-    target: DataFrame, source: DataFrame, key: Sequence[str] = KEY
+    target: DataFrame, source: DataFrame, key: Sequence[str] = KEY, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """The target rows that an upsert updates, with the values they get, nulls included."""
-    return lookup(target.select(*key), source, key, "inner", salts=1).select(*target.columns)
+    return _pair(target.select(*key), source, list(key), "inner", hot_rows).select(*target.columns)
 
 
 def merge_insert_unmatched(
@@ -39,25 +40,34 @@ def merge_upsert(
 
     With a `version` column, a target row yields only to a source row that is greater by version and
     then by the other columns, so that sources may be merged in any order, and more than once.
-
-    Each side is shuffled once, for a full outer join. Spark cannot split a skewed partition of such
-    a join, so keys that the target repeats `hot_rows` times or more bypass it: their rows stay
-    where they were read, and the one source row of each is broadcast to them.
     """
     values = [name for name in target.columns if name not in key and name != version]
     if version:
         values.insert(0, version)
     old = target.select(*key, F.struct(*values).alias("_old"))
     new = source.select(*key, F.struct(*values).alias("_new"))
+    paired = _pair(old, new, list(key), "full_outer", hot_rows)
+    chosen = F.greatest("_new", "_old") if version else F.coalesce("_new", "_old")
+    return paired.select(*key, chosen.alias("_row")).select(*key, "_row.*").select(*target.columns)
 
+
+def _pair(
+    target: DataFrame,
+    source: DataFrame,
+    key: list[str],
+    how: Literal["inner", "full_outer"],
+    hot_rows: int,
+) -> DataFrame:
+    """Join target and source, shuffling each once.
+
+    Spark cannot split a skewed partition of a full outer join, so keys that the target repeats
+    `hot_rows` times or more bypass the shuffle: their rows stay where they were read, and the one
+    source row of each is broadcast to them.
+    """
     is_hot = hot_key_test(target, key, hot_rows)
     if is_hot is None:
-        paired = old.join(new, list(key), "full_outer")
-    else:
-        hot = old.where(is_hot)
-        others = new.join(F.broadcast(hot.select(*key).distinct()), list(key), "left_anti")
-        paired = old.where(~is_hot).join(others, list(key), "full_outer")
-        paired = paired.unionByName(hot.join(F.broadcast(new.where(is_hot)), list(key), "left"))
-
-    chosen = F.greatest("_new", "_old") if version else F.coalesce("_new", "_old")
-    return paired.select(*key, chosen.alias("_row")).select(*key, "_row.*").select(*target.columns)
+        return target.join(source, key, how)
+    hot = target.where(is_hot)
+    others = source.join(F.broadcast(hot.select(*key).distinct()), key, "left_anti")
+    in_place = hot.join(F.broadcast(source.where(is_hot)), key, how if how == "inner" else "left")
+    return target.where(~is_hot).join(others, key, how).unionByName(in_place)

@@ -67,7 +67,9 @@ class DatedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time. It is an error if the path exists."""
-        self._dealt(rows, self.periods_of(rows)).write.partitionBy("period").parquet(self.path)
+        scatter = F.xxhash64(F.spark_partition_id(), *self.schema.names)
+        dealt = self._dealt(rows, self.periods_of(rows), scatter)
+        dealt.write.partitionBy("period").parquet(self.path)
 
     def put_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows beside those of other batches. Putting a batch again replaces its rows."""
@@ -110,15 +112,18 @@ class DatedTable:
     def _apply(self, journal: str) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{journal}/rows")
         sizes = self.periods_of(rows)
-        _replacing(self._dealt(rows, sizes), "period").parquet(self.path)
+        # Its place in the journal parts a row from its copies, and is the same if a task is rerun.
+        scatter = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        _replacing(self._dealt(rows, sizes, scatter), "period").parquet(self.path)
         replaced = folders.read_note(self.spark, f"{journal}/replaced").split()
         self._empty(self._folder(period) for period in replaced if period not in sizes)
 
-    def _dealt(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    def _dealt(self, rows: DataFrame, sizes: Mapping[str, int], scatter: Column) -> DataFrame:
         """Deal rows to equally busy tasks, in a way that makes few files.
 
         The periods are laid end to end and the line is cut evenly. Small periods then share a task,
-        and one that holds most of the rows is shared by most of the tasks.
+        and one that holds most of the rows is shared by most of the tasks. The hash `scatter` gives
+        a row its place within its period.
         """
         total = max(sum(sizes.values()), 1)
         cores = self.spark.sparkContext.defaultParallelism
@@ -127,10 +132,9 @@ class DatedTable:
         )
         stretches = dict(zip(sizes, zip(accumulate(sizes.values(), initial=0), sizes.values())))
         stretch = F.from_json(F.lit(json.dumps(stretches)), "map<string, array<long>>")
-        start, size = (stretch[F.col("period")][part] for part in (0, 1))
-        # The partition takes part in the hash so that copies of one row are parted too.
-        place = start + F.pmod(F.xxhash64(F.spark_partition_id(), *self.schema.names), size)
-        return self._dated(rows).repartitionById(tasks, (place / total * tasks).cast("int"))
+        start, size = (stretch[self._period()][part] for part in (0, 1))
+        task = ((start + F.pmod(scatter, size)) / total * tasks).cast("int")
+        return self._dated(rows.withColumn("_task", task).repartitionById(tasks, "_task"))
 
     def _empty(self, paths: Iterable[str]) -> None:
         for path in paths:

@@ -25,9 +25,10 @@ def test_the_upsert_is_the_same_whichever_keys_count_as_hot(spark, hot_rows):
     assert_rows(merged, [*untouched, *updated, ("new", 4), (None, 8)])
 
 
-def test_the_two_halves_of_an_upsert(spark):
+@pytest.mark.parametrize("hot_rows", [HOT_KEY_ROWS, 3])
+def test_the_two_halves_of_an_upsert(spark, hot_rows):
     target, source = pairs(spark, TARGET), pairs(spark, SOURCE)
-    updated = merge_update_matched(target, source, ["id"])
+    updated = merge_update_matched(target, source, ["id"], hot_rows)
     assert_rows(updated, [*[("repeated", 9)] * 5, ("nulled", None)])
     assert_rows(merge_insert_unmatched(target, source, ["id"]), [("new", 4), (None, 8)])
 
