@@ -19,7 +19,7 @@ FEWEST_READINGS_TO_JUDGE = 8
 BUSY_METER_ROWS = 1_000_000
 
 _PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-_RANK_ERROR = 0.0005
+_RANK_ERROR = 0.001
 _METER_HOUR = ("meter_id", "hour_of_day")
 
 

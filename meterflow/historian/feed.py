@@ -26,7 +26,7 @@ from meterflow.operators.dedup import dedup_readings
 from meterflow.operators.series import add_row_index
 from meterflow.operators.skew import lookup
 from meterflow.operators.zones import DEFAULT_ZONE, in_utc, with_zone
-from meterflow.sources.folders import materialize, replace_parquet
+from meterflow.sources.folders import Scratch, materialize, replace_parquet
 
 DEFAULT_QUALITY = "Good"
 HIGH_REGISTER = "2"
@@ -91,15 +91,18 @@ def collect_outputs(*branches: DataFrame) -> DataFrame:
 
 
 def number_sides(sides: DataFrame) -> DataFrame:
-    """Aggregated sides in the 18-column layout, numbered per tag by time, low before high."""
-    order = ["business_date", on_high_side()]
-    numbered = add_row_index(materialize(sides, "sides"), ["itemfqn"], order)
+    """Aggregated sides in the 18-column layout, numbered per tag by time, low before high.
+
+    The sides are read twice, so they should have been saved.
+    """
+    numbered = add_row_index(sides, ["itemfqn"], ["business_date", on_high_side()])
     return conform_to_layout(numbered, INDEXED_HISTORIAN)
 
 
 def collect_low_high(rows: DataFrame, every: int | None = HOUR) -> DataFrame:
     """Total the low and the high branch, collect both and number their rows."""
-    return number_sides(collect_outputs(aggregate_low(rows, every), aggregate_high(rows, every)))
+    collected = collect_outputs(aggregate_low(rows, every), aggregate_high(rows, every))
+    return number_sides(materialize(collected, "sides"))
 
 
 def enrich_with_assets(rows: DataFrame, assets: DataFrame) -> DataFrame:
@@ -124,9 +127,9 @@ def write_feed(
     register_key = ("account_id", "meter_id", "register_number", "flow_time")
     current = dedup_readings(readings, register_key, order_by=["delivered_at"])
     tagged = _tagged(current, meters, load_date, default_zone, quality)
-    feed = enrich_with_assets(number_sides(aggregate_sides(tagged)), assets)
-    declared = with_declared_names(feed, INDEXED_ENRICHED)
-    replace_parquet(declared, _feed_path(folder, load_date))
+    with Scratch(readings.sparkSession, "sides") as scratch:
+        feed = enrich_with_assets(number_sides(scratch.save(aggregate_sides(tagged))), assets)
+        replace_parquet(with_declared_names(feed, INDEXED_ENRICHED), _feed_path(folder, load_date))
 
 
 def read_feed(spark: SparkSession, folder: str, load_date: date) -> DataFrame:

@@ -121,14 +121,17 @@ def filter_requested(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """Keep the typed readings that lie in a window of any valid request for their account.
 
     An account's requests are folded into one bit per requested day and one row per month, so the
-    join multiplies no reading however many requests overlap.
+    join multiplies no reading however many requests overlap. No reading lies beyond the year 9999,
+    so an absurd amount is followed only that far and cannot stop the other requests.
     """
     month = F.col("_month")
     first_bit = F.greatest(F.datediff("start_date", month), F.lit(0))
     end_bit = F.least(F.datediff("_end", month), F.lit(31))
     months = F.sequence(F.lit(0), _months_apart("start_date", "_end"))
+    endless = F.when(_is_weekly(), 366).otherwise(12) * date.max.year
+    amount = F.when(F.col("amount") > endless, endless).otherwise(F.col("amount"))
     requested = (
-        _with_window_count(requests)
+        _with_window_count(requests.withColumn("amount", amount))
         .select("account_id", "start_date", _boundary(F.col("_windows")).alias("_end"))
         .withColumn("_step", F.explode(months))
         .withColumn("_month", F.add_months(month_start("start_date"), F.col("_step")))

@@ -11,7 +11,9 @@ from meterflow.sources.datasets import load, load_all, load_deliveries
 from meterflow.sources.folders import Scratch
 from meterflow.sources.report_csv import read_by_position, write_report_csv
 
+# The day as of which the queries run, so that their results do not change with the calendar.
 RUN_DATE = date(2024, 3, 15)
+
 EXPORT_START = date(2023, 12, 1)
 EXPORT_HEADER = (
     "Account_ID,Meter_ID,Flow_Time,Flow, Location_Building_Type, Meter_Size,Service_Point_Route"
@@ -39,17 +41,17 @@ def readings_this_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows in the range that a pull without dates covers on the run date."""
-    return ranges.filter_default_range(load_deliveries(spark, data_dir), RUN_DATE)
+    return ranges.filter_default_range(load(spark, data_dir, "report_rows"), RUN_DATE)
 
 
 def default_leak_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered rows, with blank leak rates defaulted."""
-    return cleaning.default_leak_rate(load_deliveries(spark, data_dir))
+    return cleaning.default_leak_rate(load(spark, data_dir, "report_rows"))
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows that have no required field blank."""
-    return cleaning.drop_incomplete_rows(load_deliveries(spark, data_dir))
+    return cleaning.drop_incomplete_rows(load(spark, data_dir, "report_rows"))
 
 
 def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

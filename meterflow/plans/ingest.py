@@ -31,14 +31,13 @@ def ingest_report_files(files: DataFrame, site: Site) -> None:
     spark = files.sparkSession
     abandoned = check_reports(files).where(F.col("verdict") != SOUND)
     records = records_by_header(files.selectExpr("received_at AS delivered_at", "csv_text"))
-    scratch = Scratch(spark, "downloads")
-    readings, _ = run_together(
-        spark,
-        lambda: scratch.save(usable_readings(records.where("extras_filled"))),
-        lambda: replace_parquet(abandoned, f"{site.quarantine}/files"),
-    )
-    upsert_table(readings, site.table)
-    scratch.remove()
+    with Scratch(spark, "downloads") as scratch:
+        readings, _ = run_together(
+            spark,
+            lambda: scratch.save(usable_readings(records.where("extras_filled"))),
+            lambda: replace_parquet(abandoned, f"{site.quarantine}/files"),
+        )
+        upsert_table(readings, site.table)
 
 
 def split_usable(report: DataFrame, accepted: str, quarantine: str, strict: bool = False) -> None:

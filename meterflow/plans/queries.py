@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators.cleaning import usable_readings
 from meterflow.operators.pull_windows import DAY, MONTH, period_windows
+from meterflow.operators.queries import RUN_DATE
 from meterflow.plans import backfill, compaction, ingest, refresh
 from meterflow.plans.site import Site
 from meterflow.session import run_together
@@ -23,8 +24,6 @@ from meterflow.sources.readings_table import create_table, read_table, upsert_ta
 from meterflow.sources.replay import deliver_reports
 from meterflow.sources.report_csv import read_by_position, read_monthly_reports
 
-RUN_DATE = date(2024, 3, 15)
-
 
 def loaded_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings with every delivered report loaded into them, as one lazy plan."""
@@ -139,16 +138,15 @@ def _after_refresh(
     job: Callable[[SparkSession, Site, date], None],
     run_date: date,
 ) -> DataFrame:
-    inbox = Scratch(spark, "inbox")
-    site = replace(Site.under(Scratch(spark, "site").path), inbox=inbox.path)
-    reports, stored = _reports_and_table(spark, data_dir)
-    run_together(
-        spark,
-        lambda: create_table(stored, site.table),
-        lambda: deliver_reports(reports, site.inbox, "archive"),
-    )
-    job(spark, site, run_date)
-    inbox.remove()
+    with Scratch(spark, "inbox") as inbox:
+        site = replace(Site.under(Scratch(spark, "site").path), inbox=inbox.path)
+        reports, stored = _reports_and_table(spark, data_dir)
+        run_together(
+            spark,
+            lambda: create_table(stored, site.table),
+            lambda: deliver_reports(reports, site.inbox, "archive"),
+        )
+        job(spark, site, run_date)
     return read_table(spark, site.table)
 
 

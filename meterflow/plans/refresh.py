@@ -48,19 +48,17 @@ def refresh(
     log.info("Refreshing %s from %s to before %s", site.table, start, end)
     checked = with_defects(drop_incomplete_rows(read_deliveries(spark, site.inbox)))
     invalid = F.col("reason").isNotNull()
-    scratch = Scratch(spark, "refresh")
-    rows = scratch.save(checked.where(invalid | in_date_range(checked, start, end)))
-
-    # The reading columns come first, so that they can be read by position.
-    report = default_leak_rate(rows.where(~invalid)).select(*READING_COLUMNS, *DELIVERY_COLUMNS)
-    run_together(
-        spark,
-        lambda: upsert_table(cast_report_types(report), site.table),
-        lambda: _stage_and_append(report, site),
-        lambda: write_report_csv(report, f"{site.reports}/{REPORT_NAME}"),
-        lambda: replace_parquet(rows.where(invalid), f"{site.quarantine}/rows"),
-    )
-    scratch.remove()
+    with Scratch(spark, "refresh") as scratch:
+        rows = scratch.save(checked.where(invalid | in_date_range(checked, start, end)))
+        # The reading columns come first, so that they can be read by position.
+        report = default_leak_rate(rows.where(~invalid)).select(*READING_COLUMNS, *DELIVERY_COLUMNS)
+        run_together(
+            spark,
+            lambda: upsert_table(cast_report_types(report), site.table),
+            lambda: _stage_and_append(report, site),
+            lambda: write_report_csv(report, f"{site.reports}/{REPORT_NAME}"),
+            lambda: replace_parquet(rows.where(invalid), f"{site.quarantine}/rows"),
+        )
 
 
 def full_refresh(spark: SparkSession, site: Site, run_date: date) -> None:

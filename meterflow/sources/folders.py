@@ -2,6 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterable
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +69,10 @@ def left_unwritten(
 
 
 class Scratch:
-    """A new folder with a name of its own, by default inside the cluster's checkpoint folder."""
+    """A new folder with a name of its own, by default inside the cluster's checkpoint folder.
+
+    Used in a `with` statement, it is removed at the end.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
         self._spark = spark
@@ -76,6 +80,12 @@ class Scratch:
         file_system, location = _locate(spark, self._path)
         file_system.mkdirs(location)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.remove()
+
     @property
     def path(self) -> str:
         """Where the folder lies."""
@@ -101,7 +111,7 @@ class Scratch:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Save rows that several later steps read in a scratch folder of their own."""
+    """Save rows that several later steps read. The folder stays, as lazy results depend on it."""
     return Scratch(rows.sparkSession, purpose).save(rows)
 
 

@@ -98,10 +98,14 @@ def write_lines(lines: DataFrame, path: str, report: str = "file_id") -> None:
 
 
 def read_report_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder as `report_url`, `file_name`, `received_at` and `csv_text`."""
+    """The files under a folder as `report_url`, `file_name`, `received_at` and `csv_text`.
+
+    Spark does not read files of zero bytes, so they give no row.
+    """
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("report_url"),
-        "_metadata.file_name",
+        name.alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("csv_text"),
     )

@@ -101,5 +101,5 @@ def _folder_name(name: Column) -> Column:
 def _receipt(rows: DataFrame) -> str:
     """A marker's name that holds the count and a checksum of the rows, whatever their order."""
     fields = [F.coalesce(named(name).cast("string"), F.lit("")) for name in rows.columns]
-    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*fields).cast("decimal(20)"))).first()
+    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*fields).cast("decimal(28)"))).first()
     return f"_ROWS_{count}_{checksum or 0}"

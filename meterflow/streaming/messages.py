@@ -1,5 +1,6 @@
 """Live results over radio messages, which arrive twice, late and out of order."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,8 +70,8 @@ class DistrictDemand(LiveTable):
 class UsageSessions(LiveTable):
     """Stretches in which a meter reports water flowing, with pauses of ten minutes at most.
 
-    Sessions are filed by the day on which they end. The new reads of a batch can only extend or
-    join sessions that end on their days, the day before or later, so older ones are never opened.
+    Sessions are filed by the day on which they end. New reads can only extend or join sessions that
+    reach into their days or the adjacent ones, so a batch rewrites only the days when those end.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -98,10 +99,10 @@ class UsageSessions(LiveTable):
         days = record_new_reads(self._reads, batch, batch_id)
         if not days:
             return
-        within_reach = PeriodsFrom(str(date.fromisoformat(min(days)) - timedelta(days=1)))
+        self._sessions.recover()
+        within_reach = {*days, *self._sessions.periods_of(self._sessions_near(days))}
         of_this_batch = F.col("batch_id") == batch_id
         # Counts and sums must not take a batch twice. Its sessions show that it has been taken.
-        self._sessions.recover()
         if not self._sessions.read(within_reach).where(of_this_batch).isEmpty():
             return
 
@@ -120,6 +121,12 @@ class UsageSessions(LiveTable):
         sessions = self._sessions.read().drop("batch_id")
         return sessions.withColumn("gallons", F.col("gallons").cast("double"))
 
+    def _sessions_near(self, days: Collection[str]) -> DataFrame:
+        dates = sorted(map(date.fromisoformat, days))
+        first, last = F.to_date("session_start") - 1, F.to_date("session_end") + 1
+        not_over = self._sessions.read(PeriodsFrom(str(dates[0] - timedelta(days=1))))
+        return not_over.where(F.exists(F.lit(dates), lambda day: day.between(first, last)))
+
 
 class SilentMeters(LiveTable):
     """Silences of over an hour in the messages of each meter. An open one has no `resumed_at`.

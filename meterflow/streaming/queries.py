@@ -77,18 +77,16 @@ def _report_deliveries(spark: SparkSession, data_dir: str) -> list[tuple[str, Da
 
 
 def _fed_with_reports(spark: SparkSession, data_dir: str, live: LiveTable) -> DataFrame:
-    inbox = Scratch(spark, "inbox")
-    for name, rows in _report_deliveries(spark, data_dir):
-        deliver_reports(rows, inbox.path, name)
-        live.update(stream_reports(spark, inbox.path, DELIVERY_SCHEMA))
-    inbox.remove()
+    with Scratch(spark, "inbox") as inbox:
+        for name, rows in _report_deliveries(spark, data_dir):
+            deliver_reports(rows, inbox.path, name)
+            live.update(stream_reports(spark, inbox.path, DELIVERY_SCHEMA))
     return live.read()
 
 
 def _fed_with_messages(spark: SparkSession, data_dir: str, live: LiveTable) -> DataFrame:
-    inbox = Scratch(spark, "inbox")
-    for rows in in_order_of_arrival(load(spark, data_dir, "endpoint_reads"), "received_at"):
-        rows.write.parquet(inbox.path, mode="append")
-        live.update(stream_messages(spark, inbox.path))
-    inbox.remove()
+    with Scratch(spark, "inbox") as inbox:
+        for rows in in_order_of_arrival(load(spark, data_dir, "endpoint_reads"), "received_at"):
+            rows.write.parquet(inbox.path, mode="append")
+            live.update(stream_messages(spark, inbox.path))
     return live.read()

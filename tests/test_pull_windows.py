@@ -74,6 +74,14 @@ def test_rows_are_placed_in_the_window_that_holds_their_time(spark):
     assert pull_windows.assign_windows(report, []).isEmpty()
 
 
+@pytest.mark.parametrize("unit", [DAY, MONTH])
+def test_an_absurd_amount_selects_everything_from_its_start(spark, unit):
+    requests = frame(spark, REQUESTS, [("007", date(2024, 1, 2), 2**31 - 1, unit, False)])
+    times = ["2024-01-01 23:45", "2024-01-02 00:00", "9999-12-31 23:45"]
+    readings = stored(spark, *({"flow_time": time, "meter_id": time} for time in times))
+    assert values_of(pull_windows.filter_requested(readings, requests), "meter_id") == times[1:]
+
+
 def test_overlapping_requests_select_each_reading_once(spark):
     periods = [(date(2023, 12, 31), 2, MONTH, False), (date(2024, 2, 25), 8, DAY, False)] * 2
     periods.append((date(2024, 3, 24), 1, DAY, False))

@@ -94,9 +94,9 @@ def test_a_malformed_download_is_abandoned_whole_and_listed(spark, tmp_path):
     downloads.mkdir()
     (downloads / "sound.csv").write_text(f"{header}\n{record}\n")
     # A download that was cut off, made up for the test.
-    (downloads / "cut.csv").write_text(f"{header}\n{record.replace('Hall', 'Lab')}\n007,1\n")
+    (downloads / "cut +1.csv").write_text(f"{header}\n{record.replace('Hall', 'Lab')}\n007,1\n")
     site = Site.under(str(tmp_path))
     ingest_report_files(report_texts.read_report_texts(spark, str(downloads)), site)
     assert values_of(read_table(spark, site.table), "location_name") == ["Hall"]
     abandoned = spark.read.parquet(f"{site.quarantine}/files")
-    assert rows_of(abandoned, "file_name", "verdict") == [("cut.csv", "ragged")]
+    assert rows_of(abandoned, "file_name", "verdict") == [("cut +1.csv", "ragged")]

@@ -1,11 +1,14 @@
 """Streaming results do not depend on batching, order of arrival, stops or repeated batches."""
 
+from datetime import timedelta
+from decimal import Decimal
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterflow.operators.ranges import HISTORY_START
-from meterflow.schema import READING_COLUMNS
+from meterflow.schema import MESSAGE_SCHEMA, READING_COLUMNS
 from meterflow.sources.datasets import load
 from meterflow.sources.dated_table import DatedTable
 from meterflow.sources.file_streams import stream_messages
@@ -16,8 +19,18 @@ from meterflow.statements import statement
 from meterflow.streaming.loaders import ingest_new_files, stream_upsert
 from meterflow.streaming.messages import DistrictDemand, SilentMeters, UsageSessions
 from meterflow.streaming.reports import DailyTotals, LeakAlerts
-from tests.support import assert_matches_sql, data_files, delivered, interrupt, values_of
-
+from tests.support import (
+    assert_matches_sql,
+    at,
+    data_files,
+    delivered,
+    frame,
+    interrupt,
+    rows_of,
+    values_of,
+)
+
+ONE_GALLON = {"flow": Decimal(1), "flow_unit": "Gallons"}
 LIVE_TABLES = {
     "stream_corrected_daily_totals": (DailyTotals, "report_rows"),
     "stream_leak_alerts": (LeakAlerts, "report_rows"),
@@ -63,6 +76,23 @@ def test_the_newest_messages_first_with_a_stop_in_between(spark, awkward_dir, tm
     assert_matches_sql(live.read(), awkward_dir, statement(name))
 
 
+def test_a_very_late_read_extends_a_long_session_and_leaves_the_days_between_alone(spark, tmp_path):
+    def take(batch_id, *reads):
+        rows = [
+            {"read_id": 1000 * batch_id + i, "meter_id": meter, "read_time": time, **ONE_GALLON}
+            for i, (meter, time) in enumerate(reads)
+        ]
+        live.apply(live.select(frame(spark, MESSAGE_SCHEMA, rows)), batch_id)
+
+    live, start, step = UsageSessions(spark, str(tmp_path)), at("2024-01-01"), timedelta(minutes=10)
+    take(0, ("other", at("2024-01-03 12:00")), *(("leak", start + i * step) for i in range(721)))
+    before = data_files(tmp_path / "sessions")
+    take(1, ("leak", start - step))
+    assert rows_of(live.read(), "meter_id", "read_count") == [("leak", 722), ("other", 1)]
+    rewritten = before ^ data_files(tmp_path / "sessions")
+    assert {part.parent.name for part in rewritten} == {"period=2024-01-06"}
+
+
 def test_upserted_corrections_outlast_whatever_arrives_later(spark, awkward_dir, tmp_path):
     inbox, table, progress = (str(tmp_path / name) for name in ("inbox", "table", "progress"))
     create_table(load(spark, str(awkward_dir), "stored_readings"), table)
