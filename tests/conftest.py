@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -10,25 +11,24 @@ from tests.awkward_data import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
-# The suite runs thousands of tiny jobs, each with code of its own to compile.
-JVM_OPTIONS = "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms2g"
+SETTINGS = {
+    # A task that fails gets a second attempt, as on a cluster.
+    "spark.master": "local[*, 2]",
+    "spark.driver.memory": "4g",
+    # The suite runs thousands of tiny jobs, each with code of its own to compile.
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms2g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # A zone with daylight saving exposes any step that reads wall times as instants.
+    "spark.sql.session.timeZone": "America/New_York",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = build_session(
-        "meterflow-tests",
-        {
-            # A task that fails gets a second attempt, as on a cluster.
-            "spark.master": "local[*, 2]",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving exposes any step that reads wall times as instants.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    # Started in an empty folder, workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("meterflow-tests", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -39,7 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ["TEST_DATA_DIR"]).absolute()
 
 
 @pytest.fixture(scope="session")
