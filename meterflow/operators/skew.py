@@ -26,18 +26,20 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     salts: int = LOOKUP_SALTS,
+    deal_by: str = "*",
 ) -> DataFrame:
     """Join facts to a dimension that has few rows per key, by a left, inner or semi join.
 
     A dimension that is small enough is broadcast. Otherwise each key's facts are dealt over `salts`
-    tasks and the dimension is copied to each. Use one salt where it is as large as the facts.
+    tasks by a hash of `deal_by`, and the dimension is copied to each. Use one salt where it is as
+    large as the facts.
 
     Even one salt matters: it gives the join shuffles of its own, which no aggregate before or after
     it shares. Only then may adaptive execution split a partition that is still too large.
     """
     if fits_in_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash("*"), F.lit(salts)))
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(deal_by), F.lit(salts)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
 

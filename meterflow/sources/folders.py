@@ -21,6 +21,12 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same place in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small marker file."""
     file_system, location = _locate(spark, path)
