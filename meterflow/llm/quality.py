@@ -2,7 +2,7 @@
 
 Each language gets two references from the corpus itself: the shares of the character classes, and
 those of its commonest words. A document is kept if it passes the base rules on length and
-repetition, and if the Jensen-Shannon distance of both its histograms is within a limit.
+repetition, and if the Jensen-Shannon distances of its two histograms are within limits.
 
 Fitting and judging each read the texts once. Only counts are shuffled, never documents.
 """
@@ -44,6 +44,9 @@ _CLASS_OF_CHARACTER = {
 }
 # Shares are summed as whole millionths, so that their total does not depend on their order.
 _SCALE = 1_000_000
+# Over the number of words, what is added to each squared limit: for classes the effect of a few odd
+# words, and for words what chance alone gives.
+_LEEWAY = np.array([5, COMMON_WORDS / (8 * np.log(2))])
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, class_distance double, word_distance double"
@@ -54,14 +57,16 @@ _VERDICT = (
 class QualityRules:
     """The limits. Distances are in bits, so they run from 0 to 1.
 
-    A histogram of a few words lies far from any reference by chance alone. Words are therefore
-    compared only from `min_words_compared` on, and their limit is widened by that chance.
+    The two distances, each as a share of its limit, add up like the sides of a right angle, so two
+    moderate ones can reject together. A short text lies far from any reference by chance, or by one
+    telephone number. Both limits therefore widen as the text gets shorter, and words are compared
+    only from `min_words_compared` on.
     """
 
     min_words: int = 50
     most_repeat_percent: int = 50
-    most_class_distance: float = 0.27
-    most_word_distance: float = 0.36
+    most_class_distance: float = 0.24
+    most_word_distance: float = 0.31
     min_words_compared: int = 80
     min_reference_documents: int = 5
 
@@ -155,10 +160,8 @@ def _judge(
     n_repeat_words = _repeat_words(words)
     base_failed = _fails_base(words.per_text, n_repeat_words, rules)
     classes, folded = _class_counts(texts), _fold(words.vocabulary)
-    # What chance adds to the squared distance is about the bins over 8 ln 2 times the words.
-    chance = COMMON_WORDS / (8 * np.log(2) * np.maximum(words.per_text, 1))
-    word_limit = np.sqrt(rules.most_word_distance**2 + chance)
-    limits = np.column_stack([np.full(len(texts), rules.most_class_distance), word_limit])
+    squared_limits = np.square([rules.most_class_distance, rules.most_word_distance])
+    limits = np.sqrt(squared_limits + _LEEWAY / np.maximum(words.per_text, 1)[:, None])
     is_compared = words.per_text[:, None] >= [rules.min_words, rules.min_words_compared]
 
     distances, excess = np.full((len(texts), 2), np.nan), np.full(len(texts), np.inf)
@@ -169,7 +172,7 @@ def _judge(
             of_classes = jensen_shannon(classes[rows], reference.class_shares)
             of_words = jensen_shannon(word_counts[rows], reference.word_shares)
             found = np.column_stack([of_classes, of_words])
-            over = (found / limits[rows] * is_compared[rows]).max(axis=1)
+            over = np.linalg.norm(found / limits[rows] * is_compared[rows], axis=1)
             nearer = over < excess[rows]
             distances[rows[nearer]], excess[rows[nearer]] = found[nearer], over[nearer]
 
