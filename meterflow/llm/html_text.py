@@ -157,7 +157,9 @@ def main_text(html: str) -> str:
         if element.parent:
             element.parent.density_sum += element.density
 
-    containers = (element for element in reversed(elements) if element.tag in _CONTAINERS)
+    scope = {max(filter(_is_titled_article, elements), key=lambda e: e.density_sum, default=body)}
+    scope.update(element for element in elements if element.parent in scope)
+    containers = (e for e in reversed(elements) if e.tag in _CONTAINERS and e in scope)
     heart = max(containers, key=lambda element: element.density_sum + _loose_density(element, body))
     threshold = min(element.density for element in heart.path_to_body())
 
@@ -208,6 +210,14 @@ def _is_furniture(element: _Element, body: _Element) -> bool:
     return element.tag == "form" or bool(_FURNITURE.search(_CAMEL_HUMP.sub(" ", names).lower()))
 
 
+def _is_titled_article(element: _Element) -> bool:
+    """Whether the page's title heads this container's text, so that the heart must lie in it."""
+    if element.tag not in _CONTAINERS or not element.holds_title:
+        return False
+    tags = Counter(child.tag for child in element.children())
+    return element.tag == "article" or (tags["h1"] > 0 and tags["p"] > 1)
+
+
 def _composite_density(element: _Element, body: _Element) -> float:
     chars, links = element.chars, element.link_chars
     if not chars:

@@ -7,6 +7,7 @@ There is no lattice and no walk back.
 The rules are those of sentencepiece's unigram encoder. Of equal scores, the path whose last piece
 starts earliest wins. A character that is no piece scores ten below the worst piece. It counts as
 its UTF-8 bytes if the model falls back to bytes; otherwise a run of them is one unknown token.
+Scores are added in double precision, so a word counts the same wherever it stands.
 """
 
 from pathlib import Path
@@ -74,7 +75,8 @@ class UnigramCounter:
                 match = next(matches, None)
             is_unknown = length != 1 and scores[-1] + self._unknown_score > best
             if is_unknown:
-                tokens = len(character.encode()) if self._has_bytes else int(not after_unknown)
+                n_bytes = len(character.replace(" ", _SPACE_MARK).encode())
+                tokens = n_bytes if self._has_bytes else int(not after_unknown)
                 best, count = scores[-1] + self._unknown_score, counts[-1] + tokens
             after_unknown = is_unknown
             scores.append(best)
