@@ -1,15 +1,6 @@
 """Reading the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from meterflow.operators.frames import estimated_bytes
-
-# Readings compress so well that a core has enough to do with this much of a Parquet file,
-_BYTES_WORTH_A_TASK = 256 * 2**10
-# whereas Spark gives no scan task less than this.
-_BYTES_PER_SCAN_TASK = 4 * 2**20
-_ROWS_KEPT_TOGETHER = 512
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,21 +13,6 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
     return [load(spark, data_dir, name) for name in names]
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """As `load`, for rows that will be parsed or sorted whole.
-
-    A table so small that its scan would leave most cores idle is dealt out among them. A large one
-    is returned as it is, without a shuffle.
-    """
-    table = load(spark, data_dir, name)
-    size = estimated_bytes(table)
-    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    if tasks <= 2 * (size // _BYTES_PER_SCAN_TASK + 1):
-        return table
-    block = F.floor(F.col("_metadata.row_index") / _ROWS_KEPT_TOGETHER)
-    return table.withColumn("_block", block).repartition(tasks, "_block").drop("_block")
-
-
 def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all delivered reports, as text."""
-    return load_spread(spark, data_dir, "report_rows")
+    return load(spark, data_dir, "report_rows")
