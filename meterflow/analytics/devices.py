@@ -1,7 +1,10 @@
 """The state and history of meter bodies and their radios, as the readings show them."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterflow.functions.clock import DAY, QUARTER_HOUR, interval
 from meterflow.functions.dials import dial_advance, dial_count
@@ -16,6 +19,8 @@ from meterflow.schema import RADIO_STATE
 from meterflow.sources.folders import materialize
 
 _SERIALS = ("meter_sn", "endpoint_sn")
+_FINE = T.DecimalType(38, 24)
+_REST = T.DecimalType(26, 24)
 
 
 def stopped_meters(stored: DataFrame) -> DataFrame:
@@ -46,9 +51,15 @@ def encoder_reconciliation(stored: DataFrame, meters: DataFrame) -> DataFrame:
 
     Only rows of one meter body and register that are a quarter hour apart are compared. A pair is a
     mismatch if the two differ by more than one count.
+
+    No one decimal holds every product of an advance and a resolution, so a resolution is taken as
+    its first six places and the `rest`, which are multiplied apart.
     """
     register = ("meter_id", "meter_sn", "register_number")
-    parsed = {"count": dial_count(), "resolution": parse_number("register_resolution")}
+    rounded, given = parse_number("register_resolution"), parse_number("register_resolution", _FINE)
+    last_places = (given % F.lit(Decimal(1)).cast(_FINE)).cast(_REST) - (rounded % 1).cast(_REST)
+    rest = F.when(rounded.isNotNull(), last_places - F.round(last_places))
+    parsed = {"count": dial_count(), "resolution": rounded, "rest": rest.cast("decimal(24,24)")}
     rows = stored.where(none_null("meter_id", "meter_sn", "flow_time", "flow"))
     reads = keep_greatest(
         evaluate_once(rows, parsed).where(none_null(*parsed)),
@@ -60,15 +71,23 @@ def encoder_reconciliation(stored: DataFrame, meters: DataFrame) -> DataFrame:
     )
     advance = dial_advance(F.col("previous.count"), F.col("count"), F.col("dials"))
     gallons, flow, resolution = F.col("gallons"), F.col("flow"), F.col("resolution")
+    more_gallons, rest = F.col("more_gallons"), F.col("rest")
+
+    def is_positive(main: Column, small: Column) -> Column:
+        return F.when(F.abs(main) > 10**7, main > 0).otherwise(main.cast("decimal(14,6)") > -small)
+
+    too_many = is_positive(gallons - flow - resolution, more_gallons - rest)
+    too_few = is_positive(flow - gallons - resolution, -more_gallons - rest)
     return (
         lookup(pairs, meters.select("meter_id", "dials"), ["meter_id"])
         .withColumn("gallons", advance.cast("decimal(13)") * resolution)
+        .withColumn("more_gallons", (advance.cast("decimal(13)") * rest).cast("decimal(31,24)"))
         .groupBy("meter_id", F.to_date("flow_time").alias("flow_date"))
         .agg(
             F.count("*").alias("pairs"),
-            F.sum(gallons).cast("double").alias("encoder_gallons"),
+            (F.sum(gallons) + F.sum(more_gallons).cast("double")).alias("encoder_gallons"),
             F.sum(flow).cast("double").alias("flow_gallons"),
-            F.count_if(F.abs(gallons - flow) > resolution).alias("mismatches"),
+            F.count_if(too_many | too_few).alias("mismatches"),
         )
     )
 

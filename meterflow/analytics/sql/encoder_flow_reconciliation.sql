@@ -1,7 +1,7 @@
 WITH reads AS (
     SELECT meter_id, meter_sn, register_number, flow_time, flow,
         try_cast(encoder_read AS BIGINT) AS dial_count,
-        try_cast(register_resolution AS DECIMAL(20, 6)) AS resolution
+        try_cast(register_resolution AS DECIMAL(26, 12)) AS resolution
     FROM stored_readings
     WHERE meter_id IS NOT NULL AND meter_sn IS NOT NULL AND flow_time IS NOT NULL
         AND flow IS NOT NULL AND resolution IS NOT NULL

@@ -48,7 +48,13 @@ def plain_decimal(value: Column | str) -> Column:
 
 
 def json_field(document: Column | str, name: str) -> Column:
-    """A top-level field of a JSON object as text; null if it is absent or the text is no JSON."""
-    # The brackets make the parser refuse text that goes on after the object.
-    parsed = F.try_parse_json(F.concat(F.lit("["), document, F.lit("]")))
-    return F.try_variant_get(parsed, f"$[0].{name}", "string")
+    """A top-level field of a JSON object as text; null if it is absent or the text is no JSON.
+
+    Of repeated keys the last counts.
+    """
+    # The parser ignores what follows a value. In an array, only a text that is exactly one value
+    # puts its own digest, which it cannot contain, in second place.
+    digest, strict = F.sha2(document, 256), {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.format_string('[%s,"%s"]', document, digest), "array<string>", strict)
+    field = F.from_json(document, f"{name} string", strict)[name]
+    return F.when(F.get(listed, 1) == digest, field)

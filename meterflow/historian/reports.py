@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.functions.parsing import parse_unrounded
 from meterflow.functions.text import is_blank, is_filled, keyword
 from meterflow.historian.layouts import HISTORIAN
 from meterflow.historian.samples import business_time, latest_assets, precise_number, samples
@@ -96,17 +97,17 @@ def daily_limits(archive: DataFrame, assets: DataFrame) -> DataFrame:
 
     A count is null where the tag has no asset or the limit is no number.
     """
-    bounds = ("min_value", "max_value")
-    limits = latest_assets(assets, bounds).withColumns({n: precise_number(n) for n in bounds})
+    bounds = {name: _limit(name) for name in ("min_value", "max_value")}
+    limits = latest_assets(assets, list(bounds)).withColumns(bounds)
     needed = archive.select("itemfqn", "register_number", "business_date", "tag_value")
-    value = F.col("tag_value")
+    value = F.struct("tag_value", "unrounded")
     return (
         samples(lookup(needed, limits, ["itemfqn"]), *bounds)
         .groupBy("itemfqn", _business_day())
         .agg(
             F.count("*").alias("samples"),
-            F.min(value).cast("double").alias("low_value"),
-            F.max(value).cast("double").alias("high_value"),
+            F.min("unrounded").alias("low_value"),
+            F.max("unrounded").alias("high_value"),
             F.sum((value < F.col("min_value")).cast("long")).alias("below_min"),
             F.sum((value > F.col("max_value")).cast("long")).alias("above_max"),
         )
@@ -166,5 +167,12 @@ def lineage_rollup(archive: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
+def _limit(text: str) -> Column:
+    """A limit as a sample's two values. The double tells apart what the decimal rounds away."""
+    decimal, double = precise_number(text), parse_unrounded(text)
+    both = F.struct(decimal.alias("tag_value"), double.alias("unrounded"))
+    return F.when(decimal.isNotNull(), both)
+
+
 def _business_day() -> Column:
     return F.to_date("business_date").alias("business_day")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.functions.parsing import parse_number, parse_patterned_time
+from meterflow.functions.parsing import parse_number, parse_patterned_time, parse_unrounded
 from meterflow.functions.text import blank_to_null, is_filled
 from meterflow.historian.layouts import ARCHIVE_PATTERNS, HISTORIAN
 from meterflow.operators.dedup import keep_greatest
@@ -27,17 +27,19 @@ def business_time() -> Column:
 
 
 def precise_number(text: str) -> Column:
-    """A valid number as a decimal of 18 places; null for other text."""
+    """A valid number as a decimal of 18 places, for exact sums; null for other text."""
     return F.when(parse_number(text).isNotNull(), parse_number(text, _PRECISE))
 
 
 def samples(archive: DataFrame, *attributes: str) -> DataFrame:
-    """`itemfqn`, `business_date` and the decimal `tag_value` of every sample.
+    """`itemfqn`, `business_date` and the value of every sample.
 
+    `tag_value` is the value as a decimal, and `unrounded` as a double that keeps the smallest ones.
     `attributes` are columns that depend on the tag alone; they are carried along.
     """
     grouped = _valid_rows(archive).groupBy(*_SAMPLE_KEY, *attributes)
-    return grouped.agg(F.max("tag_value").alias("tag_value")).drop("_register")
+    values = (F.max(name).alias(name) for name in ("tag_value", "unrounded"))
+    return grouped.agg(*values).drop("_register")
 
 
 def sample_rows(archive: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def sample_rows(archive: DataFrame) -> DataFrame:
     others = [name for name in archive.columns if name not in (*_SAMPLE_KEY, "tag_value")]
     loaded = parse_patterned_time("data_load_date", HISTORIAN["data_load_date"].metadata["pattern"])
     rows = _valid_rows(archive).withColumn("data_load_date", F.to_date(loaded))
-    return keep_greatest(rows, _SAMPLE_KEY, ["tag_value", *others]).drop("_register")
+    greatest = keep_greatest(rows, _SAMPLE_KEY, ["tag_value", "unrounded", *others])
+    return greatest.drop("_register", "unrounded")
 
 
 def latest_assets(assets: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,5 +59,6 @@ def latest_assets(assets: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _valid_rows(archive: DataFrame) -> DataFrame:
     parsed = {"business_date": business_time(), "tag_value": precise_number("tag_value")}
+    parsed["unrounded"] = parse_unrounded("tag_value")
     valid = evaluate_once(archive.where(is_filled("itemfqn")), parsed).where(none_null(*parsed))
     return valid.withColumn("_register", blank_to_null("register_number"))

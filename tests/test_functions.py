@@ -94,7 +94,9 @@ def test_unsupported_patterns_are_refused(pattern):
 def test_json_fields_need_whole_json(spark):
     # These damaged replies are made up for the test.
     broken = ['{"state": "done", "pro', '{"state": "done"} x', "{'state': 'done'}", "", "[]", None]
+    broken += ['{"state":"done"},{"x":1}', '{"state":"done"}] <html>', '[{"state":"done"}]']
     expected = {'{"state": "done"}': "done", '{"state": null}': None} | dict.fromkeys(broken)
+    expected |= {'{"state":"done","p":1,"p":2}': "done", '{"state":"a","state":"b"}': "b"}
     assert applied(spark, lambda text: json_field(text, "state"), expected) == expected
 
 
