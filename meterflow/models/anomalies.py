@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from meterflow.functions.text import keyword
 from meterflow.models.features import HOURS_PER_DAY, hourly_rates
 from meterflow.operators.frames import none_null, ratio, share_of_rows, total_of
-from meterflow.operators.medians import magnitude_bucket, medians
-from meterflow.operators.series import add_row_index
+from meterflow.operators.medians import medians
+from meterflow.operators.series import add_rank
 from meterflow.operators.skew import lookup
 from meterflow.sources.folders import Scratch
 
@@ -84,9 +84,7 @@ def anomaly_scores(stored: DataFrame, meters: DataFrame) -> DataFrame:
             reason.alias("main_reason"),
         )
     )
-    score = F.col("anomaly_score")
-    order = [score.desc(), *_METER_DAY]
-    return add_row_index(scored, [], order, "anomaly_rank", block=-magnitude_bucket(score))
+    return add_rank(scored, [F.desc("anomaly_score"), *_METER_DAY], "anomaly_rank")
 
 
 def _against_history(stored: DataFrame) -> DataFrame:

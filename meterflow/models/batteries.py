@@ -10,6 +10,7 @@ may rise with the time it has been fair, along a Weibull curve.
 
 import math
 from collections import Counter
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ from meterflow.operators.skew import lookup
 from meterflow.sources.folders import materialize
 
 _STEPS = (("good", "fair"), ("good", "low"), ("fair", "low"))
-_HORIZON_DAYS = 36_500
 
 # The Weibull shapes that are tried. The first is a constant hazard; it is given up only for a gain
 # in log-likelihood that chance would seldom bring.
@@ -40,8 +40,8 @@ def battery_forecast(stored: DataFrame, meters: DataFrame) -> DataFrame:
     """Each radio's battery level, the `days_left` expected after it was `last_seen`, and the date.
 
     Radios that mostly have a poor signal send more often, so they are a cohort of their own. For a
-    battery that is low already, `low_date` is when it turned so. The meter's route is added for
-    planning visits.
+    battery that is low already, `low_date` is when it turned so; it is null only beyond the year
+    9999. The meter's route is added for planning visits.
     """
     radios = materialize(_radio_histories(stored), "radios")
     shape = _wear_shape(radios)
@@ -51,8 +51,10 @@ def battery_forecast(stored: DataFrame, meters: DataFrame) -> DataFrame:
     days_fair = F.when(level == "fair", seconds_between("level_since", "last_seen") / DAY)
     as_fair = _expected_days(F.zeroifnull(days_fair), to_low, shape)
     as_good = (1 + to_fair * as_fair) / (to_fair + straight_to_low)
+    last_day = F.to_date("last_seen")
     low_date = F.when(level == "low", F.to_date("level_since")).when(
-        days_left <= _HORIZON_DAYS, F.to_date("last_seen") + F.ceil(days_left).cast("int")
+        days_left <= F.datediff(F.lit(date.max), last_day),
+        last_day + F.ceil(days_left).cast("int"),
     )
     expected = F.when(level == "good", as_good).when(level == "fair", as_fair).otherwise(0.0)
     routes = meters.select("meter_id", "service_point_route")

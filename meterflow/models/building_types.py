@@ -1,14 +1,17 @@
 """Telling a meter's building type from the shape of its day."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.models.features import HOURS_PER_DAY, day_shapes, squared_distance
-from meterflow.operators.frames import none_null
+from meterflow.operators.frames import none_null, task_count
+from meterflow.operators.skew import lookup
 from meterflow.sources.folders import Scratch
 
-# Every task holds the model, which has one centre per type.
-MOST_TYPES = 10_000
+# The model has one centre per type. A meter meets so many of them at a time.
+TYPES_PER_BLOCK = 1_000
 
 # Features are whole millionths, so that a centre less one meter is exactly that of the others.
 _FEATURE_SCALE = 1_000_000
@@ -36,13 +39,15 @@ def infer_building_type(stored: DataFrame, meters: DataFrame) -> DataFrame:
         .groupBy(F.col("known_type").alias("type"))
         .agg(F.count("*").alias("members"), sums.alias("sums"))
     )
-    if centres.count() > MOST_TYPES:
-        raise ValueError(f"More than {MOST_TYPES} building types: the column is not a category")
-
-    model = centres.agg(F.collect_list(F.struct("*"))).scalar()
-    nearest = F.array_min(F.transform("centres", _distance_and_type))
-    return examples.withColumn("centres", model).select(
-        "meter_id", "known_type", nearest["type"].alias("predicted_type")
+    blocks = max(math.ceil(centres.count() / TYPES_PER_BLOCK), 1)
+    in_blocks = centres.groupBy(F.pmod(F.hash("type"), F.lit(blocks)).alias("block"))
+    model = in_blocks.agg(F.collect_list(F.struct("type", "members", "sums")).alias("centres"))
+    visits = examples.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    nearest = F.min(F.array_min(F.transform("centres", _distance_and_type)))
+    return (
+        lookup(visits, model, ["block"], salts=task_count(examples))
+        .groupBy("meter_id", "known_type")
+        .agg(nearest["type"].alias("predicted_type"))
     )
 
 

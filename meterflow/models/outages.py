@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from meterflow.functions.clock import QUARTER_HOUR, READINGS_PER_DAY, interval, is_weekend
 from meterflow.functions.dials import dial_advance, dial_count
 from meterflow.functions.parsing import parse_number
-from meterflow.models.features import OTHER_KIND_WEIGHT, whole_group
+from meterflow.models.features import OTHER_KIND_WEIGHT
 from meterflow.operators.dedup import keep_greatest
-from meterflow.operators.frames import ratio
+from meterflow.operators.frames import ratio, spread
 from meterflow.operators.gaps import SHORT_GAP_READINGS, on_quarter_hours, with_gap_before
 from meterflow.operators.skew import lookup
+from meterflow.sources.folders import materialize
 
 
 def estimate_long_gaps(stored: DataFrame, meters: DataFrame) -> DataFrame:
@@ -19,25 +20,22 @@ def estimate_long_gaps(stored: DataFrame, meters: DataFrame) -> DataFrame:
     The meter's mean flow by hour and kind of day gives the estimates their shape. The dials kept
     turning through the outage, so where both of its ends show a count of the same register, the
     estimates are scaled to add up to their advance, and the `basis` is `dials`. Otherwise it is
-    `profile`.
+    `profile`. A gap is dealt out among tasks by the day, however long it is.
     """
-    slots = _filled_slots(stored)
-    gap = whole_group("meter_id", "gap_start", order_by="flow_time")
-    missing, metered, usual = F.col("missing_readings"), F.col("metered"), F.col("usual")
-    learned = F.when(is_weekend("flow_time"), F.col("at_weekends")).otherwise(F.col("on_weekdays"))
-    share = F.coalesce(ratio(usual, F.sum(usual).over(gap)), 1 / missing)
-    return (
-        _empty_slots(_long_gaps(slots, meters))
-        .join(_profiles(slots), ["meter_id", "hour_of_day"], "left")
-        .withColumn("usual", F.coalesce(learned, F.avg(learned).over(gap), "flow_at_ends"))
-        .select(
-            "meter_id",
-            "flow_time",
-            F.coalesce(metered * share, usual).alias("flow"),
-            "gap_start",
-            "gap_end",
-            F.when(metered.isNull(), "profile").otherwise("dials").alias("basis"),
-        )
+    slots, gap = _filled_slots(stored), ["meter_id", "gap_start"]
+    gaps = lookup(_long_gaps(slots, meters), _profiles(slots), ["meter_id"], salts=1)
+    gaps = materialize(gaps, "gaps")
+    mean = ratio(F.sum("learned"), F.count("learned")).alias("mean")
+    means = _empty_slots(gaps).groupBy(gap).agg(mean)
+    metered, usual = F.col("metered"), F.coalesce("learned", "mean", "flow_at_ends")
+    share = F.coalesce(ratio(usual, "mean"), F.lit(1)) / F.col("missing_readings")
+    return _empty_slots(gaps.join(means, gap)).select(
+        "meter_id",
+        "flow_time",
+        F.coalesce(metered * share, usual).alias("flow"),
+        "gap_start",
+        "gap_end",
+        F.when(metered.isNull(), "profile").otherwise("dials").alias("basis"),
     )
 
 
@@ -73,14 +71,17 @@ def _long_gaps(slots: DataFrame, meters: DataFrame) -> DataFrame:
 
 
 def _empty_slots(gaps: DataFrame) -> DataFrame:
-    """One row per empty quarter hour, generated a day at a time to keep the arrays short."""
+    """One row per empty quarter hour, with the flow `learned` for such an hour if there is one."""
     last = F.col("missing_readings") - 1
+    days = gaps.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(READINGS_PER_DAY))))
     day_steps = F.sequence("first", F.least(F.col("first") + READINGS_PER_DAY - 1, last))
+    hour = F.try_element_at("profile", F.hour("flow_time"))
+    learned = F.when(is_weekend("flow_time"), hour["at_weekends"]).otherwise(hour["on_weekdays"])
     return (
-        gaps.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(READINGS_PER_DAY))))
+        spread(days, "meter_id", "gap_start", "first")
         .withColumn("step", F.explode(day_steps))
         .withColumn("flow_time", F.col("gap_start") + interval(QUARTER_HOUR) * F.col("step"))
-        .withColumn("hour_of_day", F.hour("flow_time"))
+        .withColumn("learned", learned.cast("decimal(28,14)"))
     )
 
 
@@ -92,4 +93,6 @@ def _profiles(slots: DataFrame) -> DataFrame:
         return volume / (F.count_if(alike) + OTHER_KIND_WEIGHT * F.count("*"))
 
     hours = slots.groupBy("meter_id", F.hour("flow_time").alias("hour_of_day"))
-    return hours.agg(mean(~weekend).alias("on_weekdays"), mean(weekend).alias("at_weekends"))
+    means = F.struct(mean(~weekend).alias("on_weekdays"), mean(weekend).alias("at_weekends"))
+    profile = F.map_from_entries(F.collect_list(F.struct("hour_of_day", "means")))
+    return hours.agg(means.alias("means")).groupBy("meter_id").agg(profile.alias("profile"))

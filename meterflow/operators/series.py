@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import interval, slot_of
+from meterflow.operators.frames import task_count
+from meterflow.sources.folders import materialize
 
 # Columns and the aggregate for each. It must give the same when applied to its own partial
 # results, as sum, min and max do.
@@ -159,6 +161,17 @@ def add_row_index(
     return blocked.join(offsets, "_block").select(index.alias(name), *rows.columns)
 
 
+def add_rank(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Put a column first that numbers all rows from 1. `order_by` must tell them apart.
+
+    The blocks are equal ranges of the whole order, so ties in its first column are shared out too.
+    The rows are read twice to find the ranges.
+    """
+    ranged = rows.repartitionByRange(task_count(rows), *order_by)
+    saved = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    return add_row_index(saved, [], order_by, name, block=F.col("_range")).drop("_range")
+
+
 def calendar_days(series: Sequence[str], day: str, first: int, last: int) -> WindowSpec:
     """A frame over rows of one per day: from `first` to `last` days after the current row's."""
     return Window.partitionBy(*series).orderBy(F.unix_date(day)).rangeBetween(first, last)

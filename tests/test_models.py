@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterflow.catalog import all_queries
@@ -294,3 +295,41 @@ def test_batteries_that_wear_out_have_less_left_the_longer_they_are_fair(spark):
     fair = forecast_batteries(spark, lives, days=61).query("battery_level == 'fair'")
     truth = fair.endpoint_sn.map(lambda radio: lives[int(radio)][1] - 60)
     assert (fair.days_left - truth).abs().mean() < 0.5 * (truth - truth.mean()).abs().mean()
+
+
+def test_a_distant_battery_date_is_still_given(spark):
+    radios = forecast_batteries(spark, [(math.inf, math.inf)] * 700, days=60)
+    assert radios.days_left.min() > 40_000
+    assert all(day > date(2130, 1, 1) for day in radios.low_date)
+
+
+def test_battery_forecasts_are_no_worse_than_the_level_alone_on_hidden_days(spark, sample):
+    readings, meters = load_all(spark, sample, "stored_readings", "meters")
+    hidden_days, own_radio = 3, Window.partitionBy("endpoint_sn")
+    cutoff = F.max("flow_time").over(own_radio) - F.lit(timedelta(days=hidden_days))
+    known = readings.withColumn("cutoff", cutoff).where("flow_time <= cutoff")
+    is_low = (F.col("battery_level") == "low").alias("low")
+    later = battery_forecast(readings, meters).select("endpoint_sn", is_low)
+    radios = battery_forecast(known, meters).where("battery_level != 'low'")
+    radios = radios.join(later, "endpoint_sn").toPandas()
+
+    def error(days_left):
+        """The Brier score of the chance to turn low within the hidden days."""
+        return ((1 - np.exp(-hidden_days / days_left) - radios.low) ** 2).mean()
+
+    by_level = radios.groupby("battery_level").days_left.transform("mean")
+    assert error(radios.days_left) <= 1.02 * error(by_level)
+    assert error(radios.days_left) < error(by_level.mean())
+
+
+def test_any_number_of_building_types_is_served(spark):
+    hours = spark.range(10_002 * 24).selectExpr(
+        "string(id div 24) AS meter_id",
+        "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 HOUR * (id % 24) AS flow_time",
+        "decimal(pmod(hash(id div 24 % 10001, id % 24), 100)) AS flow",
+    )
+    meters = spark.range(10_001).selectExpr(
+        "string(id) AS meter_id", "string(id) AS location_building_type"
+    )
+    inferred = infer_building_type(hours, meters).where("known_type IS NULL")
+    assert rows_of(inferred) == [("10001", None, "0")]
