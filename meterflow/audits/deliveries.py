@@ -1,14 +1,14 @@
 """What loading does to delivered reports: what it drops, overwrites and would change."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import HOUR, interval
 from meterflow.functions.text import is_blank
 from meterflow.operators.cleaning import is_complete, parsed_values
 from meterflow.operators.dedup import keep_greatest, latest_readings
-from meterflow.operators.frames import evaluate_once, none_null
-from meterflow.operators.series import runs
+from meterflow.operators.frames import evaluate_once, none_null, total_of
+from meterflow.operators.merge import pair_by_key
 from meterflow.operators.zones import in_utc, with_zone
 from meterflow.schema import KEY, PAYLOAD, PAYLOAD_TO_FLOW
 
@@ -47,39 +47,35 @@ def report_quality(delivered: DataFrame) -> DataFrame:
 def change_feed(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """Preview an upsert: for each delivered key, whether it inserts, updates or changes nothing.
 
-    A key's stored rows are first reduced to the range of each column. All of them equal the new
-    value exactly if both ends do, so the join is one to one however often the table repeats a key.
+    Each stored row gives one bit for every column that would change, and a key's bits are combined.
     """
-    ranges = [
-        aggregate(name).alias(f"{name}_{label}")
-        for name in PAYLOAD
-        for label, aggregate in (("least", F.min), ("greatest", F.max), ("filled", F.count))
-    ]
-    held = stored.where(none_null(*KEY)).groupBy(*KEY).agg(F.count("*").alias("matches"), *ranges)
-
-    def if_changed(name: str) -> Column:
-        new, filled = F.col(name), F.col(f"{name}_filled")
-        other_value = (F.col(f"{name}_least") != new) | (F.col(f"{name}_greatest") != new)
-        some_null = filled < F.col("matches")
-        changed = F.when(new.isNull(), filled > 0).otherwise(some_null | other_value)
-        return F.when(changed, name)
-
+    held = stored.where(none_null(*KEY)).select(*KEY, F.struct(*PAYLOAD).alias("old"))
+    differences = total_of(
+        F.when(F.col("old")[name].eqNullSafe(F.col(name)), 0).otherwise(1 << bit)
+        for bit, name in enumerate(PAYLOAD)
+    )
+    changed = (F.when(F.getbit("changes", F.lit(bit)) == 1, n) for bit, n in enumerate(PAYLOAD))
     action = (
-        F.when(F.col("matches").isNull(), "insert")
-        .when(F.col("changes") != "", "update")
+        F.when(F.col("matched_rows") == 0, "insert")
+        .when(F.col("changes") != 0, "update")
         .otherwise("unchanged")
     )
     return (
-        latest_readings(readings)
-        .join(held.hint("merge"), list(KEY), "left")
-        .withColumn("changes", F.concat_ws(",", *map(if_changed, PAYLOAD)))
+        pair_by_key(held, latest_readings(readings), KEY, "right")
+        .groupBy(*KEY)
+        .agg(
+            F.count("old").alias("matched_rows"),
+            F.bit_or(differences).alias("changes"),
+            F.max("old.flow").alias("old_flow"),
+            F.max("flow").alias("new_flow"),
+        )
         .select(
             *KEY,
             action.alias("merge_action"),
-            F.coalesce("matches", F.lit(0)).alias("matched_rows"),
-            F.nullif("changes", F.lit("")).alias("changed_columns"),
-            F.col("flow_greatest").alias("old_flow"),
-            F.col("flow").alias("new_flow"),
+            "matched_rows",
+            F.when(action == "update", F.concat_ws(",", *changed)).alias("changed_columns"),
+            "old_flow",
+            "new_flow",
         )
     )
 
@@ -137,14 +133,22 @@ def repeated_hour_losses(readings: DataFrame, meters: DataFrame) -> DataFrame:
 
 
 def revision_history(readings: DataFrame) -> DataFrame:
-    """Each successive flow that was delivered for a key, and from when to when it was current."""
-    per_delivery = keep_greatest(readings, [*KEY, "delivered_at"], PAYLOAD_TO_FLOW)
-    return runs(per_delivery, KEY, "delivered_at", ["flow"]).select(
-        *KEY,
-        F.col("run_no").cast("int").alias("version_no"),
-        "flow",
-        F.col("first_time").alias("valid_from"),
-        F.col("next_time").alias("valid_to"),
+    """Each successive flow that was delivered for a key, and from when to when it was current.
+
+    A key is ordered with one row per delivery, however often the deliveries repeat it.
+    """
+    in_order = Window.partitionBy(*KEY).orderBy("delivered_at")
+    return (
+        keep_greatest(readings, [*KEY, "delivered_at"], PAYLOAD_TO_FLOW)
+        .withColumn("is_new", ~F.col("flow").eqNullSafe(F.lag("flow").over(in_order)))
+        .where("is_new")
+        .select(
+            *KEY,
+            F.row_number().over(in_order).alias("version_no"),
+            "flow",
+            F.col("delivered_at").alias("valid_from"),
+            F.lead("delivered_at").over(in_order).alias("valid_to"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import HOUR, floor_time
@@ -22,10 +22,11 @@ from meterflow.historian.layouts import (
     with_declared_names,
 )
 from meterflow.historian.samples import latest_assets
-from meterflow.operators.dedup import dedup_readings
+from meterflow.operators.dedup import dedup_readings, keep_greatest
 from meterflow.operators.series import add_row_index
 from meterflow.operators.skew import lookup
 from meterflow.operators.zones import DEFAULT_ZONE, in_utc, with_zone
+from meterflow.schema import READING_COLUMNS
 from meterflow.sources.folders import Scratch, materialize, replace_parquet
 
 DEFAULT_QUALITY = "Good"
@@ -51,7 +52,8 @@ def to_historian(
 
     The UTC time follows from the meter's zone, or from `default_zone` if that is absent or unknown.
     """
-    return conform_to_layout(_tagged(readings, meters, load_date, default_zone, quality), HISTORIAN)
+    tagged = _tagged(with_zone(readings, meters, default_zone), load_date, quality)
+    return conform_to_layout(tagged.select(HISTORIAN.names), HISTORIAN)
 
 
 def aggregate_sides(rows: DataFrame, every: int | None = None, agg: Aggregate = "sum") -> DataFrame:
@@ -122,14 +124,31 @@ def write_feed(
 ) -> None:
     """Write or replace the 46-column feed of a load date, from delivered, typed readings.
 
-    Unlike the stored table, the feed keeps the last delivery of every register.
+    Unlike the stored table, the feed keeps the last delivery of every register. The rows are
+    shuffled three times: to choose those, to total each side, and to be numbered within their day.
+    Zones and assets are joined to one row per tag and day, and meet the rows in that last shuffle.
     """
     register_key = ("account_id", "meter_id", "register_number", "flow_time")
     current = dedup_readings(readings, register_key, order_by=["delivered_at"])
-    tagged = _tagged(current, meters, load_date, default_zone, quality)
+    sides = keep_greatest(
+        current.withColumns({"itemfqn": _tag(), "is_high": on_high_side()}),
+        ["itemfqn", "flow_time", "is_high"],
+        [name for name in READING_COLUMNS if name not in ("flow_time", "flow")],
+        F.sum("flow").alias("flow"),
+    )
+    in_day = Window.partitionBy("itemfqn", "day").orderBy("flow_time", "is_high")
     with Scratch(readings.sparkSession, "sides") as scratch:
-        feed = enrich_with_assets(number_sides(scratch.save(aggregate_sides(tagged))), assets)
-        replace_parquet(with_declared_names(feed, INDEXED_ENRICHED), _feed_path(folder, load_date))
+        sides = scratch.save(sides).withColumn("day", F.to_date("flow_time"))
+        days = _tag_days(sides, meters, assets, default_zone)
+        numbered = sides.join(days, ["itemfqn", "day"]).withColumns(
+            {
+                "row_index": F.col("earlier") + F.row_number().over(in_day),
+                "zone": F.col("zones")[F.col("meter_id")],
+            }
+        )
+        feed = _tagged(numbered, load_date, quality).select(INDEXED_ENRICHED.names)
+        feed = with_declared_names(conform_to_layout(feed, INDEXED_ENRICHED), INDEXED_ENRICHED)
+        replace_parquet(feed, _feed_path(folder, load_date))
 
 
 def read_feed(spark: SparkSession, folder: str, load_date: date) -> DataFrame:
@@ -137,10 +156,23 @@ def read_feed(spark: SparkSession, folder: str, load_date: date) -> DataFrame:
     return conform_to_layout(spark.read.parquet(_feed_path(folder, load_date)), INDEXED_ENRICHED)
 
 
-def _tagged(
-    readings: DataFrame, meters: DataFrame, load_date: date, default_zone: str, quality: str
-) -> DataFrame:
-    """The 17 columns, with the value still an exact decimal."""
+def _tag() -> Column:
+    return F.concat("account_id", F.lit("."), "meter_id")
+
+
+def _tag_days(sides: DataFrame, meters: DataFrame, assets: DataFrame, zone: str) -> DataFrame:
+    """Per tag and day: its rows on `earlier` days, the `zones` of its meters, and its asset."""
+    per_meter = with_zone(sides.groupBy("itemfqn", "day", "meter_id").count(), meters, zone)
+    days = per_meter.groupBy("itemfqn", "day").agg(
+        F.sum("count").alias("rows"),
+        F.map_from_entries(F.collect_list(F.struct("meter_id", "zone"))).alias("zones"),
+    )
+    so_far = F.sum("rows").over(Window.partitionBy("itemfqn").orderBy("day"))
+    return enrich_with_assets(days.withColumn("earlier", so_far - F.col("rows")), assets)
+
+
+def _tagged(readings: DataFrame, load_date: date, quality: str) -> DataFrame:
+    """Add the 17 columns to readings that have a `zone`. The value is still an exact decimal."""
     columns = {
         "business_date": F.col("flow_time"),
         "plant_id": F.col("account_id"),
@@ -149,10 +181,10 @@ def _tagged(
         "utc_text": in_utc("flow_time").cast("string"),
         "tag_value": F.col("flow"),
         "data_load_date": F.lit(load_date),
-        "itemfqn": F.concat("account_id", F.lit("."), "meter_id"),
+        "itemfqn": _tag(),
         "current_leak_rate": plain_decimal("current_leak_rate"),
     }
-    return with_zone(readings, meters, default_zone).withColumns(columns).select(HISTORIAN.names)
+    return readings.withColumns(columns)
 
 
 def _feed_path(folder: str, load_date: date) -> str:

@@ -10,15 +10,17 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.skew import HOT_KEY_ROWS, hot_key_test
+from meterflow.operators.frames import none_null, task_count
+from meterflow.operators.skew import HOT_KEY_ROWS, hot_keys, lookup
 from meterflow.schema import KEY
+from meterflow.sources.folders import materialize
 
 
 def merge_update_matched(
     target: DataFrame, source: DataFrame, key: Sequence[str] = KEY, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """The target rows that an upsert updates, with the values they get, nulls included."""
-    return _pair(target.select(*key), source, list(key), "inner", hot_rows).select(*target.columns)
+    return pair_by_key(target.select(*key), source, key, "inner", hot_rows).select(*target.columns)
 
 
 def merge_insert_unmatched(
@@ -46,28 +48,33 @@ def merge_upsert(
         values.insert(0, version)
     old = target.select(*key, F.struct(*values).alias("_old"))
     new = source.select(*key, F.struct(*values).alias("_new"))
-    paired = _pair(old, new, list(key), "full_outer", hot_rows)
+    paired = pair_by_key(old, new, key, "full_outer", hot_rows)
     chosen = F.greatest("_new", "_old") if version else F.coalesce("_new", "_old")
     return paired.select(*key, chosen.alias("_row")).select(*key, "_row.*").select(*target.columns)
 
 
-def _pair(
+def pair_by_key(
     target: DataFrame,
     source: DataFrame,
-    key: list[str],
-    how: Literal["inner", "full_outer"],
-    hot_rows: int,
+    key: Sequence[str],
+    how: Literal["inner", "right", "full_outer"],
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join target and source, shuffling each once.
 
-    Spark cannot split a skewed partition of a full outer join, so keys that the target repeats
-    `hot_rows` times or more bypass the shuffle: their rows stay where they were read, and the one
-    source row of each is broadcast to them.
+    Spark cannot split a skewed partition of an outer join like these. So the rows of every key that
+    the target repeats `hot_rows` times or more are dealt over the tasks, and its one source row is
+    copied to each.
     """
-    is_hot = hot_key_test(target, key, hot_rows)
-    if is_hot is None:
-        return target.join(source, key, how)
-    hot = target.where(is_hot)
-    others = source.join(F.broadcast(hot.select(*key).distinct()), key, "left_anti")
-    in_place = hot.join(F.broadcast(source.where(is_hot)), key, how if how == "inner" else "left")
-    return target.where(~is_hot).join(others, key, how).unionByName(in_place)
+    hot = hot_keys(target, key, hot_rows).select(*key, F.lit(True).alias("_hot"))
+    if hot.isEmpty():
+        return target.join(source, list(key), how)
+    hot, tasks = materialize(hot, "hot-keys"), task_count(target)
+    # Rows with a null in their key match nothing, so they can go anywhere too.
+    is_dealt = F.col("_hot") | ~none_null(*key)
+    own_task = F.when(is_dealt, F.pmod(F.hash("*") + F.spark_partition_id().cast("long"), tasks))
+    dealt = lookup(target, hot, key).withColumn("_task", own_task.otherwise(0))
+    its_tasks = F.sequence(F.lit(0), F.when(F.col("_hot"), tasks - 1).otherwise(0).cast("long"))
+    copied = lookup(source, hot, key).withColumn("_task", F.explode(its_tasks))
+    paired = dealt.drop("_hot").withColumn("_held", F.lit(True)).join(copied, [*key, "_task"], how)
+    return paired.where("_held OR _hot IS NULL").drop("_task", "_held", "_hot")

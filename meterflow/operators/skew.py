@@ -10,7 +10,7 @@ from meterflow.operators.frames import estimated_bytes
 HOT_KEY_ROWS = 50_000
 LOOKUP_SALTS = 8
 
-_MOST_HOT_KEYS = 2_000
+_MOST_LISTED_KEYS = 2_000
 _SAMPLES_PER_HOT_KEY = 100
 
 
@@ -44,17 +44,25 @@ def lookup(
     return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The keys with about `hot_rows` rows or more, each with its `count` in a sample.
+
+    Callers use them only to choose between two exact ways of treating a key.
+    """
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
+    counts = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
+    return counts.where(F.col("count") >= hot_rows * fraction)
+
+
 def hot_key_test(
     rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS
 ) -> Column | None:
-    """A condition that picks the keys with about `hot_rows` rows or more; None if there are none.
+    """A condition that picks at least the `hot_keys`; None if there are none.
 
-    The keys come from a sample and are at most a few thousand, so one row for each can always be
-    broadcast. Callers use the condition only to choose between two exact ways of treating a key.
+    Where they are too many to list, it picks every key.
     """
     digest = F.xxhash64(*key)
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
-    counts = rows.select(*key).sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
-    hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    digests = [row.digest for row in hottest.take(_MOST_HOT_KEYS)]
-    return digest.isin(digests) if digests else None
+    hottest = hot_keys(rows, key, hot_rows).select(digest).take(_MOST_LISTED_KEYS + 1)
+    if len(hottest) > _MOST_LISTED_KEYS:
+        return F.lit(True)
+    return digest.isin([value for (value,) in hottest]) if hottest else None
