@@ -4,7 +4,7 @@ A request has a `start_date`, an `amount` of `time_unit`s (`DAY` or `MONTH`) and
 windows follow each other while they start before `start_date` plus `amount`, so the last may
 overshoot. A parallel request also takes a window that starts on that date. A window ends seven days
 or one month after its own start, so a day of the month that was once cut back stays cut back:
-31 January, 29 February, 29 March.
+31 January, 29 February, 29 March. A request whose windows could pass the year 9999 is refused.
 """
 
 from collections.abc import Sequence
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.clock import month_start
 from meterflow.functions.text import named
-from meterflow.operators.frames import evaluate_once, none_null, one_row
-from meterflow.operators.ranges import reading_time
+from meterflow.operators.frames import evaluate_once, none_null, one_row, spread
+from meterflow.operators.ranges import filter_date_range, reading_time
 from meterflow.operators.skew import lookup
 from meterflow.sources.folders import materialize
 
@@ -30,6 +30,7 @@ ROLLING_REPORT = "rolling-report.csv"
 MONTHLY_REPORT = "monthly-report-from-%s.csv"
 
 _WEEK_DAYS = 7
+_WINDOWS_PER_BLOCK = 1_000
 
 # Any 24 months hold a February of 28 days, after which no day of the month is cut back again.
 _MONTHS_UNTIL_SETTLED = 24
@@ -50,16 +51,20 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
 def plan_windows(requests: DataFrame) -> DataFrame:
     """One row per window of each valid request, with the request's own columns.
 
-    Adds `window_no` from 1, `window_start`, `window_end` and `report_name`.
+    Adds `window_no` from 1, `window_start`, `window_end` and `report_name`. A long request is
+    dealt out among tasks in blocks of windows.
     """
-    number = F.col("window_no")
+    number, first, last = F.col("window_no"), F.col("_first"), F.col("_windows")
+    firsts = F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_WINDOWS_PER_BLOCK))
+    blocks = _with_window_count(requests).withColumn("_first", F.explode(firsts))
+    numbers = F.sequence(first, F.least(first + _WINDOWS_PER_BLOCK - 1, last))
     monthly_name = F.format_string(MONTHLY_REPORT, F.col("window_start").cast("string"))
     return (
-        _with_window_count(requests)
-        .withColumn("window_no", F.explode(F.sequence(F.lit(1), "_windows")))
+        spread(blocks)
+        .withColumn("window_no", F.explode(numbers))
         .withColumns({"window_start": _boundary(number - 1), "window_end": _boundary(number)})
         .withColumn("report_name", F.when(_is_weekly(), ROLLING_REPORT).otherwise(monthly_name))
-        .drop("_windows")
+        .drop("_windows", "_first")
     )
 
 
@@ -81,14 +86,17 @@ def monthly_windows_inclusive(requests: DataFrame) -> DataFrame:
 def period_windows(
     spark: SparkSession, start: date, amount: int, unit: str, in_parallel: bool = False
 ) -> list[PullWindow]:
-    """The windows of a single period, in order. Raises ValueError for a unit it cannot serve."""
+    """The windows of a single period, in order. Raises ValueError if it cannot be served."""
     if unit not in (DAY, MONTH):
         raise ValueError(f"The unit of time must be {DAY} or {MONTH}, not {unit!r}")
     if in_parallel and unit != MONTH:
         raise ValueError("Only periods given in months can be pulled in parallel")
     request = one_row(spark).select(F.lit(start).alias("start_date"), F.lit(amount).alias("amount"))
     planned = _plan_as(request, unit, in_parallel).select("window_start", "window_end")
-    return sorted(PullWindow(*window) for window in planned.collect())
+    windows = sorted(PullWindow(*window) for window in planned.collect())
+    if amount > 0 and not windows:
+        raise ValueError(f"The period from {start} runs past the calendar")
+    return windows
 
 
 def range_windows(start: date, end: date) -> list[PullWindow]:
@@ -97,14 +105,27 @@ def range_windows(start: date, end: date) -> list[PullWindow]:
     return [PullWindow(*window) for window in pairwise([*starts, end])]
 
 
+def window_array(windows: Sequence[PullWindow]) -> Column:
+    """The windows as an array of `window_start` and `window_end`."""
+    bounds = ", ".join(f"(DATE '{start}', DATE '{end}')" for start, end in windows)
+    return F.expr(f"array({bounds})").cast("array<struct<window_start:date, window_end:date>>")
+
+
+def window_rows(spark: SparkSession, windows: Sequence[PullWindow]) -> DataFrame:
+    """The windows as rows of `window_no` from 1, `window_start` and `window_end`."""
+    listed = one_row(spark).select(F.posexplode(window_array(windows)))
+    return listed.selectExpr("pos + 1 AS window_no", "col.*")
+
+
 def assign_windows(rows: DataFrame, windows: Sequence[PullWindow]) -> DataFrame:
     """Put first the `window_start` of the window that holds each row; drop rows outside all.
 
-    The range join is an equi-join on the day. What is broadcast is a calendar of the windows.
+    The span of the windows goes to the scan as a filter. The range join is an equi-join on the day,
+    and what is broadcast is a calendar of the windows.
     """
-    bounds = ", ".join(f"(DATE '{start}', DATE '{end}')" for start, end in windows)
-    listed = F.expr(f"array({bounds})").cast("array<struct<window_start:date, window_end:date>>")
-    calendar = window_days(one_row(rows.sparkSession).select(F.inline(listed)))
+    if windows:
+        rows = filter_date_range(rows, min(windows).start, max(end for _, end in windows))
+    calendar = window_days(window_rows(rows.sparkSession, windows).drop("window_no"))
     dated = evaluate_once(rows, {"flow_date": F.to_date(reading_time(rows))})
     return dated.join(F.broadcast(calendar), "flow_date").select(
         "window_start", *map(named, rows.columns)
@@ -118,30 +139,28 @@ def window_days(windows: DataFrame) -> DataFrame:
 
 
 def filter_requested(readings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Keep the typed readings that lie in a window of any valid request for their account.
+    """Keep the rows, typed or text, that lie in a window of any valid request for their account.
 
     An account's requests are folded into one bit per requested day and one row per month, so the
-    join multiplies no reading however many requests overlap. No reading lies beyond the year 9999,
-    so an absurd amount is followed only that far and cannot stop the other requests.
+    join multiplies no reading however many requests overlap.
     """
     month = F.col("_month")
     first_bit = F.greatest(F.datediff("start_date", month), F.lit(0))
     end_bit = F.least(F.datediff("_end", month), F.lit(31))
     months = F.sequence(F.lit(0), _months_apart("start_date", "_end"))
-    endless = F.when(_is_weekly(), 366).otherwise(12) * date.max.year
-    amount = F.when(F.col("amount") > endless, endless).otherwise(F.col("amount"))
     requested = (
-        _with_window_count(requests.withColumn("amount", amount))
+        _with_window_count(requests)
         .select("account_id", "start_date", _boundary(F.col("_windows")).alias("_end"))
         .withColumn("_step", F.explode(months))
         .withColumn("_month", F.add_months(month_start("start_date"), F.col("_step")))
         .groupBy("account_id", "_month")
         .agg(F.bit_or(_bit(end_bit) - _bit(first_bit)).alias("_days"))
     )
-    dated = readings.withColumn("_month", month_start("flow_time"))
+    timed = evaluate_once(readings, {"_time": reading_time(readings)})
+    dated = timed.withColumn("_month", month_start("_time"))
     return (
         lookup(dated, materialize(requested, "requested"), ["account_id", "_month"], "inner")
-        .where(F.getbit("_days", F.dayofmonth("flow_time") - 1) == 1)
+        .where(F.getbit("_days", F.dayofmonth("_time") - 1) == 1)
         .select(*readings.columns)
     )
 
@@ -152,24 +171,28 @@ def _plan_as(requests: DataFrame, unit: str, in_parallel: bool) -> DataFrame:
 
 
 def _fault() -> Column:
-    unit = F.col("time_unit")
+    unit, amount = F.col("time_unit"), F.col("amount")
+    days_left = F.datediff(F.lit(date.max), "start_date")
+    months_left = (date.max.year - F.year("start_date")) * 12 + 12 - F.month("start_date")
+    is_endless = F.when(_is_weekly(), F.ceil(amount / _WEEK_DAYS) * _WEEK_DAYS > days_left)
     return (
         F.when(F.col("start_date").isNull(), "no_start_date")
         .when(F.col("amount").isNull(), "no_amount")
         .when(unit.isNull() | ~unit.isin(DAY, MONTH), "unknown_unit")
         .when(_is_weekly() & _is_parallel(), "parallel_needs_months")
+        .when(is_endless.otherwise(amount >= months_left), "past_the_calendar")
     )
 
 
 def _with_window_count(requests: DataFrame) -> DataFrame:
     """The valid requests that have windows, with their number as `_windows`."""
-    amount = F.greatest("amount", F.lit(0))
+    servable = _fault().isNull() & (F.col("amount") >= 0)
+    amount = F.when(servable, F.col("amount")).otherwise(0)
     # After `amount` months the start is on the period's end, or before it if it was cut back.
     one_more = _is_parallel() | (_boundary(amount) < F.add_months("start_date", amount))
     windows = F.when(_is_weekly(), F.ceil(amount / _WEEK_DAYS)).otherwise(
         amount + one_more.cast("int")
     )
-    servable = _fault().isNull() & (F.col("amount") >= 0)
     counted = requests.withColumn("_windows", F.when(servable, windows.cast("int")))
     return counted.where(F.col("_windows") > 0)
 

@@ -91,8 +91,8 @@ def plan_pull_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven-day windows of the backfill requests that are given in days."""
-    requests = _requests_in(spark, data_dir, pull_windows.DAY)
+    """The seven-day windows of the valid backfill requests that are given in days."""
+    requests = _requests_in(spark, data_dir, pull_windows.DAY).where("in_parallel IS NOT TRUE")
     return pull_windows.weekly_windows(requests).select(*_WINDOW_COLUMNS)
 
 

@@ -1,4 +1,3 @@
-WITH backfill_requests AS (
-    SELECT * REPLACE (false AS in_parallel) FROM main.backfill_requests WHERE time_unit = 'DAY'
-)
-SELECT request_id, window_no, window_start, window_end FROM $request_windows
+SELECT request_id, window_no, window_start, window_end
+FROM $request_windows
+WHERE time_unit = 'DAY'

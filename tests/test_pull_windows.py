@@ -3,6 +3,7 @@ from itertools import product
 
 import pytest
 from dateutil.relativedelta import relativedelta
+from pyspark.sql import functions as F
 
 from meterflow.operators import pull_windows
 from meterflow.operators.pull_windows import DAY, MONTH, period_windows
@@ -75,11 +76,24 @@ def test_rows_are_placed_in_the_window_that_holds_their_time(spark):
 
 
 @pytest.mark.parametrize("unit", [DAY, MONTH])
-def test_an_absurd_amount_selects_everything_from_its_start(spark, unit):
-    requests = frame(spark, REQUESTS, [("007", date(2024, 1, 2), 2**31 - 1, unit, False)])
-    times = ["2024-01-01 23:45", "2024-01-02 00:00", "9999-12-31 23:45"]
-    readings = stored(spark, *({"flow_time": time, "meter_id": time} for time in times))
-    assert values_of(pull_windows.filter_requested(readings, requests), "meter_id") == times[1:]
+def test_a_request_past_the_calendar_is_listed_and_the_others_are_served(spark, unit):
+    start = date(2024, 1, 8)
+    requests = frame(spark, REQUESTS, [("007", start, n, unit, False) for n in (2**31 - 1, 1)])
+    refused = pull_windows.invalid_requests(requests)
+    assert rows_of(refused, "amount", "reason") == [(2**31 - 1, "past_the_calendar")]
+    assert values_of(pull_windows.plan_windows(requests), "window_start") == [start]
+    readings = stored(spark, {"flow": 1}, {"flow": 2, "flow_time": "2030-01-01"})
+    assert values_of(pull_windows.filter_requested(readings, requests), "flow") == [1]
+    with pytest.raises(ValueError, match="calendar"):
+        period_windows(spark, start, 2**31 - 1, unit)
+
+
+def test_a_long_request_is_planned_by_many_tasks(spark):
+    requests = frame(spark, REQUESTS, [("007", date(2024, 1, 1), 2_800_000, DAY, False)])
+    planned = pull_windows.plan_windows(requests).groupBy(F.spark_partition_id()).count()
+    sizes = values_of(planned, "count")
+    assert sum(sizes) == 400_000
+    assert max(sizes) < 400_000 / 4
 
 
 def test_overlapping_requests_select_each_reading_once(spark):
