@@ -8,11 +8,10 @@ from meterflow.operators.dedup import location_flows
 from meterflow.operators.frames import none_null
 from meterflow.operators.gaps import quarter_hour_flows, with_gap_before
 from meterflow.operators.pull_windows import DAY, plan_windows, window_days
-from meterflow.operators.ranges import DEFAULT_LOOKBACK
 from meterflow.operators.skew import lookup
 from meterflow.schema import KEY
 from meterflow.sources.export_service import DONE
-from meterflow.sources.recorded_exports import poll_state
+from meterflow.sources.recorded_exports import poll_state, requested_dates
 
 LEAST_SUCCESS_RATE = 0.98
 
@@ -94,15 +93,9 @@ def pull_coverage_gaps(requests: DataFrame, polls: DataFrame) -> DataFrame:
     Each range counts up where it starts and down where it ends. These steps are summed per date
     first, so an account is ordered with one row per date, however many exports it has.
     """
-    asked_on = F.to_date("requested_at")
     finished = polls.where(poll_state() == DONE).select("export_id", F.lit(1).alias("step"))
     ranges = (
-        requests.select(
-            "export_id",
-            "account_id",
-            F.coalesce("start_date", asked_on - DEFAULT_LOOKBACK.days).alias("start_date"),
-            F.coalesce("end_date", asked_on).alias("end_date"),
-        )
+        requests.select("export_id", "account_id", *requested_dates())
         .where(none_null("account_id") & (F.col("start_date") < F.col("end_date")))
         .join(finished.distinct(), "export_id", "left")
         .fillna(0, ["step"])

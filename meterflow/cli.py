@@ -1,37 +1,37 @@
 """Load, audit and analyse water-meter readings.
 
 Secrets are taken from the environment, never from arguments: METERFLOW_EXPORT_USER and
-METERFLOW_EXPORT_PASSWORD for `pull`; METERFLOW_JDBC_URL and, if needed, METERFLOW_JDBC_USER and
-METERFLOW_JDBC_PASSWORD for `publish`.
+METERFLOW_EXPORT_PASSWORD for `export` and `pull`; METERFLOW_JDBC_URL and, if needed,
+METERFLOW_JDBC_USER and METERFLOW_JDBC_PASSWORD for `publish`.
 """
 
 import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import SparkSession
 
 from meterflow.catalog import all_queries
 from meterflow.historian import feed
 from meterflow.operators.cleaning import usable_readings
-from meterflow.operators.pull_windows import DAY, MONTH, period_windows, range_windows
+from meterflow.operators.pull_windows import DAY, MONTH, PullWindow, period_windows, range_windows
 from meterflow.operators.ranges import HISTORY_START, default_range
 from meterflow.operators.zones import DEFAULT_ZONE
 from meterflow.plans.backfill import run_backfill, serve_requests
 from meterflow.plans.compaction import compact
-from meterflow.plans.ingest import ingest_report_files
+from meterflow.plans.export import export_to_table
 from meterflow.plans.pull import pull_reports
 from meterflow.plans.refresh import refresh
 from meterflow.plans.site import Site
-from meterflow.schema import DELIVERY_SCHEMA
 from meterflow.session import build_session
-from meterflow.sources.export_service import MAX_PARALLEL
+from meterflow.sources.export_service import MAX_PARALLEL, ExportClient
 from meterflow.sources.file_streams import stream_messages
+from meterflow.sources.inbox import Inbox, read_deliveries
 from meterflow.sources.jdbc import Database, publish_jdbc
-from meterflow.sources.report_csv import read_deliveries, stream_reports
-from meterflow.sources.report_texts import read_report_texts
+from meterflow.sources.live_exports import LiveExports
+from meterflow.sources.readings_table import upsert_table
 from meterflow.streaming.loaders import stream_upsert
 from meterflow.streaming.messages import DistrictDemand, SilentMeters, UsageSessions
 from meterflow.streaming.reports import DailyTotals, LeakAlerts
@@ -53,17 +53,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(build_session(f"meterflow {options.command}"), options)
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Fetch a date range, or the windows of a period, and load every report that comes of it."""
+    client = ExportClient(options.url, _secret("EXPORT_USER"), _secret("EXPORT_PASSWORD"))
+    pulled_at = options.pulled_at or datetime.combine(options.run_date, time())
+    source = LiveExports(spark, client, pulled_at, options.max_parallel)
+    export_to_table(spark, source, _windows(spark, options), options.site)
+
+
 def _pull(spark: SparkSession, options: Namespace) -> None:
     """Fetch a date range, or the windows of a period, from the export service into the inbox."""
-    start, end = default_range(options.run_date, options.start, options.end)
-    if options.amount is None:
-        windows = range_windows(start, end)
-    else:
-        windows = period_windows(spark, start, options.amount, options.unit, options.parallel)
     pull_reports(
         spark,
         options.url,
-        windows,
+        _windows(spark, options),
         options.site.inbox,
         pulled_at=datetime.now(),
         user=_secret("EXPORT_USER"),
@@ -79,26 +82,29 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load a period of days or months from the inbox again, and keep its cleaned reports."""
-    delivered = read_deliveries(spark, options.site.inbox)
+    delivered = options.site.open_inbox(spark).deliveries(options.start)
     period = (options.start, options.amount, options.unit, options.parallel)
     run_backfill(delivered, options.site, *period)
 
 
 def _serve_requests(spark: SparkSession, options: Namespace) -> None:
     """Serve a Parquet table of per-account backfill requests from the inbox."""
-    delivered = read_deliveries(spark, options.site.inbox)
+    delivered = options.site.open_inbox(spark).deliveries()
     serve_requests(delivered, spark.read.parquet(options.requests), options.site)
 
 
 def _ingest_files(spark: SparkSession, options: Namespace) -> None:
     """Load a folder of downloaded CSV reports, setting malformed ones aside."""
-    ingest_report_files(read_report_texts(spark, options.downloads), options.site)
+    quarantine = f"{options.site.quarantine}/files"
+    delivered = read_deliveries(spark, options.downloads, quarantine=quarantine)
+    upsert_table(usable_readings(delivered), options.site.table)
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Upsert the reports that have reached the inbox since the last call."""
     site = options.site
-    stream_upsert(spark, site.inbox, site.table, f"{site.progress}/table", options.start)
+    progress, quarantine = f"{site.progress}/table", f"{site.quarantine}/catch-up"
+    stream_upsert(spark, site.inbox, site.table, progress, options.start, quarantine)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -111,13 +117,13 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     login = {name: os.getenv(f"METERFLOW_JDBC_{name.upper()}") for name in ("user", "password")}
     given = {name: value for name, value in login.items() if value}
     database = Database(_secret("JDBC_URL"), given)
-    readings = usable_readings(read_deliveries(spark, options.site.inbox))
+    readings = usable_readings(options.site.open_inbox(spark).deliveries())
     publish_jdbc(readings, database, options.table)
 
 
 def _historian_feed(spark: SparkSession, options: Namespace) -> None:
     """Write the historian's feed of a load date from the inbox."""
-    readings = usable_readings(read_deliveries(spark, options.site.inbox))
+    readings = usable_readings(options.site.open_inbox(spark).deliveries())
     meters, assets = spark.read.parquet(options.meters), spark.read.parquet(options.assets)
     feed.write_feed(
         readings, meters, assets, options.out, options.load_date, options.zone, options.quality
@@ -128,7 +134,8 @@ def _live(spark: SparkSession, options: Namespace) -> None:
     """Bring a live table up to date with a folder of CSV reports or of Parquet radio messages."""
     if options.name in _FROM_REPORTS:
         table = _FROM_REPORTS[options.name](spark, options.out)
-        table.update(stream_reports(spark, options.source, DELIVERY_SCHEMA))
+        inbox = Inbox(spark, options.source, f"{options.out}/received", f"{options.out}/quarantine")
+        table.update(inbox.stream())
         return
     if options.name in _FROM_MESSAGES:
         table = _FROM_MESSAGES[options.name](spark, options.out)
@@ -148,6 +155,13 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
+def _windows(spark: SparkSession, options: Namespace) -> list[PullWindow]:
+    start, end = default_range(options.run_date, options.start, options.end)
+    if options.amount is None:
+        return range_windows(start, end)
+    return period_windows(spark, start, options.amount, options.unit, options.parallel)
+
+
 def _secret(name: str) -> str:
     if value := os.getenv(f"METERFLOW_{name}"):
         return value
@@ -168,11 +182,17 @@ def _parser() -> ArgumentParser:
             added.add_argument("--site", type=Site.under, required=True, help="the root folder")
         return added
 
-    pull = command(_pull)
-    pull.add_argument("--url", required=True, help="where exports are submitted")
-    pull.add_argument("--max-parallel", type=int, default=MAX_PARALLEL, help="exports at once")
-    _add_range(pull)
-    _add_period(pull, required=False)
+    export = command(_export)
+    export.add_argument(
+        "--pulled-at",
+        type=datetime.fromisoformat,
+        help="names this pull, so that a repeat resumes it; the run date by default",
+    )
+    for pull in (export, command(_pull)):
+        pull.add_argument("--url", required=True, help="where exports are submitted")
+        pull.add_argument("--max-parallel", type=int, default=MAX_PARALLEL, help="exports at once")
+        _add_range(pull)
+        _add_period(pull, required=False)
 
     _add_range(command(_refresh))
 

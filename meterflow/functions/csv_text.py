@@ -28,12 +28,13 @@ def records(text: Column | str, skip_spaces: bool = False) -> Column:
     return F.when(text.contains('"'), matched).otherwise(lines)
 
 
-def fields(record: Column | str, skip_spaces: bool = False) -> Column:
-    """The unquoted fields of one record."""
+def fields(record: Column | str, skip_spaces: bool = False, keep_breaks: bool = False) -> Column:
+    """The unquoted fields of one record. With `keep_breaks`, line breaks inside quotes stay."""
     record, lead = as_column(record), _lead(skip_spaces)
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",{lead}({_FIELD})"), 1)
     plain = F.split(F.ltrim(record) if skip_spaces else record, f",{lead}")
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(plain)
+    unquoted = F.transform(written, lambda field: _unquote(field, keep_breaks))
+    return F.when(record.contains('"'), unquoted).otherwise(plain)
 
 
 def field_count(record: Column) -> Column:
@@ -46,7 +47,17 @@ def field_count(record: Column) -> Column:
 def leaves_quote_open(line: Column | str) -> Column:
     """True if the line ends inside quotes, so that its record goes on in the next line."""
     line = as_column(line)
-    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD}[,\r])*+"{_INSIDE_QUOTES}\z')
+
+
+def quoted_line(values: Column) -> Column:
+    """Fields joined by commas, with quotes around those that need them."""
+
+    def written(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'[,"\r\n]'), quoted).otherwise(value)
+
+    return F.array_join(F.transform(values, written), ",")
 
 
 def unquoted_line(values: Column) -> Column:
@@ -59,8 +70,9 @@ def _lead(skip_spaces: bool) -> str:
     return " *+" if skip_spaces else ""
 
 
-def _unquote(field: Column) -> Column:
+def _unquote(field: Column, keep_breaks: bool) -> Column:
+    dropped = '"(")' if keep_breaks else r'"(")|[\r\n]'
     parts = rf'\A"({_INSIDE_QUOTES})"?+({_BARE})'
-    inside = F.regexp_replace(F.regexp_extract(field, parts, 1), r'"(")|[\r\n]', "$1")
+    inside = F.regexp_replace(F.regexp_extract(field, parts, 1), dropped, "$1")
     unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
     return F.when(field.startswith('"'), unquoted).otherwise(field)

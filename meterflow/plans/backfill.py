@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterflow.operators.cleaning import clean_report, usable_readings
+from meterflow.operators.frames import cached
 from meterflow.operators.pull_windows import (
     DAY,
+    ROLLING_REPORT,
     PullWindow,
     assign_windows,
     filter_requested,
@@ -50,9 +53,9 @@ def run_backfill(
 ) -> None:
     """Upsert a period's delivered readings, and keep its cleaned reports.
 
-    A period in days leaves the rolling report, and one in months a report for each window. An
-    unknown unit raises ValueError, as do days `in_parallel`. A run that was stopped is simply run
-    again.
+    A period in days leaves its last window as the rolling report, and one in months a report for
+    each window. An unknown unit raises ValueError, as do days `in_parallel`. A run that was stopped
+    is simply run again.
     """
     spark = delivered.sparkSession
     windows = period_windows(spark, start, amount, unit, in_parallel)
@@ -60,11 +63,11 @@ def run_backfill(
     if not windows:
         return
     readings = usable_readings(filter_date_range(delivered, start, windows[-1].end))
-    keep_reports = roll_report if unit == DAY else archive_reports
+    keep_reports, kept = (roll_report, windows[-1:]) if unit == DAY else (archive_reports, windows)
     run_together(
         spark,
         lambda: upsert_table(readings, site.table),
-        lambda: keep_reports(delivered, windows, site.reports),
+        lambda: keep_reports(delivered, kept, site.reports),
     )
 
 
@@ -73,7 +76,7 @@ def serve_requests(delivered: DataFrame, requests: DataFrame, site: Site) -> Non
 
     Requests that cannot be served are listed with their reason in the quarantine under `requests`.
     """
-    readings = filter_requested(usable_readings(delivered), requests)
+    readings = usable_readings(filter_requested(delivered, requests))
     refused = invalid_requests(requests)
     run_together(
         delivered.sparkSession,
@@ -83,17 +86,24 @@ def serve_requests(delivered: DataFrame, requests: DataFrame, site: Site) -> Non
 
 
 def roll_report(delivered: DataFrame, windows: Sequence[PullWindow], reports: str) -> str:
-    """Leave the rolling report as successive pulls of the windows would, and return its path.
+    """Replace the rolling report by that of each window in turn, and return its path.
 
-    Each pull replaces the one before, so only the last is written.
+    The deliveries are read and cleaned once for all windows.
     """
-    last = clean_report(filter_date_range(delivered, *windows[-1]))
-    return write_rolling_report(last.select(*READING_COLUMNS), reports)
+    with cached(_cleaned_windows(delivered, windows)) as placed:
+        for window in windows:
+            report = placed.where(F.col("window_start") == window.start).drop("window_start")
+            write_rolling_report(report, reports)
+    return f"{reports}/{ROLLING_REPORT}"
 
 
 def archive_reports(delivered: DataFrame, windows: Sequence[PullWindow], reports: str) -> str:
     """Replace the archived report of each window, and return the archive's path."""
     archive = f"{reports}/monthly"
-    placed = assign_windows(clean_report(delivered).select(*READING_COLUMNS), windows)
+    placed = _cleaned_windows(delivered, windows)
     write_monthly_reports(placed, archive, [window.start for window in windows])
     return archive
+
+
+def _cleaned_windows(delivered: DataFrame, windows: Sequence[PullWindow]) -> DataFrame:
+    return assign_windows(clean_report(delivered).select(*READING_COLUMNS), windows)

@@ -15,10 +15,9 @@ def compact(spark: SparkSession, site: Site) -> None:
 
     No upsert can ever match those. They join the table `keyless` in the quarantine before they
     leave the stored table, so a stop in between loses none, and the next run does not add them
-    again.
+    again. A table that has grown also gets more buckets.
     """
     table = readings_table(spark, site.table)
-    table.recover()
     keyless = table.read().where(~none_null(*KEY))
     quarantine = readings_table(spark, f"{site.quarantine}/keyless")
     quarantine.rewrite(EVERY_PERIOD, lambda held: held.exceptAll(keyless).unionByName(keyless))

@@ -7,10 +7,11 @@ from meterflow.operators.cleaning import rejected_rows, usable_readings
 from meterflow.operators.dedup import latest_readings
 from meterflow.operators.merge import merge_upsert
 from meterflow.plans.site import Site
+from meterflow.schema import READING_COLUMNS
 from meterflow.session import run_together
 from meterflow.sources.folders import Scratch, replace_parquet
 from meterflow.sources.readings_table import upsert_table
-from meterflow.sources.report_texts import SOUND, check_reports, records_by_header
+from meterflow.sources.report_texts import SOUND, check_reports, cut_reports, records_by_header
 
 
 def ingest_report(report: DataFrame, target: DataFrame) -> DataFrame:
@@ -29,15 +30,16 @@ def ingest_report_files(files: DataFrame, site: Site) -> None:
     under `files`.
     """
     spark = files.sparkSession
-    abandoned = check_reports(files).where(F.col("verdict") != SOUND)
-    records = records_by_header(files.selectExpr("received_at AS delivered_at", "csv_text"))
     with Scratch(spark, "downloads") as scratch:
-        readings, _ = run_together(
+        cut = scratch.save(cut_reports(files))
+        abandoned = check_reports(cut).where(F.col("verdict") != SOUND)
+        records = records_by_header(cut).where("extras_filled")
+        delivered = records.select(F.col("received_at").alias("delivered_at"), *READING_COLUMNS)
+        run_together(
             spark,
-            lambda: scratch.save(usable_readings(records.where("extras_filled"))),
+            lambda: upsert_table(usable_readings(delivered), site.table),
             lambda: replace_parquet(abandoned, f"{site.quarantine}/files"),
         )
-        upsert_table(readings, site.table)
 
 
 def split_usable(report: DataFrame, accepted: str, quarantine: str, strict: bool = False) -> None:

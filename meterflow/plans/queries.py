@@ -12,15 +12,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators.cleaning import usable_readings
-from meterflow.operators.pull_windows import DAY, MONTH, period_windows
+from meterflow.operators.pull_windows import DAY, MONTH, PullWindow, period_windows
 from meterflow.operators.queries import RUN_DATE
-from meterflow.plans import backfill, compaction, ingest, refresh
+from meterflow.plans import backfill, compaction, export, ingest, refresh
 from meterflow.plans.site import Site
 from meterflow.session import run_together
 from meterflow.sources import jdbc
-from meterflow.sources.datasets import load, load_deliveries
+from meterflow.sources.datasets import load, load_all, load_deliveries
 from meterflow.sources.folders import Scratch, materialize
 from meterflow.sources.readings_table import create_table, read_table, upsert_table
+from meterflow.sources.recorded_exports import RecordedExports
 from meterflow.sources.replay import deliver_reports
 from meterflow.sources.report_csv import read_by_position, read_monthly_reports
 
@@ -83,6 +84,15 @@ def report_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, site.table)
 
 
+def export_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after every recorded export was followed to its report and loaded."""
+    site = _site(spark, data_dir)
+    recorded = load_all(spark, data_dir, "export_requests", "export_polls", "report_files")
+    all_dates = [PullWindow(date.min, date.max)]
+    export.export_to_table(spark, RecordedExports(*recorded), all_dates, site)
+    return read_table(spark, site.table)
+
+
 def compact_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table reduced to one row per key, without the rows whose key has a null."""
     site = _site(spark, data_dir)
@@ -135,7 +145,7 @@ def monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _after_refresh(
     spark: SparkSession,
     data_dir: str,
-    job: Callable[[SparkSession, Site, date], None],
+    job: Callable[..., None],
     run_date: date,
 ) -> DataFrame:
     with Scratch(spark, "inbox") as inbox:
@@ -146,7 +156,7 @@ def _after_refresh(
             lambda: create_table(stored, site.table),
             lambda: deliver_reports(reports, site.inbox, "archive"),
         )
-        job(spark, site, run_date)
+        job(spark, site, run_date, drop_line_breaks=False)
     return read_table(spark, site.table)
 
 

@@ -1,31 +1,29 @@
 """The refresh: bring the stored table up to date with the delivered reports of a date range."""
 
+import json
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.cleaning import (
-    cast_report_types,
-    default_leak_rate,
-    drop_incomplete_rows,
-    with_defects,
-)
-from meterflow.operators.ranges import HISTORY_START, default_range, in_date_range
+from meterflow.operators.cleaning import cast_report_types, default_leak_rate
+from meterflow.operators.ranges import HISTORY_START, default_range
 from meterflow.plans.site import Site
-from meterflow.schema import DELIVERY_COLUMNS, READING_COLUMNS
+from meterflow.schema import STAGED_SCHEMA
 from meterflow.session import run_together
-from meterflow.sources.folders import Scratch, replace_parquet
+from meterflow.sources.folders import replace_parquet
 from meterflow.sources.readings_table import upsert_table
-from meterflow.sources.report_csv import read_deliveries, write_report_csv
-from meterflow.sources.staging import stage_report
+from meterflow.sources.report_csv import write_report_csv
+from meterflow.sources.staging import stage_report, staged_receipts
 from meterflow.streaming.loaders import ingest_new_files
 
 log = logging.getLogger(__name__)
 
 REPORT_NAME = "report.csv"
 
+_COVERED = "array<struct<batch long, start date, end date>>"
+
 
 def refresh(
     spark: SparkSession,
@@ -33,40 +31,65 @@ def refresh(
     run_date: date,
     start: date | None = None,
     end: date | None = None,
+    drop_line_breaks: bool = True,
 ) -> None:
     """Load the readings from `start` to before `end`, by default the seven weeks before `run_date`.
 
-    Incomplete rows are dropped, and those with an invalid number or time go to the quarantine under
-    `rows`. The rest is the cleaned report. It is written as CSV, upserted into the stored table,
-    and staged for the file loader, which appends it to a table of its own. The inbox is parsed once
-    for all of these.
+    New files of the inbox are taken in; older ones are not opened again. Incomplete rows are
+    dropped. Those of the range with an invalid number go to the quarantine under `rows`, as do
+    those with an invalid time that came since `start`. The rest is the cleaned report, which is
+    written as CSV with any extra columns, and upserted into the stored table. Its rows that no
+    earlier refresh staged are staged for the file loader, which appends them to a table of its own.
 
     Every step replaces its output or recognises its own earlier work, so a run that was stopped at
     any point is simply run again.
     """
     start, end = default_range(run_date, start, end)
     log.info("Refreshing %s from %s to before %s", site.table, start, end)
-    checked = with_defects(drop_incomplete_rows(read_deliveries(spark, site.inbox)))
-    invalid = F.col("reason").isNotNull()
-    with Scratch(spark, "refresh") as scratch:
-        rows = scratch.save(checked.where(invalid | in_date_range(checked, start, end)))
-        # The reading columns come first, so that they can be read by position.
-        report = default_leak_rate(rows.where(~invalid)).select(*READING_COLUMNS, *DELIVERY_COLUMNS)
-        run_together(
-            spark,
-            lambda: upsert_table(cast_report_types(report), site.table),
-            lambda: _stage_and_append(report, site),
-            lambda: write_report_csv(report, f"{site.reports}/{REPORT_NAME}"),
-            lambda: replace_parquet(rows.where(invalid), f"{site.quarantine}/rows"),
-        )
-
-
-def full_refresh(spark: SparkSession, site: Site, run_date: date) -> None:
+    inbox = site.open_inbox(spark, drop_line_breaks)
+    inbox.take_in()
+    batches = inbox.batches(start, end)
+    rows, day = inbox.read(list(batches)), F.col("flow_date")
+    in_range = (day >= start) & (day < end)
+    undated = day.isNull() & (F.to_date("delivered_at") >= start)
+    invalid = rows.where((F.col("reason") == "invalid") & (in_range | undated))
+    report = default_leak_rate(rows.where(F.col("reason").isNull() & in_range))
+    extras = map(_extra, sorted({name for names in batches.values() for name in names}))
+    run_together(
+        spark,
+        lambda: upsert_table(cast_report_types(report), site.table),
+        lambda: _stage_and_append(report, site, max(batches, default=-1), start, end),
+        lambda: write_report_csv(
+            report.select(*STAGED_SCHEMA.names, *extras), f"{site.reports}/{REPORT_NAME}"
+        ),
+        lambda: replace_parquet(invalid.drop("flow_date", "batch"), f"{site.quarantine}/rows"),
+    )
+
+
+def full_refresh(
+    spark: SparkSession, site: Site, run_date: date, drop_line_breaks: bool = True
+) -> None:
     """Refresh all history up to the day before `run_date`."""
-    refresh(spark, site, run_date, start=HISTORY_START)
+    refresh(spark, site, run_date, start=HISTORY_START, drop_line_breaks=drop_line_breaks)
+
+
+def _extra(name: str) -> Column:
+    return F.get(F.filter("extras", lambda extra: extra["name"] == name), 0)["value"].alias(name)
+
+
+def _stage_and_append(report: DataFrame, site: Site, batch: int, start: date, end: date) -> None:
+    """A receipt says which days of which batches were staged, so that none is staged twice."""
 
+    def covers(earlier: Column) -> Column:
+        day = F.col("flow_date")
+        in_range = (day >= earlier["start"]) & (day < earlier["end"])
+        return F.coalesce(in_range & (F.col("batch") <= earlier["batch"]), F.lit(False))
 
-def _stage_and_append(report: DataFrame, site: Site) -> None:
-    stage_report(report, site.stage, REPORT_NAME)
-    progress = f"{site.progress}/appended"
-    ingest_new_files(report.sparkSession, site.stage, site.appended, progress, report.schema)
+    spark = report.sparkSession
+    receipts = [r for r in staged_receipts(spark, site.stage, REPORT_NAME) if r and r[0] == "{"]
+    if receipts:
+        covered = F.from_json(F.lit(f"[{','.join(receipts)}]"), _COVERED)
+        report = report.where(~F.exists(covered, covers))
+    receipt = json.dumps({"batch": batch, "start": str(start), "end": str(end)})
+    stage_report(report.select(STAGED_SCHEMA.names), site.stage, REPORT_NAME, receipt)
+    ingest_new_files(spark, site.stage, site.appended, f"{site.progress}/appended", STAGED_SCHEMA)

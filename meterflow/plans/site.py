@@ -3,6 +3,10 @@
 from dataclasses import dataclass, fields
 from typing import Self
 
+from pyspark.sql import SparkSession
+
+from meterflow.sources.inbox import Inbox
+
 
 @dataclass(frozen=True)
 class Site:
@@ -10,7 +14,9 @@ class Site:
 
     Attributes:
         inbox: delivered reports, as CSV.
-        reports: cleaned reports: the latest refresh, the rolling report and the monthly archive.
+        received: what the inbox's files held, so that none is parsed twice.
+        downloads: the reports that `export_to_table` fetched, unaltered.
+        reports: cleaned reports: of the latest refresh, each download, the last week, each month.
         stage: cleaned reports that wait for the file loader.
         table: the stored table of readings.
         appended: the file loader's table, which keeps every staged row.
@@ -19,6 +25,8 @@ class Site:
     """
 
     inbox: str
+    received: str
+    downloads: str
     reports: str
     stage: str
     table: str
@@ -30,3 +38,7 @@ class Site:
     def under(cls, root: str) -> Self:
         """All folders side by side under one root."""
         return cls(*(f"{root}/{folder.name}" for folder in fields(cls)))
+
+    def open_inbox(self, spark: SparkSession, drop_line_breaks: bool = True) -> Inbox:
+        """The inbox. Its malformed files go to the quarantine under `inbox`."""
+        return Inbox(spark, self.inbox, self.received, f"{self.quarantine}/inbox", drop_line_breaks)

@@ -52,6 +52,9 @@ DELIVERY_SCHEMA = T.StructType(
     ]
 )
 
+# The reading columns come first, so that a staged report can be read by position.
+STAGED_SCHEMA = T.StructType([*RAW_SCHEMA, *(DELIVERY_SCHEMA[name] for name in DELIVERY_COLUMNS)])
+
 EXPORT_SCHEMA = T.StructType([T.StructField("export_id", T.LongType()), *RAW_SCHEMA])
 
 MESSAGE_SCHEMA = T.StructType(

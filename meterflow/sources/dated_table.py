@@ -1,30 +1,25 @@
-"""Parquet tables that are partitioned by day or week, and changed a few partitions at a time."""
+"""Parquet tables that are cut by day and hash bucket, and changed a few parts at a time."""
 
 import json
-import logging
 import math
-from collections.abc import Callable, Container, Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.operators.frames import no_rows
 from meterflow.sources import folders
-from meterflow.sources.folders import Scratch
-
-log = logging.getLogger(__name__)
 
 type Grain = Literal["day", "week"]
+type Change = Callable[[DataFrame], DataFrame]
 
 # A period is named by its first date. Rows without a time get this name, which sorts after dates.
 UNDATED = "undated"
 
-_FEWEST_ROWS_PER_TASK = 20_000
-_MOST_ROWS_PER_TASK = 8_000_000
+ROWS_PER_PART = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -40,14 +35,15 @@ class PeriodsFrom:
 EVERY_PERIOD = PeriodsFrom("")
 
 
-@dataclass(frozen=True)
-class DatedTable:
-    """A folder of `period=<date>` partitions that any Parquet reader can open.
+class _Contents(NamedTuple):
+    """A table's number of buckets, and which copy of each `<period>_<bucket>` is current."""
 
-    A change reads and writes only the periods it concerns, so its cost follows the change and not
-    the table. A table must have one writer at a time, and readers may see a change in progress.
-    """
+    buckets: int
+    copies: dict[str, str]
 
+
+@dataclass(frozen=True)
+class _Dated:
     spark: SparkSession
     path: str
     schema: T.StructType
@@ -58,106 +54,139 @@ class DatedTable:
         """The periods in which the rows would lie, with the number of rows in each."""
         return dict(rows.groupBy(self._period()).count().collect())
 
-    def read(self, chosen: Container[str] = EVERY_PERIOD) -> DataFrame:
-        """The rows of the chosen periods. The files of other periods are not even listed."""
-        paths = [self._folder(period) for period in self._held(chosen)]
+    def _period(self) -> Column:
+        day = F.to_date(self.dated_by)
+        first_day = day if self.grain == "day" else F.trunc(day, self.grain)
+        return F.coalesce(first_day.cast("string"), F.lit(UNDATED)).alias("period")
+
+    def _read_folders(self, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in names]
         if not paths:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the table for the first time. It is an error if the path exists."""
-        scatter = F.xxhash64(F.spark_partition_id(), *self.schema.names)
-        dealt = self._dealt(rows, self.periods_of(rows), scatter)
-        dealt.write.partitionBy("period").parquet(self.path)
+
+class Ledger(_Dated):
+    """A folder of `period=<date>` partitions that only grows, by numbered batches."""
+
+    def read(self, chosen: Container[str] = EVERY_PERIOD) -> DataFrame:
+        """The rows of the chosen periods. The files of other periods are not even listed."""
+        held = (name.partition("=") for name in folders.entries(self.spark, self.path))
+        periods = (period for column, _, period in held if column == "period")
+        return self._read_folders(f"period={period}" for period in periods if period in chosen)
 
     def put_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows beside those of other batches. Putting a batch again replaces its rows."""
-        batch = self._dated(rows).withColumn("batch", F.lit(batch_id))
+        batch = rows.select(*self.schema.names, self._period(), F.lit(batch_id).alias("batch"))
         _replacing(batch, "period", "batch").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame, chosen: Container[str]) -> None:
-        """Replace the chosen periods by rows that can be derived again if this is interrupted."""
-        writer = _replacing(self._dated(rows).hint("rebalance", "period"), "period")
-        held = map(self._folder, self._held(chosen))
-        self._empty(folders.left_unwritten(self.spark, held, lambda: writer.parquet(self.path)))
 
-    def rewrite(self, chosen: Container[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the chosen periods by `change` of their rows, which must stay in chosen periods.
+@dataclass(frozen=True)
+class DatedTable(_Dated):
+    """A table whose parts each hold one period and one hash bucket of the `bucketed_by` columns.
 
-        Spark swaps partitions one after another, deleting each before its successor is in place.
-        The new rows are therefore written to a journal first. If the swap is interrupted, the next
-        rewrite completes it before it reads anything, so no change is ever left half made.
-        """
-        self.recover()
-        journal = Scratch(self.spark, "change", parent=self._journals)
-        change(self.read(chosen)).select(self.schema.names).write.parquet(journal / "rows")
-        folders.write_note(self.spark, journal / "replaced", " ".join(self._held(chosen)))
-
-        ready = Scratch(self.spark, "ready", parent=journal.path)
-        self._apply(journal.path)
-        ready.remove()
-        journal.remove()
-
-    def recover(self) -> None:
-        """Complete a rewrite that was interrupted after its journal was ready."""
-        for name in folders.entries(self.spark, self._journals):
-            journal = f"{self._journals}/{name}"
-            marks = folders.entries(self.spark, journal)
-            if "recovered" not in marks and any(mark.startswith("ready") for mark in marks):
-                log.warning("Completing an interrupted change to %s", self.path)
-                self._apply(journal)
-                folders.write_note(self.spark, f"{journal}/recovered")
-
-    def _apply(self, journal: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{journal}/rows")
-        sizes = self.periods_of(rows)
-        # Its place in the journal parts a row from its copies, and is the same if a task is rerun.
-        scatter = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        _replacing(self._dealt(rows, sizes, scatter), "period").parquet(self.path)
-        replaced = folders.read_note(self.spark, f"{journal}/replaced").split()
-        self._empty(self._folder(period) for period in replaced if period not in sizes)
-
-    def _dealt(self, rows: DataFrame, sizes: Mapping[str, int], scatter: Column) -> DataFrame:
-        """Deal rows to equally busy tasks, in a way that makes few files.
-
-        The periods are laid end to end and the line is cut evenly. Small periods then share a task,
-        and one that holds most of the rows is shared by most of the tasks. The hash `scatter` gives
-        a row its place within its period.
-        """
-        total = max(sum(sizes.values()), 1)
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(
-            math.ceil(total / _MOST_ROWS_PER_TASK), min(total // _FEWEST_ROWS_PER_TASK, cores)
-        )
-        stretches = dict(zip(sizes, zip(accumulate(sizes.values(), initial=0), sizes.values())))
-        stretch = F.from_json(F.lit(json.dumps(stretches)), "map<string, array<long>>")
-        start, size = (stretch[self._period()][part] for part in (0, 1))
-        task = ((start + F.pmod(scatter, size)) / total * tasks).cast("int")
-        return self._dated(rows.withColumn("_task", task).repartitionById(tasks, "_task"))
-
-    def _empty(self, paths: Iterable[str]) -> None:
-        for path in paths:
-            folders.replace_parquet(no_rows(self.spark, self.schema), path)
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self._period())
+    A part has two folders, `a` and `b`, that take turns. A change reads the current folders of the
+    parts that it concerns, writes their other folders, and then names those in a note. So its rows
+    are written once, its cost follows the change and not the table, and a reader sees all of it or
+    none, whenever it is stopped. A table must have one writer at a time.
 
-    def _period(self) -> Column:
-        day = F.to_date(self.dated_by)
-        first_day = day if self.grain == "day" else F.trunc(day, self.grain)
-        return F.coalesce(first_day.cast("string"), F.lit(UNDATED)).alias("period")
+    The first rows decide the number of buckets: enough for `rows_per_part` in the fullest period.
+    """
+
+    bucketed_by: Sequence[str] = ()
+    rows_per_part: int = ROWS_PER_PART
 
-    def _held(self, chosen: Container[str]) -> list[str]:
-        names = (name.partition("=") for name in folders.entries(self.spark, self.path))
-        return [period for column, _, period in names if column == "period" and period in chosen]
+    def read(self, chosen: Container[str] = EVERY_PERIOD) -> DataFrame:
+        """The rows of the chosen periods. The files of other periods are not even listed."""
+        contents = self._contents()
+        return self._read_parts(contents, _parts_in(contents, chosen))
 
-    def _folder(self, period: str) -> str:
-        return f"{self.path}/period={period}"
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The rows of the parts in which these rows would lie."""
+        contents = self._contents()
+        return self._read_parts(contents, self._parts_of(rows, contents))
 
-    @property
-    def _journals(self) -> str:
-        return f"{self.path}/_journal"
+    def create(self, rows: DataFrame) -> None:
+        """Write the table for the first time. It is an error if the folder holds anything."""
+        if folders.entries(self.spark, self.path):
+            raise FileExistsError(f"{self.path} is not empty")
+        self._replace(self._contents(first_rows=rows), (), rows)
+
+    def overwrite(self, rows: DataFrame, chosen: Container[str]) -> None:
+        """Replace the chosen periods by these rows."""
+        self.rewrite(chosen, lambda _: rows)
+
+    def rewrite(self, chosen: Container[str], change: Change) -> None:
+        """Replace the chosen periods by `change` of their rows, which must stay in chosen periods.
+
+        Rewriting `EVERY_PERIOD` also suits the number of buckets to what the table now holds.
+        """
+        contents = self._contents()
+        parts = _parts_in(contents, chosen)
+        held = self._read_parts(contents, parts)
+        if chosen == EVERY_PERIOD:
+            contents = contents._replace(buckets=self._buckets_for(held))
+        self._replace(contents, parts, change(held))
+
+    def rewrite_around(self, rows: DataFrame, change: Change) -> None:
+        """Replace the parts in which these rows would lie by `change` of what they hold."""
+        contents = self._contents(first_rows=rows)
+        if parts := self._parts_of(rows, contents):
+            self._replace(contents, parts, change(self._read_parts(contents, parts)))
+
+    def _replace(self, contents: _Contents, parts: Container[str], rows: DataFrame) -> None:
+        in_a = "', '".join(part for part, copy in contents.copies.items() if copy == "a")
+        spare = F.expr(f"if(part IN ('{in_a}'), 'b', 'a')")
+        placed = rows.select(*self.schema.names, self._part(contents))
+        placed = placed.withColumn("part", F.concat_ws("_", "part", spare))
+        written = Observation()
+        balanced = placed.hint("rebalance", "part").observe(written, F.collect_set("part"))
+        _replacing(balanced, "part").parquet(self.path)
+
+        (names,) = written.get.values()
+        new = dict(name.rsplit("_", 1) for name in names)
+        kept = {part: copy for part, copy in contents.copies.items() if part not in parts}
+        if strays := sorted(new.keys() & kept.keys()):
+            raise ValueError(f"The change moved rows into {strays[0]}, which it did not read")
+        self._publish(contents._replace(copies=kept | new))
+
+    def _publish(self, contents: _Contents) -> None:
+        number = max(map(int, self._notes()), default=0) + 1
+        with folders.publishing(self.spark, f"{self.path}/_contents/{number:08d}") as draft:
+            folders.write_note(self.spark, draft, json.dumps(contents._asdict()))
+
+    def _notes(self) -> list[str]:
+        return list(filter(str.isdigit, folders.entries(self.spark, f"{self.path}/_contents")))
+
+    def _contents(self, first_rows: DataFrame | None = None) -> _Contents:
+        contents = _Contents(1, {})
+        if notes := self._notes():
+            latest = folders.read_note(self.spark, f"{self.path}/_contents/{notes[-1]}")
+            contents = _Contents(**json.loads(latest))
+        elif any(name.startswith("period=") for name in folders.entries(self.spark, self.path)):
+            raise ValueError(f"{self.path} is plain Parquet: read it, and create a table from it")
+        if contents.copies or first_rows is None:
+            return contents
+        return contents._replace(buckets=self._buckets_for(first_rows))
+
+    def _buckets_for(self, rows: DataFrame) -> int:
+        sizes = self.periods_of(rows).values() if self.bucketed_by else []
+        return math.ceil(max(sizes, default=1) / self.rows_per_part)
+
+    def _part(self, contents: _Contents) -> Column:
+        bucket = F.pmod(F.xxhash64(F.lit(0), *self.bucketed_by), F.lit(contents.buckets))
+        return F.concat_ws("_", self._period(), bucket).alias("part")
+
+    def _parts_of(self, rows: DataFrame, contents: _Contents) -> set[str]:
+        return {part for (part,) in rows.select(self._part(contents)).distinct().collect()}
+
+    def _read_parts(self, contents: _Contents, parts: Container[str]) -> DataFrame:
+        copies = contents.copies.items()
+        return self._read_folders(f"part={part}_{copy}" for part, copy in copies if part in parts)
+
+
+def _parts_in(contents: _Contents, chosen: Container[str]) -> set[str]:
+    return {part for part in contents.copies if part.partition("_")[0] in chosen}
 
 
 def _replacing(rows: DataFrame, *partitions: str) -> DataFrameWriter:

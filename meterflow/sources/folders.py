@@ -1,12 +1,15 @@
 """Folders on the cluster's shared file system, and scratch space for intermediate results."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from meterflow.operators.frames import no_rows
 from meterflow.session import is_local
 
 # How the names of part files and of writers' markers begin.
@@ -27,6 +30,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it exists, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return qualified(spark, path)
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden place for a new file or folder, which takes the path when the block ends well."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    yield draft
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another job meanwhile")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small marker file."""
     file_system, location = _locate(spark, path)
@@ -62,6 +82,13 @@ def replace_parquet(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path, mode="overwrite")
 
 
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Some columns of a Parquet folder; no rows if it does not exist yet."""
+    if not entries(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
 def left_unwritten(
     spark: SparkSession, paths: Iterable[str], write: Callable[[], None]
 ) -> list[str]:
@@ -83,8 +110,7 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
         self._spark = spark
         self._path = f"{parent or _checkpoint_root(spark)}/{purpose}-{uuid4().hex}"
-        file_system, location = _locate(spark, self._path)
-        file_system.mkdirs(location)
+        make_folder(spark, self._path)
 
     def __enter__(self) -> Self:
         return self

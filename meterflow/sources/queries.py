@@ -1,17 +1,21 @@
 """The sources and sinks, ready to run on the tables of a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.schema import READING_COLUMNS
 from meterflow.sources import report_csv, report_texts, staging
 from meterflow.sources.datasets import load, load_all, load_deliveries
-from meterflow.sources.folders import Scratch
+from meterflow.sources.folders import Scratch, materialize
 from meterflow.sources.recorded_exports import RecordedExports
 
 
 def fetch_range_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every recorded export that delivered; the others are listed aside."""
     exports = _exports(spark, data_dir)
+    cut = report_texts.cut_reports(exports.files.select("report_url", "csv_text"))
+    exports = replace(exports, files=materialize(cut, "records"))
     exports.failures().write.parquet(Scratch(spark, "quarantine") / "exports")
     return exports.read()
 
@@ -33,7 +37,7 @@ def validate_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_csv_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the downloaded reports without quotes, also written as one text per report."""
-    lines = report_texts.normalize_csv_quotes(_texts(spark, data_dir))
+    lines = materialize(report_texts.normalize_csv_quotes(_texts(spark, data_dir)), "lines")
     report_texts.write_lines(lines, Scratch(spark, "reports") / "unquoted")
     return lines
 

@@ -1,7 +1,7 @@
-"""The stored table of readings, as Parquet partitioned by the week of `flow_time`.
+"""The stored table of readings, cut by the day of `flow_time` and a hash of account and location.
 
-The time is part of the key, so a reading can only ever match rows of its own week. Beside the
-reading columns a row keeps `delivered_at`, which says what delivery last wrote it.
+These make up the key, so a reading can only ever match rows of its own part. Beside the reading
+columns a row keeps `delivered_at`, which says what delivery last wrote it.
 """
 
 import logging
@@ -18,12 +18,13 @@ from meterflow.sources.dated_table import DatedTable
 
 log = logging.getLogger(__name__)
 
+_LOCATION = ("account_id", "location_name")
 _STORED_SCHEMA = T.StructType([*READING_SCHEMA, DELIVERY_SCHEMA["delivered_at"]])
 
 
 def readings_table(spark: SparkSession, path: str) -> DatedTable:
     """The table of readings at a path, which need not exist yet."""
-    return DatedTable(spark, path, _STORED_SCHEMA, dated_by="flow_time", grain="week")
+    return DatedTable(spark, path, _STORED_SCHEMA, "flow_time", bucketed_by=_LOCATION)
 
 
 def create_table(readings: DataFrame, path: str) -> None:
@@ -37,7 +38,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_table(readings: DataFrame, path: str, newer_only: bool = False) -> None:
-    """Keep one of the typed readings per key and upsert it, rewriting only the weeks concerned.
+    """Keep one of the typed readings per key and upsert it, rewriting only the parts concerned.
 
     With `newer_only`, no row is overwritten by an earlier delivery than its own. Repeating an
     upsert changes nothing, even after one that was interrupted.
@@ -45,9 +46,8 @@ def upsert_table(readings: DataFrame, path: str, newer_only: bool = False) -> No
     table = readings_table(readings.sparkSession, path)
     version = "delivered_at" if newer_only else None
     with cached(_with_delivery(latest_readings(readings))) as winners:
-        if weeks := table.periods_of(winners):
-            log.info("Upserting %d readings into %s", sum(weeks.values()), path)
-            table.rewrite(weeks, lambda held: merge_upsert(held, winners, version=version))
+        log.info("Upserting readings into %s", path)
+        table.rewrite_around(winners, lambda held: merge_upsert(held, winners, version=version))
 
 
 def _with_delivery(readings: DataFrame) -> DataFrame:

@@ -1,22 +1,18 @@
 """Reports as CSV. A report is a file, or a folder of parts that each start with the header."""
 
-import re
 from collections.abc import Iterable
 from datetime import date
-from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.functions import csv_text
-from meterflow.functions.text import keyword, named
-from meterflow.operators.cleaning import drop_incomplete_rows
-from meterflow.operators.frames import cached, no_rows
+from meterflow.functions.text import named
+from meterflow.operators.frames import no_rows
 from meterflow.operators.pull_windows import ROLLING_REPORT
-from meterflow.schema import DELIVERY_SCHEMA, RAW_SCHEMA, READING_COLUMNS
+from meterflow.schema import RAW_SCHEMA
 from meterflow.sources import folders
+from meterflow.sources.csv_files import CsvFiles, field_at, read_lines
 from meterflow.sources.file_streams import BATCH_BYTES, file_stream
 
 # Spark's defaults would trim values, quote empty text and escape quotes with a backslash.
@@ -30,7 +26,7 @@ _DIALECT = {
 
 
 class MalformedReportError(ValueError):
-    """A report's records do not fit its header, or its header lacks reading columns."""
+    """A report's records do not fit its header."""
 
 
 def write_report_csv(report: DataFrame, path: str, compression: str = "none") -> None:
@@ -81,10 +77,10 @@ def stream_reports(
 ) -> DataFrame:
     """The reports that appear under a folder, as a stream. A header unlike `schema` fails it.
 
-    Each file is read once, by name. One that was replaced before its turn came is passed over.
+    Each file is read once, by name. One that vanishes is never passed over in silence.
     """
     reader = file_stream(spark, batch_bytes).options(
-        **_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, ignoreMissingFiles=True
+        **_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False
     )
     return _typed(reader.csv(folder, _text_schema(schema.names)), schema)
 
@@ -95,81 +91,18 @@ def read_report_csv(spark: SparkSession, path: str, drop_line_breaks: bool = Fal
     Files may differ in their columns and their order. A record with too few or too many fields is
     an error. Line breaks inside quotes are kept unless `drop_line_breaks` is set.
     """
-    groups = _read_by_header(spark, path) or [no_rows(spark, RAW_SCHEMA)]
-    report = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), groups)
-    if not drop_line_breaks:
-        return report
-    unbroken = {name: F.translate(named(name), "\r\n", "") for name in report.columns}
-    return report.withColumns(unbroken)
-
-
-def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """Read the delivered reports under a folder by header name, in `DELIVERY_SCHEMA`.
-
-    A file without a `delivered_at` column counts as delivered when it was last changed. Extra
-    columns are required like any other: rows that leave one blank are dropped with the column.
-    """
-    deliveries = no_rows(spark, DELIVERY_SCHEMA)
-    for report in _read_by_header(spark, inbox):
-        if missing := [name for name in READING_COLUMNS if name not in report.columns]:
-            raise MalformedReportError(f"{report.inputFiles()[0]} lacks the columns {missing}")
-        defaults = {
-            "report_id": F.lit(None),
-            "delivered_at": F.col("_metadata.file_modification_time"),
-        }
-        absent = {name: value for name, value in defaults.items() if name not in report.columns}
-        filled = drop_incomplete_rows(report, optional=READING_COLUMNS).withColumns(absent)
-        deliveries = deliveries.unionByName(_typed(filled, DELIVERY_SCHEMA))
-    return deliveries
-
-
-def _read_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
-    """One DataFrame for each kind of file under a path.
-
-    Spark's reader would label every file by the header of one. A cheap pass over the lines sorts
-    the files by header first. It also finds those with line breaks inside quotes: only they must be
-    read from start to end by one task, while all others are split however large they are.
-    """
-    groups = []
-    with cached(_describe_files(spark, path)) as files:
-        kinds = sorted(files.groupBy("kind").agg(F.min("file")).collect())
-        for kind, example in kinds:
-            if kind.ragged:
-                raise MalformedReportError(f"{example} has records that do not fit its header")
-            reader = spark.read.options(
-                **_DIALECT, mode="FAILFAST", multiLine=kind.multi_line, recursiveFileLookup=True
-            )
-            paths = [path] if len(kinds) == 1 else _paths_like(example, files)
-            groups.append(reader.csv(paths, _text_schema(kind.header)))
-    return groups
-
-
-def _paths_like(example: str, files: DataFrame) -> list[str]:
-    """The files of the same kind as the example, spelled so that none is taken for a pattern."""
-    alike = files.join(files.where(F.col("file") == example), "kind", "left_semi")
-    paths = (unquote(row.file) for row in alike.select("file").toLocalIterator())
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-
-
-def _describe_files(spark: SparkSession, path: str) -> DataFrame:
-    line = F.col("value")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim(line) != "")
-    kind = F.struct(
-        F.transform(csv_text.fields("first_line"), keyword).alias("header"),
-        "multi_line",
-        (~F.col("multi_line") & (F.size("widths") > 1)).alias("ragged"),
-    )
-    return (
-        lines.select(line, F.col("_metadata.file_path").alias("file"), place.alias("place"))
-        .groupBy("file")
-        .agg(
-            F.min_by(line, "place").alias("first_line"),
-            F.bool_or(csv_text.leaves_quote_open(line)).alias("multi_line"),
-            F.collect_set(csv_text.field_count(line)).alias("widths"),
-        )
-        .select("file", kind.alias("kind"))
-    )
+    csv = CsvFiles(read_lines(spark, path), folders.Scratch(spark, "report"))
+    listed = csv.described.select("*", F.posexplode("names").alias("position", "name"))
+    ragged = F.min(F.when(F.col("is_ragged"), F.col("file"))).alias("ragged")
+    columns = listed.groupBy("name").agg(F.min("position").alias("position"), ragged).collect()
+    if example := next((column.ragged for column in columns if column.ragged), None):
+        raise MalformedReportError(f"{example} has records that do not fit its header")
+    if not columns:
+        return no_rows(spark, RAW_SCHEMA)
+    names = [name for _, name in sorted((column.position, column.name) for column in columns)]
+    positions = F.transform(F.lit(names), lambda name: F.array_position("names", name))
+    records = csv.fields(csv.described.withColumn("positions", positions), drop_line_breaks)
+    return records.select([field_at(F.col("positions")[i]).alias(n) for i, n in enumerate(names)])
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:

@@ -2,29 +2,65 @@
 
 A text is a single value, so the task that reads it cuts it into records. The records are then
 dealt out in chunks, and the costly work on their fields is shared even if one report is far larger
-than the others. All other columns of a report stay with its records.
+than the others. All other columns of a report stay with its records. Files on disk need none of
+this: `csv_files` splits them among tasks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions import csv_text
 from meterflow.functions.text import is_blank, keyword
-from meterflow.operators.frames import evaluate_once, spread, task_count
+from meterflow.operators.frames import evaluate_once, spread
 from meterflow.schema import OPTIONAL, READING_COLUMNS
+from meterflow.sources.named_files import write_texts
 
 SOUND = "ok"
 
 _CHUNK_RECORDS = 1_000
+_FINDINGS = ("verdict", "records", "ragged_records", "_records", "_header")
 
 
-def check_reports(files: DataFrame) -> DataFrame:
-    """Each report's `verdict`, with its number of data `records` and of `ragged_records`.
+def verdict_on(names: Column, is_ragged: Column) -> Column:
+    """Whether a report with these header names can be loaded.
 
-    The verdict is `empty`; `bad_header` unless the header names each reading column once; `ragged`
-    if a record has more or fewer fields than the header; or else `ok`.
+    The verdict is `empty` without a header; `bad_header` unless it names each reading column once;
+    `ragged` if a record has more or fewer fields than the header; or else `ok`.
     """
-    return _with_verdict(files).drop("_records", "_header")
+    known, wanted = F.filter(names, lambda name: name.isin(*READING_COLUMNS)), len(READING_COLUMNS)
+    return (
+        F.when(names.isNull(), "empty")
+        .when((F.size(known) != wanted) | (F.size(F.array_distinct(known)) != wanted), "bad_header")
+        .when(is_ragged, "ragged")
+        .otherwise(SOUND)
+    )
+
+
+def cut_reports(files: DataFrame) -> DataFrame:
+    """Cut each text into records, and check them.
+
+    `check_reports` and `records_by_header` also take the result in place of the texts, so a job
+    that needs both can save it and cut once.
+    """
+    if "csv_text" not in files.columns:
+        return files
+    cut = evaluate_once(files, {"_records": csv_text.records("csv_text")}).drop("csv_text")
+    header = F.transform(csv_text.fields(F.get("_records", 0)), keyword)
+    ragged = F.filter("_records", lambda record: csv_text.field_count(record) != F.size("_header"))
+    counted = evaluate_once(
+        evaluate_once(cut, {"_header": header}),
+        {
+            "records": F.greatest(F.size("_records") - 1, F.lit(0)).cast("long"),
+            "ragged_records": F.size(ragged).cast("long"),
+        },
+    )
+    verdict = verdict_on(F.col("_header"), F.col("ragged_records") > 0)
+    return counted.withColumn("verdict", verdict).select(*_carried(files), *_FINDINGS)
+
+
+def check_reports(files: DataFrame) -> DataFrame:
+    """Each report's `verdict`, with its number of data `records` and of `ragged_records`."""
+    return cut_reports(files).drop("_records", "_header")
 
 
 def validate_reports(files: DataFrame) -> DataFrame:
@@ -32,7 +68,7 @@ def validate_reports(files: DataFrame) -> DataFrame:
 
     The columns other than `csv_text` must tell the reports apart.
     """
-    checked = _with_verdict(files)
+    checked = cut_reports(files)
     missing = F.zip_with(
         "_header", "_fields", lambda name, value: ~name.isin(*OPTIONAL) & is_blank(value)
     )
@@ -50,7 +86,7 @@ def records_by_header(files: DataFrame) -> DataFrame:
     `extras_filled` tells whether a record fills the further columns that its header may have.
     """
     positions = F.transform(_reading_columns(), lambda name: F.array_position("_header", name))
-    checked = _with_verdict(files).withColumn("_positions", positions.cast("array<int>"))
+    checked = cut_reports(files).withColumn("_positions", positions.cast("array<int>"))
     blank_extras = F.filter(
         "_fields", lambda value, i: is_blank(value) & ~F.array_contains("_positions", i + 1)
     )
@@ -86,58 +122,10 @@ def normalize_csv_quotes(files: DataFrame) -> DataFrame:
     )
 
 
-def write_lines(lines: DataFrame, path: str, report: str = "file_id") -> None:
-    """Write the lines of each report in the order of `record_no`, to a folder of its own.
-
-    A long report is shared by several tasks. Its parts are in order when sorted by name.
-    """
-    order = [report, "record_no"]
-    in_order = lines.repartitionByRange(task_count(lines), *order).sortWithinPartitions(*order)
-    writer = in_order.select(report, "line").write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(report).text(path)
-
-
-def read_report_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder as `report_url`, `file_name`, `received_at` and `csv_text`.
-
-    Spark does not read files of zero bytes, so they give no row.
-    """
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("report_url"),
-        name.alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.col("value").alias("csv_text"),
-    )
-
-
-def _with_verdict(files: DataFrame) -> DataFrame:
-    cut = evaluate_once(files, {"_records": csv_text.records("csv_text")}).drop("csv_text")
-    header = F.transform(csv_text.fields(F.get("_records", 0)), keyword)
-    ragged = F.filter("_records", lambda record: csv_text.field_count(record) != F.size("_header"))
-    counted = evaluate_once(
-        evaluate_once(cut, {"_header": header}),
-        {
-            "records": F.greatest(F.size("_records") - 1, F.lit(0)).cast("long"),
-            "ragged_records": F.size(ragged).cast("long"),
-        },
-    )
-    known = F.filter("_header", lambda name: name.isin(*READING_COLUMNS))
-    wanted = len(READING_COLUMNS)
-    verdict = (
-        F.when(F.size("_records") == 0, "empty")
-        .when((F.size(known) != wanted) | (F.size(F.array_distinct(known)) != wanted), "bad_header")
-        .when(F.col("ragged_records") > 0, "ragged")
-        .otherwise(SOUND)
-    )
-    return counted.select(
-        *_carried(files),
-        verdict.alias("verdict"),
-        "records",
-        "ragged_records",
-        "_records",
-        "_header",
-    )
+def write_lines(lines: DataFrame, folder: str, report: str = "file_id") -> None:
+    """Write the lines of each report in the order of `record_no`, as the file `<report>.csv`."""
+    name, text = F.concat(F.col(report), F.lit(".csv")), F.concat("line", F.lit("\n"))
+    write_texts(lines, folder, name, text, order="record_no")
 
 
 def _fields_of(
@@ -179,4 +167,4 @@ def _reading_columns() -> Column:
 
 
 def _carried(files: DataFrame) -> list[str]:
-    return [name for name in files.columns if name != "csv_text"]
+    return [name for name in files.columns if name not in ("csv_text", *_FINDINGS)]

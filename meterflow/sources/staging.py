@@ -1,56 +1,65 @@
 """The staging folder, where reports wait by name to be loaded.
 
-Each name has a folder of its own, so staging a name again replaces that report and no other.
-Spaces in a name become underscores.
+Each call stages one numbered folder, whole or not at all. Its `_index` lists the names that it
+holds, with spaces as underscores. Names are thus only ever values, so any name will do, and a
+million reports make one folder. The latest folder with a name replaces that report and no other.
+Earlier ones stay, so the file loader misses no delivery; let them expire once it has run.
 """
 
-from hashlib import sha256
-from urllib.parse import quote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.functions.text import named
 from meterflow.operators.dedup import keep_greatest
-from meterflow.operators.frames import spread
-from meterflow.operators.skew import lookup
-from meterflow.schema import RAW_SCHEMA
+from meterflow.operators.frames import no_rows, one_row
+from meterflow.schema import RAW_SCHEMA, STAGED_SCHEMA
 from meterflow.sources import folders
 from meterflow.sources.report_csv import read_by_position, write_report_csv
+from meterflow.sources.report_texts import records_by_position
 
-# A folder is called by its report's name, percent-encoded with `~` for `%` so that every file
-# system can hold it. A name that is still unfit, being empty or too long, is replaced by a digest
-# and listed in an index.
-_LONGEST_FOLDER = 200
-_DIGEST_PREFIX = "~~"
 _INDEX = "_index/names"
+_INDEX_COLUMNS = "staged_name string, number long, receipt string, report_id long, csv_text string"
 
 
-def staged_path(stage: str, name: str) -> str:
-    """The folder that holds the report staged under a name."""
-    name = name.replace(" ", "_")
-    folder = quote(name, safe="").replace("~", "%7E").replace("%", "~")
-    if not 1 <= len(folder) <= _LONGEST_FOLDER:
-        folder = _DIGEST_PREFIX + sha256(name.encode()).hexdigest()
-    return f"{stage}/report={folder}"
-
-
-def stage_report(report: DataFrame, stage: str, name: str) -> bool:
+def stage_report(report: DataFrame, stage: str, name: str, receipt: str | None = None) -> bool:
     """Stage rows as compressed CSV in place of the report of that name. Says whether it wrote.
 
-    A report that is already staged with the same rows is left alone. New files would look like a
-    new delivery to the loader, and a repeated run would then double its rows.
+    A report that is already staged with the same `receipt`, by default a checksum of its rows, is
+    left alone. New files would look like a new delivery to the loader, and a repeated run would
+    then double its rows.
     """
-    spark, path = report.sparkSession, staged_path(stage, name)
-    receipt = _receipt(report)
-    if receipt in folders.entries(spark, path):
+    spark, receipt = report.sparkSession, receipt or _checksum(report)
+    if staged_receipts(spark, stage, name)[-1:] == [receipt]:
         return False
-    write_report_csv(report, path, compression="gzip")
-    folders.write_note(spark, f"{path}/{receipt}")
+    _stage(one_row(spark).select(_staged_name(F.lit(name))), stage, receipt, report)
     return True
 
 
+def stage_reports(rows: DataFrame, reports: DataFrame, stage: str, receipt: str) -> None:
+    """Stage the rows of many reports together, unless that was already done under this `receipt`.
+
+    The rows are in `STAGED_SCHEMA`, and `reports` has each `report_id` with its `file_name` and
+    `received_at`. Of several with one name the last received is current; the loader gets them all.
+    """
+    if _index(rows.sparkSession, stage).where(F.col("receipt") == receipt).isEmpty():
+        _stage(_latest(reports, "report_id"), stage, receipt, rows)
+
+
+def stage_texts(files: DataFrame, stage: str) -> None:
+    """Stage many downloaded reports as they are, each `csv_text` under its `file_name`.
+
+    Of several with one name the last received is staged, and of those the greatest `file_id`.
+    """
+    texts = files.select("file_id", "csv_text")
+    _stage(_latest(files, "file_id").join(texts, "file_id"), stage)
+
+
+def staged_receipts(spark: SparkSession, stage: str, name: str) -> list[str]:
+    """The receipt of each time that a name was staged, oldest first."""
+    return [row.receipt for row in _entries(spark, stage, name).select("receipt").collect()]
+
+
 def read_staged_positional(
     spark: SparkSession,
     stage: str,
@@ -58,48 +67,70 @@ def read_staged_positional(
     schema: T.StructType = RAW_SCHEMA,
     header: bool = True,
 ) -> DataFrame:
-    """Read one staged report, naming its fields by their position."""
-    return read_by_position(spark, staged_path(stage, name), schema, header)
+    """Read the report that is staged under a name, naming its fields by their position."""
+    entries = _entries(spark, stage, name)
+    latest = entries.select("number", "report_id", F.isnotnull("csv_text")).tail(1)
+    if not latest:
+        raise FileNotFoundError(f"No report is staged as {name!r} in {stage}")
+    number, report_id, is_text = latest[0]
+    if is_text:
+        return records_by_position(entries.where(F.col("number") == number).select("csv_text"))
+    if report_id is None:
+        return read_by_position(spark, _folder(stage, number), schema, header)
+    shared = read_by_position(spark, _folder(stage, number), STAGED_SCHEMA)
+    return shared.where(F.col("report_id") == report_id).select(schema.names)
 
 
-def stage_texts(files: DataFrame, stage: str) -> None:
-    """Stage many downloaded reports as they are, each under its `file_name`.
+def read_staged_texts(spark: SparkSession, stage: str) -> DataFrame:
+    """Each `staged_name` with its `csv_text`, which is null for a report staged as rows."""
+    index = _index(spark, stage)
+    current = index.groupBy("staged_name").agg(F.max("number").alias("number"))
+    return index.join(current, ["staged_name", "number"], "semi").select("staged_name", "csv_text")
 
-    Of several with one name the last received is staged, and of those the greatest `file_id`.
-    """
-    arrivals = files.withColumn("staged_name", F.translate("file_name", " ", "_"))
-    latest = keep_greatest(arrivals, ["staged_name"], ["received_at", "file_id"])
-    placed = latest.withColumn("report", _folder_name(F.col("staged_name")))
 
-    indexed = placed.where(F.col("report").startswith(_DIGEST_PREFIX))
-    indexed.select("report", "staged_name").write.mode("append").parquet(f"{stage}/{_INDEX}")
+def _stage(
+    names: DataFrame, stage: str, receipt: str | None = None, rows: DataFrame | None = None
+) -> None:
+    spark = names.sparkSession
+    number = max(_numbers(spark, stage), default=0) + 1
+    names = names.withColumns({"number": F.lit(number), "receipt": F.lit(receipt).cast("string")})
+    with folders.publishing(spark, _folder(stage, number)) as draft:
+        if rows is not None:
+            write_report_csv(rows, draft, compression="gzip")
+        names.to(T.StructType.fromDDL(_INDEX_COLUMNS)).write.parquet(f"{draft}/{_INDEX}")
 
-    texts = files.join(placed.select("file_id", "report"), "file_id").select("report", "csv_text")
-    writer = spread(texts, "report").write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("report").text(stage)
 
+def _latest(reports: DataFrame, identity: str) -> DataFrame:
+    arrivals = reports.select(_staged_name(F.col("file_name")), "received_at", identity)
+    return keep_greatest(arrivals, ["staged_name"], ["received_at", identity])
 
-def read_staged_texts(spark: SparkSession, stage: str) -> DataFrame:
-    """Everything that `stage_texts` put into a folder, as `staged_name` and `csv_text`."""
-    folder = F.regexp_extract("_metadata.file_path", "/report=([^/]+)/[^/]+$", 1)
-    texts = spark.read.text(stage, wholetext=True, recursiveFileLookup=True)
-    texts = texts.withColumn("report", folder)
-    index = spark.read.schema("report string, staged_name string").parquet(f"{stage}/{_INDEX}")
-    name = F.coalesce("staged_name", F.url_decode(F.translate("report", "~", "%")))
-    return lookup(texts, index.distinct(), ["report"], salts=1).select(
-        name.alias("staged_name"), F.col("value").alias("csv_text")
-    )
-
-
-def _folder_name(name: Column) -> Column:
-    encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
-    folder = F.translate(encoded, "%", "~")
-    digest = F.concat(F.lit(_DIGEST_PREFIX), F.sha2(name, 256))
-    return F.when(F.length(folder).between(1, _LONGEST_FOLDER), folder).otherwise(digest)
-
-
-def _receipt(rows: DataFrame) -> str:
-    """A marker's name that holds the count and a checksum of the rows, whatever their order."""
+
+def _index(spark: SparkSession, stage: str) -> DataFrame:
+    paths = [f"{_folder(stage, number)}/{_INDEX}" for number in _numbers(spark, stage)]
+    if not paths:
+        return no_rows(spark, T.StructType.fromDDL(_INDEX_COLUMNS))
+    return spark.read.schema(_INDEX_COLUMNS).parquet(*paths)
+
+
+def _entries(spark: SparkSession, stage: str, name: str) -> DataFrame:
+    is_named = F.col("staged_name") == name.replace(" ", "_")
+    return _index(spark, stage).where(is_named).orderBy("number")
+
+
+def _numbers(spark: SparkSession, stage: str) -> list[int]:
+    return [int(name) for name in folders.entries(spark, stage) if name.isdigit()]
+
+
+def _folder(stage: str, number: int) -> str:
+    return f"{stage}/{number:08d}"
+
+
+def _staged_name(name: Column) -> Column:
+    return F.translate(name, " ", "_").alias("staged_name")
+
+
+def _checksum(rows: DataFrame) -> str:
+    """The count and a checksum of the rows, whatever their order."""
     fields = [F.coalesce(named(name).cast("string"), F.lit("")) for name in rows.columns]
     count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*fields).cast("decimal(28)"))).first()
-    return f"_ROWS_{count}_{checksum or 0}"
+    return f"{count} rows, checksum {checksum or 0}"

@@ -1,14 +1,14 @@
 """The common form of the jobs that keep a result table current."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.operators.frames import cached
-from meterflow.sources.dated_table import DatedTable, Grain
+from meterflow.sources.dated_table import DatedTable, Grain, Ledger
 from meterflow.streaming.running import drain_batches
 
 
@@ -40,12 +40,23 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as it stands."""
 
-    def _table(self, name: str, columns: str, dated_by: str, grain: Grain = "day") -> DatedTable:
-        schema = T.StructType.fromDDL(columns)
-        return DatedTable(self._spark, f"{self._folder}/{name}", schema, dated_by, grain)
+    def _table(
+        self,
+        name: str,
+        columns: str,
+        dated_by: str,
+        grain: Grain = "day",
+        bucketed_by: Sequence[str] = (),
+    ) -> DatedTable:
+        path, schema = f"{self._folder}/{name}", T.StructType.fromDDL(columns)
+        return DatedTable(self._spark, path, schema, dated_by, grain, bucketed_by)
 
+    def _ledger(self, name: str, columns: str, dated_by: str) -> Ledger:
+        path, schema = f"{self._folder}/{name}", T.StructType.fromDDL(columns)
+        return Ledger(self._spark, path, schema, dated_by)
 
-def record_new_reads(ledger: DatedTable, reads: DataFrame, batch_id: int) -> Collection[str]:
+
+def record_new_reads(ledger: Ledger, reads: DataFrame, batch_id: int) -> Collection[str]:
     """Add to a ledger the reads that no earlier batch brought, and return the days of the batch.
 
     Copies of a read share its time, so only those days are searched for earlier copies.

@@ -7,31 +7,41 @@ from pyspark.sql import types as T
 
 from meterflow.operators.cleaning import usable_readings
 from meterflow.operators.ranges import filter_date_range
-from meterflow.schema import DELIVERY_SCHEMA, RAW_SCHEMA
+from meterflow.schema import RAW_SCHEMA
+from meterflow.sources.folders import make_folder
+from meterflow.sources.inbox import Reports, drain_reports
 from meterflow.sources.readings_table import upsert_table
 from meterflow.sources.report_csv import stream_reports
-from meterflow.streaming.running import drain, drain_batches
+from meterflow.streaming.running import drain
 
 
 def ingest_new_files(
     spark: SparkSession, stage: str, sink: str, checkpoint: str, schema: T.StructType = RAW_SCHEMA
 ) -> None:
     """Append each staged file that has not been loaded yet to a Parquet table, exactly once."""
-    staged = stream_reports(spark, stage, schema)
+    staged = stream_reports(spark, make_folder(spark, stage), schema)
     drain(staged.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
 def stream_upsert(
-    spark: SparkSession, inbox: str, table: str, checkpoint: str, start: date = date.min
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    checkpoint: str,
+    start: date = date.min,
+    quarantine: str | None = None,
+    drop_line_breaks: bool = True,
 ) -> None:
-    """Clean each newly delivered report and upsert its readings from `start` on.
+    """Read each new report by its header, clean it, and upsert its readings from `start` on.
 
-    A stored row yields only to a later delivery, so a correction wins whatever the order in which
+    Malformed files go to the `quarantine`, by default a folder of that name in the checkpoint. A
+    stored row yields only to a later delivery, so a correction wins whatever the order in which
     reports arrive, and a batch that comes again changes nothing.
     """
-    readings = usable_readings(stream_reports(spark, inbox, DELIVERY_SCHEMA))
-    drain_batches(
-        filter_date_range(readings, start),
-        lambda batch, _: upsert_table(batch, table, newer_only=True),
-        checkpoint,
-    )
+
+    def upsert(reports: Reports, _batch_id: int) -> None:
+        readings = usable_readings(filter_date_range(reports.deliveries(), start))
+        upsert_table(readings, table, newer_only=True)
+
+    quarantine = quarantine or f"{checkpoint}/quarantine"
+    drain_reports(spark, inbox, upsert, checkpoint, quarantine, drop_line_breaks)

@@ -28,7 +28,7 @@ class DistrictDemand(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, meters: DataFrame) -> None:
         super().__init__(spark, folder)
         self._districts = meters.select("meter_id", "location_district")
-        self._reads = self._table(
+        self._reads = self._ledger(
             "reads",
             """read_id long, meter_id string, flow_time timestamp_ntz, gallons decimal(28,12),
                late boolean, batch_id long""",
@@ -76,7 +76,7 @@ class UsageSessions(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._reads = self._table(
+        self._reads = self._ledger(
             "reads",
             """read_id long, meter_id string, read_time timestamp_ntz, gallons decimal(28,12),
                batch_id long""",
@@ -99,7 +99,6 @@ class UsageSessions(LiveTable):
         days = record_new_reads(self._reads, batch, batch_id)
         if not days:
             return
-        self._sessions.recover()
         within_reach = {*days, *self._sessions.periods_of(self._sessions_near(days))}
         of_this_batch = F.col("batch_id") == batch_id
         # Counts and sums must not take a batch twice. Its sessions show that it has been taken.

@@ -13,7 +13,7 @@ from meterflow.sources.datasets import load, load_deliveries
 from meterflow.sources.file_streams import stream_messages
 from meterflow.sources.folders import Scratch
 from meterflow.sources.readings_table import create_table, read_table
-from meterflow.sources.replay import deliver_reports, in_order_of_arrival
+from meterflow.sources.replay import deliver_files, deliver_reports, in_order_of_arrival
 from meterflow.sources.report_csv import stream_reports
 from meterflow.sources.staging import stage_report
 from meterflow.streaming.live_table import LiveTable
@@ -24,12 +24,20 @@ from meterflow.streaming.reports import DailyTotals, LeakAlerts
 
 def scheduled_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored table after each delivery was upserted as it came."""
-    site = Scratch(spark, "site")
-    create_table(load(spark, data_dir, "stored_readings"), site / "table")
+    inbox, table, progress = _upsert_folders(spark, data_dir)
     for name, rows in _report_deliveries(spark, data_dir):
-        deliver_reports(rows, site / "inbox", name)
-        stream_upsert(spark, site / "inbox", site / "table", site / "progress", HISTORY_START)
-    return read_table(spark, site / "table")
+        deliver_reports(rows, inbox, name)
+        stream_upsert(spark, inbox, table, progress, HISTORY_START, drop_line_breaks=False)
+    return read_table(spark, table)
+
+
+def report_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the stored table after the service's own files were loaded as they came."""
+    inbox, table, progress = _upsert_folders(spark, data_dir)
+    for files in in_order_of_arrival(load(spark, data_dir, "report_files"), "received_at"):
+        deliver_files(files, inbox)
+        stream_upsert(spark, inbox, table, progress)
+    return read_table(spark, table)
 
 
 def staged_append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +79,13 @@ def stream_silent_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fed_with_messages(spark, data_dir, SilentMeters(spark, Scratch(spark, "silences").path))
 
 
+def _upsert_folders(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    """An inbox, a copy of the stored table and a place for a stream's progress."""
+    site = Scratch(spark, "site")
+    create_table(load(spark, data_dir, "stored_readings"), site / "table")
+    return site / "inbox", site / "table", site / "progress"
+
+
 def _report_deliveries(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
     deliveries = in_order_of_arrival(load_deliveries(spark, data_dir), "delivered_at")
     return [(f"delivery-{number}", rows) for number, rows in enumerate(deliveries, start=1)]

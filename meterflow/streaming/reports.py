@@ -8,7 +8,7 @@ from meterflow.functions.parsing import parse_time
 from meterflow.functions.text import is_filled
 from meterflow.operators.cleaning import usable_readings
 from meterflow.operators.dedup import keep_greatest
-from meterflow.operators.frames import none_null
+from meterflow.operators.frames import cached, none_null
 from meterflow.schema import KEY, PAYLOAD_TO_FLOW
 from meterflow.streaming.live_table import LiveTable
 
@@ -16,10 +16,12 @@ from meterflow.streaming.live_table import LiveTable
 class DailyTotals(LiveTable):
     """Readings and gallons per account and day, in which a correction replaces the earlier value.
 
-    The flow that currently counts is kept for every key. A batch is merged into these, and the
-    totals of its weeks are summed again, so a total may fall as well as rise.
+    The flow that currently counts is kept for every key. A batch is merged into the parts of
+    these that it touches, and the totals of its locations are summed again, so a total may fall as
+    well as rise.
     """
 
+    _LOCATION = ("account_id", "location_name")
     _RANKING = ("delivered_at", *PAYLOAD_TO_FLOW)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -31,31 +33,37 @@ class DailyTotals(LiveTable):
                endpoint_sn string, flow decimal(20,6)""",
             dated_by="flow_time",
             grain="week",
+            bucketed_by=self._LOCATION,
         )
         self._totals = self._table(
             "totals",
-            "account_id string, flow_date date, readings long, gallons double",
+            """account_id string, location_name string, flow_date date, readings long,
+               gallons decimal(30,6)""",
             dated_by="flow_date",
             grain="week",
+            bucketed_by=self._LOCATION,
         )
 
     def select(self, rows: DataFrame) -> DataFrame:
         return usable_readings(rows).select(*KEY, *self._RANKING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._flows.periods_of(batch)
-        self._flows.rewrite(
-            touched, lambda held: keep_greatest(held.unionByName(batch), KEY, self._RANKING)
+        self._flows.rewrite_around(
+            batch, lambda held: keep_greatest(held.unionByName(batch), KEY, self._RANKING)
         )
-        totals = (
-            self._flows.read(touched)
-            .groupBy("account_id", F.to_date("flow_time").alias("flow_date"))
-            .agg(F.count("*").alias("readings"), F.sum("flow").cast("double").alias("gallons"))
+        day = [*self._LOCATION, "flow_date"]
+        flows = self._flows.read_around(batch).withColumn("flow_date", F.to_date("flow_time"))
+        sums = flows.groupBy(day).agg(
+            F.count("*").alias("readings"), F.sum("flow").alias("gallons")
         )
-        self._totals.overwrite(totals, touched)
+        with cached(sums):
+            self._totals.rewrite_around(sums, lambda held: held.join(sums, day, "anti").union(sums))
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        per_account = self._totals.read().groupBy("account_id", "flow_date")
+        return per_account.agg(
+            F.sum("readings").alias("readings"), F.sum("gallons").cast("double").alias("gallons")
+        )
 
 
 class LeakAlerts(LiveTable):
@@ -73,6 +81,7 @@ class LeakAlerts(LiveTable):
                delay_hours double""",
             dated_by="leak_start",
             grain="week",
+            bucketed_by=["meter_id"],
         )
 
     def select(self, rows: DataFrame) -> DataFrame:
@@ -97,8 +106,7 @@ class LeakAlerts(LiveTable):
                 .withColumn("delay_hours", seconds_between("leak_start", "alerted_at") / HOUR)
             )
 
-        if weeks := self._alerts.periods_of(batch):
-            self._alerts.rewrite(weeks, earliest)
+        self._alerts.rewrite_around(batch, earliest)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

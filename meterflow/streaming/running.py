@@ -5,14 +5,23 @@ remembers what was done. None uses a watermark, so no row is ever too late, and
 memory: what a job must remember lies in dated tables, of which a batch opens only its own days.
 """
 
+import json
+import logging
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterflow.sources.folders import entries, read_note
+
+log = logging.getLogger(__name__)
+
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all input that has arrived since the checkpoint, and return."""
+    _report_vanished_files(SparkSession.active(), checkpoint)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -28,3 +37,15 @@ def drain_batches(
     After a stop the last batch comes again, so applying a batch twice must be harmless.
     """
     drain(stream.writeStream.foreachBatch(apply), checkpoint)
+
+
+def _report_vanished_files(spark: SparkSession, checkpoint: str) -> None:
+    """Log each file of a stopped batch that is gone, as Spark would pass over it in silence."""
+    begun, done = (set(entries(spark, f"{checkpoint}/{name}")) for name in ("offsets", "commits"))
+    for batch in filter(str.isdigit, begun - done):
+        offset = json.loads(read_note(spark, f"{checkpoint}/offsets/{batch}").splitlines()[-1])
+        if isinstance(offset, dict) and "logOffset" in offset:
+            taken = spark.read.json(f"{checkpoint}/sources/0", "path string, batchId long")
+            for file in taken.where(F.col("batchId") == offset["logOffset"]).toLocalIterator():
+                if not entries(spark, unquote(file.path)):
+                    log.error("%s vanished before it was loaded: deliver it again", file.path)

@@ -21,7 +21,8 @@ def parse(text: str, skip_spaces: bool = False) -> list[list[str]]:
 
 
 class Report:
-    def __init__(self, text: str) -> None:
+    def __init__(self, text: str, url: str | None = None) -> None:
+        self.url = url
         header, *self.records = parse(text) or [[]]
         self.header = [name.strip(" ").lower() for name in header]
         self.ragged = sum(len(record) != len(header) for record in self.records)
@@ -53,8 +54,8 @@ def follow_exports(data_dir: Path) -> dict[int, Report | str]:
             if poll["http_status"] != 200 or _field(poll, "state") is None:
                 return "failed"
             if _field(poll, "state") == "done":
-                text = texts.get(_field(poll, "reportUrl"))
-                return "no_file" if text is None else Report(text)
+                url = _field(poll, "reportUrl")
+                return Report(texts[url], url) if url in texts else "no_file"
         return "pending"
 
     return {request["export_id"]: follow(request) for request in table(data_dir, "export_requests")}

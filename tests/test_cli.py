@@ -4,6 +4,7 @@ from meterflow.cli import main
 from meterflow.sources import jdbc
 from meterflow.sources.readings_table import read_table
 from meterflow.sources.replay import deliver_reports
+from meterflow.streaming.reports import DailyTotals
 from tests.support import delivered, stored, values_of
 
 
@@ -36,7 +37,7 @@ def test_the_historian_feed_is_written(spark, site, awkward_dir):
 
 def test_a_live_table_is_brought_up_to_date(spark, site):
     main(["live", "daily-totals", "--source", f"{site}/inbox", "--out", f"{site}/live"])
-    assert values_of(spark.read.parquet(f"{site}/live/totals"), "gallons") == [1.0, 2.0]
+    assert values_of(DailyTotals(spark, f"{site}/live").read(), "gallons") == [1.0, 2.0]
 
 
 def test_publishing_takes_its_address_from_the_environment(spark, site, monkeypatch):

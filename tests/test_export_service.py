@@ -8,11 +8,18 @@ from urllib.parse import parse_qs
 import pytest
 
 from meterflow.operators.pull_windows import PullWindow
+from meterflow.plans.export import export_to_table
 from meterflow.plans.pull import pull_reports
+from meterflow.plans.site import Site
 from meterflow.schema import EXPORT_SCHEMA
+from meterflow.sources.dated_table import DatedTable
 from meterflow.sources.export_service import ExportClient, ExportError, read_range_export
-from meterflow.sources.report_csv import read_deliveries
-from tests.support import RAW_READING, data_files, rows_of
+from meterflow.sources.inbox import read_deliveries
+from meterflow.sources.live_exports import LiveExports
+from meterflow.sources.readings_table import read_table
+from meterflow.sources.recorded_exports import poll_state
+from meterflow.sources.staging import read_staged_positional
+from tests.support import RAW_READING, data_files, frame, interrupt, rows_of, values_of
 
 URL = "https://exports.invalid/range"
 ACCEPTED = (202, '{"statusUrl": "/status"}')
@@ -54,7 +61,7 @@ def one_reading_per_window(refused_start=None):
 
 def test_an_export_is_submitted_polled_and_read_by_header():
     requests = []
-    report = (200, 'meter_id , Flow,Extra\r\n"m\r\n1",2,x\r\n\r\n')
+    report = (200, 'meter_id , Flow,Extra\r\n"m\r\n1",2,x\r\n\r\nm2,3, \r\n')
     assert fetch([ACCEPTED, RUNNING, RUNNING, DONE, report], requests) == [["2", "m1"]]
     paths = [request.selector for request in requests]
     assert paths == ["/range", "/status", "/status", "/status", "/report"]
@@ -83,6 +90,64 @@ def test_every_failure_says_why(replies, reason):
         fetch(replies)
 
 
+def test_recorded_polls_are_read_as_the_live_client_reads_them(spark):
+    replies = [DONE[1], DONE[1] + ',{"x":1}', DONE[1] + "] <html>", DONE[1][:-1] + ',"p":1,"p":2}']
+    replies += [f"[{DONE[1]}]", f" {DONE[1]}\n", DONE[1] * 2, DONE[1].replace("state", "State")]
+
+    def live_state(reply):
+        try:
+            fetch([ACCEPTED, (200, reply), (200, "Flow,Meter_ID")])
+        except ExportError:
+            return None
+        return "done"
+
+    polls = frame(spark, "reply string, http_status int", [(reply, 200) for reply in replies])
+    recorded = dict(polls.select("reply", poll_state()).collect())
+    assert recorded == {reply: live_state(reply) for reply in replies}
+
+
+def test_one_call_goes_from_export_to_table_and_can_be_repeated(spark, tmp_path):
+    def record(note, **changes):
+        return ",".join([note, *(value or "" for value in {**RAW_READING, **changes}.values())])
+
+    header = ",".join(["Note", *RAW_READING])
+    reports = {
+        "2024-01-01": [header, record('"a,b"', current_leak_rate=""), record(" ", flow="9")],
+        "2024-01-02": [header, record("seen", location_name="Lab")],
+        "2024-01-03": [header, record("seen", location_name="Cut"), "cut,off"],
+    }
+
+    def transport(request):
+        if request.data:
+            start = parse_qs(request.data.decode())["Start_Date"][0]
+            reply = json.dumps({"statusUrl": f"/status/{start}"})
+            return 200 if start in reports else 429, io.BytesIO(reply.encode())
+        kind, start = request.full_url.split("/")[-2:]
+        status = json.dumps({"state": "done", "reportUrl": f"/report/{start}"})
+        return 200, io.BytesIO((status if kind == "status" else "\n".join(reports[start])).encode())
+
+    site, client = Site.under(str(tmp_path)), ExportClient(URL, transport=transport)
+    source = LiveExports(spark, client, datetime(2024, 3, 10, 2, 30))
+    with interrupt(DatedTable, "_publish"):
+        export_to_table(spark, source, WINDOWS[:1], site)
+    export_to_table(spark, source, WINDOWS[:4], site)
+
+    loaded = [("Hall", 1.5), ("Lab", 1.5)]
+    assert rows_of(read_table(spark, site.table), "location_name", "flow") == loaded
+    assert rows_of(spark.read.parquet(site.appended), "location_name", "delivered_at") == [
+        (name, source.pulled_at) for name, _ in loaded
+    ]
+    staged = read_staged_positional(spark, site.stage, "rolling-report.csv")
+    assert values_of(staged, "location_name") == ["Lab"]
+    cleaned = sorted(tmp_path.glob("reports/cleaned/*"))
+    assert [path.read_text().splitlines() for path in cleaned] == [
+        [header, record('"a,b"')],
+        reports["2024-01-02"],
+    ]
+    failed = spark.read.parquet(f"{site.quarantine}/exports")
+    assert rows_of(failed) == [(3, "ragged"), (4, "refused")]
+
+
 def test_waiting_ends_at_the_deadline():
     with pytest.raises(ExportError, match="^pending:"):
         fetch([ACCEPTED, RUNNING], deadline_seconds=0)

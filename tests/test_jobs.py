@@ -6,16 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from meterflow.operators.pull_windows import DAY, MONTH
-from meterflow.plans import refresh
+from meterflow.operators.pull_windows import DAY, MONTH, period_windows
+from meterflow.plans import backfill, refresh
 from meterflow.plans.backfill import run_backfill, serve_requests
 from meterflow.plans.ingest import split_usable
 from meterflow.plans.site import Site
-from meterflow.sources import folders
+from meterflow.sources import staging
 from meterflow.sources.dated_table import DatedTable
 from meterflow.sources.readings_table import create_table, read_table
 from meterflow.sources.replay import deliver_reports
-from meterflow.sources.report_csv import read_monthly_reports, read_report_csv
+from meterflow.sources.report_csv import read_by_position, read_monthly_reports, read_report_csv
 from meterflow.sources.staging import read_staged_positional
 from tests.support import data_files, delivered, frame, interrupt, rows_of, stored, values_of
 
@@ -58,7 +58,7 @@ def test_a_refresh_leaves_a_report_a_stage_a_quarantine_and_two_tables(spark, si
 
 
 @pytest.mark.parametrize(
-    "stop", [(folders, "write_note"), (refresh, "ingest_new_files"), (DatedTable, "_apply")]
+    "stop", [(staging, "_stage"), (refresh, "ingest_new_files"), (DatedTable, "_publish")]
 )
 def test_a_stopped_refresh_is_repeated_without_lost_or_doubled_rows(spark, site, stop):
     with interrupt(*stop):
@@ -82,8 +82,19 @@ def test_a_weekly_backfill_leaves_only_its_last_window_in_the_rolling_report(spa
     assert values_of(read_table(spark, site.table), "flow") == [0, 1, 2]
 
 
+def test_each_weekly_pull_replaces_the_rolling_report(spark, reports, tmp_path, monkeypatch):
+    seen, write = [], backfill.write_rolling_report
+
+    def write_and_look(report, folder):
+        seen.append(values_of(read_by_position(spark, write(report, folder)), "flow"))
+
+    monkeypatch.setattr(backfill, "write_rolling_report", write_and_look)
+    backfill.roll_report(reports, period_windows(spark, date(2024, 1, 1), 60, DAY), str(tmp_path))
+    assert seen == [[], ["2", "six"], *[[]] * 7]
+
+
 def test_a_monthly_backfill_leaves_a_report_for_every_window(spark, site, reports):
-    with interrupt(DatedTable, "_apply"):
+    with interrupt(DatedTable, "_publish"):
         run_backfill(reports, site, date(2024, 1, 1), 2, MONTH, in_parallel=True)
     run_backfill(reports, site, date(2024, 1, 1), 2, MONTH, in_parallel=True)
     archive = f"{site.reports}/monthly"

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.catalog import all_queries
+from meterflow.models.outages import estimate_long_gaps
 from meterflow.operators.dedup import keep_greatest
 from meterflow.operators.merge import merge_upsert
-from meterflow.operators.series import add_row_index, runs, with_previous
+from meterflow.operators.series import add_rank, add_row_index, runs, with_previous
 from meterflow.operators.skew import lookup
-from tests.support import final_plan, settings
+from tests.support import at, final_plan, frame, settings, stored
 
 QUERIES = all_queries()
 ROWS = 240_000
@@ -48,6 +49,11 @@ def plan_of(spark, data_root, name) -> str:
     return final_plan(QUERIES[name](spark, str(data_root / "sf0.001")))
 
 
+def first_plan(spark, data_dir, name) -> str:
+    """The plan with which a query starts, found without running it."""
+    return QUERIES[name](spark, str(data_dir))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_load_shuffles_reports_and_table_once_each(spark, data_root):
     assert plan_of(spark, data_root, "loaded_table").count("Exchange") == 2
 
@@ -56,6 +62,54 @@ def test_cleaning_and_typing_do_not_shuffle(spark, data_root):
     assert "Exchange" not in plan_of(spark, data_root, "typed_readings")
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("loaded_table", 2),
+        ("typed_readings", 0),
+        ("merge_change_feed", 2),
+        ("reading_revision_history", 2),
+    ],
+)
+def test_the_shuffles_are_few_at_every_size(spark, data_root, scale, name, shuffles):
+    assert first_plan(spark, data_root / scale, name).count("Exchange") == shuffles
+
+
+def test_the_span_of_the_windows_reaches_the_scan(spark, data_root):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = first_plan(spark, data_root / "sf0.001", "assign_windows")
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(flow_time.*LessThan\(flow_time", plan)
+
+
+@pytest.mark.parametrize("name", ["fetch_range_exports", "normalize_csv_quotes"])
+def test_texts_that_were_cut_for_a_side_output_are_not_cut_again(spark, data_root, name):
+    assert "csv_text" not in first_plan(spark, data_root / "sf0.001", name)
+
+
+def test_any_number_of_hot_keys_is_split(spark):
+    target = spark.range(3000 * 20).selectExpr("id % 3000 AS key", "id AS value")
+    source = spark.range(3001).selectExpr("id AS key", "-1L AS value")
+    merged = merge_upsert(target, source, ["key"], hot_rows=10)
+    placed = merged.select("key", "value", F.spark_partition_id().alias("task")).toPandas()
+    assert (len(placed), set(placed.value)) == (60_001, {-1})
+    assert placed[placed.key < 3000].groupby("key").task.nunique().min() > 1
+
+
+def test_tied_scores_are_ranked_by_many_tasks(spark):
+    tied = spark.range(ROWS).selectExpr("0.0 AS score", "id")
+    ranked = add_rank(tied, [F.desc("score"), "id"], "rank")
+    assert largest_share(ranked) < 0.15
+    assert ranked.where("rank = id + 1").count() == ROWS
+
+
+def test_a_gap_of_fifty_years_is_estimated_by_many_tasks(spark):
+    readings = stored(spark, {"flow_time": "1974-01-01"}, {"flow_time": "2024-01-01"})
+    estimates = estimate_long_gaps(readings, frame(spark, "meter_id string, dials int", []))
+    assert largest_share(estimates) < 0.15
+    assert estimates.count() == (at("2024-01-01") - at("1974-01-01")).days * 96 - 1
+
+
 def test_ranges_and_columns_reach_the_scan(spark, data_root):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(spark, data_root, "select_export_columns")

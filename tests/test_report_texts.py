@@ -1,22 +1,23 @@
 """The queries over whole CSV texts, against plain Python."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
+import pytest
 
 from meterflow.plans.ingest import ingest_report_files
-from meterflow.plans.queries import report_file_ingest
+from meterflow.plans.queries import export_to_table, report_file_ingest
 from meterflow.plans.site import Site
 from meterflow.schema import DELIVERY_SCHEMA, EXPORT_COLUMNS, EXPORT_SCHEMA
 from meterflow.sources import queries, report_texts
 from meterflow.sources.readings_table import read_table
 from meterflow.statements import statement
+from meterflow.streaming.queries import report_inbox_stream
 from tests.plain_reports import Report, follow_exports, parse, table
 from tests.support import (
     RAW_READING,
     arrow_table,
     assert_matches_sql,
     assert_rows,
+    at,
     frame,
     rows_of,
     values_of,
@@ -54,15 +55,20 @@ def test_staged_records_by_position(spark, data_dir):
     assert_rows(queries.stage_and_read_by_position(spark, str(data_dir)), expected)
 
 
-def test_ingesting_files_equals_loading_their_complete_records(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("job", [report_file_ingest, report_inbox_stream, export_to_table])
+def test_ingesting_files_equals_loading_their_complete_records(spark, data_dir, tmp_path, job):
+    files = table(data_dir, "report_files")
+    if job is export_to_table:
+        exported = {r.url for r in follow_exports(data_dir).values() if isinstance(r, Report)}
+        files = [file for file in files if file["report_url"] in exported]
     records = [
         (file["file_id"], file["received_at"], *reading)
-        for file in table(data_dir, "report_files")
+        for file in files
         for reading in Report(file["csv_text"]).readings(complete_only=True)
     ]
     pq.write_table(arrow_table(DELIVERY_SCHEMA, records), tmp_path / "report_rows.parquet")
     (tmp_path / "stored_readings.parquet").symlink_to(data_dir / "stored_readings.parquet")
-    ingested = report_file_ingest(spark, str(data_dir))
+    ingested = job(spark, str(data_dir))
     assert_matches_sql(ingested, tmp_path, statement("loaded_table"))
 
 
@@ -79,24 +85,24 @@ def test_recorded_exports_give_their_records_or_a_reason(spark, data_dir):
     assert_rows(queries.export_failures(spark, str(data_dir)), failures)
 
 
-def test_a_long_report_is_written_in_order_by_several_tasks(spark, tmp_path):
+def test_a_long_report_is_written_in_order_as_one_file(spark, tmp_path):
     text = "".join(f'"{number}", "a,b"\n' for number in range(5_500))
     files = frame(spark, "file_id long, csv_text string", [(1, text), (2, "x\ny"), (3, "")])
     report_texts.write_lines(report_texts.normalize_csv_quotes(files), str(tmp_path))
-    parts = sorted((tmp_path / "file_id=1").glob("part-*"))
-    assert len(parts) > 1
-    assert "".join(map(Path.read_text, parts)) == "".join(f"{n},a\\,b\n" for n in range(5_500))
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {
+        "1.csv": "".join(f"{n},a\\,b\n" for n in range(5_500)),
+        "2.csv": "x\ny\n",
+    }
 
 
 def test_a_malformed_download_is_abandoned_whole_and_listed(spark, tmp_path):
     header, record = ",".join(EXPORT_COLUMNS), ",".join(v or "" for v in RAW_READING.values())
-    downloads = tmp_path / "downloads"
-    downloads.mkdir()
-    (downloads / "sound.csv").write_text(f"{header}\n{record}\n")
     # A download that was cut off, made up for the test.
-    (downloads / "cut +1.csv").write_text(f"{header}\n{record.replace('Hall', 'Lab')}\n007,1\n")
+    cut = f"{header}\n{record.replace('Hall', 'Lab')}\n007,1\n"
+    downloads = [("sound.csv", f"{header}\n{record}\n"), ("cut +1.csv", cut)]
+    schema = "file_name string, csv_text string, received_at timestamp_ntz"
     site = Site.under(str(tmp_path))
-    ingest_report_files(report_texts.read_report_texts(spark, str(downloads)), site)
+    ingest_report_files(frame(spark, schema, [(*d, at("2024-02-01")) for d in downloads]), site)
     assert values_of(read_table(spark, site.table), "location_name") == ["Hall"]
     abandoned = spark.read.parquet(f"{site.quarantine}/files")
     assert rows_of(abandoned, "file_name", "verdict") == [("cut +1.csv", "ragged")]

@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterflow.operators.ranges import HISTORY_START
-from meterflow.schema import MESSAGE_SCHEMA, READING_COLUMNS
+from meterflow.schema import DELIVERY_SCHEMA, MESSAGE_SCHEMA, READING_COLUMNS
 from meterflow.sources.datasets import load
 from meterflow.sources.dated_table import DatedTable
 from meterflow.sources.file_streams import stream_messages
 from meterflow.sources.readings_table import create_table, read_table
 from meterflow.sources.replay import deliver_reports
+from meterflow.sources.report_csv import stream_reports
 from meterflow.sources.staging import stage_report
 from meterflow.statements import statement
 from meterflow.streaming.loaders import ingest_new_files, stream_upsert
@@ -70,7 +71,7 @@ def test_the_newest_messages_first_with_a_stop_in_between(spark, awkward_dir, tm
     messages.where(is_recent).write.parquet(inbox)
     live.update(stream_messages(spark, inbox))
     messages.where(~is_recent).write.parquet(inbox, mode="append")
-    with interrupt(DatedTable, "_apply"):
+    with interrupt(DatedTable, "_publish"):
         live.update(stream_messages(spark, inbox))
     live.update(stream_messages(spark, inbox))
     assert_matches_sql(live.read(), awkward_dir, statement(name))
@@ -90,7 +91,7 @@ def test_a_very_late_read_extends_a_long_session_and_leaves_the_days_between_alo
     take(1, ("leak", start - step))
     assert rows_of(live.read(), "meter_id", "read_count") == [("leak", 722), ("other", 1)]
     rewritten = before ^ data_files(tmp_path / "sessions")
-    assert {part.parent.name for part in rewritten} == {"period=2024-01-06"}
+    assert {part.parent.name for part in rewritten} == {"part=2024-01-06_0_b"}
 
 
 def test_upserted_corrections_outlast_whatever_arrives_later(spark, awkward_dir, tmp_path):
@@ -99,7 +100,7 @@ def test_upserted_corrections_outlast_whatever_arrives_later(spark, awkward_dir,
     batches = shuffled_batches(spark, awkward_dir, "report_rows")
     for number, batch in enumerate([*batches, batches[0]]):
         deliver_reports(batch, inbox, str(number))
-        stream_upsert(spark, inbox, table, progress, HISTORY_START)
+        stream_upsert(spark, inbox, table, progress, HISTORY_START, drop_line_breaks=False)
     assert_matches_sql(read_table(spark, table), awkward_dir, statement("scheduled_refresh_stream"))
 
     before = data_files(table)
@@ -116,6 +117,26 @@ def test_the_file_loader_appends_each_staged_file_once(spark, tmp_path):
         assert values_of(spark.read.parquet(sink), "flow") == loaded
 
 
+def test_a_report_that_is_replaced_before_its_turn_is_still_loaded(spark, tmp_path):
+    stage, sink, progress = (str(tmp_path / name) for name in ("stage", "sink", "progress"))
+    for flow in "12":
+        stage_report(delivered(spark, {"flow": flow}).select(*READING_COLUMNS), stage, "report.csv")
+    ingest_new_files(spark, stage, sink, progress)
+    assert values_of(spark.read.parquet(sink), "flow") == ["1", "2"]
+
+
+def test_a_file_that_vanishes_from_a_stopped_batch_is_reported(spark, tmp_path, caplog):
+    inbox, live = str(tmp_path / "inbox"), DailyTotals(spark, str(tmp_path / "live"))
+    deliver_reports(delivered(spark, {}), inbox, "first")
+    with interrupt(DailyTotals, "apply"):
+        live.update(stream_reports(spark, inbox, DELIVERY_SCHEMA))
+    (replaced,) = data_files(inbox)
+    deliver_reports(delivered(spark, {"flow": "2"}), inbox, "first")
+    live.update(stream_reports(spark, inbox, DELIVERY_SCHEMA))
+    assert f"{replaced.name} vanished" in caplog.text
+    assert values_of(live.read(), "gallons") == [2.0]
+
+
 def test_a_file_with_another_header_fails_the_stream_instead_of_being_mislabelled(spark, tmp_path):
     stage, sink, progress = (str(tmp_path / name) for name in ("stage", "sink", "progress"))
     stage_report(delivered(spark, {}).select(*reversed(READING_COLUMNS)), stage, "reversed")
