@@ -235,7 +235,7 @@ def _loose_density(container: _Element, body: _Element) -> float:
 
 
 def _article_parts(heart: _Element, threshold: float) -> list[_Element]:
-    """The whole article that the heart belongs to, and siblings like it that reach the threshold."""
+    """The whole article around the heart, and siblings like it that reach the threshold."""
     # A sum is largest just above a child that holds nearly all of the text in few tags.
     while not _own_chars(heart) and not any(child.tag in _PARAGRAPHS for child in heart.children()):
         inner = max(heart.children(), key=lambda child: child.density, default=None)

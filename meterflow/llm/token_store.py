@@ -18,15 +18,12 @@ repeated task writes the same bytes, so lost executors do no harm.
 import json
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +33,7 @@ from meterflow.llm.batches import PerWorker, id_and_text, offsets_of, pack, slic
 from meterflow.llm.tokenizing import DocumentEncoder, shared_encoder
 from meterflow.operators.frames import spread, task_count
 from meterflow.sources.folders import entries, qualified, read_note, write_note
+from meterflow.sources.named_files import exists, reading, writing
 
 DOCUMENTS_PER_SHARD = 100_000
 
@@ -67,9 +65,9 @@ class TokenStore:
         digest = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), _SEED)
         fingerprint = np.array([digest], np.uint64).view(np.int64)
         index = _index_file(self.path, int(fingerprint[0]) % self.buckets)
-        if not _exists(index):
+        if not exists(index):
             return None
-        with _reading(index) as file:
+        with reading(index) as file:
             n_keys = int(_read(file, "<i8", 0, 1)[0])
             group = perfect_hash.groups_of(fingerprint, n_keys)[0]
             pilot = _read(file, perfect_hash.PILOT, group, 1, after=_HEADER_BYTES)
@@ -77,7 +75,7 @@ class TokenStore:
             slot = _read(file, _SLOT, number, 1, after=_slots_start(n_keys))[0]
         if slot["fingerprint"] != fingerprint[0]:
             return None
-        with _reading(_shard_file(self.path, slot["shard"])) as file:
+        with reading(_shard_file(self.path, slot["shard"])) as file:
             return _read(file, self.id_type, slot["offset"], slot["n_tokens"])
 
     def fetch(self, keys: DataFrame) -> DataFrame:
@@ -147,7 +145,7 @@ def _write_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
         written, last_key = 0, None
-        with _writing(_shard_file(path, shard)) as file:
+        with writing(_shard_file(path, shard)) as file:
             for part in slices(batches):
                 keys = part["doc_id"].to_numpy()
                 is_new = np.concatenate([[keys[0] != last_key], keys[1:] != keys[:-1]])
@@ -170,7 +168,7 @@ def _write_index(places: DataFrame, path: str, buckets: int) -> None:
         slots = np.empty(len(keys), _SLOT)
         for field in _SLOT.names:
             slots[field][numbers] = bucket[field].to_numpy()
-        with _writing(_index_file(path, bucket["bucket"][0].as_py())) as file:
+        with writing(_index_file(path, bucket["bucket"][0].as_py())) as file:
             file.write(len(keys).to_bytes(_HEADER_BYTES, "little"))
             file.write(pilots.tobytes() + slots.tobytes())
         return bucket.select(["bucket"])[:1]
@@ -184,8 +182,8 @@ def _locate(wanted: pa.Table, path: str) -> pa.Table:
     index = _index_file(path, wanted["bucket"][0].as_py())
     fingerprints = wanted["fingerprint"].to_numpy()
     slots, is_stored = np.zeros(len(wanted), _SLOT), np.zeros(len(wanted), bool)
-    if _exists(index):
-        with _reading(index) as file:
+    if exists(index):
+        with reading(index) as file:
             n_keys = int(_read(file, "<i8", 0, 1)[0])
             n_pilots = perfect_hash.pilot_count(n_keys)
             pilots = _read(file, perfect_hash.PILOT, 0, n_pilots, after=_HEADER_BYTES)
@@ -201,7 +199,7 @@ def _read_stretch(places: pa.Table, path: str, id_type: str, starts: list[int])
     shard = places["shard"][0].as_py()
     offsets, lengths = places["offset"].to_numpy(), places["n_tokens"].to_numpy()
     first = offsets.min()
-    with _reading(_shard_file(path, shard)) as file:
+    with reading(_shard_file(path, shard)) as file:
         stretch = _read(file, id_type, first, (offsets + lengths).max() - first)
     parts = [stretch[at : at + n] for at, n in zip(offsets - first, lengths, strict=True)]
     return pa.table(
@@ -239,31 +237,3 @@ def _read(
     width = np.dtype(dtype).itemsize
     data = file.read_at(int(count) * width, after + int(first) * width)
     return np.frombuffer(data, dtype, int(count))
-
-
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    """The pyarrow file system and path for a URI as Hadoop spells it."""
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri({"file": rest, "s3a": f"s3:{rest}"}.get(scheme, uri))
-
-
-def _exists(uri: str) -> bool:
-    file_system, path = _resolve(uri)
-    return file_system.get_file_info(path).type != FileType.NotFound
-
-
-def _reading(uri: str) -> pa.NativeFile:
-    file_system, path = _resolve(uri)
-    return file_system.open_input_file(path)
-
-
-@contextmanager
-def _writing(uri: str) -> Iterator[pa.NativeFile]:
-    """A file that takes its name only when it is whole."""
-    file_system, path = _resolve(uri)
-    folder = path.rpartition("/")[0]
-    file_system.create_dir(folder)
-    draft = f"{folder}/_draft-{uuid4().hex}"
-    with file_system.open_output_stream(draft) as file:
-        yield file
-    file_system.move(draft, path)

@@ -94,7 +94,8 @@ def test_junk_goes_and_prose_stays_under_any_label(spark):
 
 def test_without_a_reference_the_base_rules_decide(spark):
     judged = judge_documents(documents(spark, [prose(1, 60), "short"]))
-    assert rows_of(judged, "doc_id", "kept", "class_distance") == [(0, True, None), (1, False, None)]
+    expected = [(0, True, None), (1, False, None)]
+    assert rows_of(judged, "doc_id", "kept", "class_distance") == expected
 
 
 def test_no_documents_give_no_rows(spark):

@@ -61,8 +61,8 @@ def test_no_rows_give_no_shards(spark, tmp_path):
 
 
 def test_the_query_returns_every_document_from_its_shard(spark, sample_dir):
-    table = fill_table(range(64))
-    assert rows_of(queries.sharded_documents(spark, str(sample_dir)), "doc_id", "text", "shard") == [
+    table, sharded = fill_table(range(64)), queries.sharded_documents(spark, str(sample_dir))
+    assert rows_of(sharded, "doc_id", "text", "shard") == [
         (key, text, table[plain_slot(key)])
         for key, text in sorted(table_rows(sample_dir, "documents", "doc_id", "text"))
     ]

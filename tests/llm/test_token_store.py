@@ -53,7 +53,7 @@ def test_one_document_is_found_by_its_key(spark, folder):
 
 
 def test_a_table_of_keys_is_fetched(spark, folder):
-    keys = frame(spark, "doc_id int", [(7,), (7,), (None,), (-5,), *((n,) for n in range(999, 1099))])
+    keys = frame(spark, "doc_id int", [(key,) for key in (7, 7, None, -5, *range(999, 1099))])
     fetched = TokenStore.open(spark, str(folder)).fetch(keys)
     assert rows_of(fetched, "doc_id", "start", "ids") == [
         (-5, 1, as_bytes(plain_ids(NAME, " ", 2))),
