@@ -193,6 +193,7 @@ class Inbox:
         Those are the batches with a file whose days overlap the range, or with a file that has no
         valid time at all and came late enough to be meant for it.
         """
+        start, end = (F.lit(str(day)).cast("date") for day in (start, end))
         overlaps = (F.col("first_day") < end) & (F.col("last_day") >= start)
         undated = F.col("first_day").isNull() & (F.col("last_delivered") >= start)
         extras = F.array_distinct(F.flatten(F.collect_set("extras")))
