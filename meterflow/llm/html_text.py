@@ -6,12 +6,11 @@ article, and the least density on the path from it to the body is the threshold
 Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
 
 Density cannot tell a long reader comment or notice from an article. Elements that say what they
-are, by tag, role or class, are therefore left out before it is measured.
+are, by tag, role, class or shape, are therefore left out before it is measured.
 """
 
 import math
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -52,7 +51,11 @@ _FURNITURE = re.compile(
     r"|subscribe|signup|login|search|ad|advert|advertisement|advertising|sponsor|sponsored|promo"
     r"|comment|commentlist|reply|replies|discussion|copyright)s?(?![a-z])"
 )
+# Names that mention furniture without being it, such as `has-sidebar` or `entry-header`.
+_MENTION = re.compile(r"\b(has|with|no|category|tag)[-_]\S+|(post|entry|article|story)[-_ ]+header")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_THREAD_TRIM = _HEADINGS | {"form"}
+_LABEL_CHARS = 50
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -65,6 +68,7 @@ class _Element:
     in_article: bool = False
     holds_title: bool = False
     is_dropped: bool = False
+    blocks: int = 0
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
@@ -75,6 +79,9 @@ class _Element:
     def children(self) -> Iterator[Self]:
         return (part for part in self.content if not isinstance(part, str) and not part.is_dropped)
 
+    def is_mostly_links(self) -> bool:
+        return 2 * self.link_chars > self.chars
+
     def path_to_body(self) -> Iterator[Self]:
         element = self
         while element:
@@ -101,7 +108,7 @@ class _TreeBuilder(HTMLParser):
             if ended > barrier:
                 self.handle_endtag(self._open[ended].tag)
         parent = self._open[-1]
-        in_article = parent.in_article or parent.tag in ("article", "main")
+        in_article = parent.in_article or tag in ("article", "main")
         element = _Element(tag, parent, dict(attrs), in_article=in_article)
         parent.content.append(element)
         self.elements.append(element)
@@ -165,7 +172,7 @@ def main_text(html: str) -> str:
 
     def is_link_list(element: _Element) -> bool:
         is_group = element.tag in _CONTAINERS - {"td"} or element.tag in ("ul", "ol", "table")
-        return is_group and element.density < threshold and 2 * element.link_chars > element.chars
+        return is_group and element.density < threshold and element.is_mostly_links()
 
     parts = _article_parts(heart, threshold)
     return "\n\n".join(block for part in parts for block in _blocks(part, is_link_list))
@@ -176,18 +183,21 @@ def _own_chars(element: _Element) -> int:
 
 
 def _count(elements: list[_Element]) -> None:
-    """Count the characters, tags and links below each element, from the leaves up."""
+    """Count the characters, tags, links and blocks of text in each element, from the leaves up."""
     for element in reversed(elements):
         element.chars = _own_chars(element)
-        element.tags = element.link_chars = element.link_tags = 0
+        element.blocks = element.tags = element.link_chars = element.link_tags = 0
         element.holds_title = element.tag in ("h1", "main")
         for child in element.children():
             if child.tag not in _UNSEEN:
+                element.blocks += child.blocks
                 element.chars += child.chars
                 element.tags += child.tags + 1
                 element.link_chars += child.link_chars
                 element.link_tags += child.link_tags + (child.tag == "a")
                 element.holds_title |= child.holds_title
+        if element.tag in _BLOCKS and element.chars:
+            element.blocks = max(element.blocks, 1)
         if element.tag == "a" and "href" in element.attributes:
             element.link_chars = element.chars
 
@@ -197,25 +207,40 @@ def _is_furniture(element: _Element, body: _Element) -> bool:
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
     if element.tag in _UNSEEN or is_hidden:
         return True
-    if element.holds_title and element.in_article:
+    if element.parent.tag in ("pre", "code") or (element.holds_title and element.in_article):
         return False
     if element.parent.tag == "header" or element.tag in _FRAMES:
         return True
     # A wrapper around most of the page may be a form, or be named after the sidebar beside it.
-    if element.holds_title and 2 * element.chars > body.chars:
+    if (element.holds_title or element.tag == "form") and 2 * element.chars > body.chars:
         return False
     # The id of a heading is its own words.
     labels = ("class", "role") if element.tag in _HEADINGS else ("class", "id", "role")
     names = " ".join(attributes.get(label) or "" for label in labels) if attributes else ""
-    return element.tag == "form" or bool(_FURNITURE.search(_CAMEL_HUMP.sub(" ", names).lower()))
+    is_named = names and _FURNITURE.search(_MENTION.sub("", _CAMEL_HUMP.sub(" ", names).lower()))
+    return element.tag == "form" or bool(is_named) or _is_thread(element)
+
+
+def _is_thread(element: _Element) -> bool:
+    """Whether the element is made of posts, each a short label such as a name and then a text."""
+
+    def is_post(post: _Element) -> bool:
+        label, *text = [part for part in post.children() if part.chars] or [post]
+        is_label = label.chars <= _LABEL_CHARS and (label.tag not in _PARAGRAPHS or label.link_tags)
+        return post.tag in ("div", "li", "article") and is_label and any(p.blocks for p in text)
+
+    if element.blocks < 2 or element.holds_title:
+        return False
+    posts = [part for part in element.children() if part.chars and part.tag not in _THREAD_TRIM]
+    return len(posts) > 1 and all(map(is_post, posts))
 
 
 def _is_titled_article(element: _Element) -> bool:
     """Whether the page's title heads this container's text, so that the heart must lie in it."""
     if element.tag not in _CONTAINERS or not element.holds_title:
         return False
-    tags = Counter(child.tag for child in element.children())
-    return element.tag == "article" or (tags["h1"] > 0 and tags["p"] > 1)
+    has_text = element.chars - element.link_chars > 4 * _LABEL_CHARS
+    return element.tag == "article" or (has_text and "h1" in (c.tag for c in element.children()))
 
 
 def _composite_density(element: _Element, body: _Element) -> float:
@@ -241,30 +266,37 @@ def _article_parts(heart: _Element, threshold: float) -> list[_Element]:
         inner = max(heart.children(), key=lambda child: child.density, default=None)
         if not inner or inner.tag not in _CONTAINERS or inner.density < threshold:
             break
+        # A child of one block is a paragraph, unless it stands beside the page's menus.
+        is_page = not heart.parent or any(child.is_mostly_links() for child in heart.children())
+        if inner.blocks == 1 and not is_page:
+            break
         heart = inner
     article = next((above for above in heart.path_to_body() if above.tag == "article"), heart)
     while article.tag != "article" and article.parent and _continues(article.parent, article):
         article = article.parent
     if not article.parent or article.tag == "article":
         return [article]
-    kind = (article.tag, article.attributes.get("class"))
-    is_series = article.tag == "section" or kind[1]
+    is_series = article.tag == "section" or article.attributes.get("class")
     return [
         sibling
         for sibling in article.parent.children()
         if sibling is article
-        or (is_series and (sibling.tag, sibling.attributes.get("class")) == kind)
-        and sibling.density >= threshold
+        or (is_series and _kind(sibling) == _kind(article) and sibling.density >= threshold)
     ]
 
 
+def _kind(element: _Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
+
+
 def _continues(parent: _Element, part: _Element) -> bool:
     """Whether the parent adds nothing to this part of an article, or its title or its lead."""
     if parent.chars == part.chars:
         return True
-    beside = Counter(child.tag for child in parent.children() if child.chars)
-    has_lead = parent.parent is not None and any(beside[tag] for tag in _PARAGRAPHS)
-    return not part.holds_title and (parent.tag == "main" or beside["h1"] > 0 or has_lead)
+    beside = [child for child in parent.children() if child.chars and not child.is_mostly_links()]
+    has_title = any(child.tag == "h1" for child in beside)
+    has_lead = parent.parent and any(c.tag in _PARAGRAPHS or c.holds_title for c in beside)
+    return not part.holds_title and bool(parent.tag == "main" or has_title or has_lead)
 
 
 def _blocks(root: _Element, is_skipped: Callable[[_Element], bool]) -> Iterator[str]:

@@ -29,6 +29,15 @@ LAYOUTS = {
     "named": f'<div class="cookieNotice">{prose(7, 300)}</div><div class="page has-sidebar">'
     f'<div class="post">{STORY}</div><div id="comments">{TALK}</div></div>',
     "long unnamed comments": f"{LINKS}<article>{STORY}</article><div>{TALK}</div>",
+    "comments inside": f"{LINKS}<div>{TITLE}<div>{FIRST}{SECOND}</div>"
+    f"<div><h3>4 answers</h3>{TALK}</div></div>",
+    "divisions for paragraphs": f"<div>{LINKS}</div><div>"
+    + "".join(f"<div>{block}</div>" for block in BLOCKS)
+    + "</div><div>Imprint</div>",
+    "lesser title": f"<div><h1>Site</h1><p>Our motto</p>{LINKS}</div>"
+    f"<div>{STORY.replace('h1', 'h2')}</div><div>{TALK}</div>",
+    "blog theme": f'{LINKS}<div class="post tag-ads"><div class="entry-header">{TITLE}</div>'
+    f'<div class="entry-content">{FIRST}{SECOND}</div></div><div id="comments">{TALK}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
     "form around all": f"<form>{LINKS}<div>{STORY}</div></form><form>Your name <input></form>",
     "sections": f"{LINKS}<div>{TITLE}<section>{FIRST}</section><section>{SECOND}</section></div>",
