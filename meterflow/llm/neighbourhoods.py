@@ -76,8 +76,8 @@ def neighbourhoods(
 ) -> DataFrame:
     """Place the `distinct` documents (profiles with `n_copies`) in regions.
 
-    Returns `region`, `doc_id`, `size`, `is_left` and `is_right`. Any two documents whose similarity
-    reaches `percent` share a region in which the smaller is left and the larger is right.
+    Returns `region`, `doc_id`, `size`, `reach`, `is_left` and `is_right`. Any two documents that
+    share `percent` of their union meet in a region where the smaller is left and the larger right.
     """
     postings = F.sum((F.col("n_shingles") - F.col("n_common")) * F.col("n_copies"))
     buckets = math.ceil((distinct.agg(postings).first()[0] or 0) / _POSTINGS_PER_BUCKET)
@@ -100,12 +100,19 @@ def neighbourhoods(
         "size",
         "reach",
         F.expr(f"below = 0 AND {100 + percent} * reach >= {2 * percent} * size").alias("is_left"),
+        F.lit(True).alias("is_right"),
     )
+    return viable_members(members, percent)
+
+
+def viable_members(members: DataFrame, percent: int) -> DataFrame:
+    """Drop lone members, and right ones that reach too little for even the smallest left one."""
     smallest = F.min(F.when(F.col("is_left"), F.col("size"))).alias("smallest")
     regions = members.groupBy("region").agg(smallest, F.count("*").alias("members"))
-    paired = lookup(members, regions.where("members > 1"), ["region"], "inner")
-    viable = f"size >= smallest AND {100 + percent} * reach >= {percent} * (size + smallest)"
-    return paired.where(viable).selectExpr("region", "doc_id", "size", "is_left", "true is_right")
+    paired = lookup(members, regions.where("members > 1 AND smallest > 0"), ["region"], "inner")
+    reaches = f"size >= smallest AND {100 + percent} * reach >= {percent} * (size + smallest)"
+    narrowed = paired.withColumn("is_right", F.expr(f"is_right AND {reaches}"))
+    return narrowed.where("is_left OR is_right").select(members.columns)
 
 
 def _shared_families(texts: DataFrame, width: int, common: np.ndarray, buckets: int) -> DataFrame:

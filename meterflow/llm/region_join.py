@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.neighbourhoods import viable_members
 from meterflow.llm.voronoi import LINKS, PIVOTS, Linking, ShingleSets, divide, join_region
 from meterflow.operators.frames import spread
 from meterflow.operators.skew import lookup
@@ -19,7 +20,7 @@ from meterflow.sources.folders import Scratch
 
 BLOCK_DOCUMENTS = 512
 
-_MEMBER = ("region", "doc_id", "size", "is_left", "is_right")
+_MEMBER = ("region", "doc_id", "size", "reach", "is_left", "is_right")
 # A document weighs one, and one more for each so many shingles.
 _SHINGLES_PER_WEIGHT = 2_048
 
@@ -29,8 +30,8 @@ def join_regions(
 ) -> DataFrame:
     """The links (`doc_id`, `other_id`) within regions. One link may come more than once.
 
-    `members` has `region`, `doc_id`, `size`, `is_left` and `is_right`; `sets` has each `doc_id`'s
-    packed `shingles`. Both are read several times.
+    `members` comes from `neighbourhoods`, and `sets` has each `doc_id`'s packed `shingles`. Both
+    are read several times.
     """
     scratch = Scratch(members.sparkSession, "regions")
     finished, pivot_links = [], []
@@ -42,6 +43,8 @@ def join_regions(
             finished.append(members)
             break
         cells = scratch.save(_divide_regions(members.where(is_large), sets, linking))
+        pivot_links.append(cells.where("pivot != doc_id").select("doc_id", "pivot"))
+        cells = scratch.save(viable_members(cells, linking.percent))
         children = scratch.save(_measure(cells, ["region", "parent"], block_documents))
         work = children.groupBy(F.col("parent").alias("region")).agg(F.sum("pairs").alias("after"))
         outcomes = regions.where(is_large).join(work, "region", "left")
@@ -49,7 +52,6 @@ def join_regions(
         halved = scratch.save(halved.withColumn("is_halved", F.lit(True)))
         undivided = lookup(members, halved, ["region"]).where("is_halved IS NULL")
         finished.append(undivided.drop("is_halved"))
-        pivot_links.append(cells.where("pivot != doc_id").select("doc_id", "pivot"))
         kept = children.join(halved.select(F.col("region").alias("parent")), "parent")
         members, regions = cells, scratch.save(kept.drop("parent"))
 
@@ -93,25 +95,28 @@ def _divide_regions(members: DataFrame, sets: DataFrame, linking: Linking) -> Da
         lefts, rights = divide(distances, is_linked, *sides, linking)
         rows, cells = np.nonzero(lefts | rights)
         pivots = pa.array(cells % n_pivots, mask=~is_linked[rows, cells % n_pivots])
-        placed = {name: block[name].take(rows) for name in ("region", "doc_id", "size")}
+        carried = {"parent": "region", "doc_id": "doc_id", "size": "size", "reach": "reach"}
+        placed = {name: block[source].take(rows) for name, source in carried.items()}
         placed |= {"is_left": lefts[rows, cells], "is_right": rights[rows, cells]}
         return pa.table(placed | {"cell": cells, "pivot": block["doc_id"].take(pivots)})
 
     members = members.select(*_MEMBER, F.greatest("left_blocks", "right_blocks").alias("blocks"))
     draw = F.xxhash64("region", "doc_id")
     seats = members.where("is_left").groupBy("region", "blocks", F.pmod(draw, PIVOTS).alias("seat"))
-    pivots = seats.agg(F.min_by("doc_id", draw).alias("doc_id"))
+    # A member with few rarer shingles of its own lies near the centre of its group of copies.
+    off_centre = F.struct(F.col("size") / F.col("reach"), draw)
+    pivots = seats.agg(F.min_by("doc_id", off_centre).alias("doc_id"))
     dealt = members.withColumn("block", _own_block("blocks")).unionByName(
         pivots.withColumn("block", F.explode(_all_blocks(F.col("blocks")))),
         allowMissingColumns=True,
     )
     loaded = lookup(dealt, sets, ["doc_id"], "inner", salts=1)
-    columns = "parent long, doc_id long, size long, is_left boolean, is_right boolean"
-    cells = spread(loaded, "region", "block").groupBy("region", "block")
-    cells = cells.applyInArrow(
-        lambda block: divide_block(block).rename_columns({"region": "parent"}),
-        f"{columns}, cell long, pivot long",
+    columns = (
+        "parent long, doc_id long, size long, reach long, is_left boolean, is_right boolean, "
+        "cell long, pivot long"
     )
+    by_block = spread(loaded, "region", "block").groupBy("region", "block")
+    cells = by_block.applyInArrow(divide_block, columns)
     return cells.withColumn("region", F.xxhash64("parent", "cell"))
 
 
