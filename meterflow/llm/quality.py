@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.batches import (
@@ -44,6 +44,8 @@ _CLASS_OF_CHARACTER = {
 }
 # Shares are summed as whole millionths, so that their total does not depend on their order.
 _SCALE = 1_000_000
+_FOLDS = tuple(f"fold_{number}" for number in range(7))
+_UNCROWDED_FOLD = 20
 # Over the number of words, what is added to each squared limit: for classes the effect of a few odd
 # words, and for words what chance alone gives.
 _LEEWAY = np.array([5, COMMON_WORDS / (8 * np.log(2))])
@@ -92,28 +94,29 @@ def fit_references(documents: DataFrame, rules: QualityRules) -> dict[str, Refer
     Those pass the base rules and consist mostly of small or caseless letters. Each counts once,
     however long it is. A language with too few of them, or beyond the `MOST_LANGUAGES` largest,
     gets no reference.
+
+    A large group of copies must not pass for the language. Documents are therefore put in folds by
+    their least word hash, which copies share. A common word must be so in most folds, and a crowded
+    fold weighs no more than the median one.
     """
     shares = map_slices(
         documents.select(whole_text(), whole_text("lang")),
         lambda part: _summed_shares(part, rules),
-        "lang string, word string, class int, share long",
+        "lang string, word string, class int, " + ", ".join(f"{fold} long" for fold in _FOLDS),
     )
-    totals = shares.groupBy("lang", "word", "class").agg(F.sum("share").alias("share"))
-    by_share = Window.partitionBy("lang").orderBy(F.desc("class"), F.desc("share"), "word")
-    ranked = totals.withColumn("rank", F.row_number().over(by_share))
+    totals = shares.groupBy("lang", "word", "class").agg(F.array(*map(F.sum, _FOLDS)).alias("sums"))
+    from_median_up = F.slice(F.sort_array("sums"), len(_FOLDS) // 2 + 1, len(_FOLDS))
+    commonest = Window.partitionBy("lang").orderBy(F.desc("class"), from_median_up.desc(), "word")
+    ranked = totals.withColumn("rank", F.row_number().over(commonest))
     bins = ranked.where(F.col("rank") <= len(CLASSES) + COMMON_WORDS)
+    of_class = F.when(F.col("word").isNull(), F.expr("aggregate(sums, 0L, (a, b) -> a + b)"))
     languages = bins.groupBy("lang").agg(
-        F.round(F.sum(F.when(F.col("word").isNull(), F.col("share"))) / _SCALE).alias("documents"),
-        F.sort_array(F.collect_list(F.struct("rank", "word", "share"))).alias("bins"),
+        F.round(F.sum(of_class) / _SCALE).alias("documents"),
+        F.sort_array(F.collect_list(F.struct("rank", "word", "sums"))).alias("bins"),
     )
     enough = languages.where(F.col("documents") >= rules.min_reference_documents)
-    references = {}
-    for lang, count, bins in enough.orderBy(F.desc("documents"), "lang").take(MOST_LANGUAGES):
-        means = np.array([entry.share for entry in bins]) / (count * _SCALE)
-        of_classes, of_words = means[: len(CLASSES)][::-1], means[len(CLASSES) :]
-        words = [entry.word for entry in bins[len(CLASSES) :]]
-        references[lang] = Reference(of_classes, words, np.append(of_words, 1 - of_words.sum()))
-    return references
+    largest = enough.orderBy(F.desc("documents"), "lang").take(MOST_LANGUAGES)
+    return {language.lang: _reference(language.bins) for language in largest}
 
 
 def quality_verdict(references: Mapping[str, Reference], rules: QualityRules) -> Column:
@@ -153,13 +156,24 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     return documents.where(quality_verdict(fit_references(documents, rules), rules)["kept"])
 
 
+def _reference(bins: list[Row]) -> Reference:
+    """From each fold's summed shares of the classes, last one first, and then of the words."""
+    sums = np.array([entry.sums for entry in bins]) / _SCALE
+    documents = sums[: len(CLASSES)].sum(axis=0)
+    most = max(np.median(documents), _UNCROWDED_FOLD)
+    weights = most / np.maximum(documents, most)
+    of_classes, of_words = np.split(sums @ weights / (documents @ weights), [len(CLASSES)])
+    words = [entry.word for entry in bins[len(CLASSES) :]]
+    return Reference(of_classes[::-1], words, np.append(of_words, max(1 - of_words.sum(), 0)))
+
+
 def _judge(
     texts: pa.Array, languages: pa.Array, references: Mapping[str, Reference], rules: QualityRules
 ) -> Columns:
     words = split_words(texts)
     n_repeat_words = _repeat_words(words)
     base_failed = _fails_base(words.per_text, n_repeat_words, rules)
-    classes, folded = _class_counts(texts), _fold(words.vocabulary)
+    classes, plain = _class_counts(texts), _plain(words.vocabulary)
     squared_limits = np.square([rules.most_class_distance, rules.most_word_distance])
     limits = np.sqrt(squared_limits + _LEEWAY / np.maximum(words.per_text, 1)[:, None])
     is_compared = words.per_text[:, None] >= [rules.min_words, rules.min_words_compared]
@@ -168,7 +182,7 @@ def _judge(
 
     def measure(chosen: np.ndarray, reference: Reference) -> None:
         if len(rows := np.flatnonzero(chosen)):
-            word_counts = _word_counts(words, folded, chosen, reference.words)
+            word_counts = _word_counts(words, plain, chosen, reference.words)
             of_classes = jensen_shannon(classes[rows], reference.class_shares)
             of_words = jensen_shannon(word_counts[rows], reference.word_shares)
             found = np.column_stack([of_classes, of_words])
@@ -197,32 +211,36 @@ def _judge(
 
 
 def _summed_shares(part: pa.RecordBatch, rules: QualityRules) -> Columns:
-    """Per language, the sum over a slice's prose of the share of each class and of each word."""
+    """Per language and fold, the summed shares of each class and word in a slice's prose."""
     words, classes = split_words(part["text"]), _class_counts(part["text"])
     lower, letter, space = (classes[:, CLASSES.index(n)] for n in ("lower", "letter", "space"))
     is_prose = 4 * (lower + letter) >= 3 * (classes.sum(axis=1) - space)
     is_prose &= ~_fails_base(words.per_text, _repeat_words(words), rules) & (words.per_text > 0)
     languages = part["lang"].dictionary_encode()
     language_codes = languages.indices.to_numpy().astype(np.int64)
+    least_hashes = np.full(len(part), 2**64 - 1, np.uint64)
+    np.minimum.at(least_hashes, words.owners, words.hashes())
+    folds = (least_hashes % len(_FOLDS)).astype(np.int64)
 
-    def summed(owners: np.ndarray, codes: np.ndarray, shares: np.ndarray) -> tuple:
+    def summed(owners: np.ndarray, codes: np.ndarray, shares: np.ndarray) -> pa.Table:
         pairs = pa.array(language_codes[owners] << 32 | codes).dictionary_encode()
         keys = pairs.dictionary.to_numpy()
-        totals = np.bincount(pairs.indices, shares).astype(np.int64)
-        return languages.dictionary.take(keys >> 32), (keys & 0xFFFFFFFF).astype(np.int32), totals
+        totals = np.zeros((len(_FOLDS), len(keys)), np.int64)
+        np.add.at(totals.reshape(-1), folds[owners] * len(keys) + pairs.indices.to_numpy(), shares)
+        key = {"lang": languages.dictionary.take(keys >> 32), "code": keys.astype(np.int32)}
+        return pa.table(key | dict(zip(_FOLDS, totals, strict=True)))
 
-    folded = _fold(words.vocabulary).dictionary_encode()
+    plain = _plain(words.vocabulary).dictionary_encode()
     owners, codes = words.owners[is_prose[words.owners]], words.codes[is_prose[words.owners]]
-    shares = _SCALE // words.per_text[owners]
-    lang, codes, totals = summed(owners, folded.indices.to_numpy()[codes], shares)
-    of_words = pa.table({"lang": lang, "word": folded.dictionary.take(codes), "share": totals})
-    of_words = of_words.filter(pc.utf8_is_alpha(of_words["word"]))
+    of_words = summed(owners, plain.indices.to_numpy()[codes], _SCALE // words.per_text[owners])
+    spelled = plain.dictionary.take(of_words["code"])
+    of_words = of_words.append_column("word", spelled).filter(pc.utf8_is_alpha(spelled))
 
     owners, codes = np.nonzero(np.broadcast_to(is_prose[:, None], classes.shape))
     shares = _SCALE * classes[owners, codes] // classes.sum(axis=1)[owners]
-    of_classes = pa.table(summed(owners, codes, shares), ["lang", "class", "share"])
+    of_classes = summed(owners, codes, shares).rename_columns({"code": "class"})
     both = pa.concat_tables([of_words, of_classes], promote_options="default")
-    return [both[name].combine_chunks() for name in ("lang", "word", "class", "share")]
+    return [both[name].combine_chunks() for name in ("lang", "word", "class", *_FOLDS)]
 
 
 def _fails_base(n_words: np.ndarray, n_repeat_words: np.ndarray, rules: QualityRules) -> np.ndarray:
@@ -265,15 +283,15 @@ def _class_name(character: str) -> str:
     return _CLASS_OF_CHARACTER.get(character, by_category)
 
 
-def _fold(vocabulary: pa.Array) -> pa.Array:
+def _plain(vocabulary: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_rtrim(vocabulary, ".,;:"))
 
 
 def _word_counts(
-    words: Words, folded: pa.Array, chosen: np.ndarray, common: list[str]
+    words: Words, plain: pa.Array, chosen: np.ndarray, common: list[str]
 ) -> np.ndarray:
     """How often each chosen text has each common word, and any other."""
-    bins = pc.index_in(folded, pa.array(common, folded.type)).fill_null(len(common)).to_numpy()
+    bins = pc.index_in(plain, pa.array(common, plain.type)).fill_null(len(common)).to_numpy()
     counted, width = chosen[words.owners], len(common) + 1
     cells = words.owners[counted] * width + bins[words.codes[counted]]
     return np.bincount(cells, minlength=len(chosen) * width).reshape(-1, width)

@@ -20,6 +20,11 @@ class Words(NamedTuple):
     vocabulary: pa.Array
     per_text: np.ndarray
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word in order."""
+        spellings = as_list(self.vocabulary.cast(pa.large_binary()))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
+
 
 def split_words(texts: pa.Array) -> Words:
     """Split texts that are not null."""
@@ -38,12 +43,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A to Z count as lower case. A text with fewer words is one shingle, and one without has none.
     """
     words = split_words(pc.ascii_lower(texts))
-    spellings = as_list(words.vocabulary.cast(pa.large_binary()))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     # Zeros after each text keep the next one out of the shingle of a short text.
     starts = offsets_of(words.per_text + width)
     padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[np.arange(len(words.codes)) + width * words.owners] = hashes[words.codes]
+    padded[np.arange(len(words.codes)) + width * words.owners] = words.hashes()
     rolled = padded[:-width].copy()
     for step in range(1, width):
         rolled ^= rolled >> 29

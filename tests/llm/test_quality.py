@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -16,6 +17,7 @@ from tests.llm.corpus import (
     COMMON_WORDS,
     ODD_TEXTS,
     documents,
+    edited,
     keyed,
     prose,
     table_rows,
@@ -92,6 +94,14 @@ def test_junk_goes_and_prose_stays_under_any_label(spark):
     assert values_of(kept, "doc_id") == [*range(50), 50, 50, 51, 51, 52, 52]
 
 
+def test_a_large_group_of_near_copies_does_not_pass_for_the_language(spark):
+    jargon = [f"term{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    advert = " ".join(random.Random(0).choices(jargon, k=200) + prose(99, 100).split())
+    copies = [edited(advert, seed, 1) for seed in range(1000)]
+    judged = judge_documents(documents(spark, [*(prose(n, 300) for n in range(150)), *copies]))
+    assert values_of(judged.where("doc_id < 150"), "kept") == [True] * 150
+
+
 def test_without_a_reference_the_base_rules_decide(spark):
     judged = judge_documents(documents(spark, [prose(1, 60), "short"]))
     expected = [(0, True, None), (1, False, None)]
