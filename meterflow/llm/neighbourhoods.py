@@ -12,7 +12,7 @@ the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +81,7 @@ def neighbourhoods(
     """
     postings = F.sum((F.col("n_shingles") - F.col("n_common")) * F.col("n_copies"))
     buckets = math.ceil((distinct.agg(postings).first()[0] or 0) / _POSTINGS_PER_BUCKET)
-    rare = _shared_families(texts, width, common, max(buckets, 4 * task_count(texts)))
+    rare = _shared_families(texts, width, common, max(buckets, task_count(texts)))
     last = distinct.where("n_common > 0").selectExpr("doc_id", str(_LAST_LEVEL), "NULL", "n_common")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("level"), F.desc("anchor"))
     reaches = (
@@ -118,8 +118,8 @@ def viable_members(members: DataFrame, percent: int) -> DataFrame:
 def _shared_families(texts: DataFrame, width: int, common: np.ndarray, buckets: int) -> DataFrame:
     """How many `shingles` each document has in each family (`level`, `anchor`), in parts.
 
-    Shingles travel as 32 bits and a bucket. Two that collide only seem less rare than they are.
-    Those that one document alone has come first in the order, and give no row.
+    Shingles travel as 32 bits, in buckets that each fill one task. Two that collide only seem less
+    rare than they are. Those that one document alone has come first in the order, and give no row.
     """
 
     def deal(part: pa.RecordBatch) -> Columns:
@@ -132,9 +132,12 @@ def _shared_families(texts: DataFrame, width: int, common: np.ndarray, buckets:
         starts = run_starts(dealt)
         edges = np.append(starts, len(dealt))
         keys = shingles.astype("<u4")[order]
-        return [dealt[starts].astype(np.int64), pack(keys, edges), pack(holders[order], edges)]
+        return [dealt[starts].astype(np.int32), pack(keys, edges), pack(holders[order], edges)]
 
-    def classify(bucket: pa.Table) -> pa.Table:
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        bucket = pa.Table.from_batches(received)
         keys, order = _sort_keys(unpack(bucket["keys"], "<u4")[0])
         counts = np.diff(run_starts(keys), append=len(keys))
         holders = unpack(bucket["holders"], "<i8")[0][order[np.repeat(counts > 1, counts)]]
@@ -142,12 +145,13 @@ def _shared_families(texts: DataFrame, width: int, common: np.ndarray, buckets:
         anchors = np.minimum.reduceat(holders, offsets_of(counts)[:-1])
         family = {"level": np.log2(counts).astype(np.int32), "anchor": anchors}
         shared = pa.table({"doc_id": holders} | {n: v.repeat(counts) for n, v in family.items()})
-        totals = shared.group_by(shared.column_names, use_threads=False)
-        return totals.aggregate([([], "count_all")]).rename_columns({"count_all": "shingles"})
+        alike = shared.group_by(shared.column_names, use_threads=False)
+        totals = alike.aggregate([([], "count_all")]).rename_columns({"count_all": "shingles"})
+        yield from totals.to_batches()
 
-    postings = map_slices(texts, deal, "bucket long, keys binary, holders binary")
+    postings = map_slices(texts, deal, "bucket int, keys binary, holders binary")
     columns = "doc_id long, level int, anchor long, shingles long"
-    return postings.groupBy("bucket").applyInArrow(classify, columns)
+    return postings.repartitionById(buckets, "bucket").mapInArrow(classify, columns)
 
 
 def _sizes(sets: Iterable[np.ndarray]) -> np.ndarray:
