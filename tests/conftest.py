@@ -18,6 +18,11 @@ SETTINGS = {
     # The suite runs thousands of tiny jobs, each with code of its own to compile.
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms2g",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving exposes any step that reads wall times as instants.
     "spark.sql.session.timeZone": "America/New_York",
