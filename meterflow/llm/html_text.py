@@ -164,7 +164,8 @@ def main_text(html: str) -> str:
         if element.parent:
             element.parent.density_sum += element.density
 
-    scope = {max(filter(_is_titled_article, elements), key=lambda e: e.density_sum, default=body)}
+    marked = list(filter(_is_titled_article, elements)) or _declared_content(elements)
+    scope = {max(marked, key=lambda element: element.density_sum, default=body)}
     scope.update(element for element in elements if element.parent in scope)
     containers = (e for e in reversed(elements) if e.tag in _CONTAINERS and e in scope)
     heart = max(containers, key=lambda element: element.density_sum + _loose_density(element, body))
@@ -243,6 +244,14 @@ def _is_titled_article(element: _Element) -> bool:
     return element.tag == "article" or (has_text and "h1" in (c.tag for c in element.children()))
 
 
+def _declared_content(elements: list[_Element]) -> list[_Element]:
+    """Where a page without a titled article says that its text is: its main part or one article."""
+    filled = [element for element in elements if element.chars and not element.is_mostly_links()]
+    mains = [e for e in filled if "main" in (e.tag, e.attributes.get("role"))]
+    articles = [e for e in filled if e.tag == "article" and e.chars > 4 * _LABEL_CHARS]
+    return mains or (articles if len(articles) == 1 else [])
+
+
 def _composite_density(element: _Element, body: _Element) -> float:
     chars, links = element.chars, element.link_chars
     if not chars:

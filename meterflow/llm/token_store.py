@@ -194,6 +194,7 @@ def _locate(wanted: pa.Table, path: str) -> pa.Table:
     place = [slots["shard"].copy(), slots["offset"].copy(), slots["n_tokens"].astype(np.int64)]
     return pa.table([wanted["doc_id"], *place], _PLACE_NAMES).filter(is_stored)
 
+
 def _read_stretch(places: pa.Table, path: str, id_type: str, starts: list[int]) -> pa.Table:
     """Read documents that begin close together in one shard with a single request."""
     shard = places["shard"][0].as_py()

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from meterflow.llm import queries
 from meterflow.llm.html_text import extract_main_text, main_text
 from tests.llm.corpus import prose, table_rows, with_clashes
+from tests.llm.pages import STYLES, made_up_page
 from tests.support import frame, rows_of
 
 PAGES = "page_id long, url string, html string"
@@ -36,6 +37,10 @@ LAYOUTS = {
     + "</div><div>Imprint</div>",
     "lesser title": f"<div><h1>Site</h1><p>Our motto</p>{LINKS}</div>"
     f"<div>{STORY.replace('h1', 'h2')}</div><div>{TALK}</div>",
+    "main beside a longer notice": f'<div role="main">{STORY.replace("h1", "h2")}</div>'
+    f"<div><p>{prose(7, 400)}</p><p>{prose(8, 400)}</p></div>",
+    "article beside a longer notice": f"<article>{STORY.replace('h1', 'h2')}</article>"
+    f"<div><p>{prose(7, 400)}</p><p>{prose(8, 400)}</p></div>",
     "blog theme": f'{LINKS}<div class="post tag-ads"><div class="entry-header">{TITLE}</div>'
     f'<div class="entry-content">{FIRST}{SECOND}</div></div><div id="comments">{TALK}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
@@ -57,6 +62,14 @@ def test_the_article_and_nothing_else_is_found(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_articles_are_found_in_random_layouts(style):
+    pages = [made_up_page(seed, style) for seed in range(1000, 1300)]
+    exact = sum(main_text(page).split("\n\n") == blocks for page, blocks in pages)
+    # Unnamed comments under headings have the very shape of an article's sections.
+    assert exact >= len(pages) * (0.97 if style == "unnamed" else 1)
+
+
 def test_text_inside_blocks():
     page = """<article><p> caf&eacute; &amp;lt;&#x1F600;\n\tin<b>line</b> <a href=x>link</a><br>end
         </p><!-- remark --><p> </p>loose<ul><li>one<li>two</ul><blockquote>said</blockquote>"""
