@@ -15,7 +15,7 @@ def compact(spark: SparkSession, site: Site) -> None:
 
     No upsert can ever match those. They join the table `keyless` in the quarantine before they
     leave the stored table, so a stop in between loses none, and the next run does not add them
-    again. A table that has grown also gets more buckets.
+    again. Each day's buckets are also suited to what it holds.
     """
     table = readings_table(spark, site.table)
     keyless = table.read().where(~none_null(*KEY))

@@ -1,8 +1,8 @@
 """Parquet tables that are cut by day and hash bucket, and changed a few parts at a time."""
 
 import json
-import math
-from collections.abc import Callable, Container, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -36,10 +36,17 @@ EVERY_PERIOD = PeriodsFrom("")
 
 
 class _Contents(NamedTuple):
-    """A table's number of buckets, and which copy of each `<period>_<bucket>` is current."""
+    """Which copy of each `<period>_<bucket>` is current, and each period's buckets and size.
+
+    A size counts every row that arrived since the period was last measured, updates included.
+    """
 
-    buckets: int
     copies: dict[str, str]
+    buckets: dict[str, int]
+    sizes: dict[str, int]
+
+    def buckets_of(self, period: str) -> int:
+        return self.buckets.get(period, 1)
 
 
 @dataclass(frozen=True)
@@ -90,7 +97,8 @@ class DatedTable(_Dated):
     are written once, its cost follows the change and not the table, and a reader sees all of it or
     none, whenever it is stopped. A table must have one writer at a time.
 
-    The first rows decide the number of buckets: enough for `rows_per_part` in the fullest period.
+    Each period has buckets enough for `rows_per_part`. The change that would fill them twice over
+    cuts that one period anew, so parts stay small however small the table began.
     """
 
     bucketed_by: Sequence[str] = ()
@@ -110,7 +118,7 @@ class DatedTable(_Dated):
         """Write the table for the first time. It is an error if the folder holds anything."""
         if folders.entries(self.spark, self.path):
             raise FileExistsError(f"{self.path} is not empty")
-        self._replace(self._contents(first_rows=rows), (), rows)
+        self._replace(self._suited_to(self._contents(), rows), (), rows)
 
     def overwrite(self, rows: DataFrame, chosen: Container[str]) -> None:
         """Replace the chosen periods by these rows."""
@@ -119,20 +127,26 @@ class DatedTable(_Dated):
     def rewrite(self, chosen: Container[str], change: Change) -> None:
         """Replace the chosen periods by `change` of their rows, which must stay in chosen periods.
 
-        Rewriting `EVERY_PERIOD` also suits the number of buckets to what the table now holds.
+        Rewriting `EVERY_PERIOD` also suits the buckets of each period to what it now holds.
         """
         contents = self._contents()
         parts = _parts_in(contents, chosen)
         held = self._read_parts(contents, parts)
         if chosen == EVERY_PERIOD:
-            contents = contents._replace(buckets=self._buckets_for(held))
+            contents = self._suited_to(contents, held)
         self._replace(contents, parts, change(held))
 
     def rewrite_around(self, rows: DataFrame, change: Change) -> None:
-        """Replace the parts in which these rows would lie by `change` of what they hold."""
-        contents = self._contents(first_rows=rows)
-        if parts := self._parts_of(rows, contents):
-            self._replace(contents, parts, change(self._read_parts(contents, parts)))
+        """Replace the parts in which these rows would lie by `change` of what they hold.
+
+        Of a period that outgrows its buckets, `change` gets all parts.
+        """
+        contents = self._contents()
+        if arriving := self._parts_of(rows, contents):
+            grown = self._with_room(contents, arriving)
+            recut = {name for name, n in grown.buckets.items() if n != contents.buckets_of(name)}
+            parts = arriving.keys() | _parts_in(contents, recut)
+            self._replace(grown, parts, change(self._read_parts(contents, parts)))
 
     def _replace(self, contents: _Contents, parts: Container[str], rows: DataFrame) -> None:
         in_a = "', '".join(part for part, copy in contents.copies.items() if copy == "a")
@@ -158,35 +172,59 @@ class DatedTable(_Dated):
     def _notes(self) -> list[str]:
         return list(filter(str.isdigit, folders.entries(self.spark, f"{self.path}/_contents")))
 
-    def _contents(self, first_rows: DataFrame | None = None) -> _Contents:
-        contents = _Contents(1, {})
+    def _contents(self) -> _Contents:
         if notes := self._notes():
             latest = folders.read_note(self.spark, f"{self.path}/_contents/{notes[-1]}")
-            contents = _Contents(**json.loads(latest))
-        elif any(name.startswith("period=") for name in folders.entries(self.spark, self.path)):
+            return _Contents(**json.loads(latest))
+        if any(name.startswith("period=") for name in folders.entries(self.spark, self.path)):
             raise ValueError(f"{self.path} is plain Parquet: read it, and create a table from it")
-        if contents.copies or first_rows is None:
-            return contents
-        return contents._replace(buckets=self._buckets_for(first_rows))
-
-    def _buckets_for(self, rows: DataFrame) -> int:
-        sizes = self.periods_of(rows).values() if self.bucketed_by else []
-        return math.ceil(max(sizes, default=1) / self.rows_per_part)
+        return _Contents({}, {}, {})
+
+    def _suited_to(self, contents: _Contents, rows: DataFrame) -> _Contents:
+        sizes = self.periods_of(rows) if self.bucketed_by else {}
+        buckets = {period: self._buckets_for(size) for period, size in sizes.items()}
+        return _Contents(contents.copies, buckets, sizes)
+
+    def _with_room(self, contents: _Contents, arriving: Mapping[str, int]) -> _Contents:
+        """Add arriving rows to the sizes, and measure the periods that then seem crowded."""
+        new = Counter()
+        for part, count in arriving.items():
+            new[_period_of(part)] += count
+        sizes, buckets = dict(Counter(contents.sizes) + new), dict(contents.buckets)
+        crowded = {p for p in new if sizes[p] > 2 * self.rows_per_part * contents.buckets_of(p)}
+        if crowded and self.bucketed_by:
+            held = Counter(self.periods_of(self.read(crowded)))
+            for period in crowded:
+                sizes[period] = held[period] + new[period]
+                buckets[period] = self._buckets_for(max(held[period], new[period]))
+        return _Contents(contents.copies, buckets, sizes)
+
+    def _buckets_for(self, size: int) -> int:
+        """A power of two, so that all periods together have only a few numbers of buckets."""
+        return 1 << ((size - 1) // self.rows_per_part).bit_length()
 
     def _part(self, contents: _Contents) -> Column:
-        bucket = F.pmod(F.xxhash64(F.lit(0), *self.bucketed_by), F.lit(contents.buckets))
-        return F.concat_ws("_", self._period(), bucket).alias("part")
+        period, buckets = self._period(), F.lit(1)
+        for count in set(contents.buckets.values()) - {1}:
+            alike = [name for name, own in contents.buckets.items() if own == count]
+            buckets = F.when(period.isin(alike), count).otherwise(buckets)
+        bucket = F.pmod(F.xxhash64(F.lit(0), *self.bucketed_by), buckets)
+        return F.concat_ws("_", period, bucket).alias("part")
 
-    def _parts_of(self, rows: DataFrame, contents: _Contents) -> set[str]:
-        return {part for (part,) in rows.select(self._part(contents)).distinct().collect()}
+    def _parts_of(self, rows: DataFrame, contents: _Contents) -> dict[str, int]:
+        return dict(rows.groupBy(self._part(contents)).count().collect())
 
     def _read_parts(self, contents: _Contents, parts: Container[str]) -> DataFrame:
         copies = contents.copies.items()
         return self._read_folders(f"part={part}_{copy}" for part, copy in copies if part in parts)
 
 
+def _period_of(part: str) -> str:
+    return part.partition("_")[0]
+
+
 def _parts_in(contents: _Contents, chosen: Container[str]) -> set[str]:
-    return {part for part in contents.copies if part.partition("_")[0] in chosen}
+    return {part for part in contents.copies if _period_of(part) in chosen}
 
 
 def _replacing(rows: DataFrame, *partitions: str) -> DataFrameWriter:
