@@ -28,8 +28,8 @@ from meterflow.sources.csv_files import CsvFiles, field_at, read_lines, stream_l
 from meterflow.sources.file_streams import file_stream
 from meterflow.sources.folders import Scratch
 from meterflow.sources.named_files import write_texts
-from meterflow.sources.report_texts import SOUND, verdict_on
-from meterflow.streaming.running import drain_batches
+from meterflow.sources.report_texts import EMPTY, SOUND, verdict_on
+from meterflow.streaming.running import batch_files, drain_batches
 
 log = logging.getLogger(__name__)
 
@@ -115,15 +115,22 @@ class Reports:
         line = F.concat(csv_text.quoted_line(F.col("fields")), F.lit("\n"))
         write_texts(records.union(headers), folder, F.col("file_name"), line, order="place")
 
-    def set_aside(self, quarantine: str | None) -> None:
-        """Warn of unsound files, and write their records to the quarantine if there is one."""
+    def set_aside(self, quarantine: str | None, arrived: DataFrame | None = None) -> None:
+        """Warn of unsound files, and write their records to the quarantine if there is one.
+
+        A file of zero bytes has no lines, and is only found if `arrived` names each `file`.
+        """
         unsound = self.files.where(F.col("verdict") != SOUND)
-        if not (count := unsound.count()):
-            return
-        log.warning("%d malformed files were not loaded, such as %s", count, unsound.first().file)
-        if quarantine:
-            records = self._csv.records(unsound).select("file", "verdict", "place", "record")
-            folders.replace_parquet(records, quarantine)
+        records = self._csv.records(unsound).select("file", "verdict", "place", "record")
+        if arrived is not None:
+            empty = arrived.join(self.files, "file", "anti").withColumn("verdict", F.lit(EMPTY))
+            unsound = unsound.select(empty.columns).union(empty)
+            records = records.unionByName(empty, allowMissingColumns=True)
+        count, example = unsound.agg(F.count("*"), F.min("file")).first()
+        if count:
+            log.warning("%d malformed files were not loaded, such as %s", count, example)
+            if quarantine:
+                folders.replace_parquet(records, quarantine)
 
 
 def read_deliveries(
@@ -151,7 +158,8 @@ def drain_reports(
     def check_and_apply(lines: DataFrame, batch_id: int) -> None:
         with Scratch(lines.sparkSession, "inbox") as scratch:
             reports = Reports(lines, scratch, drop_line_breaks)
-            reports.set_aside(f"{quarantine}/batch={batch_id}")
+            arrived = batch_files(lines.sparkSession, checkpoint, batch_id)
+            reports.set_aside(f"{quarantine}/batch={batch_id}", arrived)
             apply(reports, batch_id)
 
     drain_batches(stream_lines(spark, inbox), check_and_apply, checkpoint)

@@ -16,6 +16,7 @@ from meterflow.schema import OPTIONAL, READING_COLUMNS
 from meterflow.sources.named_files import write_texts
 
 SOUND = "ok"
+EMPTY = "empty"
 
 _CHUNK_RECORDS = 1_000
 _FINDINGS = ("verdict", "records", "ragged_records", "_records", "_header")
@@ -29,7 +30,7 @@ def verdict_on(names: Column, is_ragged: Column) -> Column:
     """
     known, wanted = F.filter(names, lambda name: name.isin(*READING_COLUMNS)), len(READING_COLUMNS)
     return (
-        F.when(names.isNull(), "empty")
+        F.when(names.isNull(), EMPTY)
         .when((F.size(known) != wanted) | (F.size(F.array_distinct(known)) != wanted), "bad_header")
         .when(is_ragged, "ragged")
         .otherwise(SOUND)

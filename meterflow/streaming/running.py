@@ -39,13 +39,28 @@ def drain_batches(
     drain(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
+def batch_files(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """Each `file` of a batch that has begun, also one that gives no rows."""
+    first = _log_offset(spark, checkpoint, batch_id - 1) + 1 if batch_id else 0
+    last = _log_offset(spark, checkpoint, batch_id)
+    folder, numbers = f"{checkpoint}/sources/0", set(map(str, range(first, last + 1)))
+    names = (name for name in entries(spark, folder) if name.removesuffix(".compact") in numbers)
+    logged = spark.read.json([f"{folder}/{name}" for name in names], "path string, batchId long")
+    # The log writes `file:///a` where a row's metadata has `file:/a`.
+    file = F.regexp_replace("path", "^([^/]+)///", "$1/").alias("file")
+    return logged.where(F.col("batchId").between(first, last)).select(file).distinct()
+
+
+def _log_offset(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """The last entry of the stream's log of files that a batch covers; -1 if it keeps none."""
+    offset = json.loads(read_note(spark, f"{checkpoint}/offsets/{batch_id}").splitlines()[-1])
+    return offset.get("logOffset", -1) if isinstance(offset, dict) else -1
+
+
 def _report_vanished_files(spark: SparkSession, checkpoint: str) -> None:
     """Log each file of a stopped batch that is gone, as Spark would pass over it in silence."""
     begun, done = (set(entries(spark, f"{checkpoint}/{name}")) for name in ("offsets", "commits"))
     for batch in filter(str.isdigit, begun - done):
-        offset = json.loads(read_note(spark, f"{checkpoint}/offsets/{batch}").splitlines()[-1])
-        if isinstance(offset, dict) and "logOffset" in offset:
-            taken = spark.read.json(f"{checkpoint}/sources/0", "path string, batchId long")
-            for file in taken.where(F.col("batchId") == offset["logOffset"]).toLocalIterator():
-                if not entries(spark, unquote(file.path)):
-                    log.error("%s vanished before it was loaded: deliver it again", file.path)
+        for (file,) in batch_files(spark, checkpoint, int(batch)).toLocalIterator():
+            if not entries(spark, unquote(file)):
+                log.error("%s vanished before it was loaded: deliver it again", file)

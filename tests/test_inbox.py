@@ -20,7 +20,12 @@ from tests.support import RAW_READING, rows_of, values_of
 
 RUN_DATE = date(2024, 3, 15)
 LOCATIONS = ["Noted", "Plain", "Reordered", "Wrapped"]
-VERDICTS = {"page.csv": "bad_header", "ragged.csv": "ragged", "blank.csv": "empty"}
+VERDICTS = {
+    "page.csv": "bad_header",
+    "ragged.csv": "ragged",
+    "blank.csv": "empty",
+    "nothing.csv": "empty",
+}
 
 
 def report(*changes: dict, columns=tuple(RAW_READING), end="\n") -> str:
@@ -52,6 +57,7 @@ def site(tmp_path) -> Site:
         "ragged.csv": report({"location_name": "Ragged"}) + "007,1\n",
         "page.csv": "<html>Service unavailable</html>",
         "blank.csv": "\n\n",
+        "nothing.csv": "",
     }
     deliver(site, files)
     return site
@@ -71,6 +77,16 @@ def test_a_refresh_and_a_stream_load_the_same_rows_and_list_the_bad_files(spark,
     assert spark.read.parquet(quarantine).where("verdict = 'ragged'").count() == 3
 
 
+def test_a_file_of_zero_bytes_is_set_aside_once_and_no_oddly_named_one_with_it(spark, tmp_path):
+    site = Site.under(str(tmp_path))
+    for files in ({"first.csv": ""}, {"März 100%+#1.csv": report({})}, {"third.csv": ""}):
+        deliver(site, files)
+        stream_upsert(spark, site.inbox, site.table, site.progress, quarantine=site.quarantine)
+    set_aside = rows_of(spark.read.parquet(site.quarantine), "batch", "file")
+    assert [(n, Path(file).name) for n, file in set_aside] == [(0, "first.csv"), (2, "third.csv")]
+    assert read_table(spark, site.table).count() == 1
+
+
 def test_line_breaks_inside_quotes_can_be_kept(spark, site):
     deliveries = read_deliveries(spark, site.inbox, drop_line_breaks=False)
     assert deliveries.schema.simpleString() == DELIVERY_SCHEMA.simpleString()
