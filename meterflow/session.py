@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams and iterations run the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each stream's session compiles that code anew, and starts Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
