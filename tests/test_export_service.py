@@ -115,6 +115,7 @@ def test_one_call_goes_from_export_to_table_and_can_be_repeated(spark, tmp_path)
         "2024-01-01": [header, record('"a,b"', current_leak_rate=""), record(" ", flow="9")],
         "2024-01-02": [header, record("seen", location_name="Lab")],
         "2024-01-03": [header, record("seen", location_name="Cut"), "cut,off"],
+        "2024-01-05": [],
     }
 
     def transport(request):
@@ -130,7 +131,7 @@ def test_one_call_goes_from_export_to_table_and_can_be_repeated(spark, tmp_path)
     source = LiveExports(spark, client, datetime(2024, 3, 10, 2, 30))
     with interrupt(DatedTable, "_publish"):
         export_to_table(spark, source, WINDOWS[:1], site)
-    export_to_table(spark, source, WINDOWS[:4], site)
+    export_to_table(spark, source, WINDOWS[:5], site)
 
     loaded = [("Hall", 1.5), ("Lab", 1.5)]
     assert rows_of(read_table(spark, site.table), "location_name", "flow") == loaded
@@ -145,7 +146,7 @@ def test_one_call_goes_from_export_to_table_and_can_be_repeated(spark, tmp_path)
         reports["2024-01-02"],
     ]
     failed = spark.read.parquet(f"{site.quarantine}/exports")
-    assert rows_of(failed) == [(3, "ragged"), (4, "refused")]
+    assert rows_of(failed) == [(3, "ragged"), (4, "refused"), (5, "empty")]
 
 
 def test_waiting_ends_at_the_deadline():
