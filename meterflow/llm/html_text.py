@@ -25,7 +25,9 @@ from meterflow.llm.batches import Columns, as_list, map_slices, whole_text
 
 # HTML's elements, by how they shape text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_LEVELS = {f"h{level}": level for level in range(1, 7)}
+_UNTITLED = 7
+_HEADINGS = set(_LEVELS)
 _PARAGRAPHS = _HEADINGS | set("p pre address caption figcaption summary hr".split())
 _INSERTS = set("blockquote ul ol li dl dt dd figure details table thead tbody tfoot tr th".split())
 _CONTAINERS = set("body main article section div td form center".split())
@@ -55,6 +57,7 @@ _FURNITURE = re.compile(
 _MENTION = re.compile(r"\b(has|with|no|category|tag)[-_]\S+|(post|entry|article|story)[-_ ]+header")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _THREAD_TRIM = _HEADINGS | {"form"}
+_BY_LINES = {"h4", "h5", "h6"}
 _LABEL_CHARS = 50
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -67,7 +70,9 @@ class _Element:
     content: list[Self | str] = field(default_factory=list)
     in_article: bool = False
     holds_title: bool = False
+    follows_story: bool = False
     is_dropped: bool = False
+    level: int = _UNTITLED
     blocks: int = 0
     chars: int = 0
     tags: int = 0
@@ -79,6 +84,9 @@ class _Element:
     def children(self) -> Iterator[Self]:
         return (part for part in self.content if not isinstance(part, str) and not part.is_dropped)
 
+    def has_text(self) -> bool:
+        return self.chars - self.link_chars > 4 * _LABEL_CHARS
+
     def is_mostly_links(self) -> bool:
         return 2 * self.link_chars > self.chars
 
@@ -155,6 +163,7 @@ def main_text(html: str) -> str:
     builder.close()
     body = builder.elements[0]
     _count(builder.elements)
+    _outline(builder.elements)
     for element in builder.elements[1:]:
         element.is_dropped = element.parent.is_dropped or _is_furniture(element, body)
     elements = [element for element in builder.elements if not element.is_dropped]
@@ -203,6 +212,22 @@ def _count(elements: list[_Element]) -> None:
             element.link_chars = element.chars
 
 
+def _outline(elements: list[_Element]) -> None:
+    """Find each element's highest heading, and the lesser siblings that follow a whole story.
+
+    A story has a title and paragraphs of its own. A title no higher than an earlier one only heads
+    a section.
+    """
+    for element in reversed(elements):
+        element.level, story = _LEVELS.get(element.tag, _UNTITLED), _UNTITLED
+        for child in element.children():
+            child.follows_story = child.level > story
+            if child.level <= element.level:
+                is_titled = child.level < min(element.level, _LEVELS["h3"])
+                is_story = is_titled and child.blocks > 2 and child.has_text()
+                element.level, story = child.level, child.level if is_story else _UNTITLED
+
+
 def _is_furniture(element: _Element, body: _Element) -> bool:
     attributes = element.attributes
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
@@ -223,11 +248,16 @@ def _is_furniture(element: _Element, body: _Element) -> bool:
 
 
 def _is_thread(element: _Element) -> bool:
-    """Whether the element is made of posts, each a short label such as a name and then a text."""
+    """Whether the element is made of posts, each a short label such as a name and then a text.
+
+    Sections have that shape too, so a heading counts as a label only after the story has ended.
+    """
 
     def is_post(post: _Element) -> bool:
         label, *text = [part for part in post.children() if part.chars] or [post]
-        is_label = label.chars <= _LABEL_CHARS and (label.tag not in _PARAGRAPHS or label.link_tags)
+        is_by_line = label.tag in _BY_LINES and element.follows_story and not element.in_article
+        is_name = label.tag not in _PARAGRAPHS or label.link_tags or is_by_line
+        is_label = label.chars <= _LABEL_CHARS and is_name
         return post.tag in ("div", "li", "article") and is_label and any(p.blocks for p in text)
 
     if element.blocks < 2 or element.holds_title:
@@ -240,8 +270,8 @@ def _is_titled_article(element: _Element) -> bool:
     """Whether the page's title heads this container's text, so that the heart must lie in it."""
     if element.tag not in _CONTAINERS or not element.holds_title:
         return False
-    has_text = element.chars - element.link_chars > 4 * _LABEL_CHARS
-    return element.tag == "article" or (has_text and "h1" in (c.tag for c in element.children()))
+    is_headed = any(child.tag == "h1" for child in element.children())
+    return element.tag == "article" or (is_headed and element.has_text())
 
 
 def _declared_content(elements: list[_Element]) -> list[_Element]:

@@ -37,6 +37,8 @@ LAYOUTS = {
     + "</div><div>Imprint</div>",
     "lesser title": f"<div><h1>Site</h1><p>Our motto</p>{LINKS}</div>"
     f"<div>{STORY.replace('h1', 'h2')}</div><div>{TALK}</div>",
+    "comments under headings": f"{LINKS}<div><div>{STORY.replace('h1', 'h2')}</div>"
+    f"<div><h3>4 answers</h3>{TALK.replace('b>', 'h4>')}</div></div>",
     "main beside a longer notice": f'<div role="main">{STORY.replace("h1", "h2")}</div>'
     f"<div><p>{prose(7, 400)}</p><p>{prose(8, 400)}</p></div>",
     "article beside a longer notice": f"<article>{STORY.replace('h1', 'h2')}</article>"
@@ -64,10 +66,23 @@ def test_the_article_and_nothing_else_is_found(layout):
 
 @pytest.mark.parametrize("style", STYLES)
 def test_articles_are_found_in_random_layouts(style):
-    pages = [made_up_page(seed, style) for seed in range(1000, 1300)]
-    exact = sum(main_text(page).split("\n\n") == blocks for page, blocks in pages)
-    # Unnamed comments under headings have the very shape of an article's sections.
-    assert exact >= len(pages) * (0.97 if style == "unnamed" else 1)
+    for seed in range(1000, 1300):
+        page, blocks = made_up_page(seed, style)
+        assert main_text(page).split("\n\n") == blocks
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h2>Title</h2>{lead}<div>{parts}</div></div>",
+        "<article><div><h2>Title</h2>{lead}</div><div>{parts}</div></article>",
+        "<div><h1>Title</h1><div><h2>Start</h2>{lead}</div><div>{parts}</div></div>",
+    ],
+)
+def test_sections_under_small_headings_are_no_comments(layout):
+    parts = "".join(f"<div><h4>Step {n}</h4><p>{prose(n, 40)}</p></div>" for n in range(3))
+    page = layout.format(lead=FIRST + SECOND, parts=parts)
+    assert main_text(LINKS + page).split("\n\n") == re.findall(">([^<]+)<", page)
 
 
 def test_text_inside_blocks():
