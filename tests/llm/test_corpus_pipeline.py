@@ -1,9 +1,12 @@
 from collections import defaultdict
 
+import pytest
+from pyspark import TaskContext
+
 import corpus_pipeline
 from meterflow.llm.queries import PACKING_TOKENIZER
 from tests.llm.corpus import ODD_TEXTS, as_bytes, edited, keyed, plain_ids, prose, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def run_on(spark, rows, folder):
@@ -29,5 +32,28 @@ def test_each_stage_takes_effect(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_rules", [20]),
+        ("jaccard_join", [21]),
+        ("secret_scan", []),
+        ("best_fit_packing", []),
+    ],
+)
+def test_a_stage_loses_and_doubles_nothing_when_its_tasks_die(spark, name, dropped):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("the task was lost")
+            yield batch
+
+    texts = [*(prose(key, 200) for key in range(20)), "too short", edited(prose(3, 200), 1, 2)]
+    rows = keyed(spark, enumerate(texts)).coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        kept = dict(corpus_pipeline.STAGES)[name](spark, rows.mapInArrow(die_once, rows.schema), "")
+        assert rows_of(kept, "doc_id") == [(n,) for n in range(len(texts)) if n not in dropped]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert run_on(spark, keyed(spark, []), tmp_path).count() == 0
