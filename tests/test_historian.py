@@ -5,7 +5,7 @@ import pytest
 from meterflow.historian import feed, layouts
 from meterflow.operators.cleaning import usable_readings
 from meterflow.sources.datasets import load
-from tests.support import at, delivered, frame, rows_of, stored, values_of
+from tests.support import at, delivered, frame, rows_of, settings, stored, values_of
 
 LOAD_DATE = date(2024, 3, 28)
 LAYOUTS = {
@@ -76,3 +76,18 @@ def test_a_feed_has_the_declared_names_and_replaces_only_its_load_date(
         (LOAD_DATE, 3.0, "Fair"),
         (next_day, 2.0, "Fair"),
     ]
+
+
+def test_the_feed_takes_assets_that_are_too_many_to_broadcast(spark, meters, tmp_path):
+    columns = ", ".join(f"{name} string" for name in ("itemfqn", *layouts.ASSET_COLUMNS))
+    asset = {"asset_row": 1, "itemfqn": "007.m1", "notes": "roof"}
+    assets = frame(spark, f"asset_row long, {columns}", [asset])
+    readings = usable_readings(delivered(spark, {}, {"register_number": "2"}, {"meter_id": "m2"}))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        feed.write_feed(readings, meters, assets, str(tmp_path), LOAD_DATE)
+    written = feed.read_feed(spark, str(tmp_path), LOAD_DATE)
+    assert rows_of(written, "itemfqn", "row_index", "utc_text", "notes") == [
+        ("007.m1", 1, "2024-01-10 14:00:00", "roof"),
+        ("007.m1", 2, "2024-01-10 14:00:00", "roof"),
+        ("007.m2", 1, "2024-01-10 13:00:00", None),
+    ]
