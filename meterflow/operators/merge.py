@@ -36,7 +36,7 @@ def merge_upsert(
     source: DataFrame,
     key: Sequence[str] = KEY,
     version: str | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+    hot_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """The whole target after the upsert: its retained, updated and inserted rows.
 
@@ -58,14 +58,16 @@ def pair_by_key(
     source: DataFrame,
     key: Sequence[str],
     how: Literal["inner", "right", "full_outer"],
-    hot_rows: int = HOT_KEY_ROWS,
+    hot_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join target and source, shuffling each once.
 
     Spark cannot split a skewed partition of an outer join like these. So the rows of every key that
     the target repeats `hot_rows` times or more are dealt over the tasks, and its one source row is
-    copied to each.
+    copied to each. A caller that knows of no such key spares the search with `hot_rows=None`.
     """
+    if hot_rows is None:
+        return target.join(source, list(key), how)
     hot = hot_keys(target, key, hot_rows).select(*key, F.lit(True).alias("_hot"))
     if hot.isEmpty():
         return target.join(source, list(key), how)

@@ -38,7 +38,7 @@ def refresh(
     New files of the inbox are taken in; older ones are not opened again. Incomplete rows are
     dropped. Those of the range with an invalid number go to the quarantine under `rows`, as do
     those with an invalid time that came since `start`. The rest is the cleaned report, which is
-    written as CSV with any extra columns, and upserted into the stored table. Its rows that no
+    written as gzip CSV with any extra columns, and upserted into the stored table. Its rows that no
     earlier refresh staged are staged for the file loader, which appends them to a table of its own.
 
     Every step replaces its output or recognises its own earlier work, so a run that was stopped at
@@ -55,13 +55,12 @@ def refresh(
     invalid = rows.where((F.col("reason") == "invalid") & (in_range | undated))
     report = default_leak_rate(rows.where(F.col("reason").isNull() & in_range))
     extras = map(_extra, sorted({name for names in batches.values() for name in names}))
+    cleaned = report.select(*STAGED_SCHEMA.names, *extras)
     run_together(
         spark,
         lambda: upsert_table(cast_report_types(report), site.table),
         lambda: _stage_and_append(report, site, max(batches, default=-1), start, end),
-        lambda: write_report_csv(
-            report.select(*STAGED_SCHEMA.names, *extras), f"{site.reports}/{REPORT_NAME}"
-        ),
+        lambda: write_report_csv(cleaned, f"{site.reports}/{REPORT_NAME}", compression="gzip"),
         lambda: replace_parquet(invalid.drop("flow_date", "batch"), f"{site.quarantine}/rows"),
     )
 

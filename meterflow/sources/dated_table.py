@@ -4,23 +4,32 @@ import json
 from collections import Counter
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.operators.dealing import DEALT_BY, deal_parts, fits_in_task
 from meterflow.operators.frames import no_rows
 from meterflow.sources import folders
 
 type Grain = Literal["day", "week"]
 type Change = Callable[[DataFrame], DataFrame]
 
+# Takes the columns to put in front of its keys, and then its inputs. It may combine only rows of
+# one period with equal `bucketed_by` values. Given no columns, it must see to hot keys itself.
+type Combine = Callable[..., DataFrame]
+
 # A period is named by its first date. Rows without a time get this name, which sorts after dates.
 UNDATED = "undated"
 
 ROWS_PER_PART = 4_000_000
 
+# A part is counted in so many slices, to see whether a few values hold too many of its rows.
+_SLICES = 256
+
 
 @dataclass(frozen=True)
 class PeriodsFrom:
@@ -118,7 +127,8 @@ class DatedTable(_Dated):
         """Write the table for the first time. It is an error if the folder holds anything."""
         if folders.entries(self.spark, self.path):
             raise FileExistsError(f"{self.path} is not empty")
-        self._replace(self._suited_to(self._contents(), rows), (), rows)
+        contents = self._suited_to(self._contents(), rows)
+        self._replace(contents, (), self._combined(contents, lambda _, dealt: dealt, rows))
 
     def overwrite(self, rows: DataFrame, chosen: Container[str]) -> None:
         """Replace the chosen periods by these rows."""
@@ -134,28 +144,63 @@ class DatedTable(_Dated):
         held = self._read_parts(contents, parts)
         if chosen == EVERY_PERIOD:
             contents = self._suited_to(contents, held)
-        self._replace(contents, parts, change(held))
+        self._replace(contents, parts, self._rebalanced(contents, change(held)))
 
     def rewrite_around(self, rows: DataFrame, change: Change) -> None:
         """Replace the parts in which these rows would lie by `change` of what they hold.
 
         Of a period that outgrows its buckets, `change` gets all parts.
         """
+        self._replace_around(rows, lambda grown, held: self._rebalanced(grown, change(held)))
+
+    def merge(self, rows: DataFrame, combine: Combine) -> None:
+        """As `rewrite_around`, with `combine` of the held rows and these. Each is shuffled once.
+
+        The rows are read several times, so they should have been saved.
+        """
+        self._replace_around(rows, lambda grown, held: self._combined(grown, combine, held, rows))
+
+    def _replace_around(
+        self, rows: DataFrame, place: Callable[[_Contents, DataFrame], DataFrame]
+    ) -> None:
         contents = self._contents()
         if arriving := self._parts_of(rows, contents):
             grown = self._with_room(contents, arriving)
             recut = {name for name, n in grown.buckets.items() if n != contents.buckets_of(name)}
             parts = arriving.keys() | _parts_in(contents, recut)
-            self._replace(grown, parts, change(self._read_parts(contents, parts)))
+            self._replace(grown, parts, place(grown, self._read_parts(contents, parts)))
 
-    def _replace(self, contents: _Contents, parts: Container[str], rows: DataFrame) -> None:
+    def _combined(self, contents: _Contents, combine: Combine, *inputs: DataFrame) -> DataFrame:
+        """Deal the inputs to the tasks that will write their `part`, and combine them there.
+
+        That would overload a task where one `bucketed_by` value has very many rows in a period.
+        The rows of such parts are combined by all tasks, and brought together afterwards.
+        """
+        if not self.bucketed_by:
+            return self._rebalanced(contents, combine((), *inputs))
+        part, group = self._part(contents), F.xxhash64(F.lit(1), *self.bucketed_by)
+        sliced = (rows.select(part, F.pmod(group, _SLICES).alias("slice")) for rows in inputs)
+        counts = reduce(DataFrame.union, sliced).groupBy("part", "slice").count()
+        loads = sorted(counts.groupBy("part").agg(F.sum("count"), F.max("count")).collect())
+        sizes = {name: size for name, size, largest in loads if fits_in_task(largest)}
+        is_uneven = part.isin([name for name, _, _ in loads if name not in sizes])
+
+        dealt = (deal_parts(rows.where(~is_uneven), part, sizes, group) for rows in inputs)
+        placed = combine(DEALT_BY, *dealt).select(*self.schema.names, part)
+        if len(sizes) == len(loads):
+            return placed
+        uneven = combine((), *(rows.where(is_uneven) for rows in inputs))
+        return placed.union(self._rebalanced(contents, uneven))
+
+    def _rebalanced(self, contents: _Contents, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._part(contents)).hint("rebalance", "part")
+
+    def _replace(self, contents: _Contents, parts: Container[str], placed: DataFrame) -> None:
         in_a = "', '".join(part for part, copy in contents.copies.items() if copy == "a")
         spare = F.expr(f"if(part IN ('{in_a}'), 'b', 'a')")
-        placed = rows.select(*self.schema.names, self._part(contents))
         placed = placed.withColumn("part", F.concat_ws("_", "part", spare))
         written = Observation()
-        balanced = placed.hint("rebalance", "part").observe(written, F.collect_set("part"))
-        _replacing(balanced, "part").parquet(self.path)
+        _replacing(placed.observe(written, F.collect_set("part")), "part").parquet(self.path)
 
         (names,) = written.get.values()
         new = dict(name.rsplit("_", 1) for name in names)

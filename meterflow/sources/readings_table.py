@@ -5,16 +5,18 @@ columns a row keeps `delivered_at`, which says what delivery last wrote it.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.operators.dedup import latest_readings
-from meterflow.operators.frames import cached
 from meterflow.operators.merge import merge_upsert
-from meterflow.schema import DELIVERY_SCHEMA, READING_COLUMNS, READING_SCHEMA
+from meterflow.operators.skew import HOT_KEY_ROWS
+from meterflow.schema import DELIVERY_SCHEMA, KEY, READING_COLUMNS, READING_SCHEMA
 from meterflow.sources.dated_table import DatedTable
+from meterflow.sources.folders import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -43,11 +45,17 @@ def upsert_table(readings: DataFrame, path: str, newer_only: bool = False) -> No
     With `newer_only`, no row is overwritten by an earlier delivery than its own. Repeating an
     upsert changes nothing, even after one that was interrupted.
     """
-    table = readings_table(readings.sparkSession, path)
+    spark = readings.sparkSession
     version = "delivered_at" if newer_only else None
-    with cached(_with_delivery(latest_readings(readings))) as winners:
-        log.info("Upserting readings into %s", path)
-        table.rewrite_around(winners, lambda held: merge_upsert(held, winners, version=version))
+
+    def upsert(within: Sequence[str], held: DataFrame, arriving: DataFrame) -> DataFrame:
+        winners, hot_rows = latest_readings(arriving, within), None if within else HOT_KEY_ROWS
+        return merge_upsert(held, winners, (*within, *KEY), version, hot_rows)
+
+    log.info("Upserting readings into %s", path)
+    with Scratch(spark, "upsert") as scratch:
+        saved = scratch.save(_with_delivery(readings).select(_STORED_SCHEMA.names))
+        readings_table(spark, path).merge(saved, upsert)
 
 
 def _with_delivery(readings: DataFrame) -> DataFrame:
