@@ -40,7 +40,7 @@ def stream_upsert(
     """
 
     def upsert(reports: Reports, _batch_id: int) -> None:
-        readings = usable_readings(filter_date_range(reports.deliveries(), start))
+        readings = filter_date_range(usable_readings(reports.deliveries()), start)
         upsert_table(readings, table, newer_only=True)
 
     quarantine = quarantine or f"{checkpoint}/quarantine"

@@ -26,7 +26,7 @@ def scheduled_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored table after each delivery was upserted as it came."""
     inbox, table, progress = _upsert_folders(spark, data_dir)
     for name, rows in _report_deliveries(spark, data_dir):
-        deliver_reports(rows, inbox, name)
+        deliver_reports(rows, inbox, name, compression="lz4")
         stream_upsert(spark, inbox, table, progress, HISTORY_START, drop_line_breaks=False)
     return read_table(spark, table)
 

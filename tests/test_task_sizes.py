@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.operators import dealing
+from meterflow.operators.cleaning import usable_readings
 from meterflow.plans.refresh import full_refresh
 from meterflow.plans.site import Site
+from meterflow.sources.inbox import read_deliveries
 from meterflow.sources.readings_table import create_table, read_table, readings_table, upsert_table
 from meterflow.sources.replay import deliver_reports
-from tests.support import data_files, delivered, stored, values_of
+from tests.support import data_files, delivered, settings, stored, values_of
 
 RUN_DATE = date(2024, 2, 1)
 METERS, HOURS = 50, 72
@@ -65,3 +67,13 @@ def test_a_key_too_frequent_for_one_task_is_merged_like_the_others(spark, site):
     upsert_table(stored(spark, *new), site.table)
     flows = Counter(values_of(read_table(spark, site.table), "flow"))
     assert flows == {1: TASK_ROWS + 1, 3: TASK_ROWS + 1, 4: 1, 5: 1}
+
+
+def test_cleaning_does_not_pick_the_fields_of_a_record_again(spark, site):
+    def picks(rows) -> int:
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("positions#")
+
+    deliver_reports(delivered(spark, {}), site.inbox, "first")
+    rows = read_deliveries(spark, site.inbox)
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        assert 0 < picks(usable_readings(rows)) == picks(rows)
