@@ -24,6 +24,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Fields may hold line breaks, so a part is read whole by one task. This keeps it to tens of MB.
+ROWS_PER_FILE = 200_000
+
 
 class MalformedReportError(ValueError):
     """A report's records do not fit its header."""
@@ -107,7 +110,7 @@ def read_report_csv(spark: SparkSession, path: str, drop_line_breaks: bool = Fal
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     text = rows.select([named(name).cast("string") for name in rows.columns])
-    return text.write.mode("overwrite").options(**_DIALECT)
+    return text.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def _text_schema(names: Iterable[str]) -> T.StructType:

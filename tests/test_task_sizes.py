@@ -13,10 +13,13 @@ from meterflow.operators import dealing
 from meterflow.operators.cleaning import usable_readings
 from meterflow.plans.refresh import full_refresh
 from meterflow.plans.site import Site
+from meterflow.schema import DELIVERY_SCHEMA
+from meterflow.sources import report_csv
 from meterflow.sources.inbox import read_deliveries
 from meterflow.sources.readings_table import create_table, read_table, readings_table, upsert_table
 from meterflow.sources.replay import deliver_reports
-from tests.support import data_files, delivered, settings, stored, values_of
+from meterflow.streaming.reports import LeakAlerts
+from tests.support import at, data_files, delivered, settings, stored, values_of
 
 RUN_DATE = date(2024, 2, 1)
 METERS, HOURS = 50, 72
@@ -29,6 +32,11 @@ def small_tasks(monkeypatch) -> None:
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", TASK_ROWS)
 
 
+@pytest.fixture
+def small_files(monkeypatch) -> None:
+    monkeypatch.setattr(report_csv, "ROWS_PER_FILE", TASK_ROWS)
+
+
 @pytest.fixture
 def reports(spark):
     """Three days of hourly readings of many meters, all in one partition."""
@@ -77,3 +85,12 @@ def test_cleaning_does_not_pick_the_fields_of_a_record_again(spark, site):
     rows = read_deliveries(spark, site.inbox)
     with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         assert 0 < picks(usable_readings(rows)) == picks(rows)
+
+
+def test_leak_alerts_read_a_large_delivery_in_small_parts(spark, reports, site, small_files):
+    leak = {"current_leak_start_date": F.lit("2024-01-09 00:00"), "current_leak_rate": F.lit("1")}
+    deliver_reports(reports.withColumns(leak), site.inbox, "first")
+    alerts = LeakAlerts(spark, site.table)
+    alerts.update(report_csv.stream_reports(spark, site.inbox, DELIVERY_SCHEMA))
+    assert len(data_files(site.inbox)) == ROWS // TASK_ROWS
+    assert values_of(alerts.read(), "first_flow_time") == [at("2024-01-10")] * METERS
