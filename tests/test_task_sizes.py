@@ -18,7 +18,7 @@ from meterflow.sources import report_csv
 from meterflow.sources.inbox import read_deliveries
 from meterflow.sources.readings_table import create_table, read_table, readings_table, upsert_table
 from meterflow.sources.replay import deliver_reports
-from meterflow.streaming.reports import LeakAlerts
+from meterflow.streaming.reports import DailyTotals, LeakAlerts
 from tests.support import at, data_files, delivered, settings, stored, values_of
 
 RUN_DATE = date(2024, 2, 1)
@@ -94,3 +94,11 @@ def test_leak_alerts_read_a_large_delivery_in_small_parts(spark, reports, site,
     alerts.update(report_csv.stream_reports(spark, site.inbox, DELIVERY_SCHEMA))
     assert len(data_files(site.inbox)) == ROWS // TASK_ROWS
     assert values_of(alerts.read(), "first_flow_time") == [at("2024-01-10")] * METERS
+
+
+def test_daily_totals_read_a_large_delivery_in_small_parts(spark, reports, site, small_files):
+    deliver_reports(reports, site.inbox, "first")
+    totals = DailyTotals(spark, site.table)
+    totals.update(report_csv.stream_reports(spark, site.inbox, DELIVERY_SCHEMA))
+    assert len(data_files(site.inbox)) == ROWS // TASK_ROWS
+    assert values_of(totals.read(), "readings") == [24 * METERS] * 3
