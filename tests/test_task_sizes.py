@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import dealing
 from meterflow.operators.cleaning import usable_readings
-from meterflow.plans.refresh import full_refresh
+from meterflow.plans.refresh import full_refresh, refresh
 from meterflow.plans.site import Site
 from meterflow.schema import DELIVERY_SCHEMA
 from meterflow.sources import report_csv
@@ -102,3 +102,9 @@ def test_daily_totals_read_a_large_delivery_in_small_parts(spark, reports, site,
     totals.update(report_csv.stream_reports(spark, site.inbox, DELIVERY_SCHEMA))
     assert len(data_files(site.inbox)) == ROWS // TASK_ROWS
     assert values_of(totals.read(), "readings") == [24 * METERS] * 3
+
+
+def test_a_lookback_refresh_uses_small_tasks(spark, reports, site):
+    deliver_reports(reports, site.inbox, "first", compression="lz4")
+    refresh(spark, site, RUN_DATE)
+    assert_written_evenly(spark, site.table, {2: ROWS})
