@@ -11,6 +11,7 @@ from meterflow.functions.dials import dial_advance, dial_count
 from meterflow.functions.parsing import parse_number
 from meterflow.functions.text import is_filled
 from meterflow.operators.components import label_components
+from meterflow.operators.dealing import deal_groups
 from meterflow.operators.dedup import keep_greatest, meter_flows
 from meterflow.operators.frames import evaluate_once, none_null, ratio, share_of_rows
 from meterflow.operators.series import runs, with_previous
@@ -107,11 +108,12 @@ def change_history(stored: DataFrame) -> DataFrame:
 
 
 def radio_states(stored: DataFrame) -> DataFrame:
-    """One row per radio and time, with its meter, and its state trimmed and in lower case."""
+    """One row per radio and time, with its `day`, meter, and state trimmed and in lower case."""
     moment = ("endpoint_sn", "flow_time")
     tidy = {name: F.lower(F.trim(name)) for name in RADIO_STATE}
     rows = stored.where(none_null(*moment)).withColumns(tidy)
-    return keep_greatest(rows, moment, ["meter_id", *RADIO_STATE])
+    days = deal_groups(rows.withColumn("day", F.to_date("flow_time")), ["endpoint_sn", "day"])
+    return keep_greatest(days, [*moment, "day"], ["meter_id", *RADIO_STATE])
 
 
 def endpoint_health(stored: DataFrame) -> DataFrame:

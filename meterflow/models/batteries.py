@@ -83,7 +83,7 @@ def _radio_histories(stored: DataFrame) -> DataFrame:
     seconds = (share * seconds_between("previous.flow_time", "flow_time")).cast("long")
     latest = F.struct(F.col("flow_time").alias("last_seen"), "meter_id", level)
     return (
-        with_previous(states, ["endpoint_sn"], "flow_time", ["battery_level"])
+        with_previous(states, ["endpoint_sn"], "flow_time", ["battery_level"], day="day")
         .groupBy("endpoint_sn")
         .agg(
             F.max(latest).alias("latest"),

@@ -5,7 +5,7 @@ rows than it can sort in memory. Here tasks are sized by rows. A group, such as
 stays together: its rows are much alike, and are shuffled in a fraction of their scattered size.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 
@@ -19,6 +19,7 @@ ROWS_PER_TASK = 500_000
 DEALT_BY = ("_position", "_task_no")
 
 _SMALL_PARTS_PER_TASK = 10
+_SAMPLES_PER_TASK = 100
 
 
 def tasks_for(spark: SparkSession, row_count: float) -> int:
@@ -56,3 +57,17 @@ def deal_parts(rows: DataFrame, part: Column, sizes: Mapping[str, int], group: C
         .drop(*layout.column_names)
         .repartitionById(tasks, DEALT_BY[-1])
     )
+
+
+def deal_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each group to one task. Grouping or windows within the groups then need no shuffle.
+
+    A sample tells how many tasks that takes; no result depends on it. If a group is too large for
+    a task, groups stay divided as they were read, and an aggregate shrinks them before they meet.
+    """
+    fraction = min(1.0, _SAMPLES_PER_TASK / ROWS_PER_TASK)
+    counts = rows.select(*by).sample(fraction, seed=0).groupBy(*by).count()
+    sampled = counts.agg(F.sum("count"), F.max("count")).first()
+    total, largest = ((count or 0) / fraction for count in sampled)
+    divided = [] if fits_in_task(largest) else [F.spark_partition_id()]
+    return rows.repartition(tasks_for(rows.sparkSession, total), *by, *divided)

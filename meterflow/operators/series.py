@@ -20,15 +20,20 @@ type Measures = Mapping[str, Callable[[str], Column]]
 
 
 def with_previous(
-    rows: DataFrame, series: Sequence[str], time: str, columns: Sequence[str] = ()
+    rows: DataFrame,
+    series: Sequence[str],
+    time: str,
+    columns: Sequence[str] = (),
+    day: str | None = None,
 ) -> DataFrame:
     """Add the struct `previous`: `time` and `columns` of the row before, null for the first.
 
-    Times must be distinct within a series, and not null.
+    Times must be distinct within a series, and not null. Rows that are already partitioned by
+    series and date are not shuffled again if `day` names the column with that date.
     """
     values = F.struct(time, *columns)
     in_day = Window.partitionBy(*series, "_day").orderBy(time)
-    marked = rows.withColumn("_day", F.to_date(time)).withColumns(
+    marked = rows.withColumn("_day", F.col(day) if day else F.to_date(time)).withColumns(
         {"_before": F.lag(values).over(in_day), "_closes_day": F.lead(time).over(in_day).isNull()}
     )
     opens_day = F.col("_before").isNull()

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.analytics.devices import radio_states
 from meterflow.operators import dealing
 from meterflow.operators.cleaning import usable_readings
+from meterflow.operators.series import with_previous
 from meterflow.plans.refresh import full_refresh, refresh
 from meterflow.plans.site import Site
 from meterflow.schema import DELIVERY_SCHEMA
@@ -19,7 +21,7 @@ from meterflow.sources.inbox import read_deliveries
 from meterflow.sources.readings_table import create_table, read_table, readings_table, upsert_table
 from meterflow.sources.replay import deliver_reports
 from meterflow.streaming.reports import DailyTotals, LeakAlerts
-from tests.support import at, data_files, delivered, settings, stored, values_of
+from tests.support import at, data_files, delivered, final_plan, settings, stored, values_of
 
 RUN_DATE = date(2024, 2, 1)
 METERS, HOURS = 50, 72
@@ -60,6 +62,10 @@ def assert_written_evenly(spark, table: str, flows: dict[int, int]) -> None:
     assert Counter(values_of(read_table(spark, table), "flow")) == flows
 
 
+def most_rows_per(rows, share) -> int:
+    return max(Counter(values_of(rows.select(share.alias("share")), "share")).values())
+
+
 def test_a_full_refresh_uses_small_tasks_and_compresses_its_report(spark, reports, site):
     deliver_reports(reports, site.inbox, "first")
     full_refresh(spark, site, RUN_DATE)
@@ -108,3 +114,17 @@ def test_a_lookback_refresh_uses_small_tasks(spark, reports, site):
     deliver_reports(reports, site.inbox, "first", compression="lz4")
     refresh(spark, site, RUN_DATE)
     assert_written_evenly(spark, site.table, {2: ROWS})
+
+
+def test_radio_states_are_chosen_and_ordered_in_the_same_small_tasks(reports):
+    states = radio_states(usable_readings(reports))
+    assert most_rows_per(states, F.spark_partition_id()) <= 3 * TASK_ROWS
+    plan = final_plan(with_previous(states, ["endpoint_sn"], "flow_time", day="day"))
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_a_group_too_large_for_one_task_stays_divided(spark):
+    rows = spark.range(ROWS, numPartitions=ROWS // 50).selectExpr("least(id, 5) AS key")
+    dealt = dealing.deal_groups(rows, ["key"])
+    assert most_rows_per(dealt, F.spark_partition_id()) <= 3 * TASK_ROWS
+    assert values_of(dealt.groupBy("key").count(), "count") == [1] * 5 + [ROWS - 5]
