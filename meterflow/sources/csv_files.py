@@ -12,11 +12,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from meterflow.functions import csv_text
 from meterflow.functions.text import keyword
-from meterflow.operators.frames import evaluate_once
+from meterflow.operators.frames import estimated_bytes, evaluate_once
 from meterflow.operators.skew import lookup
 from meterflow.sources.file_streams import file_stream
 from meterflow.sources.folders import Scratch
 
+_TEXT_BYTES_PER_TASK = 32 * 2**20
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under a folder. Spark passes over files of zero bytes."""
@@ -39,11 +41,13 @@ class CsvFiles:
 
     def __init__(self, lines: DataFrame, scratch: Scratch) -> None:
         lines = lines.withColumn("line_no", F.struct("block", F.monotonically_increasing_id()))
+        lines = _gathered(lines, scratch)
         self._records = _records(lines, is_rejoined=False)
         self.described = scratch.save(_describe(self._records))
         if not (broken := self.described.where("has_open_quote")).isEmpty():
             own_lines = lookup(lines, broken.select("file"), ["file"], "semi")
-            rejoined = scratch.save(_records(_rejoin(own_lines), is_rejoined=True))
+            rejoined = _records(_rejoin(own_lines), is_rejoined=True)
+            rejoined = scratch.save(rejoined, compression="none")
             self._records = self._records.unionByName(rejoined)
             whole = self.described.where("NOT has_open_quote")
             self.described = scratch.save(whole.unionByName(_describe(rejoined)))
@@ -74,6 +78,18 @@ def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame
     )
 
 
+def _gathered(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Copy the lines of many small files into a few large ones, so that each is opened only once.
+
+    The copy is not compressed, so that the tasks which read it are sized by its text.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, estimated_bytes(lines) // _TEXT_BYTES_PER_TASK)
+    if lines.rdd.getNumPartitions() <= 2 * tasks:
+        return lines
+    return scratch.save(lines.coalesce(tasks), compression="none")
+
+
 def _records(lines: DataFrame, is_rejoined: bool) -> DataFrame:
     """One row per record. An empty line gives a null, so that a file of such lines is seen."""
     line = F.col("line")

@@ -15,7 +15,7 @@ from meterflow.operators.cleaning import usable_readings
 from meterflow.operators.series import with_previous
 from meterflow.plans.refresh import full_refresh, refresh
 from meterflow.plans.site import Site
-from meterflow.schema import DELIVERY_SCHEMA
+from meterflow.schema import DELIVERY_SCHEMA, READING_COLUMNS
 from meterflow.sources import report_csv
 from meterflow.sources.inbox import read_deliveries
 from meterflow.sources.readings_table import create_table, read_table, readings_table, upsert_table
@@ -128,3 +128,15 @@ def test_a_group_too_large_for_one_task_stays_divided(spark):
     dealt = dealing.deal_groups(rows, ["key"])
     assert most_rows_per(dealt, F.spark_partition_id()) <= 3 * TASK_ROWS
     assert values_of(dealt.groupBy("key").count(), "count") == [1] * 5 + [ROWS - 5]
+
+
+def test_many_small_reports_are_opened_only_once(spark, tmp_path):
+    count = 3 * spark.sparkContext.defaultParallelism
+    for number in range(count):
+        text = ",".join(READING_COLUMNS) + f'\n"a\nb"{f",{number}" * (len(READING_COLUMNS) - 1)}'
+        (tmp_path / f"{number}.csv").write_text(text if number % 2 else text.replace("a\nb", "ab"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        rows = read_deliveries(spark, str(tmp_path))
+    assert not [file for file in rows.inputFiles() if file.endswith(".csv")]
+    assert values_of(rows, "account_id") == ["ab"] * count
+    assert values_of(rows, "flow") == sorted(map(str, range(count)))
