@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterflow.analytics.devices import radio_states
 from meterflow.operators import dealing
 from meterflow.operators.cleaning import usable_readings
+from meterflow.operators.queries import clean_report
 from meterflow.operators.series import with_previous
 from meterflow.plans.refresh import full_refresh, refresh
 from meterflow.plans.site import Site
@@ -140,3 +141,10 @@ def test_many_small_reports_are_opened_only_once(spark, tmp_path):
     assert not [file for file in rows.inputFiles() if file.endswith(".csv")]
     assert values_of(rows, "account_id") == ["ab"] * count
     assert values_of(rows, "flow") == sorted(map(str, range(count)))
+
+
+def test_a_cleaned_report_is_read_back_in_small_parts(spark, reports, tmp_path, small_files):
+    reports.write.parquet(str(tmp_path / "report_rows.parquet"))
+    cleaned = clean_report(spark, str(tmp_path))
+    assert most_rows_per(cleaned, F.input_file_name()) == TASK_ROWS
+    assert cleaned.count() == ROWS
