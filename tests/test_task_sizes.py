@@ -17,7 +17,7 @@ from meterflow.operators.series import with_previous
 from meterflow.plans.refresh import full_refresh, refresh
 from meterflow.plans.site import Site
 from meterflow.schema import DELIVERY_SCHEMA, READING_COLUMNS
-from meterflow.sources import report_csv
+from meterflow.sources import dated_table, report_csv
 from meterflow.sources.inbox import read_deliveries
 from meterflow.sources.readings_table import create_table, read_table, readings_table, upsert_table
 from meterflow.sources.replay import deliver_reports
@@ -148,3 +148,18 @@ def test_a_cleaned_report_is_read_back_in_small_parts(spark, reports, tmp_path,
     cleaned = clean_report(spark, str(tmp_path))
     assert most_rows_per(cleaned, F.input_file_name()) == TASK_ROWS
     assert cleaned.count() == ROWS
+
+
+def test_an_upsert_shuffles_held_and_new_rows_once_each(spark, reports, site, monkeypatch):
+    plans, replacing = [], dated_table._replacing
+
+    def note_plan(rows, *partitions):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return replacing(rows, *partitions)
+
+    create_table(usable_readings(reports.withColumn("flow", F.lit("1"))), site.table)
+    monkeypatch.setattr(dated_table, "_replacing", note_plan)
+    upsert_table(usable_readings(reports.where("meter_id != '0'")), site.table)
+    (plan,) = plans
+    assert plan.count(" Exchange ") == 2
+    assert_written_evenly(spark, site.table, {1: HOURS, 2: ROWS - HOURS})
