@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from meterflow.analytics.devices import radio_states
 from meterflow.operators import dealing
 from meterflow.operators.cleaning import usable_readings
+from meterflow.operators.pull_windows import DAY
 from meterflow.operators.queries import clean_report
 from meterflow.operators.series import with_previous
+from meterflow.plans.backfill import serve_requests
 from meterflow.plans.refresh import full_refresh, refresh
 from meterflow.plans.site import Site
 from meterflow.schema import DELIVERY_SCHEMA, READING_COLUMNS
@@ -22,7 +24,7 @@ from meterflow.sources.inbox import read_deliveries
 from meterflow.sources.readings_table import create_table, read_table, readings_table, upsert_table
 from meterflow.sources.replay import deliver_reports
 from meterflow.streaming.reports import DailyTotals, LeakAlerts
-from tests.support import at, data_files, delivered, final_plan, settings, stored, values_of
+from tests.support import at, data_files, delivered, final_plan, frame, settings, stored, values_of
 
 RUN_DATE = date(2024, 2, 1)
 METERS, HOURS = 50, 72
@@ -163,3 +165,14 @@ def test_an_upsert_shuffles_held_and_new_rows_once_each(spark, reports, site, mo
     (plan,) = plans
     assert plan.count(" Exchange ") == 2
     assert_written_evenly(spark, site.table, {1: HOURS, 2: ROWS - HOURS})
+
+
+def test_requested_backfills_use_small_tasks(spark, reports, site):
+    requests = frame(
+        spark,
+        """request_id long, account_id string, start_date date, amount int, time_unit string,
+           in_parallel boolean""",
+        [(1, "007", date(2024, 1, 8), 7, DAY, False)],
+    )
+    serve_requests(reports, requests, site)
+    assert_written_evenly(spark, site.table, {2: ROWS})
