@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.cleaning import clean_report, usable_readings
+from meterflow.operators.dealing import deal_groups
 from meterflow.operators.frames import cached
 from meterflow.operators.pull_windows import (
     DAY,
@@ -100,7 +101,9 @@ def roll_report(delivered: DataFrame, windows: Sequence[PullWindow], reports: st
 def archive_reports(delivered: DataFrame, windows: Sequence[PullWindow], reports: str) -> str:
     """Replace the archived report of each window, and return the archive's path."""
     archive = f"{reports}/monthly"
-    placed = _cleaned_windows(delivered, windows)
+    # Each task sorts its rows by window to write them, so they must fit in its memory.
+    group = ("window_start", "account_id", "location_name")
+    placed = deal_groups(_cleaned_windows(delivered, windows), group)
     write_monthly_reports(placed, archive, [window.start for window in windows])
     return archive
 

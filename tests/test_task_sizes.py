@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from meterflow.analytics.devices import radio_states
 from meterflow.operators import dealing
 from meterflow.operators.cleaning import usable_readings
-from meterflow.operators.pull_windows import DAY
+from meterflow.operators.pull_windows import DAY, MONTH
 from meterflow.operators.queries import clean_report
 from meterflow.operators.series import with_previous
-from meterflow.plans.backfill import serve_requests
+from meterflow.plans.backfill import run_backfill, serve_requests
 from meterflow.plans.refresh import full_refresh, refresh
 from meterflow.plans.site import Site
 from meterflow.schema import DELIVERY_SCHEMA, READING_COLUMNS
@@ -176,3 +176,10 @@ def test_requested_backfills_use_small_tasks(spark, reports, site):
     )
     serve_requests(reports, requests, site)
     assert_written_evenly(spark, site.table, {2: ROWS})
+
+
+def test_monthly_reports_are_sorted_by_small_tasks(spark, reports, site):
+    run_backfill(reports, site, date(2023, 12, 11), 2, MONTH)
+    archive = report_csv.read_monthly_reports(spark, f"{site.reports}/monthly")
+    assert most_rows_per(archive, F.input_file_name()) <= 3 * TASK_ROWS
+    assert values_of(archive.groupBy("window_start").count(), "count") == [ROWS / 3, ROWS * 2 / 3]
