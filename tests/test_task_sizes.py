@@ -20,10 +20,12 @@ from meterflow.plans.refresh import full_refresh, refresh
 from meterflow.plans.site import Site
 from meterflow.schema import DELIVERY_SCHEMA, READING_COLUMNS
 from meterflow.sources import dated_table, report_csv
+from meterflow.sources.csv_files import stream_lines
 from meterflow.sources.inbox import read_deliveries
 from meterflow.sources.readings_table import create_table, read_table, readings_table, upsert_table
 from meterflow.sources.replay import deliver_reports
 from meterflow.streaming.reports import DailyTotals, LeakAlerts
+from meterflow.streaming.running import drain_batches
 from tests.support import at, data_files, delivered, final_plan, frame, settings, stored, values_of
 
 RUN_DATE = date(2024, 2, 1)
@@ -183,3 +185,13 @@ def test_monthly_reports_are_sorted_by_small_tasks(spark, reports, site):
     archive = report_csv.read_monthly_reports(spark, f"{site.reports}/monthly")
     assert most_rows_per(archive, F.input_file_name()) <= 3 * TASK_ROWS
     assert values_of(archive.groupBy("window_start").count(), "count") == [ROWS / 3, ROWS * 2 / 3]
+
+
+def test_a_stream_looks_its_files_up_with_few_tasks(spark, site):
+    setting, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    before = spark.conf.get(setting)
+    deliver_reports(delivered(spark, {}), site.inbox, "first")
+    lines = stream_lines(spark, site.inbox)
+    drain_batches(lines, lambda *_: seen.append(spark.conf.get(setting)), site.progress)
+    assert seen == [str(4 * spark.sparkContext.defaultParallelism)]
+    assert spark.conf.get(setting) == before
