@@ -195,3 +195,8 @@ def test_a_stream_looks_its_files_up_with_few_tasks(spark, site):
     drain_batches(lines, lambda *_: seen.append(spark.conf.get(setting)), site.progress)
     assert seen == [str(4 * spark.sparkContext.defaultParallelism)]
     assert spark.conf.get(setting) == before
+
+
+def test_a_parallel_backfill_uses_small_tasks(spark, reports, site):
+    run_backfill(reports, site, date(2023, 12, 11), 1, MONTH, in_parallel=True)
+    assert_written_evenly(spark, site.table, {2: ROWS})
