@@ -1,5 +1,7 @@
 """Repairing the stored table after loads that overlapped."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators.dedup import keep_greatest
@@ -21,8 +23,8 @@ def compact(spark: SparkSession, site: Site) -> None:
     keyless = table.read().where(~none_null(*KEY))
     quarantine = readings_table(spark, f"{site.quarantine}/keyless")
     quarantine.rewrite(EVERY_PERIOD, lambda held: held.exceptAll(keyless).unionByName(keyless))
-    table.rewrite(EVERY_PERIOD, _one_row_per_key)
+    table.condense(_one_row_per_key)
 
 
-def _one_row_per_key(held: DataFrame) -> DataFrame:
-    return keep_greatest(held.where(none_null(*KEY)), KEY, [*PAYLOAD, "delivered_at"])
+def _one_row_per_key(within: Sequence[str], held: DataFrame) -> DataFrame:
+    return keep_greatest(held.where(none_null(*KEY)), (*within, *KEY), [*PAYLOAD, "delivered_at"])

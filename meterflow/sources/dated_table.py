@@ -146,6 +146,12 @@ class DatedTable(_Dated):
             contents = self._suited_to(contents, held)
         self._replace(contents, parts, self._rebalanced(contents, change(held)))
 
+    def condense(self, combine: Combine) -> None:
+        """Replace all rows by `combine` of them, in one shuffle, and suit the buckets to them."""
+        held = self.read()
+        contents = self._suited_to(self._contents(), held)
+        self._replace(contents, contents.copies, self._combined(contents, combine, held))
+
     def rewrite_around(self, rows: DataFrame, change: Change) -> None:
         """Replace the parts in which these rows would lie by `change` of what they hold.
 

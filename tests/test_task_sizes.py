@@ -16,6 +16,7 @@ from meterflow.operators.pull_windows import DAY, MONTH
 from meterflow.operators.queries import clean_report
 from meterflow.operators.series import with_previous
 from meterflow.plans.backfill import run_backfill, serve_requests
+from meterflow.plans.compaction import compact
 from meterflow.plans.refresh import full_refresh, refresh
 from meterflow.plans.site import Site
 from meterflow.schema import DELIVERY_SCHEMA, READING_COLUMNS
@@ -200,3 +201,9 @@ def test_a_stream_looks_its_files_up_with_few_tasks(spark, site):
 def test_a_parallel_backfill_uses_small_tasks(spark, reports, site):
     run_backfill(reports, site, date(2023, 12, 11), 1, MONTH, in_parallel=True)
     assert_written_evenly(spark, site.table, {2: ROWS})
+
+
+def test_compaction_uses_small_tasks(spark, reports, site):
+    create_table(usable_readings(reports.union(reports.withColumn("flow", F.lit("3")))), site.table)
+    compact(spark, site)
+    assert_written_evenly(spark, site.table, {3: ROWS})
