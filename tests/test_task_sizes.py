@@ -17,6 +17,7 @@ from meterflow.operators.queries import clean_report
 from meterflow.operators.series import with_previous
 from meterflow.plans.backfill import run_backfill, serve_requests
 from meterflow.plans.compaction import compact
+from meterflow.plans.ingest import ingest_report_files
 from meterflow.plans.refresh import full_refresh, refresh
 from meterflow.plans.site import Site
 from meterflow.schema import DELIVERY_SCHEMA, READING_COLUMNS
@@ -207,3 +208,12 @@ def test_compaction_uses_small_tasks(spark, reports, site):
     create_table(usable_readings(reports.union(reports.withColumn("flow", F.lit("3")))), site.table)
     compact(spark, site)
     assert_written_evenly(spark, site.table, {3: ROWS})
+
+
+def test_a_small_report_enters_a_large_table_by_small_tasks(spark, reports, site):
+    create_table(usable_readings(reports), site.table)
+    record = delivered(spark, {"flow": "3"}).select(*READING_COLUMNS).fillna("").first()
+    file = (1, at("2024-02-01"), f"{','.join(READING_COLUMNS)}\n{','.join(record)}")
+    files = frame(spark, "file_id long, received_at timestamp_ntz, csv_text string", [file])
+    ingest_report_files(files, site)
+    assert_written_evenly(spark, site.table, {2: ROWS, 3: 1})
