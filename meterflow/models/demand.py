@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.models.features import OTHER_KIND_WEIGHT, hourly_rates, whole_group
+from meterflow.operators.dealing import tasks_for
 
 FEWEST_TRAINING_HOURS = 48
 
@@ -30,6 +31,7 @@ def forecast_last_day(stored: DataFrame) -> DataFrame:
     is_earlier = F.col("flow_date") < F.max("flow_date").over(meter)
     return (
         hourly_rates(stored)
+        .repartition(tasks_for(stored.sparkSession, stored.count()), "meter_id")
         .withColumn("known", F.when(is_earlier, F.col("rate")))
         .withColumns(
             {"baseline_rate": F.avg("known").over(meter), "hours": F.count("known").over(meter)}

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import HOUR, READINGS_PER_HOUR, floor_time, is_weekend
+from meterflow.operators.dealing import deal_groups
 from meterflow.operators.dedup import meter_flows
-from meterflow.operators.frames import ratio
+from meterflow.operators.frames import none_null, ratio
 
 HOURS_PER_DAY = 24
 
@@ -19,17 +20,15 @@ OTHER_KIND_WEIGHT = 0.1
 
 def hourly_rates(stored: DataFrame) -> DataFrame:
     """Gallons per hour, as `rate`, for each meter and clock hour that has readings."""
+    timed = stored.where(none_null("meter_id", "flow_time"))
+    day = ("meter_id", "flow_date")
+    days = deal_groups(timed.withColumn("flow_date", F.to_date("flow_time")), day)
     return (
-        meter_flows(stored)
-        .groupBy("meter_id", floor_time("flow_time", HOUR).alias("hour_start"))
+        meter_flows(days, "flow_date")
+        .groupBy(*day, floor_time("flow_time", HOUR).alias("hour_start"))
         .agg((READINGS_PER_HOUR * ratio(F.sum("flow"), F.count("*"))).alias("rate"))
-        .withColumns(
-            {
-                "flow_date": F.to_date("hour_start"),
-                "hour_of_day": F.hour("hour_start"),
-                "weekend": is_weekend("hour_start"),
-            }
-        )
+        .select("meter_id", "hour_start", "rate", "flow_date")
+        .withColumns({"hour_of_day": F.hour("hour_start"), "weekend": is_weekend("hour_start")})
     )
 
 

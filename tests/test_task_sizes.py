@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.analytics.devices import radio_states
+from meterflow.models.demand import forecast_last_day
 from meterflow.operators import dealing
 from meterflow.operators.cleaning import usable_readings
 from meterflow.operators.pull_windows import DAY, MONTH
@@ -217,3 +218,10 @@ def test_a_small_report_enters_a_large_table_by_small_tasks(spark, reports, site
     files = frame(spark, "file_id long, received_at timestamp_ntz, csv_text string", [file])
     ingest_report_files(files, site)
     assert_written_evenly(spark, site.table, {2: ROWS, 3: 1})
+
+
+def test_the_demand_forecast_gets_tasks_by_its_rows(reports):
+    forecast = forecast_last_day(usable_readings(reports))
+    assert "ENSURE_REQUIREMENTS" not in final_plan(forecast)
+    assert forecast.rdd.getNumPartitions() >= ROWS / TASK_ROWS
+    assert values_of(forecast, "predicted_rate") == pytest.approx([8] * 24 * METERS)
