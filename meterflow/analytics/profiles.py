@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import READINGS_PER_DAY, is_weekend, month_start
+from meterflow.operators.dealing import deal_groups
 from meterflow.operators.dedup import meter_flows
 from meterflow.operators.frames import none_null, ratio
 from meterflow.operators.medians import medians, middle_values
@@ -126,7 +127,9 @@ def flow_quantiles(stored: DataFrame, meters: DataFrame) -> DataFrame:
 
 
 def _with_spread(stored: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:
-    readings = meter_flows(stored).withColumn("hour_of_day", F.hour("flow_time"))
+    timed = stored.where(none_null("meter_id", "flow_time"))
+    hours = deal_groups(timed.withColumn("hour_of_day", F.hour("flow_time")), _METER_HOUR)
+    readings = meter_flows(hours, "hour_of_day")
     centred = with_median(readings, "flow", "usual_flow")
     distance = F.abs(F.col("flow") - F.col("usual_flow"))
     return with_median(centred.withColumn("distance", distance), "distance", "spread")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.analytics.devices import radio_states
+from meterflow.analytics.profiles import usage_spikes
 from meterflow.models.demand import forecast_last_day
 from meterflow.operators import dealing
 from meterflow.operators.cleaning import usable_readings
@@ -225,3 +226,9 @@ def test_the_demand_forecast_gets_tasks_by_its_rows(reports):
     assert "ENSURE_REQUIREMENTS" not in final_plan(forecast)
     assert forecast.rdd.getNumPartitions() >= ROWS / TASK_ROWS
     assert values_of(forecast, "predicted_rate") == pytest.approx([8] * 24 * METERS)
+
+
+def test_spikes_take_one_shuffle_into_small_tasks(reports):
+    spikes = usage_spikes(usable_readings(reports))
+    assert final_plan(spikes).count("Exchange hashpartitioning") == 1
+    assert spikes.rdd.getNumPartitions() >= ROWS / TASK_ROWS
