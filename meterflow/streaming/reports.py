@@ -1,5 +1,7 @@
 """Live results over delivered reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from meterflow.functions.text import is_filled
 from meterflow.operators.cleaning import usable_readings
 from meterflow.operators.dedup import keep_greatest
 from meterflow.operators.frames import cached, none_null
+from meterflow.operators.merge import merge_upsert
 from meterflow.schema import KEY, PAYLOAD_TO_FLOW
 from meterflow.streaming.live_table import LiveTable
 
@@ -48,9 +51,12 @@ class DailyTotals(LiveTable):
         return usable_readings(rows).select(*KEY, *self._RANKING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._flows.rewrite_around(
-            batch, lambda held: keep_greatest(held.unionByName(batch), KEY, self._RANKING)
-        )
+        def corrected(within: Sequence[str], held: DataFrame, arriving: DataFrame) -> DataFrame:
+            key = (*within, *KEY)
+            winners = keep_greatest(arriving, key, self._RANKING)
+            return merge_upsert(held, winners, key, version="delivered_at", hot_rows=None)
+
+        self._flows.merge(batch, corrected)
         day = [*self._LOCATION, "flow_date"]
         flows = self._flows.read_around(batch).withColumn("flow_date", F.to_date("flow_time"))
         sums = flows.groupBy(day).agg(

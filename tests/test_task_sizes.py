@@ -63,11 +63,15 @@ def site(tmp_path) -> Site:
     return Site.under(str(tmp_path))
 
 
-def assert_written_evenly(spark, table: str, flows: dict[int, int]) -> None:
+def most_rows_per_writer(files) -> int:
     by_task = Counter()
-    for file in readings_table(spark, table).read().inputFiles():
+    for file in map(str, files):
         by_task[Path(file).name.partition(".")[0]] += pq.read_metadata(urlparse(file).path).num_rows
-    assert max(by_task.values()) <= 3 * TASK_ROWS
+    return max(by_task.values())
+
+
+def assert_written_evenly(spark, table: str, flows: dict[int, int]) -> None:
+    assert most_rows_per_writer(readings_table(spark, table).read().inputFiles()) <= 3 * TASK_ROWS
     assert Counter(values_of(read_table(spark, table), "flow")) == flows
 
 
@@ -232,3 +236,15 @@ def test_spikes_take_one_shuffle_into_small_tasks(reports):
     spikes = usage_spikes(usable_readings(reports))
     assert final_plan(spikes).count("Exchange hashpartitioning") == 1
     assert spikes.rdd.getNumPartitions() >= ROWS / TASK_ROWS
+
+
+def test_daily_totals_take_in_corrections_by_small_tasks(spark, reports, site):
+    totals = DailyTotals(spark, site.table)
+    one_day = reports.where("flow_time < '2024-01-11'")
+    # A correction that lowers the flow, then one that ties with it in time, and one that is stale.
+    for day, flow in [("02", "5"), ("03", "3"), ("03", "2"), ("01", "9")]:
+        changes = {"delivered_at": F.lit(f"2024-02-{day}"), "flow": F.lit(flow)}
+        deliver_reports(one_day.withColumns(changes), site.inbox, flow)
+        totals.update(report_csv.stream_reports(spark, site.inbox, DELIVERY_SCHEMA))
+    assert values_of(totals.read(), "gallons") == [3 * 24 * METERS]
+    assert most_rows_per_writer(data_files(f"{site.table}/flows")) <= 3 * TASK_ROWS
