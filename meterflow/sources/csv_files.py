@@ -15,9 +15,10 @@ from meterflow.functions.text import keyword
 from meterflow.operators.frames import estimated_bytes, evaluate_once
 from meterflow.operators.skew import lookup
 from meterflow.sources.file_streams import file_stream
-from meterflow.sources.folders import Scratch
+from meterflow.sources.folders import COMPACT, Scratch
 
 _TEXT_BYTES_PER_TASK = 32 * 2**20
+_RECORDS_PER_FILE = 200_000
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +48,7 @@ class CsvFiles:
         if not (broken := self.described.where("has_open_quote")).isEmpty():
             own_lines = lookup(lines, broken.select("file"), ["file"], "semi")
             rejoined = _records(_rejoin(own_lines), is_rejoined=True)
-            rejoined = scratch.save(rejoined, compression="none")
+            rejoined = scratch.save(rejoined, COMPACT, _RECORDS_PER_FILE)
             self._records = self._records.unionByName(rejoined)
             whole = self.described.where("NOT has_open_quote")
             self.described = scratch.save(whole.unionByName(_describe(rejoined)))

@@ -281,4 +281,4 @@ def _parts_in(contents: _Contents, chosen: Container[str]) -> set[str]:
 def _replacing(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that replaces just the partitions for which there are rows."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy(*partitions)
+    return writer.option("compression", folders.COMPACT).partitionBy(*partitions)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from meterflow.operators.cleaning import usable_readings
 from meterflow.operators.ranges import filter_date_range
 from meterflow.schema import RAW_SCHEMA
-from meterflow.sources.folders import make_folder
+from meterflow.sources.folders import COMPACT, make_folder
 from meterflow.sources.inbox import Reports, drain_reports
 from meterflow.sources.readings_table import upsert_table
 from meterflow.sources.report_csv import stream_reports
@@ -20,7 +20,7 @@ def ingest_new_files(
 ) -> None:
     """Append each staged file that has not been loaded yet to a Parquet table, exactly once."""
     staged = stream_reports(spark, make_folder(spark, stage), schema)
-    drain(staged.writeStream.format("parquet").option("path", sink), checkpoint)
+    drain(staged.writeStream.format("parquet").options(path=sink, compression=COMPACT), checkpoint)
 
 
 def stream_upsert(

@@ -24,7 +24,8 @@ from meterflow.plans.refresh import full_refresh, refresh
 from meterflow.plans.site import Site
 from meterflow.schema import DELIVERY_SCHEMA, READING_COLUMNS
 from meterflow.sources import dated_table, report_csv
-from meterflow.sources.csv_files import stream_lines
+from meterflow.sources.csv_files import CsvFiles, read_lines, stream_lines
+from meterflow.sources.folders import Scratch
 from meterflow.sources.inbox import read_deliveries
 from meterflow.sources.readings_table import create_table, read_table, readings_table, upsert_table
 from meterflow.sources.replay import deliver_reports
@@ -248,3 +249,25 @@ def test_daily_totals_take_in_corrections_by_small_tasks(spark, reports, site):
         totals.update(report_csv.stream_reports(spark, site.inbox, DELIVERY_SCHEMA))
     assert values_of(totals.read(), "gallons") == [3 * 24 * METERS]
     assert most_rows_per_writer(data_files(f"{site.table}/flows")) <= 3 * TASK_ROWS
+
+
+def test_a_refresh_keeps_its_copies_of_the_readings_compact(spark, reports, site):
+    deliver_reports(reports, site.inbox, "first")
+    refresh(spark, site, RUN_DATE)
+    taken_in = site.open_inbox(spark).deliveries()
+    for copy in (taken_in, spark.read.parquet(site.appended), read_table(spark, site.table)):
+        footers = [pq.read_metadata(urlparse(file).path) for file in copy.inputFiles()]
+        assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+        assert sum(footer.num_rows for footer in footers) == ROWS
+
+
+def test_a_report_with_a_wrapped_name_is_not_copied_at_full_size(spark, reports, site):
+    def size(folder: str) -> int:
+        return sum(part.stat().st_size for part in data_files(folder))
+
+    name = F.when(F.col("meter_id") == "0", "East\nHall").otherwise(F.col("location_name"))
+    deliver_reports(reports.withColumn("location_name", name), site.inbox, "first")
+    with Scratch(spark, "report", parent=site.progress) as scratch:
+        files = CsvFiles(read_lines(spark, site.inbox), scratch)
+        assert values_of(files.described, "records") == [ROWS]
+        assert size(scratch.path) < size(site.inbox) / 4
