@@ -6,6 +6,7 @@ stays together: its rows are much alike, and are shuffled in a fraction of their
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from itertools import accumulate
 from math import ceil
 
@@ -13,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.session import unless_set
+
 ROWS_PER_TASK = 500_000
 
 # The columns that `deal_parts` adds.
@@ -20,6 +23,7 @@ DEALT_BY = ("_position", "_task_no")
 
 _SMALL_PARTS_PER_TASK = 10
 _SAMPLES_PER_TASK = 100
+_TASKS_PER_SPLIT = 2
 
 
 def tasks_for(spark: SparkSession, row_count: float) -> int:
@@ -33,6 +37,16 @@ def fits_in_task(row_count: float) -> bool:
     return row_count <= ROWS_PER_TASK
 
 
+def small_splits(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Within the block, files that hold so many rows are read by tasks that are sized by rows too.
+
+    A task that deals to more than 200 others first sorts all it has read. A split of the usual size
+    takes gigabytes there, and is spilled to disk before it is shuffled.
+    """
+    splits = tasks_for(spark, row_count / _TASKS_PER_SPLIT)
+    return unless_set(spark, "spark.sql.files.minPartitionNum", splits)
+
+
 def deal_parts(rows: DataFrame, part: Column, sizes: Mapping[str, int], group: Column) -> DataFrame:
     """Lay parts of the given sizes end to end, and give each task an equal stretch of them.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.operators.dealing import DEALT_BY, deal_parts, fits_in_task
+from meterflow.operators.dealing import DEALT_BY, deal_parts, fits_in_task, small_splits
 from meterflow.operators.frames import no_rows
 from meterflow.sources import folders
 
@@ -128,7 +128,8 @@ class DatedTable(_Dated):
         if folders.entries(self.spark, self.path):
             raise FileExistsError(f"{self.path} is not empty")
         contents = self._suited_to(self._contents(), rows)
-        self._replace(contents, (), self._combined(contents, lambda _, dealt: dealt, rows))
+        with small_splits(rows.sparkSession, sum(contents.sizes.values())):
+            self._replace(contents, (), self._combined(contents, lambda _, dealt: dealt, rows))
 
     def overwrite(self, rows: DataFrame, chosen: Container[str]) -> None:
         """Replace the chosen periods by these rows."""
@@ -150,7 +151,8 @@ class DatedTable(_Dated):
         """Replace all rows by `combine` of them, in one shuffle, and suit the buckets to them."""
         held = self.read()
         contents = self._suited_to(self._contents(), held)
-        self._replace(contents, contents.copies, self._combined(contents, combine, held))
+        with small_splits(self.spark, sum(contents.sizes.values())):
+            self._replace(contents, contents.copies, self._combined(contents, combine, held))
 
     def rewrite_around(self, rows: DataFrame, change: Change) -> None:
         """Replace the parts in which these rows would lie by `change` of what they hold.
@@ -174,7 +176,9 @@ class DatedTable(_Dated):
             grown = self._with_room(contents, arriving)
             recut = {name for name, n in grown.buckets.items() if n != contents.buckets_of(name)}
             parts = arriving.keys() | _parts_in(contents, recut)
-            self._replace(grown, parts, place(grown, self._read_parts(contents, parts)))
+            row_count = sum(grown.sizes[period] for period in set(map(_period_of, parts)))
+            with small_splits(self.spark, row_count):
+                self._replace(grown, parts, place(grown, self._read_parts(contents, parts)))
 
     def _combined(self, contents: _Contents, combine: Combine, *inputs: DataFrame) -> DataFrame:
         """Deal the inputs to the tasks that will write their `part`, and combine them there.

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.operators import dealing
 from meterflow.operators.dedup import latest_readings
 from meterflow.operators.merge import merge_upsert
 from meterflow.operators.skew import HOT_KEY_ROWS
 from meterflow.schema import DELIVERY_SCHEMA, KEY, READING_COLUMNS, READING_SCHEMA
 from meterflow.sources.dated_table import DatedTable
-from meterflow.sources.folders import Scratch
+from meterflow.sources.folders import COMPACT, Scratch
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +55,8 @@ def upsert_table(readings: DataFrame, path: str, newer_only: bool = False) -> No
 
     log.info("Upserting readings into %s", path)
     with Scratch(spark, "upsert") as scratch:
-        saved = scratch.save(_with_delivery(readings).select(_STORED_SCHEMA.names))
+        rows = _with_delivery(readings).select(_STORED_SCHEMA.names)
+        saved = scratch.save(rows, COMPACT, dealing.ROWS_PER_TASK)
         readings_table(spark, path).merge(saved, upsert)
 
 

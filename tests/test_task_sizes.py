@@ -23,6 +23,7 @@ from meterflow.plans.ingest import ingest_report_files
 from meterflow.plans.refresh import full_refresh, refresh
 from meterflow.plans.site import Site
 from meterflow.schema import DELIVERY_SCHEMA, READING_COLUMNS
+from meterflow.session import unless_set
 from meterflow.sources import dated_table, report_csv
 from meterflow.sources.csv_files import CsvFiles, read_lines, stream_lines
 from meterflow.sources.folders import Scratch
@@ -271,3 +272,25 @@ def test_a_report_with_a_wrapped_name_is_not_copied_at_full_size(spark, reports,
         files = CsvFiles(read_lines(spark, site.inbox), scratch)
         assert values_of(files.described, "records") == [ROWS]
         assert size(scratch.path) < size(site.inbox) / 4
+
+
+def test_the_rows_of_an_upsert_are_read_by_small_tasks(spark, reports, site, monkeypatch):
+    inputs, loads, replacing = [], [], dated_table._replacing
+
+    def note_input(rows, *layout):
+        inputs.append(rows)
+        return dealing.deal_parts(rows, *layout)
+
+    def note_loads(rows, *partitions):
+        loads.extend(most_rows_per(read, F.spark_partition_id()) for read in inputs)
+        return replacing(rows, *partitions)
+
+    create_table(usable_readings(reports.withColumn("flow", F.lit("1"))), site.table)
+    monkeypatch.setattr(dated_table, "deal_parts", note_input)
+    monkeypatch.setattr(dated_table, "_replacing", note_loads)
+    # As for a large table, the number of cores does nothing to keep splits small.
+    with unless_set(spark, "spark.sql.leafNodeDefaultParallelism", 1):
+        upsert_table(usable_readings(reports), site.table)
+    assert len(loads) == 2 and max(loads) <= 5 * TASK_ROWS
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    assert_written_evenly(spark, site.table, {2: ROWS})
