@@ -14,7 +14,7 @@ from meterflow.analytics.profiles import usage_spikes
 from meterflow.models.demand import forecast_last_day
 from meterflow.operators import dealing
 from meterflow.operators.cleaning import usable_readings
-from meterflow.operators.pull_windows import DAY, MONTH
+from meterflow.operators.pull_windows import DAY, MONTH, filter_requested
 from meterflow.operators.queries import clean_report
 from meterflow.operators.series import with_previous
 from meterflow.plans.backfill import run_backfill, serve_requests
@@ -294,3 +294,21 @@ def test_the_rows_of_an_upsert_are_read_by_small_tasks(spark, reports, site, mon
     assert len(loads) == 2 and max(loads) <= 5 * TASK_ROWS
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
     assert_written_evenly(spark, site.table, {2: ROWS})
+
+
+def test_requests_too_many_to_broadcast_meet_the_readings_by_whole_days(spark, reports):
+    requests = frame(
+        spark,
+        """request_id long, account_id string, start_date date, amount int, time_unit string,
+           in_parallel boolean""",
+        [(1, "007", date(2024, 1, 8), 7, DAY, False)],
+    )
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, shuffled):
+        kept = filter_requested(reports, requests)
+        places = Counter(kept.select(F.to_date("flow_time"), F.spark_partition_id()).collect())
+    assert list(places.values()) == [24 * METERS] * 3
+    assert len({task for _, task in places}) > 1
