@@ -99,12 +99,12 @@ def roll_report(delivered: DataFrame, windows: Sequence[PullWindow], reports: st
 
 
 def archive_reports(delivered: DataFrame, windows: Sequence[PullWindow], reports: str) -> str:
-    """Replace the archived report of each window, and return the archive's path."""
+    """Replace the archived report of each window, as gzip CSV, and return the archive's path."""
     archive = f"{reports}/monthly"
     # Each task sorts its rows by window to write them, so they must fit in its memory.
     group = ("window_start", "account_id", "location_name")
     placed = deal_groups(_cleaned_windows(delivered, windows), group)
-    write_monthly_reports(placed, archive, [window.start for window in windows])
+    write_monthly_reports(placed, archive, [window.start for window in windows], compression="gzip")
     return archive
 
 

@@ -48,16 +48,19 @@ def write_rolling_report(report: DataFrame, root: str) -> str:
     return path
 
 
-def write_monthly_reports(reports: DataFrame, root: str, window_starts: Iterable[date]) -> None:
+def write_monthly_reports(
+    reports: DataFrame, root: str, window_starts: Iterable[date], compression: str = "none"
+) -> None:
     """Replace the reports of the given windows, in one pass over rows that have a `window_start`.
 
     Each lies in a folder named by its start. Other windows are left alone, and a given window
     without rows is left with a header only.
     """
     paths = [f"{root}/window_start={start}" for start in window_starts]
-    writer = _writer(reports).partitionBy("window_start").options(partitionOverwriteMode="dynamic")
+    options = {"partitionOverwriteMode": "dynamic", "compression": compression}
+    writer = _writer(reports).partitionBy("window_start").options(**options)
     for path in folders.left_unwritten(reports.sparkSession, paths, lambda: writer.csv(root)):
-        write_report_csv(reports.drop("window_start").limit(0), path)
+        write_report_csv(reports.drop("window_start").limit(0), path, compression)
 
 
 def read_monthly_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What one task sorts, reads or writes stays bounded, however many readings there are."""
 
+import gzip
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -312,3 +313,13 @@ def test_requests_too_many_to_broadcast_meet_the_readings_by_whole_days(spark, r
         places = Counter(kept.select(F.to_date("flow_time"), F.spark_partition_id()).collect())
     assert list(places.values()) == [24 * METERS] * 3
     assert len({task for _, task in places}) > 1
+
+
+def test_a_backfill_keeps_its_monthly_reports_as_gzip_csv(reports, site):
+    run_backfill(reports, site, date(2023, 12, 11), 2, MONTH, in_parallel=True)
+    records = Counter()
+    for part in data_files(f"{site.reports}/monthly"):
+        header, *lines = gzip.decompress(part.read_bytes()).decode().splitlines()
+        assert header == ",".join(READING_COLUMNS)
+        records[part.parent.name.removeprefix("window_start=")] += len(lines)
+    assert records == {"2023-12-11": ROWS / 3, "2024-01-11": ROWS * 2 / 3, "2024-02-11": 0}
