@@ -31,6 +31,7 @@ from meterflow.sources.folders import Scratch
 from meterflow.sources.inbox import read_deliveries
 from meterflow.sources.readings_table import create_table, read_table, readings_table, upsert_table
 from meterflow.sources.replay import deliver_reports
+from meterflow.sources.report_texts import records_by_header
 from meterflow.streaming.reports import DailyTotals, LeakAlerts
 from meterflow.streaming.running import drain_batches
 from tests.support import at, data_files, delivered, final_plan, frame, settings, stored, values_of
@@ -323,3 +324,14 @@ def test_a_backfill_keeps_its_monthly_reports_as_gzip_csv(reports, site):
         assert header == ",".join(READING_COLUMNS)
         records[part.parent.name.removeprefix("window_start=")] += len(lines)
     assert records == {"2023-12-11": ROWS / 3, "2024-01-11": ROWS * 2 / 3, "2024-02-11": 0}
+
+
+@pytest.mark.parametrize(("copies", "records"), [(1, 8000), (400, 20)])
+def test_report_texts_are_dealt_evenly_without_being_sorted(spark, copies, records):
+    lines = [",".join(READING_COLUMNS), *[",".join("1" * len(READING_COLUMNS))] * records]
+    files = frame(spark, "file_id long, csv_text string", enumerate(["\n".join(lines)] * copies))
+    read = records_by_header(files.coalesce(1))
+    plan = final_plan(read)
+    assert "RoundRobinPartitioning" not in plan and "Sort" not in plan
+    assert most_rows_per(read, F.spark_partition_id()) <= copies * records / 5
+    assert read.count() == copies * records
